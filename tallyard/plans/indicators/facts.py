@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_year, parse_timestamp
@@ -16,12 +16,32 @@ from tallyard.functions.text import strip
 from tallyard.operators.joins import join_on
 from tallyard.plans.indicators.dictionaries import road_code
 from tallyard.sinks.datasets import replace_partitions, write_parquet
+from tallyard.sources.parquet import read_numbered
 
 # What identifies the values that one reporting unit, or one whole road, sends month by month.
 UNIT_SERIES = ("unit_id", "var_id", "operiod")
 ROAD_SERIES = ("var_id", "operiod", "dor_id")
 
 
+def read_fact_dataset(spark: SparkSession, path: str, date_pattern: str | None = None) -> DataFrame:
+    """Read Parquet facts that are shaped like the standing table, or are a raw export.
+
+    An export has DATE, DOR_ID, VAR_ID, OPERIOD and fact, with dates and codes typed or as text.
+    It has no ``row_no``, so the order of its files and rows becomes the source order.
+    """
+    facts = spark.read.parquet(path)
+    if "row_no" in facts.columns:
+        return facts
+    return read_numbered(spark, path).select(
+        "row_no",
+        parse_timestamp("DATE", date_pattern).alias("fact_date"),
+        F.col("DOR_ID").try_cast("bigint").alias("dor_id"),
+        F.col("VAR_ID").cast("string").alias("var_id"),
+        F.col("OPERIOD").alias("operiod"),
+        F.col("fact").cast("double").alias("fact"),
+    )
+
+
 def normalize(facts: DataFrame) -> DataFrame:
     """Strip ``var_id``, turn a NaN ``fact`` into null, and add the calendar ``year``."""
     return facts.withColumns(
@@ -70,19 +90,3 @@ def publish_by_year(enriched: DataFrame, path: str) -> DataFrame:
 def republish_year(enriched: DataFrame, path: str, year: int) -> DataFrame:
     """Replace one year of the published table, leaving the other years' files as they are."""
     return replace_partitions(enriched.where(in_year("fact_date", year)), path, ["year"])
-
-
-def conform_export(export: DataFrame, date_pattern: str | None = None) -> DataFrame:
-    """Give a raw export (DATE, DOR_ID, VAR_ID, OPERIOD, fact) the standing table's names and types.
-
-    Dates and codes may come as text or typed. ``row_no`` must be there; see
-    ``sources.parquet.read_numbered``.
-    """
-    return export.select(
-        "row_no",
-        parse_timestamp("DATE", date_pattern).alias("fact_date"),
-        F.col("DOR_ID").try_cast("bigint").alias("dor_id"),
-        F.col("VAR_ID").cast("string").alias("var_id"),
-        F.col("OPERIOD").alias("operiod"),
-        F.col("fact").cast("double").alias("fact"),
-    )

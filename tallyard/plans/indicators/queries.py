@@ -112,7 +112,7 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four reports with names from the delivered files; returns them stacked."""
     sources = read_tables(spark, data_dir, "indicator_facts", "road_files", "indicator_files")
     store = build.build_reports(spark, *sources, new_folder(spark, "reports"))
-    tables = {name: store.read(name) for name in build.REPORT_TABLES}
+    tables = store.read_all(build.REPORT_TABLES)
     tables["report_summary_pivot"] = reports.summary_cells(tables["report_summary_pivot"])
     tables["report_comparison"] = reports.comparison_cells(tables["report_comparison"])
     return stack_tables(tables, "report", _STACKED_COLUMNS)

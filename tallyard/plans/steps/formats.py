@@ -50,7 +50,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish tasks, employees and clients as one consistent set; returns the size of each."""
     tables = dict(zip(("tasks", "employees", "clients"), read_shop_records(spark, data_dir)))
     published = store.publish_tables(spark, new_folder(spark, "shop-records"), tables)
-    return count_rows({name: published.read(name) for name in tables})
+    return count_rows(published.read_all())
 
 
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

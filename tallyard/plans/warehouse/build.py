@@ -6,6 +6,7 @@ from tallyard.plans.landing.clients import parse_clients
 from tallyard.plans.landing.staff import read_staff
 from tallyard.plans.landing.tasks import read_task_rows
 from tallyard.plans.warehouse import dimensions, orders
+from tallyard.plans.warehouse.export import export_warehouse
 from tallyard.sinks.store import TableStore
 from tallyard.sources.files import Source, fingerprints, read_files
 from tallyard.sources.fixed_width import read_lines
@@ -55,12 +56,18 @@ def build_tables(
 
 
 def build_warehouse(
-    spark: SparkSession, clients: Source, staff: Source, workbooks: Source, root: str
+    spark: SparkSession,
+    clients: Source,
+    staff: Source,
+    workbooks: Source,
+    root: str,
+    export_to: str | None = None,
 ) -> TableStore:
     """Rebuild the warehouse from the three raw deliveries and publish it in one commit.
 
     Readers see the old set of tables or the new one, never a mix. Ids are given anew on every
     run; equal input gives equal ids. Unreadable files go to the ``quarantine_*`` tables.
+    With ``export_to``, the published tables are also written there as workbooks.
     """
     files = read_files(spark, workbooks)
     lines, employees, tasks = run_together(
@@ -80,4 +87,6 @@ def build_warehouse(
             lambda: build_tables(tasks.records, employees.records, lines, change.replace),
             lambda: change.replace_all(bookkeeping),
         )
+    if export_to:
+        export_warehouse(store.read_all(WAREHOUSE_TABLES), tasks.records, export_to)
     return store

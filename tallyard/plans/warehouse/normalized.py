@@ -150,5 +150,5 @@ def build_normalized_store(
             lambda: change.replace("cars", car_register(tasks, clients)),
             lambda: change.replace("task_employees", bridge_task_employee(tasks, employees)),
         )
-        require_keys({name: change.read(name) for name in PRIMARY_KEYS}, PRIMARY_KEYS, FOREIGN_KEYS)
+        require_keys(change.read_all(), PRIMARY_KEYS, FOREIGN_KEYS)
     return store

@@ -95,8 +95,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the warehouse from the raw deliveries; returns all seven tables stacked."""
     sources = read_tables(spark, data_dir, "client_lines", "employee_files", "task_workbooks")
     store = build.build_warehouse(spark, *sources, new_folder(spark, "warehouse"))
-    tables = {name: store.read(name) for name in build.WAREHOUSE_TABLES}
-    return stack_tables(tables, "table_name", _STACKED_COLUMNS)
+    return stack_tables(store.read_all(build.WAREHOUSE_TABLES), "table_name", _STACKED_COLUMNS)
 
 
 def export_warehouse_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +132,4 @@ def build_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the normalized tables; returns the size of each."""
     root = new_folder(spark, "normalized")
     store = normalized.build_normalized_store(*read_shop_records(spark, data_dir), root)
-    return count_rows({name: store.read(name) for name in normalized.PRIMARY_KEYS})
+    return count_rows(store.read_all())

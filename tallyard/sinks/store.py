@@ -10,7 +10,7 @@ then reads and rewrites only the shards that it touches.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
@@ -37,9 +37,6 @@ class Snapshot:
         self.root = root
         self._state = state
 
-    def names(self) -> list[str]:
-        return sorted(self._state["tables"])
-
     def note(self, key: str, default: Any = None) -> Any:
         """A value committed with the tables, such as the last batch applied."""
         return self._state["notes"].get(key, default)
@@ -55,6 +52,10 @@ class Snapshot:
             return like.limit(0)
         return self._read(name, self._state["tables"][name]["shards"])
 
+    def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables, or all of them, by name."""
+        return {name: self.read(name) for name in names or sorted(self._state["tables"])}
+
     def read_shards(self, name: str, of: DataFrame, shard: Column) -> DataFrame:
         """The stored rows of those shards that the rows ``of`` fall in."""
         if name not in self._state["tables"]:

@@ -29,7 +29,7 @@ def read_json_arrays(spark: SparkSession, source: Source, schema: str) -> Intake
         "if(elements IS NULL, cast(body AS binary), NULL) AS body",
         "posexplode_outer(elements) AS (index, element)",
     )
-    return Intake.split(outcomes).then(
+    return Intake.split(outcomes.where("index IS NOT NULL OR reason IS NOT NULL")).then(
         lambda found: found.selectExpr("file_no", "index + 1 AS element_no", "element.*")
     )
 
