@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import as_column, matches, slice_chars
+from tallyard.functions.text import as_column, matches, slice_chars, zero_pad
 
 
 def parse_day(text: Column | str) -> Column:
@@ -38,8 +38,8 @@ def month_index(date: Column | str) -> Column:
 
 def month_label(index: Column | str) -> Column:
     """A ``month_index`` as yyyy-MM."""
-    first_day = F.add_months(F.lit("0000-01-01").cast("date"), as_column(index))
-    return F.substring_index(first_day.cast("string"), "-", 2)
+    year, month = F.floor(as_column(index) / 12), F.pmod(index, 12) + 1
+    return F.concat(zero_pad(year, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
 def sheet_month(sheet_name: Column | str) -> Column:

@@ -13,7 +13,7 @@ def first_digit_run(text: Column | str) -> Column:
 
 def keep_digits(text: Column | str) -> Column:
     """All ASCII digits joined: '12 500' gives '12500' and '99.50' gives '9950'."""
-    return F.regexp_replace(text, "[^0-9]+", "")
+    return F.regexp_replace(text, r"\D+", "")
 
 
 def to_number(text: Column | str, data_type: str = "bigint") -> Column:

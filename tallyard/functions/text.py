@@ -11,7 +11,8 @@ WHITE_SPACE = (
 )
 
 # Anchored at a word's start and possessive, so that matching is linear in the text's length.
-_DOTTED_WORD = r"(?<!\S)[^\s.]*+\.\S*+"
+_PLAIN_WORD = r"(?U)(?<!\S)[^\s.]++(?!\S)"
+_START_OF_DOTTED_WORD = r"(?U)(?<!\S)(?=[^\s.]*+\.)\S"
 
 
 def as_column(value: Column | str) -> Column:
@@ -21,7 +22,13 @@ def as_column(value: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove white space at both ends; unlike ``trim``, also tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    blanks = F.lit(WHITE_SPACE)
+    if not isinstance(text, str):
+        return F.btrim(F.trim(text), blanks)
+    # A stored column is cheap to look at twice, and most of its values need no copy.
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    padded = blanks.contains(first) | blanks.contains(last)
+    return F.when(padded, F.btrim(text, blanks)).otherwise(F.col(text))
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -41,12 +48,12 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def drop_abbreviations(text: Column | str) -> Column:
     """Drop every word containing a dot and join the rest with single spaces."""
-    return F.trim(F.regexp_replace(text, rf"(?U)(?:\s|{_DOTTED_WORD})++", " "))
+    return F.array_join(F.regexp_extract_all(text, F.lit(_PLAIN_WORD), 0), " ")
 
 
 def first_initial(text: Column | str) -> Column:
     """The first character of the first word containing a dot; null without such a word."""
-    return F.substring(F.regexp_substr(text, F.lit(rf"(?U){_DOTTED_WORD}")), 1, 1)
+    return F.regexp_substr(text, F.lit(_START_OF_DOTTED_WORD))
 
 
 def split_full_name(name: Column | str) -> list[Column]:
@@ -73,7 +80,7 @@ def zero_pad(code: Column | str, width: int) -> Column:
 
 def plain_form(text: Column | str) -> Column:
     """Lower case, with 'ё' as 'е' and each run of white space as one space."""
-    return F.regexp_replace(F.translate(F.lower(text), "ё", "е"), r"(?U)\s+", " ")
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("ё"), F.lit("е")), r"(?U)\s+", " ")
 
 
 def without_char(text: Column | str, position: Column | str) -> Column:

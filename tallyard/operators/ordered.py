@@ -117,28 +117,32 @@ def _with_fold_before(
         block = F.shiftright(order_by, group_limit(rows.sparkSession).bit_length() - 1)
     in_block = [*keys, "_block"]
     blocked = rows.withColumn("_block", block.cast("bigint"))
-    totals = blocked.groupBy(*in_block).agg(fold.over_rows(value).alias("_total"))
     return (
         blocked.withColumn("_local", fold.over_rows(value).over(_earlier(in_block, order_by)))
-        .join(_carries(totals, keys, fold), in_block, "left")
+        .join(_carries(blocked, value, keys, fold), in_block, "left")
         .select(*rows.columns, fold.of_two(F.col("_carry"), F.col("_local")).alias(name))
     )
 
 
-def _carries(block_totals: DataFrame, keys: Sequence[str], fold: _Fold) -> DataFrame:
-    """For each block, the fold of all earlier blocks of its key."""
+def _carries(blocked: DataFrame, value: Column | str, keys: Sequence[str], fold: _Fold) -> DataFrame:
+    """For each block, the fold of all earlier blocks of its key.
+
+    Block totals and span totals share one aggregate and one window, in which blocks are grouped
+    under their span and spans under a null parent.
+    """
     in_span = [*keys, "_span"]
-    total = fold.over_rows("_total")
-    blocks = block_totals.withColumn("_span", F.shiftright("_block", _SPAN_BITS))
-    spans = (
-        blocks.groupBy(*in_span)
-        .agg(total.alias("_total"))
-        .select(*in_span, total.over(_earlier(keys, "_span")).alias("_far"))
+    in_block = [*in_span, "_block"]
+    totals = (
+        blocked.withColumn("_span", F.shiftright("_block", _SPAN_BITS))
+        .groupingSets([in_block, in_span], *in_block)
+        .agg(fold.over_rows(value).alias("_total"))
+        .selectExpr("*", "nvl2(_block, _span, NULL) AS _parent", "nvl(_block, _span) AS _place")
     )
-    return (
-        blocks.withColumn("_near", total.over(_earlier(in_span, "_block")))
-        .join(spans, in_span, "left")
-        .select(*keys, "_block", fold.of_two(F.col("_far"), F.col("_near")).alias("_carry"))
+    before = fold.over_rows("_total").over(_earlier([*keys, "_parent"], "_place"))
+    # A span's own row has no block, so it sorts ahead of the span's blocks.
+    before_span = F.first("_before").over(_earlier(in_span, "_block"))
+    return totals.withColumn("_before", before).select(
+        *keys, "_block", fold.of_two(before_span, F.col("_before")).alias("_carry")
     )
 
 

@@ -87,23 +87,19 @@ def find_resent_sheets(tasks: DataFrame) -> DataFrame:
     """The sheets that repeat, row for row in any order, a same-named sheet of an earlier workbook.
 
     No sheet is gathered or compared with another. Each gets a fingerprint that partial sums can
-    build: its row count and the sums of two 60-bit pieces of its rows' SHA-256 digests.
+    build: its row count and the exact sums of two differently seeded 64-bit hashes of its rows.
     """
-    digest = F.sha2(F.to_json(F.struct(*TASK_CELLS)), 256)
-    pieces = {"high": 1, "low": 16}
+    # Hashing skips nulls, so it is told where they are.
+    cells = ", ".join(f"{cell} IS NULL, {cell}" for cell in TASK_CELLS)
     sheets = materialize(
-        tasks.withColumn("digest", digest)
-        .groupBy("workbook", "sheet_name")
-        .agg(
+        tasks.groupBy("workbook", "sheet_name").agg(
             F.count("*").alias("row_count"),
             F.min("row_no").alias("first_row"),
-            *(
-                F.expr(f"sum(cast(conv(substr(digest, {at}, 15), 16, 10) AS decimal(28))) AS {name}")
-                for name, at in pieces.items()
-            ),
+            F.expr(f"sum(cast(xxhash64(1, {cells}) AS decimal(28))) AS first_hash"),
+            F.expr(f"sum(cast(xxhash64(2, {cells}) AS decimal(28))) AS second_hash"),
         )
     )
-    content = ["sheet_name", "row_count", *pieces]
+    content = ["sheet_name", "row_count", "first_hash", "second_hash"]
     originals = (
         sheets.groupBy(*content)
         .agg(F.min_by("workbook", "first_row").alias("original_workbook"), F.count("*").alias("n"))

@@ -45,21 +45,21 @@ def dim_operation(tasks: DataFrame, known: DataFrame | None = None) -> DataFrame
     return _named_members(tasks, "operation", known)
 
 
+def model_numbers(tasks: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """An ``id`` per model ``name`` and ``manufacturer`` text."""
+    pairs = tasks.selectExpr("row_no", "model AS name", "manufacturer")
+    return number_members(pairs, ["name", "manufacturer"], "row_no", known)
+
+
 def dim_model(
     tasks: DataFrame, manufacturers: DataFrame, known: DataFrame | None = None
 ) -> DataFrame:
-    """A member per model name and manufacturer, linked to the manufacturer dimension."""
-    pairs = distinct_first(tasks, ["model", "manufacturer"], "row_no")
+    """The ``model_numbers``, linked to the manufacturer dimension."""
     parents = manufacturers.selectExpr("name AS manufacturer", "id AS manufacturer_id")
-    linked = join_on(pairs, parents, ["manufacturer"], match_nulls=True)
-    keys = ["name", "manufacturer_id"]
-    members = number_members(linked.withColumnRenamed("model", "name"), keys, "row_no", known)
-    return members.select("id", *keys)
-
-
-def model_numbers(tasks: DataFrame) -> DataFrame:
-    """The ids of ``dim_model`` by name and manufacturer text, for when its links are not needed."""
-    return number_members(tasks.withColumnRenamed("model", "name"), ["name", "manufacturer"], "row_no")
+    if known is not None:
+        known = join_on(known, parents, ["manufacturer_id"])
+    linked = join_on(model_numbers(tasks, known), parents, ["manufacturer"], match_nulls=True)
+    return linked.select("id", "name", "manufacturer_id")
 
 
 def dim_car(tasks: DataFrame, models: DataFrame) -> DataFrame:

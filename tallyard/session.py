@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression costs more than planning the job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more distinct stages than the default of 100, and streams repeat them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
