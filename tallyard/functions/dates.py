@@ -25,7 +25,7 @@ def parse_timestamp(value: Column | str, pattern: str | None = None) -> Column:
 
 
 def in_year(timestamp: Column | str, year: int) -> Column:
-    """Whether a timestamp lies in a calendar year, as a range that Parquet scans can use."""
+    """Whether a timestamp lies in a calendar year, as a range that can be pushed to a scan."""
     start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
     timestamp = as_column(timestamp)
     return (timestamp >= start) & (timestamp < end)

@@ -2,16 +2,19 @@
 
 In each pass every node follows the lowest of its neighbours under a fresh pseudo-random order,
 and nodes that end at the same leader are merged. The graph shrinks geometrically, so a chain of
-any length takes a logarithmic number of ever cheaper passes. Only aggregates and joins are
-used, so no neighbourhood is ever gathered in one task.
+any length takes a logarithmic number of ever cheaper passes. A pass is only aggregates and
+joins, so no neighbourhood is gathered in one task. Once the edges left over are counted to be
+within the group limit, one task finishes them, which saves the long tail of tiny passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
+from tallyard.session import group_limit
 from tallyard.workspace import materialize, materialize_counted
 
 # How many links a node follows towards its leader in one pass.
@@ -32,16 +35,16 @@ def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> Da
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges (a, b) to a ``component``, named after one of its nodes."""
-    edges, remaining = materialize_counted(_simplified(edges))
-    if not remaining:
-        return edges.toDF("node", "component")
-    merges = []
-    while remaining:
+    limit = group_limit(edges.sparkSession)
+    edges, merges = materialize(_simplified(edges)), []
+    while True:
         merged = _follow_lowest_neighbour(edges, seed=len(merges))
         merges.append(merged)
         contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
         edges, remaining = materialize_counted(_simplified(contracted))
-    components = merges.pop()
+        if remaining <= limit:
+            break
+    components = _finish(edges) if remaining else merges.pop()
     for earlier in reversed(merges):
         components = _relabel(earlier, "component", components)
     return components
@@ -64,6 +67,25 @@ def _follow_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(leaders)
 
 
+def _finish(edges: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[parent]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*batch.to_pydict().values()):
+                parents[root(a)] = root(b)
+        yield pa.record_batch([list(parents), [root(node) for node in parents]], batch.schema)
+
+    mapping = edges.toDF("node", "component")
+    return materialize(mapping.coalesce(1).mapInArrow(union_find, mapping.schema))
+
+
 def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` that ``mapping`` knows by their component."""
     joined = join_on(rows, mapping.toDF(column, "_leader"), [column], match_nulls=True)

@@ -9,9 +9,8 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tallyard.operators.aggregates import group_sum
 from tallyard.operators.columns import quoted, unique_names
@@ -30,15 +29,9 @@ def collect_headings(candidates: DataFrame) -> list[Row]:
     return found
 
 
-def with_headings(wide: DataFrame, headings: Mapping[str, Mapping[str, Any]]) -> DataFrame:
-    """Record on each named column what it stands for."""
-    fields = [
-        StructField(field.name, field.dataType, metadata={_HEADING: dict(headings[field.name])})
-        if field.name in headings
-        else field
-        for field in wide.schema
-    ]
-    return wide.to(StructType(fields))
+def headed(value: Column, name: str, **heading: Any) -> Column:
+    """Name a data-dependent column, and record what it stands for."""
+    return value.alias(name, metadata={_HEADING: heading})
 
 
 def pivot_sum(
@@ -64,24 +57,22 @@ def pivot_sum(
         named = _discover_codes(cells, column, labels)
     else:
         named = _label_codes(codes, column, labels)
-    names = _column_names(named, index)
+    columns = [
+        headed(F.expr(f"coalesce(_{n}, 0)"), name, **{column: code}, column_no=n, label=named[code])
+        for n, (code, name) in enumerate(zip(named, _column_names(named, index)), start=1)
+    ]
+    # Until the last step the value columns go by number, as codes may be any text.
+    numbers = (f"_{n}" for n in range(1, len(named) + 1))
     wide = cells.groupBy(*index).pivot(column, list(named)).sum(value)
-    # Until the last step the value columns go by position, as codes may be any text.
-    slots = [f"_cell{number}" for number in range(len(names))]
-    filled = wide.toDF(*index, *slots).selectExpr(*index, *(f"coalesce({s}, 0)" for s in slots))
-    headings = {
-        name: {column: code, "column_no": number, "label": label}
-        for number, (name, (code, label)) in enumerate(zip(names, named.items()), start=1)
-    }
-    return with_headings(filled.toDF(*index, *names), headings)
+    return wide.toDF(*index, *numbers).select(*index, *columns)
 
 
 def unpivot(wide: DataFrame, heading_schema: str, value: str, value_type: str) -> DataFrame:
     """One row per cell of the headed columns, with the heading fields in ``heading_schema``."""
-    headed = [field for field in wide.schema if _HEADING in field.metadata]
+    fields = [field for field in wide.schema if _HEADING in field.metadata]
     index = [quoted(field.name) for field in wide.schema if _HEADING not in field.metadata]
-    cells = ", ".join(quoted(field.name) for field in headed)
-    headings = json.dumps([field.metadata[_HEADING] for field in headed])
+    cells = ", ".join(quoted(field.name) for field in fields)
+    headings = json.dumps([field.metadata[_HEADING] for field in fields])
     heading = F.from_json(F.lit(headings), f"array<struct<{heading_schema}>>")[F.col("_cell")]
     return (
         wide.selectExpr(

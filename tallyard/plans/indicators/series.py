@@ -1,4 +1,4 @@
-"""Indicators as monthly time series. Windows run over months, so the calendar bounds them."""
+"""Indicators as monthly time series. Where a series is gathered, the calendar bounds its size."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,12 +44,12 @@ def gaps(facts: DataFrame) -> DataFrame:
     reported = (
         complete(facts, *UNIT_SERIES, "fact_date", "fact")
         .where("fact IS NOT NULL")
-        .select(*UNIT_SERIES, month_index("fact_date").alias("month"))
-        .distinct()
+        .groupBy(*UNIT_SERIES)
+        .agg(F.sort_array(F.collect_set(month_index("fact_date"))).alias("months"))
     )
-    previous = F.lag("month").over(Window.partitionBy(*UNIT_SERIES).orderBy("month"))
     return (
-        reported.withColumn("previous", previous)
+        reported.selectExpr("*", "posexplode(months) AS (index, month)")
+        .selectExpr(*UNIT_SERIES, "month", "get(months, index - 1) AS previous")
         .where("month - previous > 1")
         .select(
             *UNIT_SERIES,

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import all_digits_price, first_run_price
 from tallyard.operators.columns import (
     cast_to_string,
-    project,
+    quoted,
     transform_if_present,
     union_by_name,
     unique_names,
 )
 from tallyard.operators.ordered import with_sequence
-from tallyard.operators.pivots import with_headings
+from tallyard.operators.pivots import headed
 from tallyard.plans.landing.clients import CLIENT_LAYOUT
 from tallyard.plans.landing.staff import clean_names, read_staff_text
 from tallyard.plans.landing.tasks import PRICE_HEADER, TASK_CELLS
@@ -118,8 +118,5 @@ def _under_original_headers(chunks: DataFrame) -> DataFrame:
     priced = transform_if_present(
         rows, PRICE_HEADER, lambda price: first_run_price(price).cast("string")
     )
-    table = project(
-        priced.withColumnRenamed("sheet_name", "date"),
-        ["file_no", "sheet_no", "sheet_row", *names, "date"],
-    )
-    return with_headings(table, {name: {"header": h} for name, h in zip(names, headers)})
+    cells = (headed(F.col(quoted(name)), name, header=h) for name, h in zip(names, headers))
+    return priced.select("file_no", "sheet_no", "sheet_row", *cells, F.expr("sheet_name AS date"))

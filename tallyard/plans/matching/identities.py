@@ -15,6 +15,7 @@ from tallyard.operators.components import connected_components, link_by_shared_k
 from tallyard.operators.joins import join_on
 from tallyard.plans.landing import clients
 from tallyard.plans.matching.clients import near_passport_keys
+from tallyard.sources.fixed_width import drop_marker_lines
 from tallyard.workspace import materialize
 
 # Lines that agree in both fields of any rule are the same person. So are lines with the same
@@ -30,11 +31,9 @@ MATCH_RULES = (
 
 _VARIANT = ("full_client_name", "passport", "license", "vin")
 
-# A whole line's fields wherever they stand, for lines that were shifted sideways.
-_SHIFTED_LINE = (
-    rf"\A([^0-9]*+)({clients.PASSPORT_PATTERN})({clients.LICENSE_PATTERN})"
-    rf" +((?i){clients.VIN_PATTERN})"
-)
+# Surplus spaces between the name field and the numbers, which push every later field aside.
+_NAME_END = clients.CLIENT_LAYOUT.fields["full_client_name"][1]
+_SHIFT = rf"(?s)\A(.{{{_NAME_END}}}) +({clients.PASSPORT_PATTERN}{clients.LICENSE_PATTERN})"
 
 
 class Identities(NamedTuple):
@@ -50,15 +49,12 @@ def resolve_identities(lines: DataFrame) -> Identities:
     Lines with neither a name nor a usable passport belong to nobody.
     """
     readable = _readable_fields(lines)
-    variants = materialize(
-        _with_name_keys(
-            readable.groupBy(*_VARIANT).agg(
-                F.min("line_no").alias("node"),
-                F.max("line_no").alias("last_line_no"),
-                F.count("*").alias("line_count"),
-            )
-        ).where("name IS NOT NULL OR passport IS NOT NULL")
+    distinct = readable.groupBy(*_VARIANT).agg(
+        F.min("line_no").alias("node"),
+        F.max("line_no").alias("last_line_no"),
+        F.count("*").alias("line_count"),
     )
+    variants = materialize(_with_name_keys(distinct)).dropna("all", subset=["name", "passport"])
     linked = materialize(connected_components(_links(variants)))
     first_lines = linked.groupBy("component").agg(F.min("node").alias("person_id"))
     person_of = join_on(linked, first_lines, ["component"]).drop("component")
@@ -71,24 +67,21 @@ def resolve_identities(lines: DataFrame) -> Identities:
 
 def _readable_fields(lines: DataFrame) -> DataFrame:
     """Each line's fields, realigned if it was shifted; null where a field is unusable."""
-    parsed = clients.parse_clients(lines, keep=["line_text"]).where(
-        ~F.col("line_text").rlike("(?i)varchar")
-    )
-    aligned = parsed.withColumns(
-        {
-            field: F.coalesce(
-                null_if_empty(strip(F.regexp_extract("line_text", _SHIFTED_LINE, group))), field
-            )
-            for group, field in enumerate(_VARIANT, start=1)
-        }
+    data_lines = lines.where(~F.col("line_text").contains("VARCHAR"))
+    aligned = F.regexp_replace("line_text", _SHIFT, "$1$2").alias("aligned")
+    fields = (
+        drop_marker_lines(data_lines, clients.CLIENT_LAYOUT.markers)
+        .select("line_no", aligned)
+        .select("line_no", *clients.CLIENT_LAYOUT.columns("aligned"))
+        .withColumn("vin", F.nullif(F.upper("vin"), F.lit(clients.PLACEHOLDER_VIN)))
     )
-    vin = F.nullif(F.upper("vin"), F.lit(clients.PLACEHOLDER_VIN))
-    return aligned.select(
-        "line_no",
-        "full_client_name",
-        F.when(matches("passport", clients.PASSPORT_PATTERN), F.col("passport")).alias("passport"),
-        F.when(matches("license", clients.LICENSE_PATTERN), F.col("license")).alias("license"),
-        F.when(matches(vin, clients.VIN_PATTERN), vin).alias("vin"),
+    patterns = {
+        "passport": clients.PASSPORT_PATTERN,
+        "license": clients.LICENSE_PATTERN,
+        "vin": clients.VIN_PATTERN,
+    }
+    return fields.withColumns(
+        {name: F.when(matches(name, pattern), F.col(name)) for name, pattern in patterns.items()}
     )
 
 
@@ -96,7 +89,7 @@ def _with_name_keys(variants: DataFrame) -> DataFrame:
     """Add the name reduced to plain letters, and its first word and its other words."""
     letters = F.regexp_replace("full_client_name", r"(?U)[^\p{L}\s-]+", "")
     # Dropping a combining breve turns 'й' into 'и', so the two must count as one letter.
-    name = F.trim(F.translate(plain_form(letters), "й", "и"))
+    name = F.trim(F.replace(plain_form(letters), F.lit("й"), F.lit("и")))
     return variants.withColumn("name", null_if_empty(name)).withColumns(
         {
             "surname": F.regexp_substr("name", F.lit("[^ -]+")),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import all_digits_price
-from tallyard.functions.text import plain_form
 from tallyard.workspace import materialize_counted
 
 # The one-pass solver's limit on features. Rarer values are priced by the task's other traits.
@@ -72,10 +71,10 @@ def _traits() -> Column:
     """A task's values as tokens, without the case, padding and remarks that fragment them."""
     hours = F.regexp_substr(F.translate("number_of_hours", ",", "."), F.lit("[0-9.]+"))
     values = {
-        "operation": plain_form(F.substring_index("operation", ":", 1)),
+        "operation": F.lower(F.substring_index("operation", ":", 1)),
         "hours": hours,
-        "manufacturer": plain_form("manufacturer"),
-        "model": plain_form("model"),
+        "manufacturer": F.lower("manufacturer"),
+        "model": F.lower("model"),
         "year": F.col("manufacture_year"),
     }
     tokens = (F.concat_ws("=", F.lit(name), F.trim(value)) for name, value in values.items())

@@ -74,7 +74,7 @@ def with_types(tasks: DataFrame) -> DataFrame:
 
 def load_typed_tasks(tasks: DataFrame, root: str) -> TableStore:
     """Publish the valid ``tasks`` with real types, and the rest, raw, as ``quarantine_tasks``."""
-    typed = materialize(with_types(tasks))
+    typed = with_types(tasks)
     raw_cells = [raw for raw, _ in _CONVERSIONS.values()]
     tables = {
         "tasks": typed.where("problems = ''").drop("problems", *raw_cells),

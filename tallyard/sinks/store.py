@@ -135,9 +135,7 @@ class Transaction(Snapshot):
             rows.write.parquet(path)
             written = {_UNSHARDED: [piece]}
         else:
-            # Rebalancing gives each shard few, full files, and splits a shard too big for a task.
-            sharded = rows.withColumn(_SHARD, shard).hint("rebalance", _SHARD)
-            sharded.write.partitionBy(_SHARD).parquet(path)
+            rows.withColumn(_SHARD, shard).write.partitionBy(_SHARD).parquet(path)
             folders = Folder(self.spark, path).subfolders()
             written = {folder.partition("=")[2]: [f"{piece}/{folder}"] for folder in folders}
         table = self._state["tables"].setdefault(name, {"shards": {}})

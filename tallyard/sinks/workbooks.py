@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from tallyard.operators.columns import quoted, union_by_name
-from tallyard.sinks.xlsx import SheetLayout, save_workbooks
+from tallyard.sinks.xlsx import ROW_NUMBER, save_workbooks
 from tallyard.storage import Folder
 from tallyard.workspace import materialize, materialize_counted, ship_with_tasks
 
@@ -19,6 +19,10 @@ MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 _VALID_SHEET_NAME = re.compile(r"(?!')[^\\/?*\[\]:]{1,31}(?<!')")
 
+# What XML cannot hold as it is, and what would be mistaken for the format's own _xHHHH_ escape.
+_SPECIAL = r"[&<>\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
+_LOOKS_ESCAPED = "_(?=x[0-9A-Fa-f]{4})"
+
 _ROWS_PER_TASK = 1_000_000
 
 
@@ -34,6 +38,16 @@ class Sheet:
     order_by: Sequence[str]
     headings: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if not _VALID_SHEET_NAME.fullmatch(self.name):
+            raise ValueError(f"{self.name!r} cannot be the name of a sheet")
+        if len(self.columns) > MAX_SHEET_COLUMNS:
+            raise ValueError(f"Sheet {self.name} has over {MAX_SHEET_COLUMNS} columns")
+
+    @property
+    def columns(self) -> list[StructField]:
+        return [column for column in self.rows.schema if column.name != "workbook"]
+
 
 def export_workbooks(
     sheets: Sequence[Sheet], folder: str, max_rows: int = MAX_SHEET_ROWS
@@ -45,23 +59,23 @@ def export_workbooks(
     ``workbook``, ``sheet_no``, ``sheet_name``, ``row_count``, ``column_count`` and ``path``.
     """
     spark = sheets[0].rows.sparkSession
-    layouts = [_layout(sheet) for sheet in sheets]
-    if len({layout.name.casefold() for layout in layouts}) < len(layouts):
+    if len({sheet.name.casefold() for sheet in sheets}) < len(sheets):
         raise ValueError("Sheet names must differ")
-    numbers = range(1, len(sheets) + 1)
-    rows, total = materialize_counted(union_by_name(map(_as_cells, sheets, numbers)))
+    numbered = dict(enumerate(sheets, start=1))
+    rows, total = materialize_counted(union_by_name(map(_as_stacked, numbered, sheets)))
     if total >= max_rows:
-        _refuse_oversized_sheets(rows, layouts, max_rows)
+        _refuse_oversized_sheets(rows, numbered, max_rows)
+    rendered = " ".join(f"WHEN {n} THEN {_data_row(n, sheet)}" for n, sheet in numbered.items())
     # Arrow knows Hadoop's s3a scheme as s3.
     uri = re.sub("^s3a:", "s3:", Folder(spark, folder).uri())
     tasks = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
     ship_with_tasks(save_workbooks)
     saved = materialize(
         rows.repartition(tasks, "workbook")
-        .sortWithinPartitions("workbook", "sheet_no", *(f"order_{n}" for n in numbers), "cells")
-        .select("workbook", "sheet_no", "cells")
+        .sortWithinPartitions(*rows.columns)
+        .selectExpr("workbook", "sheet_no", f"binary(CASE sheet_no {rendered} END) AS row")
         .mapInArrow(
-            partial(save_workbooks, layouts=layouts, folder_uri=uri),
+            partial(save_workbooks, headers=_header_rows(sheets), folder_uri=uri),
             "workbook STRING, file STRING, row_counts ARRAY<BIGINT>",
         )
     )
@@ -69,44 +83,78 @@ def export_workbooks(
     return saved.selectExpr("*", "posexplode(row_counts) AS (index, row_count)").select(
         "workbook",
         (index + 1).alias("sheet_no"),
-        F.lit([layout.name for layout in layouts])[index].alias("sheet_name"),
+        F.lit([sheet.name for sheet in sheets])[index].alias("sheet_name"),
         "row_count",
-        F.lit([len(layout.headings) for layout in layouts])[index].alias("column_count"),
+        F.lit([len(sheet.columns) for sheet in sheets])[index].alias("column_count"),
         F.concat(F.lit(f"{folder}/"), "file").alias("path"),
     )
 
 
-def _layout(sheet: Sheet) -> SheetLayout:
-    columns = [column for column in sheet.rows.schema if column.name != "workbook"]
-    if not _VALID_SHEET_NAME.fullmatch(sheet.name):
-        raise ValueError(f"{sheet.name!r} cannot be the name of a sheet")
-    if len(columns) > MAX_SHEET_COLUMNS:
-        raise ValueError(f"Sheet {sheet.name} has over {MAX_SHEET_COLUMNS} columns")
-    return SheetLayout(
-        sheet.name,
-        [sheet.headings.get(column.name, column.name) for column in columns],
-        [isinstance(column.dataType, NumericType) for column in columns],
-    )
-
-
-def _as_cells(sheet: Sheet, number: int) -> DataFrame:
-    """Give all sheets one shape; each keeps its typed sort key in a column of its own."""
-    cells = ", ".join(f"string({quoted(n)})" for n in sheet.rows.columns if n != "workbook")
+def _as_stacked(number: int, sheet: Sheet) -> DataFrame:
+    """Give all sheets one shape: each has its rows, sort keys first, in a struct of its own."""
+    fields = dict.fromkeys([*sheet.order_by, *(column.name for column in sheet.columns)])
     return sheet.rows.selectExpr(
         "coalesce(string(workbook), raise_error('A row belongs to no workbook')) AS workbook",
         f"{number} AS sheet_no",
-        f"struct({', '.join(map(quoted, sheet.order_by))}) AS order_{number}",
-        f"array({cells}) AS cells",
+        f"struct({', '.join(map(quoted, fields))}) AS sheet_{number}",
     )
 
 
-def _refuse_oversized_sheets(
-    rows: DataFrame, layouts: Sequence[SheetLayout], max_rows: int
-) -> None:
+def _refuse_oversized_sheets(rows: DataFrame, sheets: Mapping[int, Sheet], max_rows: int) -> None:
     sizes = rows.groupBy("workbook", "sheet_no").count()
     if oversized := sizes.where(f"count >= {max_rows}").first():
         key, number, size = oversized
         raise ValueError(
-            f"Sheet {layouts[number - 1].name} of workbook {key!r} would have {size + 1} rows; "
+            f"Sheet {sheets[number].name} of workbook {key!r} would have {size + 1} rows; "
             f"the limit is {max_rows}"
         )
+
+
+def _header_rows(sheets: Sequence[Sheet]) -> dict[str, str]:
+    """Render the headings with the very expressions that render the data."""
+    texts, rows = {}, []
+    for number, sheet in enumerate(sheets):
+        headings = (sheet.headings.get(column.name, column.name) for column in sheet.columns)
+        named = {f"heading_{number}_{index}": text for index, text in enumerate(headings)}
+        rows.append(_row([_text_cell(f":{name}") for name in named]) + f" AS sheet_{number}")
+        texts |= named
+    rendered = sheets[0].rows.sparkSession.sql(f"SELECT {', '.join(rows)}", texts).first()
+    return {sheet.name: row for sheet, row in zip(sheets, rendered)}
+
+
+def _data_row(number: int, sheet: Sheet) -> str:
+    cells = []
+    for column in sheet.columns:
+        text = f"string(sheet_{number}.{quoted(column.name)})"
+        numeric = isinstance(column.dataType, NumericType)
+        cells.append(_number_cell(text) if numeric else _text_cell(text))
+    return _row(cells)
+
+
+def _row(cells: Sequence[str]) -> str:
+    """SQL for a row's XML, from SQL for each cell's type and content. Null cells are left out."""
+    addressed = (
+        f"""concat('<c r="{_column_letters(index)}{ROW_NUMBER}"', {cell}, '</c>')"""
+        for index, cell in enumerate(cells)
+    )
+    return f"""concat_ws('', '<row r="{ROW_NUMBER}">', {", ".join(addressed)}, '</row>')"""
+
+
+def _number_cell(text: str) -> str:
+    return f"""
+        if({text} IN ('NaN', 'Infinity', '-Infinity'), ' t="e"><v>#NUM!</v>',
+           concat('><v>', {text}, '</v>'))"""
+
+
+def _text_cell(text: str) -> str:
+    escaped = f"""
+        array_join(transform(split(regexp_replace({text}, '{_LOOKS_ESCAPED}', '_x005F_'), ''), c ->
+            CASE WHEN c NOT RLIKE r'{_SPECIAL}' THEN c
+                 WHEN c IN ('&', '<', '>', '\\r') THEN format_string('&#%d;', ascii(c))
+                 ELSE format_string('_x%04X_', ascii(c)) END), '')"""
+    content = f"if({text} RLIKE r'{_SPECIAL}|{_LOOKS_ESCAPED}', {escaped}, {text})"
+    return f"""concat(' t="inlineStr"><is><t xml:space="preserve">', {content}, '</t></is>')"""
+
+
+def _column_letters(index: int) -> str:
+    return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)

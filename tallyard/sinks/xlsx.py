@@ -1,4 +1,4 @@
-"""Writing one XLSX file (ECMA-376) from a stream of rows, in constant memory.
+"""Packing rendered sheet rows into XLSX files (ECMA-376), in constant memory.
 
 This code is sent along with the export's tasks, so it imports nothing from the package.
 """
@@ -7,9 +7,9 @@ import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 from uuid import uuid4
 from xml.sax.saxutils import quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -17,6 +17,9 @@ from zipfile import ZIP_DEFLATED, ZipFile
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 
+# Stands for the row's number in a rendered row. XML cannot hold this character otherwise.
+ROW_NUMBER = "\x01"
+
 # The namespaces and content types that the format prescribes.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -25,33 +28,29 @@ _SPREADSHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-
-
-class SheetLayout(NamedTuple):
-    name: str
-    headings: Sequence[str]
-    numeric: Sequence[bool]
 
 
 def save_workbooks(
-    batches: Iterator[pa.RecordBatch], layouts: Sequence[SheetLayout], folder_uri: str
+    batches: Iterator[pa.RecordBatch], headers: dict[str, str], folder_uri: str
 ) -> Iterator[pa.RecordBatch]:
-    """Write a file per key from sorted (key, sheet_no, cells) rows, and report each file.
+    """Write a file per key from sorted (key, sheet_no, row) batches, and report each file.
 
+    ``headers`` has each sheet's rendered first row under the sheet's name, in tab order.
     A file is written under a name of its own and then moved into place, so a lost or repeated
     task never leaves half a workbook.
     """
     files, folder = FileSystem.from_uri(folder_uri)
     files.create_dir(folder)
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for batch in batches
+    )
     for key, workbook_rows in groupby(rows, itemgetter(0)):
         name = file_name(key)
         draft = f"{folder}/.{uuid4().hex}.draft"
         try:
             with files.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                counts = _write_workbook(stream, layouts, workbook_rows)
+                counts = _write_workbook(stream, headers, workbook_rows)
             files.move(draft, f"{folder}/{name}")
         finally:
             if files.get_file_info(draft).type == FileType.File:
@@ -65,54 +64,29 @@ def file_name(key: str) -> str:
     return f"{readable}-{hashlib.sha256(key.encode()).hexdigest()[:16]}.xlsx"
 
 
-def _write_workbook(
-    stream: BinaryIO, layouts: Sequence[SheetLayout], rows: Iterable[tuple]
-) -> list[int]:
+def _write_workbook(stream: BinaryIO, headers: dict[str, str], rows: Iterable[tuple]) -> list[int]:
+    first_rows = {number: row.encode() for number, row in enumerate(headers.values(), start=1)}
     with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=1) as archive:
-        for part, content in _package_parts([layout.name for layout in layouts]).items():
+        for part, content in _package_parts(list(headers)).items():
             archive.writestr(part, _PROLOG + content)
         counts = {
-            number: _write_sheet(archive, number, layouts[number - 1], map(itemgetter(2), group))
-            for number, group in groupby(rows, itemgetter(1))
+            number: _write_sheet(archive, number, first_rows[number], map(itemgetter(2), sheet))
+            for number, sheet in groupby(rows, itemgetter(1))
         }
         return [
-            counts.get(number) or _write_sheet(archive, number, layout, [])
-            for number, layout in enumerate(layouts, start=1)
+            counts.get(number) or _write_sheet(archive, number, header, [])
+            for number, header in first_rows.items()
         ]
 
 
-def _write_sheet(archive: ZipFile, number: int, layout: SheetLayout, rows: Iterable[list]) -> int:
-    letters = [_column_letters(index) for index in range(len(layout.headings))]
-    count = 0
-    with io.TextIOWrapper(archive.open(f"xl/worksheets/sheet{number}.xml", "w"), "utf-8") as part:
-        part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
-        part.write(_row(1, letters, layout.headings, [False] * len(letters)))
-        for count, cells in enumerate(rows, start=1):
-            part.write(_row(count + 1, letters, cells, layout.numeric))
-        part.write("</sheetData></worksheet>")
-    return count
-
-
-def _row(number: int, letters: list[str], cells: Sequence, numeric: Sequence[bool]) -> str:
-    parts = []
-    for letter, text, is_number in zip(letters, cells, numeric):
-        if text is None:
-            continue
-        # The format has no NaN or Infinity, so those are kept as words.
-        if is_number and text[-1].isdigit():
-            parts.append(f'<c r="{letter}{number}"><v>{text}</v></c>')
-        else:
-            content = f'<is><t xml:space="preserve">{_NEEDS_ESCAPE.sub(_escape, text)}</t></is>'
-            parts.append(f'<c r="{letter}{number}" t="inlineStr">{content}</c>')
-    return f'<row r="{number}">{"".join(parts)}</row>'
-
-
-def _escape(found: re.Match) -> str:
-    return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
-
-
-def _column_letters(index: int) -> str:
-    return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
+def _write_sheet(archive: ZipFile, sheet_no: int, header: bytes, rows: Iterable[bytes]) -> int:
+    placeholder = ROW_NUMBER.encode()
+    with io.BufferedWriter(archive.open(f"xl/worksheets/sheet{sheet_no}.xml", "w"), 1 << 16) as part:
+        part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+        for number, row in enumerate(chain([header], rows), start=1):
+            part.write(row.replace(placeholder, b"%d" % number))
+        part.write(b"</sheetData></worksheet>")
+    return number - 1
 
 
 def _package_parts(sheet_names: Sequence[str]) -> dict[str, str]:

@@ -34,7 +34,7 @@ def maintain_revenue_report(
             .agg(F.sum("fact").alias("fact"), F.sum("values").alias("values"))
         )
         report = reports.yearly_report(change.replace("partials", merged), roads)
-        change.replace("report", report)
+        change.replace("report", report.select("year", *report.drop("year").columns))
 
     revenue = reports.revenue_facts(facts, settings).select("dor_id", "year", "fact")
     return commit_batches(revenue, root, apply)
@@ -43,20 +43,28 @@ def maintain_revenue_report(
 def append_running_totals(facts: DataFrame, root: str) -> DataStreamWriter:
     """Append each fact to ``running_totals`` with its series' total so far.
 
-    Batches must arrive in ``row_no`` order. ``balances`` carries each series' total between them.
+    ``balances`` carries each series' total from batch to batch. Totals once written are final,
+    so a row that arrives after later rows of its series fails the batch.
     """
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        amounts = batch.selectExpr(*ROAD_SERIES, "fact AS balance")
+        amounts = batch.selectExpr(*ROAD_SERIES, "fact AS balance", "row_no AS last_row_no")
         balances = change.read("balances", like=amounts)
         in_batch = with_running_total(batch, "in_batch", "fact", "row_no", ROAD_SERIES)
-        totals = join_on(in_batch, balances, ROAD_SERIES).selectExpr(
-            *batch.columns, "coalesce(balance, 0) + in_batch AS cumulative_sum"
+        too_late = F.format_string("Row %d arrived after later rows of its series", "row_no")
+        totals = (
+            join_on(in_batch, balances, ROAD_SERIES)
+            .where(F.assert_true(F.expr("(row_no < last_row_no) IS NOT TRUE"), too_late).isNull())
+            .selectExpr(*batch.columns, "coalesce(balance, 0) + in_batch AS cumulative_sum")
+        )
+        carried = (
+            balances.unionByName(amounts)
+            .groupBy(*ROAD_SERIES)
+            .agg(F.sum("balance").alias("balance"), F.max("last_row_no").alias("last_row_no"))
         )
-        carried = balances.unionByName(amounts).groupBy(*ROAD_SERIES)
         change.together(
             lambda: change.append("running_totals", totals),
-            lambda: change.replace("balances", carried.agg(F.sum("balance").alias("balance"))),
+            lambda: change.replace("balances", carried),
         )
 
     keyed = complete(facts, *ROAD_SERIES).select("row_no", *ROAD_SERIES, "fact")
@@ -72,7 +80,14 @@ def maintain_monthly_totals(facts: DataFrame, root: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, change: Transaction) -> None:
         seen = change.read_shards("seen_rows", batch, F.year("fact_date"))
-        unseen = join_on(batch.distinct(), seen, batch.columns, "left_anti", match_nulls=True)
+        # One aggregate drops both the batch's own repeats and the rows seen before.
+        unseen = (
+            batch.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*batch.columns)
+            .agg(F.count("seen").alias("times_seen"))
+            .where("times_seen = 0")
+            .drop("times_seen")
+        )
         added = (
             change.append("seen_rows", unseen, F.year("fact_date"))
             .withColumn("month", month_label(month_index("fact_date")))

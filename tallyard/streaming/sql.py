@@ -1,4 +1,4 @@
-"""What the stream queries return once every batch is in, as batch SQL for DuckDB."""
+"""What the streams have stored once every batch is in, in DuckDB SQL over the standing tables."""
 
 from tallyard.plans.indicators.sql import (
     AVERAGE_REPORT,

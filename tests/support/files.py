@@ -5,6 +5,7 @@ import json
 import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape
@@ -22,6 +23,13 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 
 
+def write_files(folder: Path, bodies: Mapping[str, str | bytes]) -> str:
+    for name, body in bodies.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
+    return str(folder)
+
+
 def client_line(name: str, passport: str, license: str, vin: str) -> str:
     return f"{name:34}{passport:10}{license:6}  {vin:17}"
 

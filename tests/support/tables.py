@@ -41,7 +41,8 @@ def arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of the rows; ``ddl`` may also be the name of a standing table."""
-    return spark.createDataFrame(arrow_table(rows, SCHEMAS.get(ddl, ddl)))
+    ddl = SCHEMAS.get(ddl, ddl)
+    return spark.createDataFrame(arrow_table(rows, ddl), ddl)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
