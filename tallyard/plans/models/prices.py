@@ -16,8 +16,9 @@ from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import all_digits_price
 from tallyard.workspace import materialize_counted
 
-# The one-pass solver's limit on features. Rarer values are priced by the task's other traits.
-_VOCABULARY_SIZE = 4_000
+# The most frequent values get a factor of their own; a task with a rarer one is priced by its
+# other traits. The one-pass solver's work grows with the cube of this number.
+_VOCABULARY_SIZE = 1_000
 _RIDGE = 0.001
 # A price this many times off the first fit was misread, like '900.50' taken for 90050.
 _MISREAD_FACTOR = 5

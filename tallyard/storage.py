@@ -46,10 +46,15 @@ class Folder:
         return self._new_path(self._path, name)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent}/{uuid4().hex}"
-    folder = Folder(spark, path)
-    folder._files.mkdirs(folder._path)
-    folder._files.deleteOnExit(folder._path)
-    return path
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

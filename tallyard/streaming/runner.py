@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.sinks.store import TableStore, Transaction
 from tallyard.sources.tables import SCHEMAS
+from tallyard.workspace import own_scratch
 
 
 def read_inbox(
@@ -37,7 +38,7 @@ def commit_batches(
         store = TableStore(batch.sparkSession, root)
         if batch_id <= store.note("stream_batch", -1):
             return
-        with store.transaction() as change:
+        with own_scratch(store.spark), store.transaction() as change:
             apply(batch, change)
             change.set_note("stream_batch", batch_id)
 

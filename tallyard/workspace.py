@@ -6,8 +6,9 @@ loses no data.
 
 import sys
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache
 from hashlib import sha256
 from typing import Any
@@ -17,7 +18,10 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.storage import make_temporary_folder
+from tallyard.storage import TemporaryFolder
+
+# A thread-local Spark property, so that the threads of ``run_together`` inherit it.
+_SCRATCH_PROPERTY = "tallyard.scratch"
 
 # Stores a named table and returns it as stored, as ``Transaction.replace`` does.
 Save = Callable[[str, DataFrame], DataFrame]
@@ -45,14 +49,29 @@ def stable_folder(spark: SparkSession, purpose: str, source: str) -> str:
     return f"{application_folder(spark)}/{purpose}-{sha256(source.encode()).hexdigest()[:12]}"
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard what the block materializes when it ends, rather than when the application does."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    scratch = TemporaryFolder(spark, application_folder(spark))
+    context.setLocalProperty(_SCRATCH_PROPERTY, scratch.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        scratch.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once into a Parquet table in the scratch folder.
 
     Compared with caching this cuts the lineage, holds no executor memory, lets later steps
     prune columns, and gives the optimizer a real size for choosing joins.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, application_folder(spark))}/{uuid4().hex}"
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _session_scratch(spark)
+    path = f"{scratch}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -82,5 +101,5 @@ def ship_with_tasks(function: Callable) -> None:
 
 
 @lru_cache(maxsize=16)
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return make_temporary_folder(spark, f"{parent}/scratch")
+def _session_scratch(spark: SparkSession) -> str:
+    return TemporaryFolder(spark, application_folder(spark)).path

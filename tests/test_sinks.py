@@ -11,7 +11,7 @@ from tallyard.sinks import datasets
 from tallyard.sinks.store import TableStore, publish_tables
 from tallyard.sinks.workbooks import Sheet, export_workbooks
 from tallyard.sources.workbooks import read_workbooks, sheet_rows
-from tallyard.workspace import application_folder, materialize
+from tallyard.workspace import application_folder, materialize, own_scratch, run_together
 from tests.support.files import read_workbook
 from tests.support.tables import assert_same_rows, frame, tuples
 
@@ -133,6 +133,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_blocks_own_scratch_is_discarded_and_nothing_else(spark):
+    def folder(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    before = folder(materialize(spark.range(1)))
+    with own_scratch(spark):
+        (inside,) = run_together(spark, lambda: folder(materialize(spark.range(1))))
+        assert inside.exists()
+    after = folder(materialize(spark.range(1)))
+    assert [path.exists() for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
