@@ -128,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     dictionaries = command("dictionaries", _dictionaries, "roads", "indicators", "periods")
-    dictionaries.add_argument("--road-format", choices=("avro", "json", "json-lines"), default="avro")
+    dictionaries.add_argument(
+        "--road-format", choices=("avro", "json", "json-lines"), default="avro"
+    )
     command("parquet-to-csv", _parquet_to_csv, "source")
     command("avro-to-json", _avro_to_json, "source")
     query = command("query", _query, "tables")

@@ -124,7 +124,9 @@ def _with_fold_before(
     )
 
 
-def _carries(blocked: DataFrame, value: Column | str, keys: Sequence[str], fold: _Fold) -> DataFrame:
+def _carries(
+    blocked: DataFrame, value: Column | str, keys: Sequence[str], fold: _Fold
+) -> DataFrame:
     """For each block, the fold of all earlier blocks of its key.
 
     Block totals and span totals share one aggregate and one window, in which blocks are grouped

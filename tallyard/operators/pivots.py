@@ -85,8 +85,9 @@ def unpivot(wide: DataFrame, heading_schema: str, value: str, value_type: str) -
 
 def _discover_codes(cells: DataFrame, column: str, labels: DataFrame | None) -> dict[Any, str]:
     found = cells.select(column).distinct()
-    found = found.select(column, F.lit(None)) if labels is None else join_on(found, labels, [column])
-    pairs = sorted(collect_headings(found))
+    if labels is None:
+        return {code: str(code) for (code,) in sorted(collect_headings(found))}
+    pairs = sorted(collect_headings(join_on(found, labels, [column])))
     return {code: str(code) if label is None else label for code, label in pairs}
 
 

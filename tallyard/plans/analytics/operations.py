@@ -43,7 +43,9 @@ def top_operations(tasks: DataFrame, top: int = 5) -> DataFrame:
     counts = used.groupBy(*keys).agg(F.count("*").alias("task_count"))
     totals = counts.groupBy(*model).agg(F.sum("task_count").alias("model_tasks"))
     # Spark applies a filter on row_number before the shuffle too, so no model is sorted whole.
-    rank = F.row_number().over(Window.partitionBy(*model).orderBy(F.desc("task_count"), "operation"))
+    rank = F.row_number().over(
+        Window.partitionBy(*model).orderBy(F.desc("task_count"), "operation")
+    )
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= top)
     leaders = materialize(join_on(ranked, totals, model))
     price = all_digits_price("price_of_repair")

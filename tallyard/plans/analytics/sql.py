@@ -61,7 +61,8 @@ WITH done AS (
     FROM (SELECT DISTINCT vin, sheet_name, operation FROM ({_ON_KNOWN_CARS})))
 SELECT a.operation AS operation_a, b.operation AS operation_b, count(*) AS visit_count,
        a.visits AS visits_a, b.visits AS visits_b,
-       count(*) * (SELECT count(DISTINCT (vin, sheet_name)) FROM done) / (a.visits * b.visits) AS lift
+       count(*) * (SELECT count(DISTINCT (vin, sheet_name)) FROM done)
+                / (a.visits * b.visits) AS lift
 FROM done a JOIN done b USING (vin, sheet_name)
 WHERE a.operation < b.operation
 GROUP BY a.operation, b.operation, a.visits, b.visits"""

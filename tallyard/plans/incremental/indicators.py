@@ -7,12 +7,11 @@ from tallyard.operators.aggregates import group_sum, last_per_key, with_period_t
 from tallyard.operators.columns import stack_tables
 from tallyard.operators.joins import join_on
 from tallyard.plans.indicators.dictionaries import read_indicator_names, read_road_names, road_code
-from tallyard.plans.indicators.facts import ROAD_SERIES, UNIT_SERIES, complete
+from tallyard.plans.indicators.facts import ROAD_SERIES, VALUE_KEY, complete
 from tallyard.sinks.store import TableStore
 from tallyard.sources.files import Source
 from tallyard.workspace import run_together
 
-VALUE_KEY = (*UNIT_SERIES, "fact_date")
 YEARLY_KEY = (*ROAD_SERIES, "year")
 
 

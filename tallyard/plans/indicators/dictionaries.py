@@ -56,7 +56,9 @@ def read_road_names(spark: SparkSession, source: Source, file_format: str = "avr
     else:
         raise ValueError(f"Unknown format of the road dictionary: {file_format}")
     return editions.then(
-        lambda records: road_names(records.toDF(*EDITION_ORDER, "dor_id", "dor_name"), EDITION_ORDER)
+        lambda records: road_names(
+            records.toDF(*EDITION_ORDER, "dor_id", "dor_name"), EDITION_ORDER
+        )
     )
 
 

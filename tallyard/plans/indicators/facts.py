@@ -21,6 +21,8 @@ from tallyard.sources.parquet import read_numbered
 # What identifies the values that one reporting unit, or one whole road, sends month by month.
 UNIT_SERIES = ("unit_id", "var_id", "operiod")
 ROAD_SERIES = ("var_id", "operiod", "dor_id")
+# What identifies one value; rows that share it are repeats or revisions.
+VALUE_KEY = (*UNIT_SERIES, "fact_date")
 
 
 def read_fact_dataset(spark: SparkSession, path: str, date_pattern: str | None = None) -> DataFrame:

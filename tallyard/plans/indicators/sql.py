@@ -41,7 +41,8 @@ SELECT year, count(*) AS row_count, count(dor_name || var_name) AS named_count,
        coalesce(sum(fact), 0) AS fact_total
 FROM ({NAMED_FACTS}) GROUP BY year"""
 
-_REVENUE_FACTS = f"FROM ({NAMED_FACTS}) WHERE operiod = 'H' AND var_id = '4110' AND year IS NOT NULL"
+_REVENUE_FACTS = f"""
+FROM ({NAMED_FACTS}) WHERE operiod = 'H' AND var_id = '4110' AND year IS NOT NULL"""
 
 CUMULATIVE_REPORT = f"""
 SELECT *, {with_unit("cumulative_sum", "₽")} AS formatted_value
@@ -82,7 +83,8 @@ FROM ({_SUMMARY_CELLS})"""
 COMPARISON_REPORT = f"""
 WITH kept AS (
     SELECT dor_name, var_id, fact FROM ({NAMED_FACTS})
-    WHERE operiod = 'P' AND var_id IN ('200047', '200048') AND year = 2003 AND dor_name IS NOT NULL),
+    WHERE operiod = 'P' AND var_id IN ('200047', '200048') AND year = 2003
+      AND dor_name IS NOT NULL),
 grid AS (SELECT dor_name, unnest(['200047', '200048']) AS var_id
          FROM (SELECT DISTINCT dor_name FROM kept))
 SELECT dor_name, var_id, coalesce(var_name, var_id) AS label, coalesce(sum(fact), 0) AS fact

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import matches, null_if_empty, plain_form, strip
+from tallyard.functions.text import matches, null_if_empty, plain_form
 from tallyard.operators.components import connected_components, link_by_shared_key
 from tallyard.operators.joins import join_on
 from tallyard.plans.landing import clients
@@ -59,7 +59,9 @@ def resolve_identities(lines: DataFrame) -> Identities:
     first_lines = linked.groupBy("component").agg(F.min("node").alias("person_id"))
     person_of = join_on(linked, first_lines, ["component"]).drop("component")
     resolved = materialize(
-        join_on(variants, person_of, ["node"]).withColumn("person_id", F.coalesce("person_id", "node"))
+        join_on(variants, person_of, ["node"]).withColumn(
+            "person_id", F.coalesce("person_id", "node")
+        )
     )
     assigned = join_on(readable, resolved, _VARIANT, "inner", match_nulls=True)
     return Identities(_master_records(resolved), assigned.select("line_no", "person_id"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.plans.matching import clients, identities, spellings, vins
+from tallyard.plans.matching import cleaning, clients, identities, spellings, vins
 from tallyard.plans.warehouse.queries import read_clients
 from tallyard.sinks.store import publish_tables
 from tallyard.sources.tables import read_table
@@ -35,3 +35,9 @@ def resolve_client_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_dimension_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling of every operation, manufacturer and model in the tasks."""
     return spellings.learn_spellings(read_table(spark, data_dir, "task_rows"))
+
+
+def clean_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks without repeats, with standard names, repaired VINs and their real amounts."""
+    tasks = read_table(spark, data_dir, "task_rows")
+    return cleaning.clean_tasks(tasks, read_clients(spark, data_dir))

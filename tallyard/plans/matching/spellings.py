@@ -59,8 +59,11 @@ def apply_spellings(
     """The tasks with standard names, ready for the warehouse. Unknown texts stay as they are."""
     for column in columns:
         changes = spellings.where(F.col("column_name") == column).where("rule != 'standard'")
-        tasks = join_on(tasks, changes.selectExpr(f"value AS {column}", "standard_value"), [column])
-        tasks = tasks.withColumn(column, F.coalesce("standard_value", column)).drop("standard_value")
+        tasks = (
+            join_on(tasks, changes.selectExpr(f"value AS {column}", "standard_value"), [column])
+            .withColumn(column, F.coalesce("standard_value", column))
+            .drop("standard_value")
+        )
     return tasks
 
 

@@ -1,15 +1,30 @@
 """Audits of delivered files against their agreed layout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import matches, strip
+from tallyard.operators.columns import stack_tables
+from tallyard.plans.indicators import dictionaries
 from tallyard.plans.landing import clients
+from tallyard.plans.landing.staff import read_staff
 from tallyard.plans.landing.tasks import TASK_HEADERS
 from tallyard.sinks.datasets import write_parquet
-from tallyard.sources.workbooks import sheets
+from tallyard.sources.files import Source
+from tallyard.sources.workbooks import read_workbooks, sheets
+from tallyard.workspace import run_together
+
+# Each kind of delivery that can be unreadable, and the reader that the loads use for it.
+READERS = {
+    "task_workbooks": read_workbooks,
+    "employee_files": read_staff,
+    "road_files": dictionaries.read_road_names,
+    "indicator_files": dictionaries.read_indicator_names,
+    "period_files": dictionaries.read_periods,
+}
 
 # Each rule's field and the pattern that the whole field must match.
 _FIELD_RULES = {
@@ -54,3 +69,13 @@ def header_drift(chunks: DataFrame, expected: Sequence[str] = tuple(TASK_HEADERS
     )
     issues = F.inline(F.concat(surprising, missing))
     return sheets(chunks).select("file_no", "sheet_no", issues, "sheet_name")
+
+
+def unreadable_files(spark: SparkSession, sources: Mapping[str, Source]) -> DataFrame:
+    """The files that a load would set aside, with size and reason, for any kinds in ``READERS``."""
+    readings = (partial(READERS[kind], spark, source) for kind, source in sources.items())
+    intakes = run_together(spark, *readings)
+    rejected = {kind: intake.rejected for kind, intake in zip(sources, intakes)}
+    return stack_tables(rejected, "delivery").selectExpr(
+        "delivery", "file_no", "file_name", "length(body) AS byte_count", "reason"
+    )

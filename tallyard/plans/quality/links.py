@@ -10,8 +10,6 @@ from tallyard.functions.text import drop_abbreviations
 from tallyard.operators.columns import stack_tables
 from tallyard.operators.constraints import profile_key
 from tallyard.operators.joins import join_on
-from tallyard.plans.indicators.dictionaries import road_code
-from tallyard.plans.indicators.facts import normalize
 from tallyard.plans.warehouse.orders import order_lines
 
 # The keys that the warehouse's design and lookups take for granted, and the load never enforces.
@@ -66,29 +64,3 @@ def reconcile_fact_totals(tasks: DataFrame, employees: DataFrame, clients: DataF
         sum_or_zero(weighted_price).alias("fact_total"),
         F.count_if(F.col("weight") > 1).alias("multiplied_tasks"),
     )
-
-
-def unmapped_codes(facts: DataFrame, roads: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The codes that get no name, 'absent' or 'unnamed', with the rows and values they carry."""
-    by_pair = (
-        normalize(facts)
-        .groupBy("dor_id", "var_id")
-        .agg(F.count("*").alias("row_count"), F.sum("fact").alias("fact"))
-    )
-    usage = (
-        by_pair.withColumns({"road": road_code(), "indicator": F.col("var_id")})
-        .unpivot(["row_count", "fact"], ["road", "indicator"], "dictionary", "code")
-        .dropna(subset=["code"])
-        .groupBy("dictionary", "code")
-        .agg(F.sum("row_count").alias("row_count"), sum_or_zero("fact").alias("fact_total"))
-    )
-    entries = {
-        "road": roads.select(road_code().alias("code"), F.isnotnull("dor_name").alias("named")),
-        "indicator": indicators.selectExpr("var_id AS code", "var_name IS NOT NULL AS named"),
-    }
-    keys = ["dictionary", "code"]
-    return (
-        join_on(usage, stack_tables(entries, "dictionary"), keys)
-        .where("named IS NOT TRUE")
-        .selectExpr(*keys, "nvl2(named, 'unnamed', 'absent') AS reason", "row_count", "fact_total")
-    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.profiling import frequent_values, profile_columns
-from tallyard.plans.indicators.queries import read_report_inputs
-from tallyard.plans.quality import deliveries, links, tasks
+from tallyard.plans.indicators.queries import read_facts, read_report_inputs
+from tallyard.plans.quality import deliveries, facts, links, tasks
 from tallyard.plans.warehouse.build import build_tables
 from tallyard.plans.warehouse.queries import read_shop_records
 from tallyard.sources.json import describe_json_fields
@@ -44,7 +44,7 @@ def profile_task_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heavily repeated values, such as placeholders, in the columns that tasks are joined on."""
+    """The heavily repeated values, such as placeholders, in the tasks' join keys."""
     raw = read_table(spark, data_dir, "task_rows")
     return frequent_values(raw, ["vin", "master", "operation", "model"])
 
@@ -85,4 +85,20 @@ def reconcile_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road and indicator codes without a name, and the data that reports lose to them."""
-    return links.unmapped_codes(*read_report_inputs(spark, data_dir))
+    return facts.unmapped_codes(*read_report_inputs(spark, data_dir))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and revised rows overstate each indicator's yearly total."""
+    return facts.revision_impact(read_facts(spark, data_dir))
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each road's facts arrive."""
+    return facts.reporting_delays(read_facts(spark, data_dir))
+
+
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file, of any kind, that has to be asked for again."""
+    sources = {name: read_table(spark, data_dir, name) for name in deliveries.READERS}
+    return deliveries.unreadable_files(spark, sources)

@@ -1,13 +1,19 @@
 """What the audits return, in DuckDB SQL over the standing tables."""
 
 from tallyard.functions.sql import WHITE_SPACE, day, hours, money, price, stripped
-from tallyard.plans.indicators.sql import INDICATOR_NAMES, NAMED_FACTS, ROAD_NAMES
+from tallyard.plans.indicators.sql import (
+    INDICATOR_NAMES,
+    NAMED_FACTS,
+    ROAD_NAMES,
+    UNIT_SERIES_FACTS,
+)
 from tallyard.plans.landing.sql import CLIENTS, STAFF_OBJECTS
 from tallyard.plans.warehouse import sql as warehouse
 from tallyard.plans.warehouse.sql import MATCHED_TASKS, STAFF, TASKS
 
 _CELLS = (
-    "master, vin, operation, number_of_hours, price_of_repair, manufacture_year, manufacturer, model"
+    "master, vin, operation, number_of_hours, price_of_repair, "
+    "manufacture_year, manufacturer, model"
 )
 
 DEDUPED_TASKS = f"""
@@ -37,7 +43,8 @@ SELECT row_no, task_date, hours, year AS manufacture_year, price,
        concat_ws(',', CASE WHEN task_date IS NULL THEN 'date' END,
                  CASE WHEN number_of_hours IS NOT NULL AND hours IS NULL THEN 'hours' END,
                  CASE WHEN typed.manufacture_year IS NOT NULL AND year IS NULL THEN 'year' END,
-                 CASE WHEN price_of_repair IS NOT NULL AND price IS NULL THEN 'price' END) AS problems
+                 CASE WHEN price_of_repair IS NOT NULL AND price IS NULL THEN 'price' END
+       ) AS problems
 FROM typed"""
 
 RESENT_SHEETS = f"""
@@ -125,3 +132,20 @@ SELECT 'indicator', var_id,
        if(var_id IN (SELECT var_id FROM ({INDICATOR_NAMES})), 'unnamed', 'absent'),
        count(*), coalesce(sum(fact), 0)
 FROM f WHERE var_id IS NOT NULL AND var_name IS NULL GROUP BY var_id"""
+
+REVISION_IMPACT = f"""
+SELECT var_id, operiod, year, count(*) AS row_count,
+       count(*) FILTER (row_no < latest) AS superseded_count,
+       coalesce(sum(fact), 0) AS reported_total,
+       coalesce(sum(fact) FILTER (row_no = latest), 0) AS revised_total
+FROM (SELECT *, max(row_no) OVER (PARTITION BY unit_id, var_id, operiod, fact_date) AS latest
+      FROM ({UNIT_SERIES_FACTS}) WHERE fact_date IS NOT NULL)
+GROUP BY var_id, operiod, year"""
+
+REPORTING_DELAYS = """
+SELECT dor_id, year(fact_date)::INT AS year, count(*) AS row_count,
+       count(*) FILTER (delay > 15) AS late_count, avg(delay) AS average_delay_days,
+       max(delay)::INT AS longest_delay_days
+FROM (SELECT *, loaded_at::DATE - last_day(fact_date) AS delay FROM indicator_facts)
+WHERE dor_id IS NOT NULL AND delay IS NOT NULL
+GROUP BY dor_id, year"""

@@ -77,12 +77,16 @@ def filter_marker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with the revenue reports' period kind and indicator."""
-    return facts.select(read_facts(spark, data_dir), STANDARD.revenue_period, [STANDARD.revenue_code])
+    return facts.select(
+        read_facts(spark, data_dir), STANDARD.revenue_period, [STANDARD.revenue_code]
+    )
 
 
 def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts with any of the summary report's indicators."""
-    return facts.normalize(read_facts(spark, data_dir).where(facts.has_code(STANDARD.summary_codes)))
+    return facts.normalize(
+        read_facts(spark, data_dir).where(facts.has_code(STANDARD.summary_codes))
+    )
 
 
 def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:

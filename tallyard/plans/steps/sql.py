@@ -39,7 +39,8 @@ TASKS_WITH_NAMESAKES = f"""
 SELECT row_no, surname, emp_num
 FROM ({TASKS}) LEFT JOIN ({STAFF}) ON surname IS NOT DISTINCT FROM last_name"""
 
-TASKS_WITH_PASSPORTS = f"SELECT row_no, vin, passport FROM task_rows LEFT JOIN ({CLIENTS}) USING (vin)"
+TASKS_WITH_PASSPORTS = f"""
+SELECT row_no, vin, passport FROM task_rows LEFT JOIN ({CLIENTS}) USING (vin)"""
 
 LAST_LINE_PER_PASSPORT = f"""
 SELECT passport, full_client_name, license FROM ({CLIENTS})
@@ -107,7 +108,8 @@ PRICE_NUMBERS = f"SELECT *, TRY_CAST(digits AS BIGINT) AS price FROM ({PRICE_DIG
 
 ROAD_CODES = "SELECT row_no, dor_id, printf('%03d', dor_id) AS code FROM indicator_facts"
 
-DAY_STARTS = f"SELECT row_no, sheet_name, ({day('sheet_name')})::TIMESTAMP AS day_start FROM task_rows"
+DAY_STARTS = f"""
+SELECT row_no, sheet_name, ({day("sheet_name")})::TIMESTAMP AS day_start FROM task_rows"""
 
 FACT_YEARS = f"SELECT row_no, fact_date, year FROM ({NORMALIZED_FACTS})"
 

@@ -6,7 +6,6 @@ The numbered ones take the ``known`` rows of a stored dimension, and then return
 from pyspark.sql import DataFrame
 
 from tallyard.functions.text import split_full_name
-from tallyard.operators.aggregates import distinct_first
 from tallyard.operators.dimensions import latest_ids, number_members
 from tallyard.operators.joins import join_on
 from tallyard.plans.landing.staff import STAFF_FIELDS, clean_names

@@ -111,9 +111,8 @@ def bridge_task_employee(tasks: DataFrame, employees: DataFrame) -> DataFrame:
     ).where("surname != '' AND emp_num IS NOT NULL")
     keys = ["surname", "initial"]
     # Everyone is listed under their own initial, and under null for tasks that fit nobody.
-    listed = materialize(
-        staff.selectExpr("surname", "explode(array(initial, NULL)) AS initial", "emp_num").distinct()
-    )
+    entries = staff.selectExpr("surname", "explode(array(initial, NULL)) AS initial", "emp_num")
+    listed = materialize(entries.distinct())
     initials = listed.select(*keys).distinct().withColumn("fits", F.lit(True))
     written = tasks.select(
         F.col("row_no").alias("task_id"),

@@ -39,7 +39,8 @@ FROM (SELECT model, manufacturer, row_number() OVER (ORDER BY min(row_no)) AS id
 
 DIM_MODEL = f"""
 SELECT m.id, m.model AS name, p.id AS manufacturer_id
-FROM ({_MODEL_NUMBERS}) m JOIN ({DIM_MANUFACTURER}) p ON m.manufacturer IS NOT DISTINCT FROM p.name"""
+FROM ({_MODEL_NUMBERS}) m
+JOIN ({DIM_MANUFACTURER}) p ON m.manufacturer IS NOT DISTINCT FROM p.name"""
 
 _TASK_CARS = f"""
 SELECT sheet_name AS date, vin, manufacture_year, id, last_id
@@ -55,7 +56,8 @@ FROM ({_TASK_CARS})"""
 OWNERS = f"""
 SELECT vin, passport, client_id
 FROM ({CLIENTS})
-JOIN (SELECT passport, max(id) AS client_id FROM ({DIM_CLIENT}) GROUP BY passport) USING (passport)"""
+JOIN (SELECT passport, max(id) AS client_id FROM ({DIM_CLIENT}) GROUP BY passport)
+USING (passport)"""
 
 MATCHED_TASKS = f"""
 SELECT t.row_no, o.client_id, t.operation, e.emp_num, t.vin, t.date, t.hours, t.price

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more distinct stages than the default of 100, and streams repeat them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets CSV be read in encodings beyond Unicode and Latin-1, such as windows-1251.
+    "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
 }
 

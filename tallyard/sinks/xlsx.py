@@ -81,7 +81,8 @@ def _write_workbook(stream: BinaryIO, headers: dict[str, str], rows: Iterable[tu
 
 def _write_sheet(archive: ZipFile, sheet_no: int, header: bytes, rows: Iterable[bytes]) -> int:
     placeholder = ROW_NUMBER.encode()
-    with io.BufferedWriter(archive.open(f"xl/worksheets/sheet{sheet_no}.xml", "w"), 1 << 16) as part:
+    member = archive.open(f"xl/worksheets/sheet{sheet_no}.xml", "w")
+    with io.BufferedWriter(member, 1 << 16) as part:
         part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
         for number, row in enumerate(chain([header], rows), start=1):
             part.write(row.replace(placeholder, b"%d" % number))
@@ -92,8 +93,8 @@ def _write_sheet(archive: ZipFile, sheet_no: int, header: bytes, rows: Iterable[
 def _package_parts(sheet_names: Sequence[str]) -> dict[str, str]:
     types = tabs = links = ""
     for number, name in enumerate(sheet_names, start=1):
-        part = f"worksheets/sheet{number}.xml"
-        types += f'<Override PartName="/xl/{part}" ContentType="{_SPREADSHEET_TYPE}.worksheet+xml"/>'
+        part, kind = f"worksheets/sheet{number}.xml", f"{_SPREADSHEET_TYPE}.worksheet+xml"
+        types += f'<Override PartName="/xl/{part}" ContentType="{kind}"/>'
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
         links += f'<Relationship Id="rId{number}" Type="{_LINKS}/worksheet" Target="{part}"/>'
     book = f'<Relationship Id="rId1" Type="{_LINKS}/officeDocument" Target="xl/workbook.xml"/>'

@@ -1,5 +1,7 @@
 """Avro container files, read by their embedded schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,9 +20,8 @@ def read_avro(spark: SparkSession, source: Source, schema: str | None = None) ->
     declared = StructType.fromDDL(schema) if schema else None
     decoded = decode_files(
         read_files(spark, source),
-        avro_records,
+        partial(avro_records, required=declared.names if declared else []),
         "record_no INT, record_type STRING, record STRING",
-        declared.names if declared else [],
     )
     fields = declared or _merge_embedded_schemas(decoded.records)
     return decoded.then(

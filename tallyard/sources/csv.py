@@ -1,5 +1,7 @@
 """CSV as RFC 4180 has it: a header, quotes doubled inside quoted fields, no backslash escapes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,4 +46,4 @@ def read_keyed_csv(spark: SparkSession, source: Source, key: str) -> Intake:
     header. Empty cells are null. A file with an open quote or a ragged record is rejected.
     """
     schema = "record_no INT, code STRING, cells MAP<STRING, STRING>"
-    return decode_files(read_files(spark, source), csv_records, schema, key)
+    return decode_files(read_files(spark, source), partial(csv_records, key=key), schema)

@@ -151,6 +151,6 @@ def _with_logical_type(schema: dict, stored: _Type) -> _Type:
         )
     if unit := _TIME_UNITS.get(logical.removeprefix("local-")):
         ddl, zone = ("TIMESTAMP_NTZ", "") if logical.startswith("local-") else ("TIMESTAMP", "Z")
-        tick = timedelta(**{unit: 1})
-        return _Type(ddl, lambda data: (datetime(1970, 1, 1) + tick * read(data)).isoformat() + zone)
+        epoch, tick = datetime(1970, 1, 1), timedelta(**{unit: 1})
+        return _Type(ddl, lambda data: (epoch + tick * read(data)).isoformat() + zone)
     return stored

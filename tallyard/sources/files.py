@@ -18,7 +18,7 @@ from tallyard.operators.joins import join_on
 from tallyard.workspace import materialize, ship_with_tasks
 
 Source = DataFrame | str
-Decoder = Callable[..., Iterable[tuple]]
+Decoder = Callable[[bytes | str], Iterable[tuple]]
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def read_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
-    """What identifies each file from one delivery to the next: its name and its content's digest."""
+    """What identifies each file from one delivery to the next: its name and a digest."""
     return _with_digest(files).drop("body")
 
 
@@ -88,9 +88,9 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def decode_files(
-    files: DataFrame, decoder: Decoder, record_schema: str, *options, batch_size: int = 10_000
+    files: DataFrame, decoder: Decoder, record_schema: str, batch_size: int = 10_000
 ) -> Intake:
-    """Run ``decoder(body, *options)`` on every file, for the formats Spark cannot read itself.
+    """Run ``decoder(body)`` on every file, for the formats Spark cannot read itself.
 
     The decoder yields tuples of ``record_schema``, or raises to reject the file.
     """
@@ -106,7 +106,7 @@ def decode_files(
             for file in zip(*batch.columns):
                 number, name, body = (value.as_py() for value in file)
                 try:
-                    pending += [(number, name, None, None, *r) for r in decoder(body, *options)]
+                    pending += [(number, name, None, None, *r) for r in decoder(body)]
                 except MemoryError:
                     raise
                 except Exception as error:

@@ -34,7 +34,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema, which spares an inference job."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, sparing an inference job."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

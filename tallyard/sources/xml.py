@@ -1,6 +1,7 @@
 """XML documents whose root holds one element per record."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +20,8 @@ def read_xml(
     They are stripped, and null if the element is absent or nothing is left.
     """
     schema = ", ".join(["record_no INT", *(f"{quoted(name)} STRING" for name in fields.values())])
-    decoded = decode_files(read_files(spark, source), xml_records, schema, row_tag, list(fields))
-    return decoded.then(
+    decoder = partial(xml_records, row_tag=row_tag, tags=list(fields))
+    return decode_files(read_files(spark, source), decoder, schema).then(
         lambda records: map_columns(
             records.drop("file_name"), fields.values(), lambda text: null_if_empty(strip(text))
         )

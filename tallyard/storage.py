@@ -47,7 +47,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder in ``parent``, removed at the latest when the application ends."""
+    """A new, uniquely named folder in ``parent`` that does not outlive the application."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/scratch-{uuid4().hex}"

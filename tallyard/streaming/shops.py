@@ -1,4 +1,4 @@
-"""Streams of the repair shops' deliveries. Each function returns a writer for tables in ``root``."""
+"""Streams of the shops' deliveries. Each function returns a writer for tables in ``root``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def land_clients(lines: DataFrame, root: str) -> DataStreamWriter:
 
 
 def take_in_workbooks(workbooks: DataFrame, root: str) -> DataStreamWriter:
-    """Append conformed rows to ``tasks`` and bad files to ``quarantine``; log all in ``intake_log``."""
+    """Append rows to ``tasks``, bad files to ``quarantine`` and every file to ``intake_log``."""
 
     def apply(files: DataFrame, change: Transaction) -> None:
         intake = read_workbooks(change.spark, files)

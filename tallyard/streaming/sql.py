@@ -9,8 +9,9 @@ from tallyard.plans.indicators.sql import (
 from tallyard.plans.landing.sql import CLIENTS
 
 ROUTED_CLIENTS = f"""
-SELECT *, if(regexp_full_match(passport, '[0-9]{{10}}') AND regexp_full_match(vin, '[A-Z0-9]{{17}}'),
-             'landed', 'quarantine') AS destination
+SELECT *,
+       if(regexp_full_match(passport, '[0-9]{{10}}') AND regexp_full_match(vin, '[A-Z0-9]{{17}}'),
+          'landed', 'quarantine') AS destination
 FROM ({CLIENTS})"""
 
 REVENUE_REPORT = f"""

@@ -9,7 +9,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import sha256
 from typing import Any
 from uuid import uuid4
@@ -97,7 +97,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def ship_with_tasks(function: Callable) -> None:
     """Send a function's code along with its tasks, so executors need not install this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    plain = function.func if isinstance(function, partial) else function
+    cloudpickle.register_pickle_by_value(sys.modules[plain.__module__])
 
 
 @lru_cache(maxsize=16)

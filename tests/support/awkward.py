@@ -92,21 +92,31 @@ def _client_lines(random: Random) -> list[tuple]:
     lines = [client_line(*map(random.choice, choices)) for _ in range(50)]
     lines += [lines[0]] * 9 + ["", "   ", lines[1][:40], "  " + lines[2], lines[3] + " хвост"]
     lines += ["FULL_CLIENT_NAME   PASSPORT", "varchar(34)", "VARCHAR(34)"]
-    chain = [(f"{3 * (n * 37 % 41) + 10**9}", f"CHAIN{n + side:012d}") for n in range(41) for side in (0, 1)]
-    lines += [client_line("Цепь Звено Звеньевич", passport, "111111", vin) for passport, vin in chain]
+    chain = [
+        (f"{3 * (n * 37 % 41) + 10**9}", f"CHAIN{n + side:012d}")
+        for n in range(41)
+        for side in (0, 1)
+    ]
+    lines += [
+        client_line("Цепь Звено Звеньевич", passport, "111111", vin) for passport, vin in chain
+    ]
     random.shuffle(lines)
     return [(random.choice(["a.txt", "b/c.txt"]), line) for line in lines]
 
 
 def _employee(random: Random) -> tuple:
     numbers = [1, 2, 3, 4, 5, 6, 7, 2**62, None]
-    choices = (numbers, SURNAMES, ["Олег", "Иван", "И. Олег", "О.", None], ["Ильич", None], [1, 2, None])
+    choices = (
+        numbers, SURNAMES, ["Олег", "Иван", "И. Олег", "О.", None], ["Ильич", None], [1, 2, None]
+    )
     return tuple(map(random.choice, choices))
 
 
 def _cells(random: Random) -> tuple:
     vins = [*VINS, *ODD_VINS, None, f" {VINS[1]}", "TESTCAR0000000004", "CHAIN000000000000"]
-    return tuple(map(random.choice, (MASTERS, vins, OPERATIONS, HOURS, PRICES, YEARS, MAKERS, MODELS)))
+    return tuple(
+        map(random.choice, (MASTERS, vins, OPERATIONS, HOURS, PRICES, YEARS, MAKERS, MODELS))
+    )
 
 
 def _task_rows(random: Random) -> list[tuple]:
@@ -129,7 +139,9 @@ def _fact(random: Random) -> tuple:
         moment(),
         random.choice([1, 1, 1, 8, 17, -1, 5, 99, 1204, None]),
         random.choice(CODES * 4 + ODD_CODES),
-        random.choice(["H"] * 8 + ["P"] * 4 + ["h", "H ", "\N{CYRILLIC CAPITAL LETTER EN}", "", None]),
+        random.choice(
+            ["H"] * 8 + ["P"] * 4 + ["h", "H ", "\N{CYRILLIC CAPITAL LETTER EN}", "", None]
+        ),
         value,
         random.choice([1, 1, 1, 2, None]),
         moment(),
@@ -148,7 +160,9 @@ def _files(spark: SparkSession, random: Random) -> dict[str, list]:
     plain = workbook({"06.01.2025": [HEADERS, *rows(300), newcomer], "Лист2": []})
     drifting = {
         "07.01.2025": [[f" {h}{NBSP}" for h in HEADERS], *rows(3), (), *rows(2), ()],
-        "08.01.2025": [["Модель", "модель", "Модель", None, "date", "а.б`в", "ВИН ", "ВИН"], *rows(6)],
+        "08.01.2025": [
+            ["Модель", "модель", "Модель", None, "date", "а.б`в", "ВИН ", "ВИН"], *rows(6)
+        ],
         "09.01.2025": [HEADERS],
         "10.01.2025": [(), *rows(2)],
     }

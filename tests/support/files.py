@@ -16,7 +16,9 @@ from pyspark.sql import SparkSession
 
 from tests.support.tables import tuples
 
-HEADERS = ["Мастер", "ВИН", "Операция", "кол-часов", "Цена ремонта", "Год", "Производитель", "Модель"]
+HEADERS = [
+    "Мастер", "ВИН", "Операция", "кол-часов", "Цена ремонта", "Год", "Производитель", "Модель"
+]
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -34,8 +36,10 @@ def client_line(name: str, passport: str, license: str, vin: str) -> str:
     return f"{name:34}{passport:10}{license:6}  {vin:17}"
 
 
-def workbook(sheets: Mapping[str, Sequence[Sequence] | str], strings: Sequence[str] = ()) -> bytes:
-    """An XLSX file. A sheet is rows of values, or raw XML that may use the raw ``strings``.
+def workbook(
+    sheets: Mapping[str, Sequence[Sequence] | str], strings: Sequence[str] = (), styles: str = ""
+) -> bytes:
+    """An XLSX file. A sheet is rows of values, or XML that uses raw ``strings`` and ``styles``.
 
     The sheets are stored in reverse, so that tab order differs from member order.
     """
@@ -55,7 +59,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], strings: Sequence[s
     def link(name: str, kind: str, target: str) -> str:
         return f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>'
 
-    parts, tabs, links = {}, "", link("strings", "sharedStrings", "sharedStrings.xml")
+    parts, tabs = {"xl/styles.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>"}, ""
+    links = "".join(link(kind, kind, f"{kind}.xml") for kind in ("sharedStrings", "styles"))
     for index, (name, rows) in enumerate(sheets.items()):
         member = f"worksheets/sheet{len(sheets) - index}.xml"
         data = rows if isinstance(rows, str) else "".join(row(n, r) for n, r in enumerate(rows, 1))
@@ -66,7 +71,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], strings: Sequence[s
     parts |= {
         "_rels/.rels": f"<Relationships {_PACKAGE}>{root}</Relationships>",
         "xl/_rels/workbook.xml.rels": f"<Relationships {_PACKAGE}>{links}</Relationships>",
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{s}</si>' for s in strings)}</sst>",
     }
     body = io.BytesIO()
@@ -134,7 +141,9 @@ def raw_tasks(data_dir: str) -> list[tuple]:
     for file_no, sheet_no, name, headers, rows in task_sheets(data_dir):
         places = {text.strip(): column for column, text in reversed(headers.items())}
         for number, row in enumerate(rows, start=2):
-            tasks.append((file_no, sheet_no, number, *(row.get(places.get(h)) for h in HEADERS), name))
+            tasks.append(
+                (file_no, sheet_no, number, *(row.get(places.get(h)) for h in HEADERS), name)
+            )
     return tasks
 
 
@@ -171,7 +180,9 @@ def avro_file(spark: SparkSession, schema: dict, records: Sequence[dict], codec=
 
 def road_file(spark: SparkSession, roads: Sequence[tuple], codec: str = "null") -> bytes:
     fields = [{"name": "DOR_ID", "type": "int"}, {"name": "NAME", "type": ["null", "string"]}]
-    records = [{"DOR_ID": n, "NAME": name if name is None else {"string": name}} for n, name in roads]
+    records = [
+        {"DOR_ID": n, "NAME": name if name is None else {"string": name}} for n, name in roads
+    ]
     return avro_file(spark, {"type": "record", "name": "road", "fields": fields}, records, codec)
 
 
@@ -196,7 +207,9 @@ def road_records(spark: SparkSession, data_dir: str) -> list[tuple]:
 
 
 def indicator_file(entries: Sequence[tuple]) -> str:
-    rows = (f"<row><VAR_ID>{c}</VAR_ID><NAME>{escape(name or '')}</NAME></row>" for c, name in entries)
+    rows = (
+        f"<row><VAR_ID>{c}</VAR_ID><NAME>{escape(name or '')}</NAME></row>" for c, name in entries
+    )
     return f'<?xml version="1.0" encoding="UTF-8"?>\n<data>{"".join(rows)}</data>'
 
 

@@ -59,7 +59,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def replace_rows(connection: duckdb.DuckDBPyConnection, name: str, rows: Iterable[Sequence]) -> None:
+def replace_rows(
+    connection: duckdb.DuckDBPyConnection, name: str, rows: Iterable[Sequence]
+) -> None:
     connection.execute(f"DELETE FROM {name}")
     connection.from_arrow(arrow_table(rows, SCHEMAS[name])).insert_into(name)
 
@@ -93,7 +95,9 @@ def assert_stacks_sql(
     tag = stacked.columns[0]
     tagged = (f"SELECT '{name}' AS {tag}, * FROM ({sql})" for name, sql in parts.items())
     everything = " UNION ALL BY NAME ".join(tagged)
-    assert_matches_sql(stacked, connection, f"SELECT {', '.join(stacked.columns)} FROM ({everything})")
+    assert_matches_sql(
+        stacked, connection, f"SELECT {', '.join(stacked.columns)} FROM ({everything})"
+    )
 
 
 def _sort_key(row: Sequence) -> tuple:

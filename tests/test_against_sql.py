@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes, with the same names and types."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyard.plans.analytics import queries as analytics
 from tallyard.plans.analytics import sql as analytics_sql
@@ -18,6 +19,7 @@ from tallyard.plans.steps import formats, lookups, rows, totals, values
 from tallyard.plans.steps import sql as steps_sql
 from tallyard.plans.warehouse import queries as warehouse
 from tallyard.plans.warehouse import sql as warehouse_sql
+from tallyard.plans.warehouse.orders import fact_order_many_to_one
 from tests.support.tables import assert_matches_sql, database
 
 JOBS = [
@@ -64,6 +66,8 @@ JOBS = [
     (quality.unmatched_references, quality_sql.UNMATCHED_VALUES),
     (quality.reconcile_fact_totals, quality_sql.FACT_RECONCILIATION),
     (quality.unmapped_codes, quality_sql.UNMAPPED_CODES),
+    (quality.revision_impact, quality_sql.REVISION_IMPACT),
+    (quality.reporting_delays, quality_sql.REPORTING_DELAYS),
     (incremental.upsert_employees, incremental_sql.MERGED_EMPLOYEES),
     (incremental.client_history, incremental_sql.CLIENT_HISTORY),
     (incremental.merge_indicator_revisions, incremental_sql.LATEST_REVISIONS),
@@ -139,3 +143,25 @@ def test_step(spark, awkward_dir, query, sql):
 def test_awkward_tables_give_every_query_something_to_return(awkward_dir):
     connection = database(awkward_dir)
     assert [q.__name__ for q, sql in JOBS + STEPS if not connection.execute(sql).fetchall()] == []
+
+
+def test_wide_cross_tabs(spark, awkward_dir):
+    connection = database(awkward_dir)
+    by_year = f"PIVOT ({steps_sql.YEARLY_TOTALS}) ON year USING coalesce(sum(fact), 0)"
+    assert_matches_sql(totals.pivot_discovered(spark, awkward_dir), connection, by_year)
+    by_label = f"""
+        PIVOT ({indicators_sql.COMPARISON_REPORT}) ON label IN ('Простой `1.5`', '200048')
+        USING sum(fact) GROUP BY dor_name"""
+    assert_matches_sql(rows.relabel_columns(spark, awkward_dir), connection, by_label)
+
+
+def test_strict_order_fact_fails_only_on_an_ambiguous_task(spark, awkward_dir):
+    tasks, employees, clients = warehouse.read_shop_records(spark, awkward_dir)
+    members = warehouse.dim_client(spark, awkward_dir), warehouse.dim_operation(spark, awkward_dir)
+
+    def strict(chosen):
+        return fact_order_many_to_one(chosen, employees, clients, *members, strict=True).collect()
+
+    assert len(strict(tasks.where("vin = 'OVERHAUL'"))) == 70
+    with pytest.raises(PySparkException, match="matches several employees or owners"):
+        strict(tasks)

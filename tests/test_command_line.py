@@ -35,8 +35,20 @@ CLIENTS = [
     ("Лебедева Нина Олеговна", "0000000002", "000009", D),
 ]
 STAFF = [
-    {"emp_num": 1, "last_name": "Громов", "first_name": "Олег", "second_name": "Петрович", "coeff": 2},
-    {"emp_num": 2, "last_name": "Зуев П.Р.", "first_name": "Павел", "second_name": "Р.", "coeff": 1},
+    {
+        "emp_num": 1,
+        "last_name": "Громов",
+        "first_name": "Олег",
+        "second_name": "Петрович",
+        "coeff": 2,
+    },
+    {
+        "emp_num": 2,
+        "last_name": "Зуев П.Р.",
+        "first_name": "Павел",
+        "second_name": "Р.",
+        "coeff": 1,
+    },
     {"emp_num": 3, "last_name": "Громов", "first_name": "Иван", "coeff": 1},
 ]
 SHEETS = {

@@ -87,6 +87,24 @@ def test_sheet_header_drift(spark, data_dir):
     assert_same_rows(quality.sheet_header_drift(spark, data_dir), expected)
 
 
+def test_unreadable_files(spark, awkward_dir):
+    damaged = {
+        "task_workbooks": [1, 3],
+        "employee_files": [3, 4, 5, 6, 7],
+        "road_files": [2, 3],
+        "indicator_files": [2],
+        "period_files": [2, 3],
+    }
+    assert_same_rows(
+        quality.unreadable_files(spark, awkward_dir).select("delivery", "file_no", "file_name"),
+        [
+            (kind, *files.delivered(awkward_dir, kind)[place][:2])
+            for kind, places in damaged.items()
+            for place in places
+        ],
+    )
+
+
 def test_workbook_steps(spark, awkward_dir):
     cells = [
         (file_no, sheet_no, name, number, ord(column) - 64, headers.get(column), text)

@@ -15,7 +15,6 @@ from tallyard.plans.indicators.sql import UNIT_SERIES_FACTS
 from tallyard.plans.models import forecast, prices, segments
 from tallyard.plans.models import queries as models
 from tallyard.plans.quality import queries as quality
-from tallyard.sources.tables import read_table
 from tests.support.tables import assert_same_rows, database, frame, tuples
 
 
@@ -51,7 +50,8 @@ def test_price_quantiles_are_real_prices_at_about_the_right_rank(spark, data_dir
         assert estimate[:2] == (operation, len(charged))
         for price, share in zip(estimate[2:], sketches.PRICE_QUANTILES.values()):
             ranks = range(bisect_left(charged, price) + 1, bisect_right(charged, price) + 1)
-            assert min(abs(rank - share * len(charged)) for rank in ranks) <= 0.01 * len(charged) + 1
+            error = min(abs(rank - share * len(charged)) for rank in ranks)
+            assert error <= 0.01 * len(charged) + 1
 
 
 def test_price_quantiles_of_a_group_far_larger_than_its_sketch(spark):
@@ -70,11 +70,14 @@ def test_frequent_keys(spark, data_dir):
         assert found >= {value for value, count in counts.items() if count >= 0.01 * total}
         for value in found:
             assert counts[value] >= 0.005 * total
-            assert reported[column, value] == (pytest.approx(counts[value], abs=0.005 * total), total)
+            assert reported[column, value] == (
+                pytest.approx(counts[value], abs=0.005 * total), total
+            )
 
 
 def test_price_estimates_beat_the_median_on_later_tasks(spark, sample_dir):
-    tasks = f"SELECT *, coalesce(price > 0 AND day < '2024-07-01', false) AS known FROM ({DATED_TASKS})"
+    tasks = f"""
+        SELECT *, coalesce(price > 0 AND day < '2024-07-01', false) AS known FROM ({DATED_TASKS})"""
     connection = database(sample_dir)
     (usual,) = connection.execute(f"SELECT median(price) FROM ({tasks}) WHERE known").fetchone()
     held_out = connection.execute(f"SELECT row_no, price FROM ({tasks}) WHERE NOT known").fetchall()
@@ -121,14 +124,20 @@ def test_a_forecast_ignores_slips_and_the_year_it_predicts(spark):
     def reported(t: int) -> float:
         return 0.0 if t >= 60 else truth(t) * (100 if t == 17 else 1)
 
-    rows = [(t, datetime(2000 + t // 12, t % 12 + 1, 1), 1, "7", "H", reported(t), 1, None) for t in range(80)]
+    rows = [
+        (t, datetime(2000 + t // 12, t % 12 + 1, 1), 1, "7", "H", reported(t), 1, None)
+        for t in range(80)
+    ]
     predicted = forecast.forecast_year(frame(spark, rows, "indicator_facts"), 2005)
-    assert_same_rows(predicted, [(1, "7", "H", f"2005-{m + 1:02d}", 0.0, truth(60 + m)) for m in range(12)])
+    assert_same_rows(
+        predicted, [(1, "7", "H", f"2005-{m + 1:02d}", 0.0, truth(60 + m)) for m in range(12)]
+    )
 
 
 def test_clients_are_nearest_to_their_own_segment(spark, sample_dir):
     rows = tuples(models.segment_clients(spark, sample_dir))
-    active = f"SELECT passport, car_count, visit_count, spend FROM ({CLIENT_SPEND}) WHERE task_count > 0"
+    active = f"""
+        SELECT passport, car_count, visit_count, spend FROM ({CLIENT_SPEND}) WHERE task_count > 0"""
     assert_same_rows([row[:4] for row in rows], database(sample_dir).execute(active).fetchall())
     points = np.log1p(np.array([row[1:4] for row in rows], dtype=float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)

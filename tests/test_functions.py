@@ -34,7 +34,9 @@ TEXT_CASES = {
         "от 5": None,
         "1" * 13: None,
     },
-    numbers.parse_hours: {"1,5": Decimal("1.5"), "9999.99": Decimal("9999.99"), "2 ч": None, "2\n": None},
+    numbers.parse_hours: {
+        "1,5": Decimal("1.5"), "9999.99": Decimal("9999.99"), "2 ч": None, "2\n": None
+    },
     numbers.parse_integer: {"-7": -7, "007": 7, " 7": None, "7.0": None},
     dates.parse_day: {
         "29.02.2024": date(2024, 2, 29),
@@ -105,7 +107,9 @@ def test_parse_timestamp(spark):
 
 
 def test_calendar_functions_ignore_the_time_zone(spark):
-    moments = [datetime(2003, 1, 1), datetime(2003, 12, 31, 23, 59, 59, 999999), datetime(2004, 1, 1)]
+    moments = [
+        datetime(2003, 1, 1), datetime(2003, 12, 31, 23, 59, 59, 999999), datetime(2004, 1, 1)
+    ]
     month = dates.month_label(dates.month_index("value"))
     with tables.settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert evaluate(spark, month, moments, "TIMESTAMP_NTZ") == ["2003-01", "2003-12", "2004-01"]

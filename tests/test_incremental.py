@@ -75,7 +75,8 @@ def test_an_increment_applied_twice_counts_once(spark, awkward_dir, reopen):
             indicators.refresh_yearly_totals(reopen(), late, "late")
     indicators.refresh_yearly_totals(reopen(), late, "late")
     recomputed = f"""
-        SELECT *, sum(fact) OVER (PARTITION BY var_id, operiod, dor_id ORDER BY year) AS cumulative_sum
+        SELECT *,
+               sum(fact) OVER (PARTITION BY var_id, operiod, dor_id ORDER BY year) AS cumulative_sum
         FROM (SELECT var_id, operiod, dor_id, year, coalesce(sum(fact), 0) AS fact
               FROM ({ROAD_SERIES_FACTS}) GROUP BY ALL)"""
     assert_matches_sql(reopen().read("yearly_totals"), database(awkward_dir), recomputed)

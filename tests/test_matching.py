@@ -9,8 +9,10 @@ from random import Random
 from tallyard.plans.matching import queries
 from tallyard.plans.matching.identities import resolve_identities
 from tallyard.plans.matching.spellings import apply_spellings, learn_spellings
+from tallyard.plans.matching.sql import VIN_SUGGESTIONS
+from tallyard.plans.quality.sql import DEDUPED_TASKS, PRICE_READINGS
 from tests.support.files import client_line
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
 
 
 def car(number: int) -> str:
@@ -110,3 +112,17 @@ def test_standard_names_of_the_sample_are_fewer_and_clean(spark, sample_dir):
     assert len(standards) < 0.7 * len(learned)
     assert len({(column, name.strip().lower()) for column, name in standards}) == len(standards)
     assert not any(":" in name for _, name in standards)
+
+
+def test_clean_tasks(spark, sample_dir):
+    cleaned = queries.clean_tasks(spark, sample_dir)
+    repaired = f"""
+        SELECT row_no, master, coalesce(suggested_vin, vin) AS vin, amount
+        FROM ({DEDUPED_TASKS})
+        LEFT JOIN ({VIN_SUGGESTIONS}) USING (vin)
+        LEFT JOIN ({PRICE_READINGS}) ON price_of_repair = price_text"""
+    checked = cleaned.select("row_no", "master", "vin", "amount")
+    assert_matches_sql(checked, database(sample_dir), repaired)
+    for names in zip(*tuples(cleaned.select("operation", "manufacturer", "model"))):
+        spellings = set(names) - {None}
+        assert len({name.strip().lower() for name in spellings}) == len(spellings)

@@ -29,7 +29,9 @@ POSITIONS = {
 @pytest.mark.parametrize("spread", POSITIONS)
 def test_ordered_operators_agree_with_a_single_pass(spark, as_if_huge, spread):
     random = Random(1)
-    rows = [(p, random.choice("aab"), random.choice([None, 1.5, -2.0, 7.0])) for p in POSITIONS[spread]]
+    rows = [
+        (p, random.choice("aab"), random.choice([None, 1.5, -2.0, 7.0])) for p in POSITIONS[spread]
+    ]
     expected, earlier = [], defaultdict(list)
     for number, (position, key, value) in enumerate(rows, start=1):
         total = value and sum(filter(None, earlier[key])) + value
@@ -78,7 +80,9 @@ def test_join_every_match_salts_and_expands_without_changing_the_result(
 
 
 def test_spark_splits_a_hot_key_when_joining_to_a_fresh_aggregate(spark, as_if_huge):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id < 50000, -1, id) AS key", "md5(string(id))")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id < 50000, -1, id) AS key", "md5(string(id))"
+    )
     lookup = spark.range(60_000).groupBy(F.expr("id - 1 AS key")).count()
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -123,7 +127,9 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, group_limit):
     members += [(node, str(group[0])) for group in (star, *pairs) for node in group]
     members += [(next(nodes), "alone"), (chain[0], None), (star[0], None)]
     with settings(spark, {"spark.tallyard.maxGroupRows": group_limit}):
-        edges = link_by_shared_key(frame(spark, members, "node BIGINT, key STRING"), "node", ["key"])
+        edges = link_by_shared_key(
+            frame(spark, members, "node BIGINT, key STRING"), "node", ["key"]
+        )
         found = defaultdict(list)
         for node, component in sorted(tuples(connected_components(edges))):
             found[component].append(node)
@@ -132,8 +138,12 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, group_limit):
 
 def test_pivot_keeps_colliding_labels_apart_and_survives_parquet(spark, tmp_path):
     cells = [("x", "b", 1.0), ("x", "b", 2.0), ("y", "a", None), ("y", "c", 4.0), ("y", "d", 5.0)]
-    rows = frame(spark, [*cells, (None, "e", 9.0), ("x", None, 9.0)], "k STRING, code STRING, v DOUBLE")
-    labels = frame(spark, [("a", "Шт."), ("b", "шт."), ("c", "K"), ("d", None)], "code STRING, l STRING")
+    rows = frame(
+        spark, [*cells, (None, "e", 9.0), ("x", None, 9.0)], "k STRING, code STRING, v DOUBLE"
+    )
+    labels = frame(
+        spark, [("a", "Шт."), ("b", "шт."), ("c", "K"), ("d", None)], "code STRING, l STRING"
+    )
     wide = pivot_sum(rows, ["k"], "code", "v", labels=labels)
     assert wide.columns == ["k", "Шт. (a)", "шт. (b)", "K (c)", "d"]
     assert_same_rows(wide, [("x", 0.0, 3.0, 0.0, 0.0), ("y", 0.0, 0.0, 4.0, 5.0)])
@@ -149,7 +159,9 @@ def test_pivot_keeps_colliding_labels_apart_and_survives_parquet(spark, tmp_path
 
 def test_pivot_refuses_too_many_columns(spark):
     rows = spark.range(4).selectExpr("1 AS k", "id AS code", "1D AS v")
-    with settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError, match="over 3"):
+    with settings(
+        spark, {"spark.sql.pivotMaxValues": "3"}
+    ), pytest.raises(ValueError, match="over 3"):
         pivot_sum(rows, ["k"], "code", "v")
 
 

@@ -6,12 +6,8 @@ import pytest
 
 from tallyard.plans.analytics import queries as analytics
 from tallyard.plans.indicators import queries as indicators
-from tallyard.plans.indicators.sql import COMPARISON_REPORT
 from tallyard.plans.quality import queries as quality
-from tallyard.plans.steps import rows, totals
-from tallyard.plans.steps.sql import YEARLY_TOTALS
 from tallyard.plans.warehouse import queries as warehouse
-from tests.support.tables import assert_matches_sql, database
 
 
 def plan(rows) -> str:
@@ -47,13 +43,3 @@ def test_a_report_reads_only_its_rows_and_columns(spark, sample_dir):
     text = plan(indicators.report_cumulative(spark, sample_dir))
     assert "EqualTo(operiod,H)" in text and "StringContains(var_id,4110)" in text
     assert "unit_id" not in text and "row_no" not in text
-
-
-def test_wide_cross_tabs(spark, awkward_dir):
-    connection = database(awkward_dir)
-    by_year = f"PIVOT ({YEARLY_TOTALS}) ON year USING coalesce(sum(fact), 0)"
-    assert_matches_sql(totals.pivot_discovered(spark, awkward_dir), connection, by_year)
-    by_label = f"""
-        PIVOT ({COMPARISON_REPORT}) ON label IN ('Простой `1.5`', '200048')
-        USING sum(fact) GROUP BY dor_name"""
-    assert_matches_sql(rows.relabel_columns(spark, awkward_dir), connection, by_label)

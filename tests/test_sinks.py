@@ -36,7 +36,9 @@ def test_json_lines_text(spark, tmp_path):
     assert written_text(tmp_path / "out") == '{"id":1,"name":"Север"}\n{"id":2,"name":null}\n'
 
 
-@pytest.mark.parametrize("write", [datasets.write_csv, datasets.write_json_lines, datasets.write_parquet])
+@pytest.mark.parametrize(
+    "write", [datasets.write_csv, datasets.write_json_lines, datasets.write_parquet]
+)
 def test_a_dataset_replaces_the_earlier_one_and_keeps_every_value(spark, tmp_path, write):
     moment = datetime(1999, 12, 31, 23, 59, 59, 999999)
     rows = [(text, 1e22 / 3**n, moment) for n, text in enumerate([*TRICKY_TEXTS, "я" * 100_000])]
@@ -95,7 +97,9 @@ def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
 
 def test_workbooks_hold_typed_sorted_rows_and_a_rerun_replaces_them(spark, tmp_path):
     keys = ["a/b", "a\\b", "A/B", "..", "", "я" * 300]
-    rows = [(key, 10 - n, text, n / 4 or None) for key in keys for n, text in enumerate(TRICKY_TEXTS)]
+    rows = [
+        (key, 10 - n, text, n / 4 or None) for key in keys for n, text in enumerate(TRICKY_TEXTS)
+    ]
     table = frame(spark, rows, "workbook STRING, id INT, `te.xt` STRING, fact DOUBLE")
     sheets = [
         Sheet("Пусто & <тихо>", table.limit(0), ["id"]),
@@ -104,7 +108,9 @@ def test_workbooks_hold_typed_sorted_rows_and_a_rerun_replaces_them(spark, tmp_p
     export_workbooks(sheets[::-1], str(tmp_path))
     written = tuples(export_workbooks(sheets, str(tmp_path)))
     assert sorted(row[:5] for row in written) == [
-        row for key in sorted(keys) for row in ((key, 1, sheets[0].name, 0, 3), (key, 2, "Данные", 9, 3))
+        row for key in sorted(keys) for row in (
+            (key, 1, sheets[0].name, 0, 3), (key, 2, "Данные", 9, 3)
+        )
     ]
     assert {Path(row[5]) for row in written} == set(tmp_path.iterdir())
 
@@ -150,6 +156,8 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert application_folder(cluster({"spark.checkpoint.dir": "hdfs:/x/"})) == "hdfs:/x/tallyard-app"
+    assert application_folder(
+        cluster({"spark.checkpoint.dir": "hdfs:/x/"})
+    ) == "hdfs:/x/tallyard-app"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         application_folder(cluster({}))

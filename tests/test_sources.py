@@ -35,7 +35,9 @@ def test_files_are_numbered_by_path_whatever_their_names(spark, tmp_path):
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     lines = [f"строка {n}" if n % 7 else "" for n in range(1, 3000)]
-    bodies = {"1.txt": "\r\n".join(lines[:2000]), "2 пустой.txt": "", "3 я.txt": "\n".join(lines[2000:])}
+    bodies = {
+        "1.txt": "\r\n".join(lines[:2000]), "2 пустой.txt": "", "3 я.txt": "\n".join(lines[2000:])
+    }
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         read = read_lines(spark, write_files(tmp_path, bodies))
         assert_same_rows(read.select("line_no", "line_text"), enumerate(lines, start=1))
@@ -52,7 +54,9 @@ def test_fixed_width_cuts_by_character_with_any_layout(spark, tmp_path):
 
 def test_json_files_load_whole_or_not_at_all(spark, tmp_path):
     good = {"0": json.dumps([{"b": "я", "a": 7}, {"a": None, "c": 1}], indent=2), "1": " [] "}
-    malformed = ['[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}],[]', '{"a": 1}', '[{"a": 1}, 2]', "[null]"]
+    malformed = [
+        '[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}],[]', '{"a": 1}', '[{"a": 1}, 2]', "[null]"
+    ]
     malformed += ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1},]', '[]],"seal":"x"}', "null", ""]
     bad = {f"bad{n}": body for n, body in enumerate(malformed)}
     intake = read_json_arrays(spark, write_files(tmp_path, good | bad), "a STRING, b STRING")
@@ -62,7 +66,8 @@ def test_json_files_load_whole_or_not_at_all(spark, tmp_path):
 
 def test_json_types_are_told_apart(spark, tmp_path):
     body = r"""[{"n": 1, "n": "1", "big": 123456789012345678901234567890123456789012, "e": 1e2},
-                {"n": 1.0, "q\"": "null", "o": {"x": 1, "x": 2}, "l": ["s"], "t": true, "N": null}]"""
+                {"n": 1.0, "q\"": "null", "o": {"x": 1, "x": 2}, "l": ["s"],
+                 "t": true, "N": null}]"""
     found = describe_json_fields(spark, write_files(tmp_path, {"f": body}))
     assert_same_rows(
         found.select("field", "json_type"),
@@ -87,21 +92,25 @@ def test_xml_takes_only_the_roots_own_rows(spark, tmp_path):
         <item><a> </a></item>
     </list>"""
     legacy = '<?xml version="1.0" encoding="windows-1251"?><r><item><b>я</b></item></r>'
-    bodies = {"1": document, "2": legacy.encode("cp1251"), "cut": document[:-3], "two": document * 2}
+    bodies = {
+        "1": document, "2": legacy.encode("cp1251"), "cut": document[:-3], "two": document * 2
+    }
     intake = read_xml(spark, write_files(tmp_path, bodies), {"a": "code", "b": "name"}, "item")
-    assert_same_rows(intake.records, [(1, 1, "007", "a<b & c"), (1, 2, None, None), (2, 1, None, "я")])
+    assert_same_rows(
+        intake.records, [(1, 1, "007", "a<b & c"), (1, 2, None, None), (2, 1, None, "я")]
+    )
     assert rejected_names(intake) == {"cut", "two"}
 
 
 def test_csv_with_another_separator_and_encoding(spark, tmp_path):
-    folder = write_files(tmp_path, {"f.csv": 'код; имя\r\n007;" а;""б""\nв\\"\r\n8;\r\n'.encode("cp1251")})
+    text = 'код; имя\r\n007;" а;""б""\nв\\"\r\n8;\r\n'
+    folder = write_files(tmp_path, {"f.csv": text.encode("cp1251")})
     dialect = {"separator": ";", "encoding": "windows-1251"}
-    with settings(spark, {"spark.sql.legacy.javaCharsets": "true"}):
-        declared = read_csv(spark, folder, "code STRING, name STRING", **dialect)
-        assert tuples(declared) == [("007", ' а;"б"\nв\\'), ("8", None)]
-        assert read_csv(spark, folder, **dialect).dtypes == [("код", "int"), ("имя", "string")]
-        with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-            read_csv(spark, folder, "code INT, name INT", **dialect).collect()
+    declared = read_csv(spark, folder, "code STRING, name STRING", **dialect)
+    assert tuples(declared) == [("007", ' а;"б"\nв\\'), ("8", None)]
+    assert read_csv(spark, folder, **dialect).dtypes == [("код", "int"), ("имя", "string")]
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_csv(spark, folder, "code INT, name INT", **dialect).collect()
 
 
 def test_avro_in_every_codec(spark, tmp_path):
@@ -110,7 +119,9 @@ def test_avro_in_every_codec(spark, tmp_path):
     folder = write_files(tmp_path, {codec: road_file(spark, roads, codec) for codec in codecs})
     records = read_avro(spark, folder).records
     assert records.dtypes[2:] == [("DOR_ID", "int"), ("NAME", "string")]
-    assert_same_rows(records, [(f, n, *road) for f in range(1, 7) for n, road in enumerate(roads, 1)])
+    assert_same_rows(
+        records, [(f, n, *road) for f in range(1, 7) for n, road in enumerate(roads, 1)]
+    )
 
 
 def test_avro_cut_off_anywhere_but_between_blocks_is_refused(spark):
@@ -142,7 +153,9 @@ def test_avro_types_come_from_the_embedded_schemas(spark, tmp_path):
         "more": ({"type": "array", "items": "point"}, [{"x": -1e300}], [{"x": -1e300}]),
         "sizes": ({"type": "map", "values": "long"}, {"я": 2**62}, [("я", 2**62)]),
         "day": (logical("int", "date"), -1, date(1969, 12, 31)),
-        "at": (logical("long", "timestamp-millis"), 1500, datetime(1970, 1, 1, 0, 0, 1, 500000, UTC)),
+        "at": (
+            logical("long", "timestamp-millis"), 1500, datetime(1970, 1, 1, 0, 0, 1, 500000, UTC)
+        ),
         "local": (logical("long", "local-timestamp-micros"), 7, datetime(1970, 1, 1, 0, 0, 0, 7)),
         "sum": (logical("bytes", "decimal", precision=5, scale=2), "\xff", Decimal("-0.01")),
         "code": ("int", 7, "7"),
@@ -175,8 +188,22 @@ def test_every_kind_of_workbook_cell():
     assert rows == ([], [*cells.values(), *[None] * 15, "1"])
 
 
+def test_numbers_formatted_as_dates_are_spelled_out_on_request():
+    styles = """
+        <numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy hh:mm"/>
+                 <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>
+        <cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+    cells = "".join(f'<c s="{style}"><v>45352.5</v></c>' for style in range(4))
+    body = workbook({"s": f"<row>{cells}</row>"}, styles=styles)
+    number, noon = "45352.5", "2024-03-01 12:00:00"
+    assert next(sheet_chunks(body, 10))[2] == [number] * 4
+    assert next(sheet_chunks(body, 10, spell_dates=True))[2] == [number, noon, noon, number]
+
+
 def test_large_sheets_are_streamed_and_numbered_on(spark, tmp_path):
-    large = workbook({"a": [["n", "note"], *([n, "NA"] for n in range(20_000))], "b": [["n"], [-1]]})
+    large = workbook(
+        {"a": [["n", "note"], *([n, "NA"] for n in range(20_000))], "b": [["n"], [-1]]}
+    )
     bodies = {"1.xlsx": large, "2.xlsx": large[:-99], "3.xlsx": workbook({"c": [["n"], [-2]]})}
     intake = workbooks.read_workbooks(spark, write_files(tmp_path, bodies))
     chunks = workbooks.number_across_files(intake.records)

@@ -78,7 +78,9 @@ def test_maintain_dim_client(deliver, awkward_dir):
 
 def test_append_order_facts(spark, deliver, awkward_dir):
     _, *standing = read_shop_records(spark, awkward_dir)
-    *_, store = deliver("task_rows", lambda rows, root: shops.append_order_facts(rows, *standing, root))
+    *_, store = deliver(
+        "task_rows", lambda rows, root: shops.append_order_facts(rows, *standing, root)
+    )
     assert_matches_sql(store.read("fact_order"), database(awkward_dir), warehouse_sql.MATCHED_TASKS)
 
 
