@@ -25,7 +25,8 @@ def join_on(
     Spark broadcasts ``other`` if its size allows, and otherwise shuffles both sides and splits
     the hot partitions of ``rows``. It splits only a join that sits directly on two shuffles,
     which is not so when ``other`` was just grouped by the same keys. Null-safe equality hashes
-    differently from that grouping, so this join always has the shape that can be split.
+    differently from that grouping, so this join keeps the shape that can be split. Two of these
+    joins in a row on the same keys would share their shuffle: materialize between them.
     """
     if not match_nulls:
         other = other.dropna(subset=list(keys))

@@ -26,7 +26,7 @@ def group_median(
     ranked = with_total_before(tallies, "_below", "count", "_value", keys, block=_band("_value"))
     middle = join_on(ranked, sizes, keys).where("_size BETWEEN 2 * _below AND 2 * (_below + count)")
     median = F.min("_value") / 2 + F.max("_value") / 2
-    return materialize(middle.groupBy(*keys).agg(median.alias(name)))
+    return middle.groupBy(*keys).agg(median.alias(name))
 
 
 def with_median(
@@ -35,7 +35,7 @@ def with_median(
     """Add to every row the median of its group."""
     if small_groups:
         return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
-    return join_on(rows, group_median(rows, name, value, keys, small_groups), keys)
+    return materialize(join_on(rows, group_median(rows, name, value, keys, small_groups), keys))
 
 
 def _band(value: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
-from tallyard.workspace import materialize_counted
+from tallyard.workspace import materialize, materialize_counted
 
 
 def by_group_size(
@@ -29,5 +29,5 @@ def by_group_size(
     if not found:
         return step(rows, True)
     small = join_on(rows, large_keys, keys, "left_anti", match_nulls=True)
-    large = join_on(rows, large_keys, keys, "left_semi", match_nulls=True)
+    large = materialize(join_on(rows, large_keys, keys, "left_semi", match_nulls=True))
     return step(small, True).unionByName(step(large, False))

@@ -48,15 +48,16 @@ def top_operations(tasks: DataFrame, top: int = 5) -> DataFrame:
     )
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= top)
     leaders = materialize(join_on(ranked, totals, model))
-    price = all_digits_price("price_of_repair")
+    price, place = all_digits_price("price_of_repair"), [*model, "rank"]
     medians = by_group_size(
-        join_on(used, leaders.select(*keys), keys, "left_semi"),
-        keys,
-        lambda rows, small_groups: group_median(rows, "median_price", price, keys, small_groups),
-        sizes=leaders.selectExpr(*keys, "task_count AS count"),
+        join_on(used, leaders, keys, "inner").select(*place, "price_of_repair"),
+        place,
+        lambda rows, small_groups: group_median(rows, "median_price", price, place, small_groups),
+        sizes=leaders.selectExpr(*place, "task_count AS count"),
     )
-    return join_on(leaders, medians, keys).selectExpr(
-        *model, "rank", "operation", "task_count", "task_count / model_tasks AS share", "median_price"
+    share = "task_count / model_tasks AS share"
+    return join_on(leaders, medians, place).selectExpr(
+        *model, "rank", "operation", "task_count", share, "median_price"
     )
 
 

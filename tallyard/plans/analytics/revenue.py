@@ -7,6 +7,7 @@ from tallyard.functions.dates import parse_day, sheet_month
 from tallyard.functions.numbers import all_digits_price, parse_hours, sum_money, sum_or_zero
 from tallyard.operators.joins import join_on
 from tallyard.plans.warehouse.orders import identifiable_staff, order_lines
+from tallyard.workspace import materialize
 
 
 def revenue_rollup(tasks: DataFrame) -> DataFrame:
@@ -51,8 +52,9 @@ def employee_workload(tasks: DataFrame, employees: DataFrame) -> DataFrame:
     )
     staff = identifiable_staff(employees)
     namesakes = staff.groupBy("surname").agg(F.expr("count(*) > 1 AS shared"))
+    flagged = materialize(join_on(staff, namesakes, ["surname"]))
     return (
-        join_on(by_surname, join_on(staff, namesakes, ["surname"]), ["surname"], "inner")
+        join_on(by_surname, flagged, ["surname"], "inner")
         .groupBy("emp_num", "month")
         .agg(
             F.sum("task_count").alias("task_count"),

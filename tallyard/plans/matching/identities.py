@@ -19,7 +19,7 @@ from tallyard.sources.fixed_width import drop_marker_lines
 from tallyard.workspace import materialize
 
 # Lines that agree in both fields of any rule are the same person. So are lines with the same
-# name whose passports differ in one digit.
+# name whose passports differ in one digit, or of which one lacks the only passport with that name.
 MATCH_RULES = (
     ("passport", "license"),
     ("passport", "surname"),
@@ -104,7 +104,16 @@ def _links(variants: DataFrame) -> DataFrame:
     rules = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(MATCH_RULES))
     agreeing = variants.selectExpr("node", f"stack({len(MATCH_RULES)}, {rules})").dropna()
     mistyped = near_passport_keys(variants.select("node", "name", "passport").dropna())
-    keyed = agreeing.union(mistyped.selectExpr("node", "-position", "name", "rest"))
+    full_names = variants.where("name LIKE '% % %'")
+    unambiguous = (
+        full_names.groupBy("name")
+        .agg(F.expr("min(passport) = max(passport) AND count(passport) < count(*) AS completes"))
+        .where("completes")
+    )
+    completed = join_on(full_names, unambiguous, ["name"], "left_semi")
+    keyed = agreeing.union(mistyped.selectExpr("node", "-position", "name", "rest")).union(
+        completed.selectExpr("node", str(len(MATCH_RULES)), "name", "''")
+    )
     key = ["rule", "first", "second"]
     return link_by_shared_key(keyed.toDF("node", *key), "node", key)
 

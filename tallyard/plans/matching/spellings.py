@@ -48,8 +48,9 @@ def learn_spellings(tasks: DataFrame, columns: Sequence[str] = NAME_COLUMNS) ->
              WHEN stem != plain THEN 'remark'
              WHEN value != spelling THEN 'case_or_spacing'
              ELSE 'standard' END AS rule"""
+    standard = "coalesce(correction, spelling) AS standard_value"
     return join_on(texts, corrected, keys).selectExpr(
-        "column_name", "value", "coalesce(correction, spelling) AS standard_value", rule, "task_count"
+        "column_name", "value", standard, rule, "task_count"
     )
 
 

@@ -40,10 +40,12 @@ def test_variants_merge_but_namesakes_and_co_owners_do_not(spark, as_if_huge):
         client_line("Ёлкина Анна Ивановна", "3333333333", "300003", car(1)),
         client_line("Чужой Иван Ильич", "1000000002", "100001", car(6)),
         client_line("Безликий Иван Ильич", "", "", "0" * 17),
+        "Ёлкина Анна Ивановна",
+        "Ёлкин Пётр Львович",
         *("", "VARCHAR(34)", "FULL_CLIENT_NAME"),
     ]
     people, groups = resolve(spark, lines)
-    assert groups == [[0, 1, 2, 3, 4, 5], [6], [7], [8], [9]]
+    assert groups == [[0, 1, 2, 3, 4, 5], [6], [7, 10], [8], [9], [11]]
     assert people[0] == (0, "Ёлкин Пётр Львович", "1000000001", "100009", 4, 6, 5)
 
 

@@ -47,7 +47,9 @@ def deliver(spark, awkward_dir, tmp_path):
 def test_land_clients(deliver, awkward_dir):
     *_, store = deliver("client_lines", shops.land_clients)
     for name in ("landed", "quarantine"):
-        routed = f"SELECT * EXCLUDE (destination) FROM ({sql.ROUTED_CLIENTS}) WHERE destination = '{name}'"
+        routed = f"""
+            SELECT * EXCLUDE (destination) FROM ({sql.ROUTED_CLIENTS})
+            WHERE destination = '{name}'"""
         assert_matches_sql(store.read(name), database(awkward_dir), routed)
 
 
@@ -58,7 +60,8 @@ def test_take_in_workbooks(deliver, awkward_dir):
     for file_no, name, body in files.delivered(awkward_dir, "task_workbooks"):
         sheets = files.read_workbook(body) or {}
         prices = [task[7] or 0 for task in tasks if task[0] == file_no]
-        log.append((file_no, name, "loaded" if sheets else "rejected", len(sheets), len(prices), sum(prices)))
+        status = "loaded" if sheets else "rejected"
+        log.append((file_no, name, status, len(sheets), len(prices), sum(prices)))
     assert_same_rows(store.read("tasks"), tasks)
     assert_same_rows(store.read("intake_log"), log)
     assert store.read("quarantine").count() == 2
