@@ -10,14 +10,14 @@ from tallyard.functions.numbers import plain_number
 from tallyard.functions.text import WHITE_SPACE
 
 
-def quoted(name: str) -> str:
-    """A name as an identifier that Spark takes literally."""
-    return "`" + name.replace("`", "``") + "`"
+def named(name: str) -> Column:
+    """The column with exactly this name; ``col`` would read a dot as a field access."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def project(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by their literal names, in the given order."""
-    return rows.selectExpr(*map(quoted, names))
+    return rows.select(*map(named, names))
 
 
 def unique_names(wanted: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
@@ -43,7 +43,7 @@ def map_columns(
     rows: DataFrame, names: Iterable[str], function: Callable[[Column], Column]
 ) -> DataFrame:
     """Replace each named column by ``function`` of it: an expression or a pandas UDF."""
-    return rows.withColumns({name: function(F.col(quoted(name))) for name in names})
+    return rows.withColumns({name: function(named(name)) for name in names})
 
 
 def transform_if_present(

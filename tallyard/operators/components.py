@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.workspace import materialize
 
 # How many links a node follows towards its leader in one pass.
 _HOPS = 3
@@ -41,8 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _follow_lowest_neighbour(edges, seed=len(merges))
         merges.append(merged)
         contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
-        edges, remaining = materialize_counted(_simplified(contracted))
-        if remaining <= limit:
+        edges = materialize(_simplified(contracted))
+        if (remaining := edges.count()) <= limit:
             break
     components = _finish(edges) if remaining else merges.pop()
     for earlier in reversed(merges):
@@ -68,6 +68,8 @@ def _follow_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """The components of a graph that is known to be small and not empty."""
+
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 

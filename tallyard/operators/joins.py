@@ -36,6 +36,16 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def probe(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left or anti join, nulls matching, of a batch's distinct keys to a far larger table.
+
+    Spark cannot broadcast the left side of such a join, and would shuffle all of ``stored``.
+    Narrowing it to the batch's keys first lets a small batch get by with one scan.
+    """
+    relevant = join_on(stored, rows.select(*keys), keys, "left_semi", match_nulls=True)
+    return join_on(rows, relevant, keys, how, match_nulls=True)
+
+
 def build_lookup(
     records: DataFrame, key: str, values: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

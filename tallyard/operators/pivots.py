@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyard.operators.aggregates import group_sum
-from tallyard.operators.columns import quoted, unique_names
+from tallyard.operators.columns import unique_names
 from tallyard.operators.joins import join_on
 from tallyard.workspace import materialize
 
@@ -69,17 +69,18 @@ def pivot_sum(
 
 def unpivot(wide: DataFrame, heading_schema: str, value: str, value_type: str) -> DataFrame:
     """One row per cell of the headed columns, with the heading fields in ``heading_schema``."""
-    fields = [field for field in wide.schema if _HEADING in field.metadata]
-    index = [quoted(field.name) for field in wide.schema if _HEADING not in field.metadata]
-    cells = ", ".join(quoted(field.name) for field in fields)
-    headings = json.dumps([field.metadata[_HEADING] for field in fields])
-    heading = F.from_json(F.lit(headings), f"array<struct<{heading_schema}>>")[F.col("_cell")]
+    # Names from the data are kept out of SQL text by going by position.
+    slots = {f"_{number}": field for number, field in enumerate(wide.schema)}
+    headings = {s: f.metadata[_HEADING] for s, f in slots.items() if _HEADING in f.metadata}
+    index = [slot for slot in slots if slot not in headings]
+    cells = f"cast(array({', '.join(headings)}) AS array<{value_type}>)"
+    all_headings = F.lit(json.dumps(list(headings.values())))
+    heading = F.from_json(all_headings, f"array<struct<{heading_schema}>>")[F.col("pos")]
     return (
-        wide.selectExpr(
-            *index, f"posexplode(cast(array({cells}) AS array<{value_type}>)) AS (_cell, _value)"
-        )
-        .withColumn("_heading", heading)
-        .selectExpr(*index, "_heading.*", f"_value AS {quoted(value)}")
+        wide.toDF(*slots)
+        .selectExpr(*index, f"posexplode({cells}) AS (pos, {value})")
+        .withColumn(_HEADING, heading)
+        .select(*(F.col(slot).alias(slots[slot].name) for slot in index), f"{_HEADING}.*", value)
     )
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import strip
-from tallyard.operators.columns import quoted
+from tallyard.operators.columns import named, project
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact figures per column, from one scan. Ties for the top value go to the smallest."""
-    values = rows.unpivot([], list(map(quoted, columns)), "column_name", "value")
+    values = rows.unpivot([], list(map(named, columns)), "column_name", "value")
     tallies = values.groupBy("column_name", "value").count()
     # A null counted zero times gives each column its row even when the table is empty.
     seeds = rows.sparkSession.range(1).select(
@@ -39,19 +39,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     So every value with that share is reported, and none with less than half of it.
     """
     listed, tracked = round(2 / share), round(100 / share)
+    slots = [f"_{number}" for number in range(len(columns))]
     summaries = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(
-                f"approx_top_k({quoted(name)}, {listed}, {tracked}) "
-                f"FILTER (WHERE {quoted(name)} IS NOT NULL) AS top"
-            ),
-            F.count(quoted(name)).alias("total_count"),
+            F.expr(f"approx_top_k({s}, {listed}, {tracked}) FILTER (WHERE {s} IS NOT NULL) AS top"),
+            F.count(s).alias("total_count"),
         )
-        for name in columns
+        for name, s in zip(columns, slots)
     )
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        project(rows, columns)
+        .toDF(*slots)
+        .agg(F.array(*summaries).alias("summaries"))
         .selectExpr("inline(summaries)")
         .selectExpr("column_name", "inline(top) AS (value, approx_count)", "total_count")
         .where(f"approx_count >= {0.75 * share}D * total_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.workspace import materialize
 
 
 def by_group_size(
@@ -25,8 +25,8 @@ def by_group_size(
     limit = limit or group_limit(rows.sparkSession)
     if sizes is None:
         sizes = rows.groupBy(*keys).count()
-    large_keys, found = materialize_counted(sizes.where(f"count > {limit}").select(*keys))
-    if not found:
+    large_keys = materialize(sizes.where(f"count > {limit}").select(*keys))
+    if large_keys.isEmpty():
         return step(rows, True)
     small = join_on(rows, large_keys, keys, "left_anti", match_nulls=True)
     large = materialize(join_on(rows, large_keys, keys, "left_semi", match_nulls=True))

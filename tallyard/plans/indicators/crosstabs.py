@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_index, month_label
-from tallyard.operators.columns import quoted
+from tallyard.operators.columns import named
 from tallyard.operators.pivots import pivot_sum, unpivot
 from tallyard.plans.indicators.facts import complete, has_code
 
@@ -27,5 +27,5 @@ def monthly_side_by_side(facts: DataFrame, codes: Sequence[str]) -> DataFrame:
     chosen = complete(facts.where(has_code(codes)), "dor_id", "operiod", "fact_date")
     monthly = chosen.withColumn("month", month_index("fact_date"))
     wide = pivot_sum(monthly, ["dor_id", "operiod", "month"], "var_id", "fact", codes=codes)
-    values = (F.col(quoted(name)).alias(f"fact_{name}") for name in wide.columns[3:])
+    values = (named(name).alias(f"fact_{name}") for name in wide.columns[3:])
     return wide.select("dor_id", "operiod", month_label("month").alias("month"), *values)

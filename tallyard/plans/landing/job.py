@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import all_digits_price, first_run_price
 from tallyard.operators.columns import (
     cast_to_string,
-    quoted,
+    named,
     transform_if_present,
     union_by_name,
     unique_names,
@@ -118,5 +118,5 @@ def _under_original_headers(chunks: DataFrame) -> DataFrame:
     priced = transform_if_present(
         rows, PRICE_HEADER, lambda price: first_run_price(price).cast("string")
     )
-    cells = (headed(F.col(quoted(name)), name, header=h) for name, h in zip(names, headers))
+    cells = (headed(named(name), name, header=h) for name, h in zip(names, headers))
     return priced.select("file_no", "sheet_no", "sheet_row", *cells, F.expr("sheet_name AS date"))

@@ -7,14 +7,14 @@ scale a base price. It is a ridge regression on the logarithm of the price, solv
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import all_digits_price
-from tallyard.workspace import materialize_counted
+from tallyard.workspace import materialize
 
 # The most frequent values get a factor of their own; a task with a rarer one is priced by its
 # other traits. The one-pass solver's work grows with the cube of this number.
@@ -37,12 +37,12 @@ def priced_before(day: str) -> Column:
 
 def train(priced: DataFrame, path: str) -> PipelineModel | None:
     """Fit the model to tasks with a positive ``price`` and save it; None if there are no tasks."""
-    examples, count = materialize_counted(priced.select(_traits(), F.log("price").alias("label")))
-    if not count:
+    examples = materialize(priced.select(_traits(), F.log("price").alias("label")))
+    uses = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    common = uses.orderBy(F.desc("count"), "trait").take(_VOCABULARY_SIZE)
+    if not common:
         return None
-    encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-    ).fit(examples)
+    encoder = CountVectorizerModel.from_vocabulary([t for t, _ in common], "traits", "features")
     encoded = encoder.transform(examples)
     regression = LinearRegression(
         solver="normal", regParam=_RIDGE, standardization=False, weightCol="weight"

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.workspace import materialize
 
 MEASURES = ("car_count", "visit_count", "spend")
 
@@ -23,7 +23,8 @@ def segment_clients(spending: DataFrame, segments: int = 5) -> DataFrame:
     """
     clients = materialize(spending.where("task_count > 0").select("passport", *MEASURES))
     # Clients with equal measures are one weighted point.
-    points, count = materialize_counted(clients.groupBy(*MEASURES).count())
+    points = materialize(clients.groupBy(*MEASURES).count())
+    count = points.count()
     if count < 2:
         return clients.withColumn("segment", F.lit(0))
     logs = [F.log1p(name) for name in MEASURES]

@@ -64,7 +64,7 @@ def header_drift(chunks: DataFrame, expected: Sequence[str] = tuple(TASK_HEADERS
         ),
     )
     missing = F.transform(
-        F.array_except(known, F.transform("headers", lambda header: strip(header))),
+        F.array_except(known, F.transform("headers", strip)),
         lambda header: F.struct(F.lit("missing").alias("issue"), header.alias("header")),
     )
     issues = F.inline(F.concat(surprising, missing))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from tallyard.operators.columns import quoted, union_by_name
+from tallyard.operators.columns import named, union_by_name
 from tallyard.sinks.xlsx import ROW_NUMBER, save_workbooks
 from tallyard.storage import Folder
-from tallyard.workspace import materialize, materialize_counted, ship_with_tasks
+from tallyard.workspace import materialize, ship_with_tasks
 
 # The limits of the XLSX format; the header counts as a row.
 MAX_SHEET_ROWS = 1_048_576
@@ -62,7 +62,8 @@ def export_workbooks(
     if len({sheet.name.casefold() for sheet in sheets}) < len(sheets):
         raise ValueError("Sheet names must differ")
     numbered = dict(enumerate(sheets, start=1))
-    rows, total = materialize_counted(union_by_name(map(_as_stacked, numbered, sheets)))
+    rows = materialize(union_by_name(map(_as_stacked, numbered, sheets)))
+    total = rows.count()
     if total >= max_rows:
         _refuse_oversized_sheets(rows, numbered, max_rows)
     rendered = " ".join(f"WHEN {n} THEN {_data_row(n, sheet)}" for n, sheet in numbered.items())
@@ -92,11 +93,13 @@ def export_workbooks(
 
 def _as_stacked(number: int, sheet: Sheet) -> DataFrame:
     """Give all sheets one shape: each has its rows, sort keys first, in a struct of its own."""
-    fields = dict.fromkeys([*sheet.order_by, *(column.name for column in sheet.columns)])
-    return sheet.rows.selectExpr(
-        "coalesce(string(workbook), raise_error('A row belongs to no workbook')) AS workbook",
-        f"{number} AS sheet_no",
-        f"struct({', '.join(map(quoted, fields))}) AS sheet_{number}",
+    slots = {column.name: f"cell_{index}" for index, column in enumerate(sheet.columns)}
+    fields = (named(name).alias(slots[name]) for name in dict.fromkeys([*sheet.order_by, *slots]))
+    key = F.expr("coalesce(string(workbook), raise_error('A row belongs to no workbook'))")
+    return sheet.rows.select(
+        key.alias("workbook"),
+        F.lit(number).alias("sheet_no"),
+        F.struct(*fields).alias(f"sheet_{number}"),
     )
 
 
@@ -115,17 +118,17 @@ def _header_rows(sheets: Sequence[Sheet]) -> dict[str, str]:
     texts, rows = {}, []
     for number, sheet in enumerate(sheets):
         headings = (sheet.headings.get(column.name, column.name) for column in sheet.columns)
-        named = {f"heading_{number}_{index}": text for index, text in enumerate(headings)}
-        rows.append(_row([_text_cell(f":{name}") for name in named]) + f" AS sheet_{number}")
-        texts |= named
+        bound = {f"heading_{number}_{index}": text for index, text in enumerate(headings)}
+        rows.append(_row([_text_cell(f":{name}") for name in bound]) + f" AS sheet_{number}")
+        texts |= bound
     rendered = sheets[0].rows.sparkSession.sql(f"SELECT {', '.join(rows)}", texts).first()
     return {sheet.name: row for sheet, row in zip(sheets, rendered)}
 
 
 def _data_row(number: int, sheet: Sheet) -> str:
     cells = []
-    for column in sheet.columns:
-        text = f"string(sheet_{number}.{quoted(column.name)})"
+    for index, column in enumerate(sheet.columns):
+        text = f"string(sheet_{number}.cell_{index})"
         numeric = isinstance(column.dataType, NumericType)
         cells.append(_number_cell(text) if numeric else _text_cell(text))
     return _row(cells)

@@ -7,6 +7,7 @@ records, and is reported with its reason and its body so that it can be repaired
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -100,28 +101,25 @@ def decode_files(
     row_type = pa.struct(to_arrow_schema(schema))
     no_record = (None,) * (len(schema) - 4)
 
+    def as_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    def outcome(number: int, name: str, body: bytes | str) -> list[pa.RecordBatch]:
+        try:
+            rows = ((number, name, None, None, *record) for record in decoder(body))
+            return [as_batch(part) for part in batched(rows, batch_size)]
+        except MemoryError:
+            # That is the worker's trouble, not the file's: let Spark retry the task.
+            raise
+        except Exception as error:
+            content = body.encode() if isinstance(body, str) else body
+            reason = f"{type(error).__name__}: {error}"
+            return [as_batch([(number, name, reason, content, *no_record)])]
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
         for batch in batches:
             for file in zip(*batch.columns):
-                number, name, body = (value.as_py() for value in file)
-                try:
-                    pending += [(number, name, None, None, *r) for r in decoder(body)]
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    content = body.encode() if isinstance(body, str) else body
-                    reason = f"{type(error).__name__}: {error}"
-                    pending.append((number, name, reason, content, *no_record))
-                if len(pending) >= batch_size:
-                    yield from flush(pending)
-        yield from flush(pending)
-
-    def flush(pending: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(pending), batch_size):
-            rows = pa.array(pending[start : start + batch_size], row_type)
-            yield pa.RecordBatch.from_struct_array(rows)
-        pending.clear()
+                yield from outcome(*(value.as_py() for value in file))
 
     ship_with_tasks(decoder)
     return Intake.split(_use_all_cores(files).mapInArrow(decode, schema))

@@ -22,14 +22,16 @@ def read_json_arrays(spark: SparkSession, source: Source, schema: str) -> Intake
     does not fit another type rejects the file.
     """
     parsed = _parse(read_files(spark, source), F.col("body").cast("string"), f"struct<{schema}>")
-    outcomes = parsed.selectExpr(
-        "file_no",
-        "file_name",
-        "if(elements IS NULL, 'Not a well-formed JSON array of objects', NULL) AS reason",
-        "if(elements IS NULL, cast(body AS binary), NULL) AS body",
-        "posexplode_outer(elements) AS (index, element)",
+    # The body is dropped before exploding, or it would be copied once per element.
+    judged = parsed.withColumns(
+        {
+            "reason": F.expr("nvl2(elements, NULL, 'Not a well-formed JSON array of objects')"),
+            "body": F.expr("nvl2(elements, NULL, binary(body))"),
+        }
     )
-    return Intake.split(outcomes.where("index IS NOT NULL OR reason IS NOT NULL")).then(
+    exploded = judged.selectExpr("*", "posexplode_outer(elements) AS (index, element)")
+    outcomes = exploded.drop("elements").where("index IS NOT NULL OR reason IS NOT NULL")
+    return Intake.split(outcomes).then(
         lambda found: found.selectExpr("file_no", "index + 1 AS element_no", "element.*")
     )
 

@@ -1,8 +1,9 @@
 """Parquet datasets whose row order carries meaning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyard.operators.columns import quoted
+from tallyard.operators.columns import project
 from tallyard.sources.files import number_files
 
 # Leaves room for 68 billion rows in each of 134 million files.
@@ -14,6 +15,6 @@ def read_numbered(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.parquet(path)
     placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
     files = number_files(scan).toDF("_file_no", "_path")
-    return placed.join(files, "_path").selectExpr(
-        f"shiftleft(_file_no - 1, {_ROW_BITS}) + _index + 1 AS row_no", *map(quoted, scan.columns)
-    )
+    row_no = F.expr(f"shiftleft(_file_no - 1, {_ROW_BITS}) + _index + 1")
+    numbered = placed.join(files, "_path").withColumn("row_no", row_no)
+    return project(numbered, ["row_no", *scan.columns])

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tallyard.functions.text import null_if_empty, strip
-from tallyard.operators.columns import map_columns, quoted
+from tallyard.operators.columns import map_columns
 from tallyard.sources.decoders.documents import xml_records
 from tallyard.sources.files import Intake, Source, decode_files, read_files
 
@@ -19,7 +19,7 @@ def read_xml(
     ``fields`` maps element names to column names. Values stay text, so '007' keeps its zeros.
     They are stripped, and null if the element is absent or nothing is left.
     """
-    schema = ", ".join(["record_no INT", *(f"{quoted(name)} STRING" for name in fields.values())])
+    schema = ", ".join(["record_no INT", *(f"`{name}` STRING" for name in fields.values())])
     decoder = partial(xml_records, row_tag=row_tag, tags=list(fields))
     return decode_files(read_files(spark, source), decoder, schema).then(
         lambda records: map_columns(

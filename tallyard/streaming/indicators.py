@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.functions.dates import month_index, month_label
 from tallyard.functions.numbers import sum_or_zero
-from tallyard.operators.joins import join_on
+from tallyard.operators.joins import join_on, probe
 from tallyard.operators.ordered import with_running_total
 from tallyard.plans.indicators import reports
 from tallyard.plans.indicators.facts import ROAD_SERIES, complete
@@ -80,14 +80,7 @@ def maintain_monthly_totals(facts: DataFrame, root: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, change: Transaction) -> None:
         seen = change.read_shards("seen_rows", batch, F.year("fact_date"))
-        # One aggregate drops both the batch's own repeats and the rows seen before.
-        unseen = (
-            batch.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*batch.columns)
-            .agg(F.count("seen").alias("times_seen"))
-            .where("times_seen = 0")
-            .drop("times_seen")
-        )
+        unseen = probe(batch.distinct(), seen, batch.columns, "left_anti")
         added = (
             change.append("seen_rows", unseen, F.year("fact_date"))
             .withColumn("month", month_label(month_index("fact_date")))

@@ -8,7 +8,7 @@ from tallyard.functions.numbers import sum_money
 from tallyard.functions.text import matches
 from tallyard.operators.aggregates import distinct_first
 from tallyard.operators.columns import union_by_name
-from tallyard.operators.joins import join_on
+from tallyard.operators.joins import probe
 from tallyard.operators.ordered import with_sequence
 from tallyard.plans.landing.clients import PASSPORT_PATTERN, VIN_PATTERN, parse_clients
 from tallyard.plans.landing.tasks import conform_tasks
@@ -17,7 +17,7 @@ from tallyard.plans.warehouse.dimensions import CLIENT_KEY
 from tallyard.sinks.store import Transaction
 from tallyard.sources.workbooks import read_workbooks, sheets
 from tallyard.streaming.runner import commit_batches
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.workspace import materialize
 
 # The client dimension is sharded by id, in ranges of 2**24, so new members touch only the last.
 _CLIENT_SHARD_BITS = 24
@@ -74,15 +74,13 @@ def maintain_dim_client(lines: DataFrame, root: str) -> DataStreamWriter:
         unnumbered = seen.withColumn("id", F.lit(None).cast("bigint")).selectExpr(*columns)
         stored = change.read("dim_client", like=unnumbered)
         differing = materialize(
-            join_on(seen, stored, CLIENT_KEY, match_nulls=True).where(
-                "id IS NULL OR line_no < first_line_no"
-            )
+            probe(seen, stored, CLIENT_KEY, "left").where("id IS NULL OR line_no < first_line_no")
         )
         new = differing.where("id IS NULL").drop("id")
-        added, count = materialize_counted(with_sequence(new, "id", "line_no", start=members + 1))
+        added = materialize(with_sequence(new, "id", "line_no", start=members + 1))
         changed = added.unionByName(differing.where("id IS NOT NULL")).selectExpr(*columns)
         change.upsert("dim_client", changed, ["id"], F.shiftright("id", _CLIENT_SHARD_BITS))
-        change.set_note("members", members + count)
+        change.set_note("members", members + added.count())
 
     return commit_batches(dimensions.client_rows(parse_clients(lines)), root, apply)
 

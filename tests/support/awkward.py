@@ -161,7 +161,7 @@ def _files(spark: SparkSession, random: Random) -> dict[str, list]:
     drifting = {
         "07.01.2025": [[f" {h}{NBSP}" for h in HEADERS], *rows(3), (), *rows(2), ()],
         "08.01.2025": [
-            ["Модель", "модель", "Модель", None, "date", "а.б`в", "ВИН ", "ВИН"], *rows(6)
+            ["Модель", "модель", "Модель", None, "date", "а.`${б}", "ВИН ", "ВИН"], *rows(6)
         ],
         "09.01.2025": [HEADERS],
         "10.01.2025": [(), *rows(2)],

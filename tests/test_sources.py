@@ -64,6 +64,13 @@ def test_json_files_load_whole_or_not_at_all(spark, tmp_path):
     assert_same_rows(intake.rejected.select("body"), [(body.encode(),) for body in malformed])
 
 
+def test_one_large_json_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"f": json.dumps([{"a": n} for n in range(200_000)])})
+    with settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
+        records = read_json_arrays(spark, folder, "a INT").records
+    assert records.where("a = element_no - 1").count() == 200_000
+
+
 def test_json_types_are_told_apart(spark, tmp_path):
     body = r"""[{"n": 1, "n": "1", "big": 123456789012345678901234567890123456789012, "e": 1e2},
                 {"n": 1.0, "q\"": "null", "o": {"x": 1, "x": 2}, "l": ["s"],
