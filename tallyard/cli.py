@@ -89,9 +89,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    subject, _, function = name.partition(".")
+    place, _, function = name.rpartition(".")
+    module = place if place.startswith("steps.") else f"{place}.queries"
     try:
-        return getattr(import_module(f"tallyard.plans.{subject}.queries"), function)
+        return getattr(import_module(f"tallyard.plans.{module}"), function)
     except (ModuleNotFoundError, AttributeError) as error:
         raise argparse.ArgumentTypeError(f"there is no query {name}") from error
 
@@ -134,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     command("parquet-to-csv", _parquet_to_csv, "source")
     command("avro-to-json", _avro_to_json, "source")
     query = command("query", _query, "tables")
-    query.add_argument("name", type=_find_query, help="such as quality.unmapped_codes")
+    examples = "such as quality.unmapped_codes or steps.values.zero_pad"
+    query.add_argument("name", type=_find_query, help=examples)
     return parser
 
 

@@ -52,17 +52,9 @@ def with_total_before(
     return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def with_sequence(
-    rows: DataFrame,
-    name: str,
-    order_by: str,
-    keys: Sequence[str] = (),
-    *,
-    start: int = 1,
-    small_groups: bool = False,
-) -> DataFrame:
-    """Number the rows of each key without gaps, in the order of a unique integer position."""
-    counted = with_total_before(rows, name, F.lit(1), order_by, keys, small_groups=small_groups)
+def with_sequence(rows: DataFrame, name: str, order_by: str, start: int = 1) -> DataFrame:
+    """Number all rows without gaps, in the order of a unique integer position."""
+    counted = with_total_before(rows, name, F.lit(1), order_by)
     return counted.withColumn(name, F.col(name) + start)
 
 

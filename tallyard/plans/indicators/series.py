@@ -15,7 +15,7 @@ from tallyard.session import group_limit
 _MAD_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
 
-# A smaller total rounds to 0.00, and a ratio to it would be noise.
+# A smaller total prints as 0.00, and a ratio to it would be noise.
 _SMALLEST_BASE = 0.005
 
 

@@ -24,7 +24,7 @@ MATCH_RULES = (
     ("passport", "license"),
     ("passport", "surname"),
     ("passport", "given_names"),
-    ("license", "surname"),
+    ("license", "name"),
     ("license", "vin"),
     ("name", "vin"),
 )

@@ -21,7 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets CSV be read in encodings beyond Unicode and Latin-1, such as windows-1251.
     "spark.sql.legacy.javaCharsets": "true",
+    # One application is one tenant, so its sessions need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Without the web page, nobody reads the long plan that is rendered after every stage.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +68,7 @@ def export_workbooks(
     if total >= max_rows:
         _refuse_oversized_sheets(rows, numbered, max_rows)
     rendered = " ".join(f"WHEN {n} THEN {_data_row(n, sheet)}" for n, sheet in numbered.items())
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = re.sub("^s3a:", "s3:", Folder(spark, folder).uri())
+    uri = Folder(spark, folder).uri()
     tasks = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
     ship_with_tasks(save_workbooks)
     saved = materialize(
@@ -87,7 +87,7 @@ def export_workbooks(
         F.lit([sheet.name for sheet in sheets])[index].alias("sheet_name"),
         "row_count",
         F.lit([len(sheet.columns) for sheet in sheets])[index].alias("column_count"),
-        F.concat(F.lit(f"{folder}/"), "file").alias("path"),
+        F.concat(F.lit(unquote(uri).removeprefix("file:") + "/"), "file").alias("path"),
     )
 
 

@@ -39,7 +39,8 @@ def save_workbooks(
     A file is written under a name of its own and then moved into place, so a lost or repeated
     task never leaves half a workbook.
     """
-    files, folder = FileSystem.from_uri(folder_uri)
+    # Arrow knows Hadoop's s3a scheme as s3.
+    files, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     files.create_dir(folder)
     rows = chain.from_iterable(
         zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))

@@ -52,17 +52,11 @@ class Intake:
         return self.records
 
 
-def number_files(scan: DataFrame) -> DataFrame:
-    """``file_no`` and ``file_name`` for the files that Spark listed for a scan, in path order."""
-    paths = sorted(scan.inputFiles())
-    listing = pa.table(
-        {
-            "file_no": pa.array(range(1, len(paths) + 1), pa.int64()),
-            # A scan spells a URI without a host 'file:/a', and the listing 'file:///a'.
-            "file_name": pa.array([path.replace(":///", ":/", 1) for path in paths], pa.string()),
-        }
-    )
-    return scan.sparkSession.createDataFrame(listing)
+def with_file_no(rows: DataFrame, scan: DataFrame, path: str = "file_name") -> DataFrame:
+    """Add ``file_no`` to rows that carry the ``path`` of one of a scan's files."""
+    numbered = join_on(rows, _list_files(scan).toDF("file_no", path), [path])
+    unlisted = F.raise_error(F.format_string("%s is not among the listed files", path))
+    return numbered.withColumn("file_no", F.coalesce("file_no", unlisted))
 
 
 def read_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,11 +64,12 @@ def read_files(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source.select("file_no", "file_name", "body")
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    listing = number_files(scan)
     contents = scan.selectExpr("_metadata.file_path AS file_name", "content AS body")
     # Scans pass over files of length zero, but an empty delivery must be reported too.
-    empty = listing.join(contents, "file_name", "left_anti").withColumn("body", F.lit(b""))
-    return empty.unionByName(contents.join(listing, "file_name")).select(*listing.columns, "body")
+    empty = _list_files(scan).join(contents, "file_name", "left_anti")
+    return empty.selectExpr("file_no", "file_name", "X'' AS body").unionByName(
+        with_file_no(contents, scan)
+    )
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
@@ -125,6 +120,19 @@ def decode_files(
     return Intake.split(_use_all_cores(files).mapInArrow(decode, schema))
 
 
+def _list_files(scan: DataFrame) -> DataFrame:
+    """Number the files by path. Spark already holds this list in order to plan the scan."""
+    paths = sorted(scan.inputFiles())
+    listing = pa.table(
+        {
+            "file_no": pa.array(range(1, len(paths) + 1), pa.int64()),
+            # A scan spells a URI without a host 'file:/a', and the listing 'file:///a'.
+            "file_name": pa.array([path.replace(":///", ":/", 1) for path in paths], pa.string()),
+        }
+    )
+    return scan.sparkSession.createDataFrame(listing)
+
+
 def _with_digest(files: DataFrame) -> DataFrame:
     return files.withColumn("digest", F.sha2("body", 256))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.text import slice_chars, strip
 from tallyard.operators.ordered import with_total_before
-from tallyard.sources.files import Source, number_files
+from tallyard.sources.files import Source, with_file_no
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,8 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
-    sizes = (
-        lines.groupBy(*split)
-        .count()
-        .join(number_files(scan), "file_name")
-        .withColumn("place", F.struct("file_no", "split_start"))
+    sizes = with_file_no(lines.groupBy(*split).count(), scan).withColumn(
+        "place", F.struct("file_no", "split_start")
     )
     offsets = with_total_before(sizes, "offset", "count", "place", block=F.col("file_no"))
     return (

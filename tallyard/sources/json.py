@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
+from tallyard.operators.pivots import collect_headings
 from tallyard.sources.files import Intake, Source, read_files
 from tallyard.workspace import materialize
 
@@ -12,15 +13,23 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# The column type for the JSON types seen under one key; any other mix is read as text.
+_SPARK_TYPES = {
+    frozenset({"boolean"}): "BOOLEAN",
+    frozenset({"integer"}): "BIGINT",
+    frozenset({"float"}): "DOUBLE",
+    frozenset({"integer", "float"}): "DOUBLE",
+}
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
 
-def read_json_arrays(spark: SparkSession, source: Source, schema: str) -> Intake:
+def read_json_arrays(spark: SparkSession, source: Source, schema: str | None = None) -> Intake:
     """One record per array element: ``file_no``, ``element_no`` (from 1) and ``schema``'s fields.
 
     Absent keys give null. A field declared as STRING takes any value as its text; a value that
-    does not fit another type rejects the file.
+    does not fit another type rejects the file. Without a schema, a first pass infers one.
     """
+    schema = schema or _infer_schema(spark, source)
     parsed = _parse(read_files(spark, source), F.col("body").cast("string"), f"struct<{schema}>")
     # The body is dropped before exploding, or it would be copied once per element.
     judged = parsed.withColumns(
@@ -86,6 +95,14 @@ def describe_json_fields(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _infer_schema(spark: SparkSession, source: Source) -> str:
+    typed = describe_json_fields(spark, source).groupBy("field").agg(F.collect_set("json_type"))
+    return ", ".join(
+        f"`{field.replace('`', '``')}` {_SPARK_TYPES.get(frozenset(seen) - {'null'}, 'STRING')}"
+        for field, seen in sorted(collect_headings(typed))
+    )
+
+
 def _parse(files: DataFrame, text: Column, element_type: str) -> DataFrame:
     """Add ``elements``, which is null unless ``text`` is exactly one array of objects.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.columns import project
-from tallyard.sources.files import number_files
+from tallyard.sources.files import with_file_no
 
 # Leaves room for 68 billion rows in each of 134 million files.
 _ROW_BITS = 36
@@ -14,7 +14,6 @@ def read_numbered(spark: SparkSession, path: str) -> DataFrame:
     """Read a dataset and add ``row_no``, a position by file path and then by row in the file."""
     scan = spark.read.parquet(path)
     placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
-    files = number_files(scan).toDF("_file_no", "_path")
-    row_no = F.expr(f"shiftleft(_file_no - 1, {_ROW_BITS}) + _index + 1")
-    numbered = placed.join(files, "_path").withColumn("row_no", row_no)
+    row_no = F.expr(f"shiftleft(file_no - 1, {_ROW_BITS}) + _index + 1")
+    numbered = with_file_no(placed, scan, "_path").withColumn("row_no", row_no)
     return project(numbered, ["row_no", *scan.columns])

@@ -96,4 +96,5 @@ def maintain_monthly_totals(facts: DataFrame, root: str) -> DataStreamWriter:
         change.replace_shards("monthly_totals", totals, year)
 
     rows = complete(facts, *ROAD_SERIES, "fact_date")
-    return commit_batches(rows.select(*ROAD_SERIES, "fact_date", "unit_id", "fact"), root, apply)
+    # The most varied column leads, which makes sorting by all of them cheap.
+    return commit_batches(rows.select("fact", "unit_id", "fact_date", *ROAD_SERIES), root, apply)

@@ -31,16 +31,21 @@ def commit_batches(
     """A writer, not yet started, that runs ``apply`` on each micro-batch in one transaction.
 
     After a stop Spark offers its last batch again. The batch's number is committed with the
-    tables, so a batch that did get through is recognized and skipped.
+    tables, so a batch that did get through is recognized and skipped. Numbers start over when a
+    checkpoint is lost, so tables are refused to any stream but the one that began them.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, root)
-        if batch_id <= store.note("stream_batch", -1):
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owner, last_batch = store.note("stream", (stream_id, -1))
+        if owner != stream_id:
+            raise RuntimeError(f"The tables in {root} belong to a stream whose checkpoint is gone")
+        if batch_id <= last_batch:
             return
         with own_scratch(store.spark), store.transaction() as change:
             apply(batch, change)
-            change.set_note("stream_batch", batch_id)
+            change.set_note("stream", (stream_id, batch_id))
 
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{root}/_stream")
 

@@ -11,7 +11,13 @@ from tests.support.tables import AS_IF_HUGE, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    local = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    # Some tests use Cyrillic file names, which the JVM opens only under a UTF-8 locale.
+    os.environ["LC_ALL"] = "C.UTF-8"
+    local = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     with build_session("tallyard-tests", "local[*]", local) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session

@@ -105,21 +105,22 @@ def test_workbooks_hold_typed_sorted_rows_and_a_rerun_replaces_them(spark, tmp_p
         Sheet("Пусто & <тихо>", table.limit(0), ["id"]),
         Sheet("Данные", table, ["id"], {"te.xt": "текст & 'ещё'"}),
     ]
-    export_workbooks(sheets[::-1], str(tmp_path))
-    written = tuples(export_workbooks(sheets, str(tmp_path)))
+    folder = tmp_path / "отчёты 100%"
+    export_workbooks(sheets[::-1], str(folder))
+    written = tuples(export_workbooks(sheets, f"file://{folder}"))
     assert sorted(row[:5] for row in written) == [
         row for key in sorted(keys) for row in (
             (key, 1, sheets[0].name, 0, 3), (key, 2, "Данные", 9, 3)
         )
     ]
-    assert {Path(row[5]) for row in written} == set(tmp_path.iterdir())
+    assert {Path(row[5]) for row in written} == set(folder.iterdir())
 
     book = read_workbook(Path(written[0][5]).read_bytes())
     assert [[row.get(column) for column in "ABC"] for row in book["Данные"].values()] == [
         ["id", "текст & 'ещё'", "fact"],
         *(list(row[1:]) for row in reversed(rows[: len(TRICKY_TEXTS)])),
     ]
-    read_back = sheet_rows(read_workbooks(spark, str(tmp_path)).records, {"текст & 'ещё'": "text"})
+    read_back = sheet_rows(read_workbooks(spark, str(folder)).records, {"текст & 'ещё'": "text"})
     assert_same_rows(read_back.select("text"), [row[2:3] for row in rows])
 
 

@@ -64,6 +64,13 @@ def test_json_files_load_whole_or_not_at_all(spark, tmp_path):
     assert_same_rows(intake.rejected.select("body"), [(body.encode(),) for body in malformed])
 
 
+def test_a_json_schema_is_inferred_from_all_files(spark, tmp_path):
+    bodies = {"1": '[{"n": 1, "x": 1, "код": "007"}]', "2": '[{"n": null, "x": 0.5, "код": 7}]'}
+    records = read_json_arrays(spark, write_files(tmp_path, bodies)).records
+    assert records.dtypes[2:] == [("n", "bigint"), ("x", "double"), ("код", "string")]
+    assert_same_rows(records, [(1, 1, 1, 1.0, "007"), (2, 1, None, 0.5, "7")])
+
+
 def test_one_large_json_file(spark, tmp_path):
     folder = write_files(tmp_path, {"f": json.dumps([{"a": n} for n in range(200_000)])})
     with settings(spark, {"spark.sql.codegen.wholeStage": "false"}):

@@ -53,6 +53,14 @@ def test_land_clients(deliver, awkward_dir):
         assert_matches_sql(store.read(name), database(awkward_dir), routed)
 
 
+def test_a_stream_with_a_new_checkpoint_is_refused_rather_than_skipped(spark, deliver, tmp_path):
+    *_, store = deliver("client_lines", shops.land_clients, order=(0,))
+    lines = read_inbox(spark, str(tmp_path / "inbox"), "client_lines")
+    anew = shops.land_clients(lines, store.root).option("checkpointLocation", str(tmp_path / "new"))
+    with pytest.raises(Exception, match="checkpoint is gone"):
+        catch_up(anew)
+
+
 def test_take_in_workbooks(deliver, awkward_dir):
     *_, store = deliver("task_workbooks", shops.take_in_workbooks)
     tasks = [(*t[:7], files.price(t[7]), *t[8:]) for t in files.raw_tasks(awkward_dir)]
