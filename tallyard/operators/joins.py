@@ -1,4 +1,4 @@
-"""Equi-joins and lookups that hold up when one key has a large share of either side."""
+"""Equi-joins and lookups. For joins that expect hot keys, see also ``salting``."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.aggregates import last_per_key
-from tallyard.session import group_limit
-
-# Bounds the broadcast list of salted keys. A key that does not make the list holds under a
-# thousandth of the partners and is joined in full, only without salt.
-_MAX_SALTED_KEYS = 1_000
 
 
 def join_on(
@@ -64,48 +59,3 @@ def build_record_lookup(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     message = F.concat(F.lit("Lookup key is not unique: "), F.to_json(F.struct(*keys)))
     # As a filter the check cannot be pruned away with an unused column.
     return grouped.where(F.assert_true(F.expr("_records = 1"), message).isNull()).drop("_records")
-
-
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Collapse identical rows into one, with their number in ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def join_every_match(
-    rows: DataFrame, partners: DataFrame, key: str, match_nulls: bool = False
-) -> DataFrame:
-    """Left join that repeats each row once per partner; ``partners`` comes from ``count_copies``.
-
-    Spark cannot split the right side of a left join. So repeated partners travel as one row and
-    are expanded afterwards, and a key with very many different partners is salted: they are
-    dealt into slices, and each row with that key visits every slice.
-    """
-    limit = group_limit(rows.sparkSession)
-    crowded = F.broadcast(
-        partners.groupBy(key)
-        .agg(F.ceil(F.count("*") / limit).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), key)
-        .limit(_MAX_SALTED_KEYS)
-    )
-    slices = F.expr("coalesce(_slices, 1)")
-    dealt = join_on(partners, crowded, [key], match_nulls=match_nulls).select(
-        *partners.columns, F.pmod(F.xxhash64(*partners.columns), slices).alias("_slice")
-    )
-    visiting = join_on(rows, crowded, [key], match_nulls=match_nulls).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = join_on(visiting, dealt, [key, "_slice"], match_nulls=match_nulls)
-    matched_or_alone = joined.where("copies IS NOT NULL OR _slices IS NULL")
-    return _expand_copies(matched_or_alone.drop("_slice", "_slices"), limit)
-
-
-def _expand_copies(rows: DataFrame, limit: int) -> DataFrame:
-    """Repeat each row ``copies`` times, in two steps so that no array exceeds ``limit`` much."""
-    remaining = F.expr(f"sequence(coalesce(copies, 1), 1, -{limit})")
-    repeats = F.expr(f"array_repeat(true, int(least(_remaining, {limit})))")
-    return (
-        rows.withColumn("_remaining", F.explode(remaining))
-        .withColumn("_repeat", F.explode(repeats))
-        .drop("copies", "_remaining", "_repeat")
-    )

@@ -22,11 +22,11 @@ def group_median(
     if small_groups:
         return values.groupBy(*keys).agg(F.median("_value").alias(name))
     tallies = materialize(values.groupBy(*keys, "_value").count())
-    sizes = tallies.groupBy(*keys).agg(F.sum("count").alias("_size"))
+    sizes = materialize(tallies.groupBy(*keys).agg(F.sum("count").alias("_size")))
     ranked = with_total_before(tallies, "_below", "count", "_value", keys, block=_band("_value"))
     middle = join_on(ranked, sizes, keys).where("_size BETWEEN 2 * _below AND 2 * (_below + count)")
     median = F.min("_value") / 2 + F.max("_value") / 2
-    return middle.groupBy(*keys).agg(median.alias(name))
+    return materialize(middle.groupBy(*keys).agg(median.alias(name)))
 
 
 def with_median(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import parse_day, sheet_month
 from tallyard.functions.numbers import all_digits_price, parse_hours, sum_money, sum_or_zero
 from tallyard.operators.joins import join_on
+from tallyard.operators.salting import salted_join_for
 from tallyard.plans.warehouse.orders import identifiable_staff, order_lines
 from tallyard.workspace import materialize
 
@@ -84,8 +85,9 @@ def client_spend(tasks: DataFrame, clients: DataFrame) -> DataFrame:
         )
     )
     owned = clients.where("passport != ''").selectExpr("passport", "nullif(vin, '') AS vin")
+    join = salted_join_for(owned, ["vin"], deal_by=["passport"])
     return (
-        join_on(owned.distinct(), by_car, ["vin"])
+        join(owned.distinct(), by_car, ["vin"])
         .groupBy("passport")
         .agg(
             F.count("vin").alias("car_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.text import matches, plain_form, without_char
 from tallyard.operators.components import connected_components, link_by_shared_key
 from tallyard.operators.joins import join_on
+from tallyard.operators.salting import salted_join_for
 from tallyard.plans.landing.clients import PASSPORT_PATTERN, PLACEHOLDER_VIN, VIN_LENGTH
 from tallyard.workspace import materialize
 
@@ -22,8 +23,9 @@ def households(clients: DataFrame) -> DataFrame:
         .distinct()
     )
     linked = connected_components(link_by_shared_key(owned, "passport", ["vin"]))
+    join = salted_join_for(owned, ["passport"], deal_by=["vin"])
     placed = materialize(
-        join_on(owned, linked.toDF("passport", "component"), ["passport"]).withColumn(
+        join(owned, linked.toDF("passport", "component"), ["passport"]).withColumn(
             "component", F.coalesce("component", "passport")
         )
     )
@@ -32,7 +34,8 @@ def households(clients: DataFrame) -> DataFrame:
         F.min("passport").alias("household"), F.count("*").alias("member_count")
     )
     cars = placed.groupBy("component").agg(F.count_distinct("vin").alias("car_count"))
-    return join_on(members, sizes.join(cars, "component"), ["component"]).drop("component")
+    join = salted_join_for(placed, ["component"], deal_by=["passport"])
+    return join(members, sizes.join(cars, "component"), ["component"]).drop("component")
 
 
 def near_passport_keys(names: DataFrame) -> DataFrame:

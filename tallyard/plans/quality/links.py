@@ -10,7 +10,7 @@ from tallyard.functions.text import drop_abbreviations
 from tallyard.operators.columns import stack_tables
 from tallyard.operators.constraints import profile_key
 from tallyard.operators.joins import join_on
-from tallyard.plans.warehouse.orders import order_lines
+from tallyard.plans.warehouse.orders import order_line_join, order_lines
 
 # The keys that the warehouse's design and lookups take for granted, and the load never enforces.
 ASSUMED_KEYS = {
@@ -52,8 +52,10 @@ def reconcile_fact_totals(tasks: DataFrame, employees: DataFrame, clients: DataF
     """
     namesakes = employees.groupBy(drop_abbreviations("last_name")).count().toDF("surname", "staff")
     owners = clients.groupBy("vin").count().toDF("vin", "owners")
-    lines = join_on(order_lines(tasks), namesakes, ["surname"], match_nulls=True)
-    weighted = join_on(lines, owners, ["vin"]).selectExpr(
+    lines = order_lines(tasks)
+    join = order_line_join(lines)
+    staffed = join(lines, namesakes, ["surname"], match_nulls=True)
+    weighted = join(staffed, owners, ["vin"]).selectExpr(
         "date", "price", "coalesce(staff, 1) * coalesce(owners, 1) AS weight"
     )
     weighted_price = F.expr("cast(price AS decimal(19)) * cast(weight AS decimal(18))")

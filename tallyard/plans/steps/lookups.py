@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import joins
+from tallyard.operators.salting import count_copies, join_every_match
 from tallyard.plans.indicators.queries import read_facts, read_roads
 from tallyard.plans.warehouse import dimensions, orders
 from tallyard.plans.warehouse.queries import read_clients, read_shop_records
@@ -12,17 +13,13 @@ from tallyard.sources.tables import read_table
 def join_cleaned_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task with every staff record that has its master's surname."""
     tasks, employees, _ = read_shop_records(spark, data_dir)
-    lines = orders.order_lines(tasks).select("row_no", "surname")
-    return joins.join_every_match(
-        lines, orders.staff_by_surname(employees), "surname", match_nulls=True
-    )
+    return _every_match(tasks, orders.staff_by_surname(employees), "surname", match_nulls=True)
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task with the passport of every client line that has its VIN."""
     tasks, _, clients = read_shop_records(spark, data_dir)
-    owners = joins.count_copies(clients.select("vin", "passport"))
-    return joins.join_every_match(tasks.select("row_no", "vin"), owners, "vin")
+    return _every_match(tasks, count_copies(clients.select("vin", "passport")), "vin")
 
 
 def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +42,8 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's operation id."""
     tasks = read_table(spark, data_dir, "task_rows")
-    keyed = orders.with_operation_id(tasks, dimensions.dim_operation(tasks))
+    join = orders.order_line_join(orders.order_lines(tasks))
+    keyed = orders.with_operation_id(tasks, dimensions.dim_operation(tasks), join)
     return keyed.select("row_no", "operation_id")
 
 
@@ -53,4 +51,12 @@ def resolve_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's client ids, found from the VIN by way of the passport."""
     tasks, _, clients = read_shop_records(spark, data_dir)
     owners = orders.owners_by_vin(clients, dimensions.dim_client(clients))
-    return joins.join_every_match(tasks.select("row_no", "vin"), owners, "vin")
+    return _every_match(tasks, owners, "vin")
+
+
+def _every_match(
+    tasks: DataFrame, partners: DataFrame, key: str, match_nulls: bool = False
+) -> DataFrame:
+    lines = orders.order_lines(tasks)
+    join = orders.order_line_join(lines)
+    return join_every_match(lines.select("row_no", key), partners, key, match_nulls, join)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.text import drop_abbreviations, first_initial, split_full_name
 from tallyard.operators.aggregates import distinct_first, last_per_key
 from tallyard.operators.constraints import ForeignKey, require_keys
-from tallyard.operators.joins import join_on
 from tallyard.operators.ordered import with_sequence
+from tallyard.operators.salting import salted_join_for
 from tallyard.plans.warehouse.dimensions import EMPLOYEE_COLUMNS, dim_employee
 from tallyard.plans.warehouse.orders import order_lines
 from tallyard.sinks.store import TableStore
@@ -93,7 +93,8 @@ def bridge_client_car(clients: DataFrame, register: DataFrame) -> DataFrame:
     """Who owns which car; ``register`` comes from ``client_register``."""
     listed = clients.where("passport != '' AND vin != ''")
     pairs = distinct_first(listed, ["passport", "vin"], "line_no")
-    return join_on(pairs, register.select("passport", "id"), ["passport"]).selectExpr(
+    join = salted_join_for(clients, ["passport"], deal_by=["line_no"])
+    return join(pairs, register.select("passport", "id"), ["passport"]).selectExpr(
         "id AS client_id", "vin", "passport", "line_no AS first_line_no"
     )
 
@@ -119,10 +120,11 @@ def bridge_task_employee(tasks: DataFrame, employees: DataFrame) -> DataFrame:
         drop_abbreviations("master").alias("surname"),
         first_initial("master").alias("initial"),
     )
-    narrowed = join_on(written, initials, keys).selectExpr(
+    join = salted_join_for(written, ["surname"], deal_by=["task_id"])
+    narrowed = join(written, initials, keys).selectExpr(
         "task_id", "surname", "if(fits, initial, NULL) AS initial"
     )
-    return join_on(narrowed, listed, keys, "inner", match_nulls=True).selectExpr(
+    return join(narrowed, listed, keys, "inner", match_nulls=True).selectExpr(
         "task_id", "emp_num", "initial IS NOT NULL AS by_initial"
     )
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import all_digits_price
 from tallyard.functions.text import drop_abbreviations
 from tallyard.operators.dimensions import latest_ids
-from tallyard.operators.joins import count_copies, join_every_match, join_on
+from tallyard.operators.joins import join_on
+from tallyard.operators.salting import Join, count_copies, join_every_match, salted_join_for
 from tallyard.workspace import materialize
 
 FACT_COLUMNS = ("client_id", "operation_id", "emp_num", "vin", "date", "hours", "price")
@@ -32,6 +33,11 @@ def order_lines(tasks: DataFrame) -> DataFrame:
     )
 
 
+def order_line_join(lines: DataFrame) -> Join:
+    """The join for ``order_lines``, salted for whichever operations, surnames and VINs are hot."""
+    return salted_join_for(lines, ["operation", "surname", "vin"], deal_by=["row_no"])
+
+
 def staff_by_surname(employees: DataFrame) -> DataFrame:
     """``surname`` and ``emp_num``, with the number of staff records as ``copies``."""
     return count_copies(
@@ -51,26 +57,30 @@ def owners_by_vin(clients: DataFrame, dim_client: DataFrame) -> DataFrame:
     """
     lines = count_copies(clients.select("vin", "passport"))
     ids = latest_ids(dim_client, "passport", "client_id")
-    return materialize(join_on(lines, ids, ["passport"], match_nulls=True).drop("passport"))
+    join = salted_join_for(clients, ["passport"], deal_by=["vin"])
+    return materialize(join(lines, ids, ["passport"], match_nulls=True).drop("passport"))
 
 
-def with_operation_id(lines: DataFrame, dim_operation: DataFrame) -> DataFrame:
+def with_operation_id(lines: DataFrame, dim_operation: DataFrame, join: Join) -> DataFrame:
     """Add ``operation_id``; a missing operation has an id like any other."""
     ids = dim_operation.selectExpr("name AS operation", "id AS operation_id")
-    return join_on(lines, ids, ["operation"], match_nulls=True)
+    return join(lines, ids, ["operation"], match_nulls=True)
 
 
-def match_parties(lines: DataFrame, staff: DataFrame, owners: DataFrame) -> DataFrame:
+def match_parties(lines: DataFrame, staff: DataFrame, owners: DataFrame, join: Join) -> DataFrame:
     """Repeat each order line per matching staff record and client line; none is lost."""
-    return join_every_match(join_every_match(lines, staff, "surname", True), owners, "vin")
+    staffed = join_every_match(lines, staff, "surname", match_nulls=True, join=join)
+    return join_every_match(staffed, owners, "vin", join=join)
 
 
 def fact_order(
     tasks: DataFrame, employees: DataFrame, owners: DataFrame, dim_operation: DataFrame
 ) -> DataFrame:
     """The order fact; ``owners`` comes from ``owners_by_vin``."""
-    lines = with_operation_id(order_lines(tasks), dim_operation)
-    return match_parties(lines, staff_by_surname(employees), owners).select(*FACT_COLUMNS)
+    lines = order_lines(tasks)
+    join = order_line_join(lines)
+    keyed = with_operation_id(lines, dim_operation, join)
+    return match_parties(keyed, staff_by_surname(employees), owners, join).select(*FACT_COLUMNS)
 
 
 def fact_order_many_to_one(
@@ -92,9 +102,11 @@ def fact_order_many_to_one(
         latest_ids(dim_client, "passport", "client_id"),
         ["passport"],
     )
-    lines = with_operation_id(order_lines(tasks), dim_operation)
+    lines = order_lines(tasks)
+    join = order_line_join(lines)
+    keyed = with_operation_id(lines, dim_operation, join)
     counts = ["employee_matches", "owner_matches"]
-    facts = join_on(join_on(lines, mechanics, ["surname"]), owners, ["vin"]).fillna(0, counts)
+    facts = join(join(keyed, mechanics, ["surname"]), owners, ["vin"]).fillna(0, counts)
     if strict:
         message = F.format_string("Task %d matches several employees or owners", "row_no")
         facts = facts.where(F.assert_true(F.greatest(*counts) <= 1, message).isNull())
@@ -127,17 +139,16 @@ def flatten_orders(warehouse: Mapping[str, DataFrame]) -> DataFrame:
         warehouse["dim_manufacturer"].selectExpr("id AS manufacturer_id", "name AS manufacturer"),
         ["manufacturer_id"],
     )
-    # The dimensions that grow come first, while the rows they shuffle are still narrow.
     links = {
-        "vin": cars,
         "client_id": clients,
+        "vin": join_on(cars, materialize(models), ["model_id"], "inner"),
         "emp_num": employees,
         "operation_id": operations,
-        "model_id": models,
     }
     orders = warehouse["fact_order"]
+    join = salted_join_for(orders, ["vin", "client_id", "emp_num", "operation_id"], FACT_COLUMNS)
     for key, dimension in links.items():
-        orders = join_on(orders, dimension, [key])
+        orders = join(orders, dimension, [key])
     return orders.select(
         *("date", "vin", "emp_num", "hours", "price"),
         *("passport", "client_last_name", "operation"),

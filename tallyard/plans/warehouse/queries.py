@@ -50,7 +50,7 @@ def dim_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_car(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cars, with the model found by its name."""
     tasks = read_table(spark, data_dir, "task_rows")
-    return dimensions.dim_car(tasks, dimensions.model_numbers(tasks))
+    return dimensions.dim_car(tasks, materialize(dimensions.model_numbers(tasks)))
 
 
 def dim_car_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,7 @@ def append_order_facts(
     columns = ("row_no", "client_id", "operation", "emp_num", "vin", "date", "hours", "price")
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        change.append("fact_order", orders.match_parties(batch, staff, owners).select(*columns))
+        facts = orders.match_parties(batch, staff, owners, orders.order_line_join(batch))
+        change.append("fact_order", facts.select(*columns))
 
     return commit_batches(orders.order_lines(tasks), root, apply)

@@ -15,8 +15,13 @@ from pyspark.sql.types import StructType
 from tallyard.session import GROUP_LIMIT_SETTING
 from tallyard.sources.tables import SCHEMAS
 
-# Makes a few hundred rows take the paths meant for billions: split groups and shuffled joins.
-AS_IF_HUGE = {GROUP_LIMIT_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes a few hundred rows take the paths meant for billions: split groups and salted joins.
+AS_IF_HUGE = {
+    GROUP_LIMIT_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.files.minPartitionNum": "2",
+}
 
 
 @contextmanager

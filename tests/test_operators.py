@@ -1,6 +1,6 @@
 """The operators against brute force, mostly on the paths that they take for huge groups."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 from statistics import median
 
@@ -13,9 +13,10 @@ from tallyard.operators import columns, ordered
 from tallyard.operators.components import connected_components, link_by_shared_key
 from tallyard.operators.constraints import ForeignKey, require_keys
 from tallyard.operators.dimensions import number_members
-from tallyard.operators.joins import build_record_lookup, count_copies, join_every_match, join_on
+from tallyard.operators.joins import build_record_lookup, join_on
 from tallyard.operators.medians import group_median
 from tallyard.operators.pivots import pivot_sum, unpivot
+from tallyard.operators.salting import count_copies, join_every_match, salted_join_for
 from tallyard.operators.skew import by_group_size
 from tests.support.tables import assert_same_rows, frame, settings, tuples
 
@@ -79,6 +80,20 @@ def test_join_every_match_salts_and_expands_without_changing_the_result(
     assert_same_rows(join_every_match(left, counted, "key", match_nulls), expected)
 
 
+@pytest.mark.parametrize("how, match_nulls", [("left", False), ("left", True), ("inner", False)])
+def test_salting_spreads_hot_keys_and_keeps_the_result(spark, as_if_huge, how, match_nulls):
+    key = "CASE WHEN id < 8000 THEN 7 WHEN id >= 16000 THEN id END AS key"
+    rows = spark.range(0, 24_000, 1, 4).selectExpr("id", key)
+    other = frame(spark, [(7, "a"), (7, "b"), (None, "c"), (20_000, "d")], "key LONG, value STRING")
+    join = salted_join_for(rows, ["key"], deal_by=["id"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = tuples(
+            join(rows, other, ["key"], how, match_nulls).select("*", F.spark_partition_id())
+        )
+    assert_same_rows(join_on(rows, other, ["key"], how, match_nulls), [row[:3] for row in salted])
+    assert max(Counter(row[3] for row in salted).values()) < 0.3 * len(salted)
+
+
 def test_spark_splits_a_hot_key_when_joining_to_a_fresh_aggregate(spark, as_if_huge):
     rows = spark.range(0, 60_000, 1, 8).selectExpr(
         "if(id < 50000, -1, id) AS key", "md5(string(id))"

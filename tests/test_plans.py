@@ -21,6 +21,7 @@ def plan(rows) -> str:
         warehouse.dim_client,
         warehouse.dim_model,
         warehouse.dim_car,
+        warehouse.fact_order,
         warehouse.bridge_client_car,
         indicators.enrich_indicators,
         indicators.running_total_rows,
@@ -32,11 +33,14 @@ def plan(rows) -> str:
     ],
     ids=lambda query: query.__name__,
 )
-def test_nothing_is_forced_through_python_one_task_or_a_broadcast(
+def test_no_table_is_forced_through_python_one_task_or_a_broadcast(
     spark, sample_dir, as_if_huge, query
 ):
-    forbidden = "Python|InArrow|SinglePartition|Cartesian|Broadcast"
-    assert re.findall(forbidden, plan(query(spark, sample_dir))) == []
+    text = plan(query(spark, sample_dir))
+    assert re.findall("Python|InArrow|SinglePartition|Cartesian|NestedLoop", text) == []
+    # The only thing broadcast regardless of size is the bounded list of salted keys.
+    for columns in re.findall(r"\) BroadcastExchange\n(.*)", text):
+        assert re.fullmatch(r"Input \[2]: \[_other_\w+#\w+, _salts#\w+]", columns)
 
 
 def test_a_report_reads_only_its_rows_and_columns(spark, sample_dir):
