@@ -5,9 +5,11 @@ its rows once per salt. Every pair still meets exactly once, so the result is th
 join whichever keys are salted.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
@@ -16,8 +18,8 @@ from tallyard.session import group_limit
 # Anything that is called like ``join_on``.
 Join = Callable[..., DataFrame]
 
-# Bounds the broadcast list of salted keys. A key that does not make the list holds only a few
-# thousandths of the rows and is joined in full, just without salt.
+# Bounds the list of salted keys. A key that does not make the list holds only a few thousandths
+# of the rows and is joined in full, just without salt.
 _MAX_SALTED_KEYS = 1_000
 # The share of rows that is looked at to tell which keys are hot.
 _SAMPLED = 0.01
@@ -26,8 +28,9 @@ _SAMPLED = 0.01
 def salted_join_for(table: DataFrame, columns: Sequence[str], deal_by: Sequence[str]) -> Join:
     """A ``join_on`` for rows derived from ``table``, with any of ``columns`` as the first key.
 
-    One pass over the table, which should be a plain scan, finds the keys above the group limit
-    in all these columns. Their rows are dealt by a hash of ``deal_by``, ideally a position.
+    One pass over the table, which should be a plain scan, finds the hot keys of all these columns.
+    Their rows are dealt by a hash of ``deal_by``, ideally a position. A table that is read by a
+    single task has no key worth spreading.
     """
     if table.rdd.getNumPartitions() < 2:
         return join_on
@@ -36,8 +39,8 @@ def salted_join_for(table: DataFrame, columns: Sequence[str], deal_by: Sequence[
     def join(rows: DataFrame, other: DataFrame, keys: Sequence[str], *args, **options) -> DataFrame:
         if keys[0] not in salts:
             return join_on(rows, other, keys, *args, **options)
-        dealt = _deal(rows, keys[0], salts[keys[0]], deal_by, "_salt")
-        repeated = _repeat(other, keys[0], salts[keys[0]], "_salt")
+        dealt = _deal(rows.withColumn("_salts", salts[keys[0]]), deal_by, "_salt")
+        repeated = _repeat(other.withColumn("_salts", salts[keys[0]]), "_salt")
         return join_on(dealt, repeated, [*keys, "_salt"], *args, **options).drop("_salt")
 
     return join
@@ -57,7 +60,7 @@ def join_every_match(
     are expanded afterwards, and keys with very many different partners are salted.
     """
     limit = group_limit(rows.sparkSession)
-    crowded = (
+    crowded = F.broadcast(
         (partners if match_nulls else partners.dropna(subset=[key]))
         .groupBy(key)
         .agg(F.ceil(F.count("*") / limit).alias("_salts"))
@@ -65,49 +68,56 @@ def join_every_match(
         .orderBy(F.desc("_salts"), key)
         .limit(_MAX_SALTED_KEYS)
     )
-    dealt = _deal(partners, key, crowded, partners.columns, "_slice")
-    repeated = _repeat(rows, key, crowded, "_slice")
+    dealt = _deal(join_on(partners, crowded, [key], match_nulls=True), partners.columns, "_slice")
+    repeated = _repeat(join_on(rows, crowded, [key], match_nulls=True), "_slice")
     joined = join(repeated, dealt, [key, "_slice"], match_nulls=match_nulls)
     # A salted key has partners, even where one of its slices happens to be empty.
     return _expand_copies(joined.where("copies IS NOT NULL OR _slice = 0").drop("_slice"), limit)
 
 
-def _salts_of_hot_keys(table: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-    """For each column that has hot keys, those keys and their number of ``_salts``."""
+def _salts_of_hot_keys(table: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """For each column that has hot keys, an expression for a key's number of salts, or null.
+
+    A key is hot if it is above the group limit and would fill a quarter of an average partition.
+    It gets enough salts to stay below that. Unlike a join, an expression leaves Spark's size
+    estimates intact, so a small other side is still broadcast.
+    """
     spark = table.sparkSession
     counted = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
-    hottest = (
+    # The count of the whole sample comes first.
+    largest = (
         table.select(*columns)
         .sample(_SAMPLED, seed=0)
-        .groupingSets([[name] for name in columns], *columns)
-        .agg(F.expr(f"CASE {counted} END AS _column"), (F.count("*") / _SAMPLED).alias("_rows"))
-        .where(F.col("_rows") > group_limit(spark))
-        .orderBy(F.desc("_rows"))
-        .limit(_MAX_SALTED_KEYS)
+        .groupingSets([[], *([name] for name in columns)], *columns)
+        .agg(F.expr(f"CASE {counted} END AS _column"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > group_limit(spark) * _SAMPLED)
+        .orderBy(F.desc("_rows"), F.asc_nulls_first("_column"))
+        .take(1 + _MAX_SALTED_KEYS)
     )
-    # More salts than a few per partition would only repeat the other side for nothing.
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.least(F.ceil(4 * F.col("_rows") / group_limit(spark)), F.lit(most))
-    # Fetched once, so that both sides of a join are sure to see the same list.
-    found = hottest.withColumn("_salts", wanted).toArrow()
-    return {
-        name: spark.createDataFrame(found).where(F.col("_column") == name).select(name, "_salts")
-        for name in found["_column"].unique().to_pylist()
-    }
-
-
-def _deal(rows: DataFrame, key: str, salts: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Give each row one of its key's salts, which count from 1; 0 if the key has none."""
+    quarters = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tiers = defaultdict(list)
+    for found in largest[1:]:
+        # Powers of two, so that a few set lookups cover all the keys.
+        salts = 2 ** math.ceil(math.log2(quarters * found["_rows"] / largest[0]["_rows"]))
+        if salts > 1:
+            tiers[found["_column"], salts].append(found[found["_column"]])
+    choices = defaultdict(list)
+    for (name, salts), keys in tiers.items():
+        listed = F.nvl2(name, F.col(name).isin(keys), F.lit(None in keys))
+        choices[name].append(F.when(listed, salts))
+    return {name: F.coalesce(*cases).cast("bigint") for name, cases in choices.items()}
+
+
+def _deal(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Give each row one of its ``_salts``, which count from 1; 0 if its key has none."""
     salt = F.coalesce(F.pmod(F.xxhash64(*by), "_salts") + 1, F.lit(0))
-    listed = join_on(rows, F.broadcast(salts), [key], match_nulls=True)
-    return listed.select(*rows.columns, salt.alias(name))
+    return rows.withColumn(name, salt).drop("_salts")
 
 
-def _repeat(rows: DataFrame, key: str, salts: DataFrame, name: str) -> DataFrame:
+def _repeat(rows: DataFrame, name: str) -> DataFrame:
     """Repeat each row for every salt that ``_deal`` may give its key."""
     every_salt = F.explode(F.expr("nvl2(_salts, sequence(1, _salts), array(0L))"))
-    listed = join_on(rows, F.broadcast(salts), [key], match_nulls=True)
-    return listed.select(*rows.columns, every_salt.alias(name))
+    return rows.withColumn(name, every_salt).drop("_salts")
 
 
 def _expand_copies(rows: DataFrame, limit: int) -> DataFrame:
