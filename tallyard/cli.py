@@ -1,6 +1,7 @@
 """The command line: one subcommand per job that runs from delivered files to published output."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
@@ -8,20 +9,25 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.constraints import count_rows
+from tallyard.plans.incremental.employees import upsert_employees
 from tallyard.plans.incremental.warehouse import append_workbooks
 from tallyard.plans.indicators.build import REPORT_TABLES, build_reports, export_reports
 from tallyard.plans.indicators.dictionaries import load_dictionaries
 from tallyard.plans.indicators.facts import read_fact_dataset
+from tallyard.plans.indicators.queries import read_roads
 from tallyard.plans.indicators.reports import ReportSettings
 from tallyard.plans.landing.clients import parse_clients
 from tallyard.plans.landing.conversions import avro_to_json, parquet_to_csv
 from tallyard.plans.landing.job import land_sources
 from tallyard.plans.landing.staff import read_staff
 from tallyard.plans.warehouse.build import build_warehouse
+from tallyard.plans.warehouse.queries import read_shop_records
 from tallyard.session import build_session
 from tallyard.sinks.datasets import write_parquet
 from tallyard.sinks.store import TableStore
 from tallyard.sources.fixed_width import read_lines
+from tallyard.streaming import indicators, shops
+from tallyard.streaming.runner import catch_up, read_file_inbox, read_inbox
 
 _PATHS = {
     "clients": "folder or glob of fixed-width client files",
@@ -33,9 +39,21 @@ _PATHS = {
     "periods": "folder or glob of CSV period dictionaries",
     "source": "dataset to convert",
     "tables": "folder of standing Parquet tables",
+    "inbox": "folder that XLSX files, or for other streams Parquet files, are moved into",
     "output": "where to write, on storage that the executors share",
 }
 
+# Each stream's job, and the standing table that its input is shaped like, if it is not raw files.
+_STREAMS = {
+    "workbooks": (shops.take_in_workbooks, None),
+    "clients": (shops.land_clients, "client_lines"),
+    "dim-client": (shops.maintain_dim_client, "client_lines"),
+    "orders": (shops.append_order_facts, "task_rows"),
+    "revenue": (indicators.maintain_revenue_report, "indicator_facts"),
+    "running-totals": (indicators.append_running_totals, "indicator_facts"),
+    "monthly-totals": (indicators.maintain_monthly_totals, "indicator_facts"),
+}
+
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land the repair shops' deliveries as all-text Parquet."""
@@ -56,6 +74,11 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return count_rows(append_workbooks(store, args.workbooks, employees, clients))
 
 
+def _upsert_staff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge staff files into the employee dimension of a published warehouse."""
+    return upsert_employees(TableStore(spark, args.output), args.staff).groupBy("action").count()
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the four indicator reports."""
     settings = ReportSettings(**{f.name: getattr(args, f.name) for f in fields(ReportSettings)})
@@ -83,6 +106,29 @@ def _avro_to_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return count_rows({"records": avro_to_json(spark, args.source, *places)})
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Process what has arrived in an inbox since the last run."""
+    job, table = _STREAMS[args.name]
+    standing = []
+    if args.name in ("orders", "revenue"):
+        if not args.tables:
+            raise SystemExit(f"The {args.name} stream needs --tables")
+        if args.name == "orders":
+            _, *standing = read_shop_records(spark, args.tables)
+        else:
+            standing = [read_roads(spark, args.tables)]
+    if table:
+        arrivals = read_inbox(spark, args.inbox, table, args.files_per_batch)
+    else:
+        arrivals = read_file_inbox(spark, args.inbox, args.files_per_batch)
+    writer = job(arrivals, *standing, args.output)
+    if args.keep_running:
+        writer.start().awaitTermination()
+    else:
+        catch_up(writer)
+    return count_rows(TableStore(spark, args.output).read_all() or {"nothing yet": spark.range(0)})
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query on standing tables and write its result as Parquet."""
     return count_rows({"result": write_parquet(args.name(spark, args.tables), args.output)})
@@ -114,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = command("warehouse", _warehouse, *deliveries)
     warehouse.add_argument("--xlsx", help="folder for a workbook per business date")
     command("append", _append, *deliveries)
+    command("upsert-staff", _upsert_staff, "staff")
 
     reports = command("reports", _reports, "facts", "roads", "indicators")
     reports.add_argument("--xlsx", help="folder for a workbook per road")
@@ -134,6 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("parquet-to-csv", _parquet_to_csv, "source")
     command("avro-to-json", _avro_to_json, "source")
+
+    stream = command("stream", _stream, "inbox")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--tables", help=_PATHS["tables"])
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--keep-running", action="store_true", help="wait for further files")
+
     query = command("query", _query, "tables")
     examples = "such as quality.unmapped_codes or steps.values.zero_pad"
     query.add_argument("name", type=_find_query, help=examples)
@@ -148,5 +202,7 @@ def run(spark: SparkSession, arguments: Sequence[str]) -> DataFrame:
 
 def main() -> None:
     args = _parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyard").setLevel(logging.INFO)
     with build_session(master=args.master) as spark:
         args.job(spark, args).show(truncate=False)

@@ -5,6 +5,7 @@ its rows once per salt. Every pair still meets exactly once, so the result is th
 join whichever keys are salted.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
 
+log = logging.getLogger(__name__)
+
 # Anything that is called like ``join_on``.
 Join = Callable[..., DataFrame]
 
@@ -103,6 +106,7 @@ def _salts_of_hot_keys(table: DataFrame, columns: Sequence[str]) -> dict[str, Co
             tiers[found["_column"], salts].append(found[found["_column"]])
     choices = defaultdict(list)
     for (name, salts), keys in tiers.items():
+        log.info("Spreading %d hot values of %s over %d salts", len(keys), name, salts)
         listed = F.nvl2(name, F.col(name).isin(keys), F.lit(None in keys))
         choices[name].append(F.when(listed, salts))
     return {name: F.coalesce(*cases).cast("bigint") for name, cases in choices.items()}

@@ -1,5 +1,6 @@
 """Routing groups by size, so that a few huge ones do not set the plan for all the others."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
 from tallyard.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def by_group_size(
     rows: DataFrame,
@@ -28,6 +31,7 @@ def by_group_size(
     large_keys = materialize(sizes.where(f"count > {limit}").select(*keys))
     if large_keys.isEmpty():
         return step(rows, True)
+    log.info("Splitting the groups of %s that have over %d rows", list(keys), limit)
     small = join_on(rows, large_keys, keys, "left_anti", match_nulls=True)
     large = materialize(join_on(rows, large_keys, keys, "left_semi", match_nulls=True))
     return step(small, True).unionByName(step(large, False))

@@ -10,6 +10,7 @@ then reads and rewrites only the shards that it touches.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,6 +25,8 @@ from tallyard.operators.joins import join_on
 from tallyard.storage import Folder
 from tallyard.workspace import run_together
 
+log = logging.getLogger(__name__)
+
 _SHARD = "shard"
 _UNSHARDED = "all"
 _MAX_SHARDS_PER_UPDATE = 100_000
@@ -162,6 +165,7 @@ class TableStore(Snapshot):
         self._commits.create_text(_commit_name(self.version + 1), json.dumps(change._state))
         self.version += 1
         self._state = change._state
+        log.info("Committed version %d of %s", self.version, self.root)
 
     def _last_commit(self) -> int:
         """Commits are numbered without gaps, so a galloping search replaces a long listing."""

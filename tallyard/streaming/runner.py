@@ -5,6 +5,7 @@ rows that are years late, so no watermark could ever expire that state, and a ta
 sharded, read by others, and updated without putting a hot key's rows in one task.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from tallyard.sinks.store import TableStore, Transaction
 from tallyard.sources.tables import SCHEMAS
 from tallyard.workspace import own_scratch
 
+log = logging.getLogger(__name__)
+
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -25,6 +30,21 @@ def read_inbox(
     return reader.parquet(folder)
 
 
+def read_file_inbox(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the raw files that are moved into ``folder``, as a file table.
+
+    Files that are still to come have no order, so ``file_no`` is a hash of the path.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).selectExpr(
+        "xxhash64(path) AS file_no", "path AS file_name", "content AS body"
+    )
+
+
 def commit_batches(
     stream: DataFrame, root: str, apply: Callable[[DataFrame, Transaction], None]
 ) -> DataStreamWriter:
@@ -42,6 +62,7 @@ def commit_batches(
         if owner != stream_id:
             raise RuntimeError(f"The tables in {root} belong to a stream whose checkpoint is gone")
         if batch_id <= last_batch:
+            log.info("Skipping batch %d, which %s already holds", batch_id, root)
             return
         with own_scratch(store.spark), store.transaction() as change:
             apply(batch, change)

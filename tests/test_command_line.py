@@ -180,6 +180,25 @@ def test_warehouse_is_built_exported_and_appended_to(spark, run, tmp_path):
     assert appended.folders("fact_order")[0] == built.folders("fact_order")[0]
     assert appended.read("quarantine_workbooks").count() == 1
 
+    write_files(tmp_path, {"staff/3.json": json.dumps([{**STAFF[0], "coeff": 3}, {"emp_num": 4}])})
+    merged = run("upsert-staff", "staff")
+    assert_same_rows(merged, [("updated", 1), ("unchanged", 2), ("inserted", 1)])
+
+
+def test_streams_take_in_only_what_is_new(run, tmp_path, awkward_dir):
+    inbox = f"--inbox={tmp_path / 'workbooks'}"
+    run("stream", "", "workbooks", inbox, "--files-per-batch=1")
+    write_files(tmp_path, {"workbooks/0.xlsx": workbook(SHEETS)})
+    taken_in = run("stream", "", "workbooks", inbox)
+    assert_same_rows(taken_in, [("intake_log", 3), ("quarantine", 1), ("tasks", 8)])
+
+    facts = Path(awkward_dir, "indicator_facts.parquet").read_bytes()
+    write_files(tmp_path, {"inbox/1.parquet": facts})
+    options = "revenue", f"--output={tmp_path / 'revenue'}"
+    with pytest.raises(SystemExit, match="needs --tables"):
+        run("stream", "inbox", *options)
+    assert dict(tuples(run("stream", "inbox", *options, f"--tables={awkward_dir}")))["report"] > 0
+
 
 def test_reports_from_a_raw_export(spark, run, tmp_path):
     run("reports", "facts roads indicators xlsx", "--date-pattern=dd.MM.yyyy")
