@@ -2,19 +2,22 @@
 
 The side on which a key is hot deals its rows among several *salts*, and the other side repeats
 its rows once per salt. Every pair still meets exactly once, so the result is that of a plain
-join whichever keys are salted.
+join whichever keys are salted. Salts are given by an expression rather than a further join, which
+leaves Spark's size estimates intact: a side that is small enough is still broadcast.
 """
 
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
+from tallyard.workspace import materialize, task_count
 
 log = logging.getLogger(__name__)
 
@@ -35,57 +38,52 @@ def salted_join_for(table: DataFrame, columns: Sequence[str], deal_by: Sequence[
     Their rows are dealt by a hash of ``deal_by``, ideally a position. A table that is read by a
     single task has no key worth spreading.
     """
-    if table.rdd.getNumPartitions() < 2:
+    if task_count(table) < 2:
         return join_on
-    salts = _salts_of_hot_keys(table, columns)
+    salts = {name: _salt_counts(name, parts) for name, parts in _hot_keys(table, columns).items()}
 
     def join(rows: DataFrame, other: DataFrame, keys: Sequence[str], *args, **options) -> DataFrame:
         if keys[0] not in salts:
             return join_on(rows, other, keys, *args, **options)
-        dealt = _deal(rows.withColumn("_salts", salts[keys[0]]), deal_by, "_salt")
-        repeated = _repeat(other.withColumn("_salts", salts[keys[0]]), "_salt")
+        dealt = rows.withColumn("_salt", _one_salt(salts[keys[0]], deal_by))
+        repeated = other.withColumn("_salt", _every_salt(salts[keys[0]]))
         return join_on(dealt, repeated, [*keys, "_salt"], *args, **options).drop("_salt")
 
     return join
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Collapse identical rows into one, with their number in ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+class Partners:
+    """The right side of a one-to-many left join, stored and examined once for any number of joins.
 
-
-def join_every_match(
-    rows: DataFrame, partners: DataFrame, key: str, match_nulls: bool = False, join: Join = join_on
-) -> DataFrame:
-    """Left join that repeats each row once per partner; ``partners`` comes from ``count_copies``.
-
-    Spark never splits the right side of a left join. So repeated partners travel as one row and
-    are expanded afterwards, and keys with very many different partners are salted.
+    Spark never splits the right side of a left join, so keys with many partners are salted here.
+    Output is the product of both sides, so "many" starts at the group limit's square root.
     """
-    limit = group_limit(rows.sparkSession)
-    crowded = F.broadcast(
-        (partners if match_nulls else partners.dropna(subset=[key]))
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / limit).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), key)
-        .limit(_MAX_SALTED_KEYS)
-    )
-    dealt = _deal(join_on(partners, crowded, [key], match_nulls=True), partners.columns, "_slice")
-    repeated = _repeat(join_on(rows, crowded, [key], match_nulls=True), "_slice")
-    joined = join(repeated, dealt, [key, "_slice"], match_nulls=match_nulls)
-    # A salted key has partners, even where one of its slices happens to be empty.
-    return _expand_copies(joined.where("copies IS NOT NULL OR _slice = 0").drop("_slice"), limit)
-
 
-def _salts_of_hot_keys(table: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """For each column that has hot keys, an expression for a key's number of salts, or null.
-
-    A key is hot if it is above the group limit and would fill a quarter of an average partition.
-    It gets enough salts to stay below that. Unlike a join, an expression leaves Spark's size
-    estimates intact, so a small other side is still broadcast.
-    """
-    spark = table.sparkSession
+    def __init__(self, rows: DataFrame, key: str, match_nulls: bool = False):
+        self._key, self._match_nulls = key, match_nulls
+        usable = rows if match_nulls else rows.dropna(subset=[key])
+        # Identical partners must be told apart to be dealt. Once stored, their numbers are fixed.
+        self._rows = materialize(usable.withColumn("_partner", F.monotonically_increasing_id()))
+        limit, most = math.isqrt(group_limit(rows.sparkSession)), _most_salts(rows)
+        sizes = self._rows.groupBy(key).count().where(f"count > {limit}")
+        crowded = sizes.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
+        self._parts = {value: min(size / limit, most) for value, size in crowded}
+
+    def join_to(self, rows: DataFrame, join: Join = join_on) -> DataFrame:
+        """Repeat each row once per partner; a row without any stays, with nulls."""
+        if not self._parts:
+            joined = join(rows, self._rows, [self._key], match_nulls=self._match_nulls)
+            return joined.drop("_partner")
+        salts = _salt_counts(self._key, self._parts)
+        repeated = rows.withColumn("_slice", _every_salt(salts))
+        dealt = self._rows.withColumn("_slice", _one_salt(salts, ["_partner"]))
+        joined = join(repeated, dealt, [self._key, "_slice"], match_nulls=self._match_nulls)
+        # A salted key has partners, even where one of its slices happens to be empty.
+        return joined.where("_partner IS NOT NULL OR _slice = 0").drop("_partner", "_slice")
+
+
+def _hot_keys(table: DataFrame, columns: Sequence[str]) -> dict[str, dict[Any, float]]:
+    """Per column, the keys above the group limit, each with its share of ``_most_salts``."""
     counted = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in columns)
     # The count of the whole sample comes first.
     largest = (
@@ -93,43 +91,42 @@ def _salts_of_hot_keys(table: DataFrame, columns: Sequence[str]) -> dict[str, Co
         .sample(_SAMPLED, seed=0)
         .groupingSets([[], *([name] for name in columns)], *columns)
         .agg(F.expr(f"CASE {counted} END AS _column"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > group_limit(spark) * _SAMPLED)
+        .where(F.col("_rows") > group_limit(table.sparkSession) * _SAMPLED)
         .orderBy(F.desc("_rows"), F.asc_nulls_first("_column"))
         .take(1 + _MAX_SALTED_KEYS)
     )
-    quarters = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tiers = defaultdict(list)
+    most, hot = _most_salts(table), defaultdict(dict)
     for found in largest[1:]:
-        # Powers of two, so that a few set lookups cover all the keys.
-        salts = 2 ** math.ceil(math.log2(quarters * found["_rows"] / largest[0]["_rows"]))
-        if salts > 1:
-            tiers[found["_column"], salts].append(found[found["_column"]])
-    choices = defaultdict(list)
-    for (name, salts), keys in tiers.items():
-        log.info("Spreading %d hot values of %s over %d salts", len(keys), name, salts)
-        listed = F.nvl2(name, F.col(name).isin(keys), F.lit(None in keys))
-        choices[name].append(F.when(listed, salts))
-    return {name: F.coalesce(*cases).cast("bigint") for name, cases in choices.items()}
-
-
-def _deal(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Give each row one of its ``_salts``, which count from 1; 0 if its key has none."""
-    salt = F.coalesce(F.pmod(F.xxhash64(*by), "_salts") + 1, F.lit(0))
-    return rows.withColumn(name, salt).drop("_salts")
-
-
-def _repeat(rows: DataFrame, name: str) -> DataFrame:
-    """Repeat each row for every salt that ``_deal`` may give its key."""
-    every_salt = F.explode(F.expr("nvl2(_salts, sequence(1, _salts), array(0L))"))
-    return rows.withColumn(name, every_salt).drop("_salts")
-
-
-def _expand_copies(rows: DataFrame, limit: int) -> DataFrame:
-    """Repeat each row ``copies`` times, in two steps so that no array exceeds ``limit`` much."""
-    remaining = F.expr(f"sequence(coalesce(copies, 1), 1, -{limit})")
-    repeats = F.expr(f"array_repeat(true, int(least(_remaining, {limit})))")
-    return (
-        rows.withColumn("_remaining", F.explode(remaining))
-        .withColumn("_repeat", F.explode(repeats))
-        .drop("copies", "_remaining", "_repeat")
+        name, parts = found["_column"], most * found["_rows"] / largest[0]["_rows"]
+        if parts > 1:
+            hot[name][found[name]] = parts
+    return hot
+
+
+def _most_salts(table: DataFrame) -> int:
+    """A few salts per partition even out the load; more would repeat the other side for nothing."""
+    return 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt_counts(name: str, parts: Mapping[Any, float]) -> Column:
+    """At least as many salts as a key has ``parts``; null for any other key."""
+    log.info("Salting %d hot values of %s", len(parts), name)
+    # Powers of two, so that a few set lookups cover all the keys.
+    tiers = defaultdict(list)
+    for key, count in parts.items():
+        tiers[2 ** math.ceil(math.log2(count))].append(key)
+    cases = (
+        F.when(F.nvl2(name, F.col(name).isin(keys), F.lit(None in keys)), salts)
+        for salts, keys in tiers.items()
     )
+    return F.coalesce(*cases)
+
+
+def _one_salt(salts: Column, deal_by: Sequence[str]) -> Column:
+    """One of the key's salts, which count from 1; 0 if the key has none."""
+    return F.coalesce(F.pmod(F.hash(*deal_by), salts) + 1, F.lit(0))
+
+
+def _every_salt(salts: Column) -> Column:
+    """A row for every value that ``_one_salt`` may give the key."""
+    return F.explode(F.coalesce(F.sequence(F.lit(1), salts), F.array(F.lit(0))))

@@ -52,11 +52,12 @@ def _add_cars(change: Transaction, tasks: DataFrame) -> dict[str, DataFrame]:
 def _add_orders(
     change: Transaction, tasks: DataFrame, employees: DataFrame, clients: DataFrame
 ) -> dict[str, DataFrame]:
-    operations, owners = change.together(
+    operations, staff, owners = change.together(
         lambda: change.append(
             "dim_operation", dimensions.dim_operation(tasks, change.read("dim_operation"))
         ),
+        lambda: orders.staff_by_surname(employees),
         lambda: orders.owners_by_vin(clients, change.read("dim_client")),
     )
-    facts = orders.fact_order(tasks, employees, owners, change.read("dim_operation"))
+    facts = orders.fact_order(tasks, staff, owners, change.read("dim_operation"))
     return {"dim_operation": operations, "fact_order": change.append("fact_order", facts)}

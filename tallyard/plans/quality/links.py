@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import sum_money, sum_or_zero
-from tallyard.functions.text import drop_abbreviations
 from tallyard.operators.columns import stack_tables
 from tallyard.operators.constraints import profile_key
 from tallyard.operators.joins import join_on
-from tallyard.plans.warehouse.orders import order_line_join, order_lines
+from tallyard.plans.warehouse.orders import order_line_join, order_lines, staff_surnames
 
 # The keys that the warehouse's design and lookups take for granted, and the load never enforces.
 ASSUMED_KEYS = {
@@ -39,7 +38,7 @@ def unmatched_values(tasks: DataFrame, employees: DataFrame, clients: DataFrame)
         return join_on(used.dropna(), known.toDF("value").distinct(), ["value"], "left_anti")
 
     unmatched = {
-        "master": missing_from(employees.select(drop_abbreviations("last_name")), "surname"),
+        "master": missing_from(staff_surnames(employees).select("surname"), "surname"),
         "vin": missing_from(clients.select("vin"), "vin"),
     }
     return stack_tables(unmatched, "kind")
@@ -50,7 +49,7 @@ def reconcile_fact_totals(tasks: DataFrame, employees: DataFrame, clients: DataF
 
     The fact is not built: each task is weighted by the number of rows it would turn into.
     """
-    namesakes = employees.groupBy(drop_abbreviations("last_name")).count().toDF("surname", "staff")
+    namesakes = staff_surnames(employees).groupBy("surname").count().toDF("surname", "staff")
     owners = clients.groupBy("vin").count().toDF("vin", "owners")
     lines = order_lines(tasks)
     join = order_line_join(lines)

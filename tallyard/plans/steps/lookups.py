@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import joins
-from tallyard.operators.salting import count_copies, join_every_match
+from tallyard.operators.salting import Partners
 from tallyard.plans.indicators.queries import read_facts, read_roads
 from tallyard.plans.warehouse import dimensions, orders
 from tallyard.plans.warehouse.queries import read_clients, read_shop_records
@@ -13,13 +13,13 @@ from tallyard.sources.tables import read_table
 def join_cleaned_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task with every staff record that has its master's surname."""
     tasks, employees, _ = read_shop_records(spark, data_dir)
-    return _every_match(tasks, orders.staff_by_surname(employees), "surname", match_nulls=True)
+    return _every_match(tasks, orders.staff_by_surname(employees), "surname")
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task with the passport of every client line that has its VIN."""
     tasks, _, clients = read_shop_records(spark, data_dir)
-    return _every_match(tasks, count_copies(clients.select("vin", "passport")), "vin")
+    return _every_match(tasks, Partners(clients.select("vin", "passport"), "vin"), "vin")
 
 
 def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,6 @@ def resolve_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_match(tasks, owners, "vin")
 
 
-def _every_match(
-    tasks: DataFrame, partners: DataFrame, key: str, match_nulls: bool = False
-) -> DataFrame:
+def _every_match(tasks: DataFrame, partners: Partners, key: str) -> DataFrame:
     lines = orders.order_lines(tasks)
-    join = orders.order_line_join(lines)
-    return join_every_match(lines.select("row_no", key), partners, key, match_nulls, join)
+    return partners.join_to(lines.select("row_no", key), orders.order_line_join(lines))

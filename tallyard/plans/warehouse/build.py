@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.operators.salting import Partners
 from tallyard.plans.landing.clients import parse_clients
 from tallyard.plans.landing.staff import read_staff
 from tallyard.plans.landing.tasks import read_task_rows
@@ -28,17 +29,18 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Compute each table once, from the saved tables it refers to, and return all by name."""
 
-    def client_side() -> tuple[DataFrame, DataFrame]:
+    def client_side() -> tuple[DataFrame, Partners]:
         members = save("dim_client", dimensions.dim_client(clients))
         return members, orders.owners_by_vin(clients, members)
 
     def order_side() -> dict[str, DataFrame]:
-        (members, owners), operations = run_together(
+        (members, owners), staff, operations = run_together(
             tasks.sparkSession,
             client_side,
+            lambda: orders.staff_by_surname(employees),
             lambda: save("dim_operation", dimensions.dim_operation(tasks)),
         )
-        facts = save("fact_order", orders.fact_order(tasks, employees, owners, operations))
+        facts = save("fact_order", orders.fact_order(tasks, staff, owners, operations))
         return {"dim_client": members, "dim_operation": operations, "fact_order": facts}
 
     def car_side() -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from tallyard.functions.numbers import all_digits_price
 from tallyard.functions.text import drop_abbreviations
 from tallyard.operators.dimensions import latest_ids
 from tallyard.operators.joins import join_on
-from tallyard.operators.salting import Join, count_copies, join_every_match, salted_join_for
+from tallyard.operators.salting import Join, Partners, salted_join_for
 from tallyard.workspace import materialize
 
 FACT_COLUMNS = ("client_id", "operation_id", "emp_num", "vin", "date", "hours", "price")
@@ -38,27 +38,30 @@ def order_line_join(lines: DataFrame) -> Join:
     return salted_join_for(lines, ["operation", "surname", "vin"], deal_by=["row_no"])
 
 
-def staff_by_surname(employees: DataFrame) -> DataFrame:
-    """``surname`` and ``emp_num``, with the number of staff records as ``copies``."""
-    return count_copies(
-        employees.select(drop_abbreviations("last_name").alias("surname"), "emp_num")
-    )
+def staff_surnames(employees: DataFrame) -> DataFrame:
+    """``surname`` and ``emp_num`` of every staff record."""
+    return employees.select(drop_abbreviations("last_name").alias("surname"), "emp_num")
 
 
 def identifiable_staff(employees: DataFrame) -> DataFrame:
     """The distinct pairs of a non-empty ``surname`` and a known ``emp_num``."""
-    return staff_by_surname(employees).where("surname != '' AND emp_num IS NOT NULL").drop("copies")
+    return staff_surnames(employees).where("surname != '' AND emp_num IS NOT NULL").distinct()
+
+
+def staff_by_surname(employees: DataFrame) -> Partners:
+    """An ``emp_num`` per staff record. A missing surname matches a missing master."""
+    return Partners(staff_surnames(employees), "surname", match_nulls=True)
 
 
-def owners_by_vin(clients: DataFrame, dim_client: DataFrame) -> DataFrame:
-    """``vin`` and ``client_id``, with the number of client lines as ``copies``.
+def owners_by_vin(clients: DataFrame, dim_client: DataFrame) -> Partners:
+    """A ``client_id`` per client line: the highest id that the line's passport has.
 
     Resolving passports here, before the join with the tasks, spares the facts a shuffle.
     """
-    lines = count_copies(clients.select("vin", "passport"))
     ids = latest_ids(dim_client, "passport", "client_id")
-    join = salted_join_for(clients, ["passport"], deal_by=["vin"])
-    return materialize(join(lines, ids, ["passport"], match_nulls=True).drop("passport"))
+    join = salted_join_for(clients, ["passport"], deal_by=["line_no"])
+    resolved = join(clients, ids, ["passport"], match_nulls=True)
+    return Partners(resolved.select("vin", "client_id"), "vin")
 
 
 def with_operation_id(lines: DataFrame, dim_operation: DataFrame, join: Join) -> DataFrame:
@@ -67,20 +70,14 @@ def with_operation_id(lines: DataFrame, dim_operation: DataFrame, join: Join) ->
     return join(lines, ids, ["operation"], match_nulls=True)
 
 
-def match_parties(lines: DataFrame, staff: DataFrame, owners: DataFrame, join: Join) -> DataFrame:
-    """Repeat each order line per matching staff record and client line; none is lost."""
-    staffed = join_every_match(lines, staff, "surname", match_nulls=True, join=join)
-    return join_every_match(staffed, owners, "vin", join=join)
-
-
 def fact_order(
-    tasks: DataFrame, employees: DataFrame, owners: DataFrame, dim_operation: DataFrame
+    tasks: DataFrame, staff: Partners, owners: Partners, dim_operation: DataFrame
 ) -> DataFrame:
-    """The order fact; ``owners`` comes from ``owners_by_vin``."""
+    """Each task once per match in ``staff_by_surname`` and ``owners_by_vin``; none is lost."""
     lines = order_lines(tasks)
     join = order_line_join(lines)
     keyed = with_operation_id(lines, dim_operation, join)
-    return match_parties(keyed, staff_by_surname(employees), owners, join).select(*FACT_COLUMNS)
+    return owners.join_to(staff.join_to(keyed, join), join).select(*FACT_COLUMNS)
 
 
 def fact_order_many_to_one(

@@ -67,12 +67,13 @@ def dim_operation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task with its operation, mechanic and client keys."""
     tasks, employees, clients = read_shop_records(spark, data_dir)
-    owners, operations = run_together(
+    staff, owners, operations = run_together(
         spark,
+        lambda: orders.staff_by_surname(employees),
         lambda: orders.owners_by_vin(clients, dimensions.dim_client(clients)),
         lambda: materialize(dimensions.dim_operation(tasks)),
     )
-    return orders.fact_order(tasks, employees, owners, operations)
+    return orders.fact_order(tasks, staff, owners, operations)
 
 
 def fact_order_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:

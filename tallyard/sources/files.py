@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyard.operators.joins import join_on
-from tallyard.workspace import materialize, ship_with_tasks
+from tallyard.workspace import materialize, ship_with_tasks, task_count
 
 Source = DataFrame | str
 Decoder = Callable[[bytes | str], Iterable[tuple]]
@@ -140,6 +140,6 @@ def _with_digest(files: DataFrame) -> DataFrame:
 def _use_all_cores(files: DataFrame) -> DataFrame:
     """Decoding costs far more per byte than scanning, so spread a scan that leaves cores idle."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() > cores:
+    if task_count(files) > cores:
         return files
     return files.repartition(cores, "file_no")

@@ -89,12 +89,13 @@ def append_order_facts(
     tasks: DataFrame, employees: DataFrame, clients: DataFrame, root: str
 ) -> DataStreamWriter:
     """Append each task to ``fact_order``, matched against standing employees and parsed clients."""
-    staff = materialize(orders.staff_by_surname(employees))
+    staff = orders.staff_by_surname(employees)
     owners = orders.owners_by_vin(clients, dimensions.dim_client(clients))
     columns = ("row_no", "client_id", "operation", "emp_num", "vin", "date", "hours", "price")
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        facts = orders.match_parties(batch, staff, owners, orders.order_line_join(batch))
+        join = orders.order_line_join(batch)
+        facts = owners.join_to(staff.join_to(batch, join), join)
         change.append("fact_order", facts.select(*columns))
 
     return commit_batches(orders.order_lines(tasks), root, apply)

@@ -80,6 +80,11 @@ def save_temporarily(name: str, rows: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks read a scan. Without its columns there is nothing to compile for asking."""
+    return scan.select().rdd.getNumPartitions()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so small jobs fill the cores large ones leave idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

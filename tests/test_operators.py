@@ -16,7 +16,7 @@ from tallyard.operators.dimensions import number_members
 from tallyard.operators.joins import build_record_lookup, join_on
 from tallyard.operators.medians import group_median
 from tallyard.operators.pivots import pivot_sum, unpivot
-from tallyard.operators.salting import count_copies, join_every_match, salted_join_for
+from tallyard.operators.salting import Partners, salted_join_for
 from tallyard.operators.skew import by_group_size
 from tests.support.tables import assert_same_rows, frame, settings, tuples
 
@@ -65,9 +65,7 @@ def test_new_members_continue_the_numbering(spark):
 
 
 @pytest.mark.parametrize("match_nulls", [False, True])
-def test_join_every_match_salts_and_expands_without_changing_the_result(
-    spark, as_if_huge, match_nulls
-):
+def test_crowded_partners_are_salted_without_changing_the_result(spark, as_if_huge, match_nulls):
     rows = list(enumerate(["crowded", "copied", "crowded", None, "plain", "unknown"]))
     partners = [(key, n) for key in ("crowded", None) for n in range(23)]
     partners += [("copied", 1)] * 8 + [("copied", 2)] * 13 + [("plain", None), ("unused", 1)]
@@ -75,9 +73,8 @@ def test_join_every_match_salts_and_expands_without_changing_the_result(
     for number, key in rows:
         found = [value for k, value in partners if k == key and (match_nulls or key is not None)]
         expected += [(number, key, value) for value in found or [None]]
-    counted = count_copies(frame(spark, partners, "key STRING, value INT"))
-    left = frame(spark, rows, "number INT, key STRING")
-    assert_same_rows(join_every_match(left, counted, "key", match_nulls), expected)
+    right = Partners(frame(spark, partners, "key STRING, value INT"), "key", match_nulls)
+    assert_same_rows(right.join_to(frame(spark, rows, "number INT, key STRING")), expected)
 
 
 @pytest.mark.parametrize("how, match_nulls", [("left", False), ("left", True), ("inner", False)])
