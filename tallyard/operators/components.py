@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
+from tallyard.operators.salting import Join
 from tallyard.session import group_limit
 from tallyard.workspace import materialize
 
@@ -21,7 +22,9 @@ from tallyard.workspace import materialize
 _HOPS = 3
 
 
-def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+def link_by_shared_key(
+    members: DataFrame, node: str, keys: Sequence[str], join: Join = join_on
+) -> DataFrame:
     """Edges (a, b) connecting all nodes that share a key: a star per key, never all pairs."""
     hubs = (
         members.groupBy(*keys)
@@ -29,7 +32,7 @@ def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> Da
         .where("b != _last")
         .drop("_last")
     )
-    spokes = join_on(members, hubs, keys, "inner")
+    spokes = join(members, hubs, keys, "inner")
     return spokes.select(F.col(node).alias("a"), "b").where("a != b")
 
 

@@ -22,8 +22,8 @@ def households(clients: DataFrame) -> DataFrame:
         .selectExpr("passport", real_vin)
         .distinct()
     )
-    linked = connected_components(link_by_shared_key(owned, "passport", ["vin"]))
-    join = salted_join_for(owned, ["passport"], deal_by=["vin"])
+    join = salted_join_for(owned, owned.columns, deal_by=owned.columns)
+    linked = connected_components(link_by_shared_key(owned, "passport", ["vin"], join))
     placed = materialize(
         join(owned, linked.toDF("passport", "component"), ["passport"]).withColumn(
             "component", F.coalesce("component", "passport")
@@ -49,8 +49,9 @@ def near_passport_keys(names: DataFrame) -> DataFrame:
         .agg(F.expr("min(bigint(passport)) != max(bigint(passport)) AS several"))
         .where("several")
     )
+    join = salted_join_for(names, ["name"], deal_by=names.columns)
     return (
-        join_on(names, ambiguous, ["name"], "left_semi")
+        join(names, ambiguous, ["name"], "left_semi")
         .selectExpr("*", "explode(sequence(1, length(passport))) AS position")
         .withColumn("rest", without_char("passport", "position"))
     )
@@ -61,7 +62,7 @@ def similar_clients(clients: DataFrame) -> DataFrame:
     names = (
         clients.where(matches("passport", PASSPORT_PATTERN))
         .where("full_client_name != ''")
-        .select(plain_form("full_client_name").alias("name"), "passport")
+        .select("line_no", plain_form("full_client_name").alias("name"), "passport")
     )
     return (
         near_passport_keys(names)
