@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.text import matches, plain_form, without_char
 from tallyard.operators.components import connected_components, link_by_shared_key
-from tallyard.operators.joins import join_on
 from tallyard.operators.salting import salted_join_for
 from tallyard.plans.landing.clients import PASSPORT_PATTERN, PLACEHOLDER_VIN, VIN_LENGTH
 from tallyard.workspace import materialize
