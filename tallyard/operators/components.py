@@ -1,26 +1,20 @@
 """Connected components by repeated contraction.
 
-In each pass every node follows the lowest of its neighbours under a fresh pseudo-random order,
-and nodes that end at the same leader are merged. The graph shrinks geometrically, so a chain of
-any length takes a logarithmic number of ever cheaper passes. A pass is only aggregates and
-joins, so no neighbourhood is gathered in one task. Once the edges left over are counted to be
-within the group limit, one task finishes them, which saves the long tail of tiny passes.
+In each pass every node follows the lowest node within two links of it, under a fresh
+pseudo-random order, and nodes that follow the same leader are merged. A star or a clique is gone
+after one pass, and a chain of any length after a logarithmic number of ever cheaper ones. A pass
+is only aggregates and salted joins, so no neighbourhood is gathered in one task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
-from tallyard.operators.salting import Join
-from tallyard.session import group_limit
+from tallyard.operators.salting import Join, salted_join_for
 from tallyard.workspace import materialize
 
-# How many links a node follows towards its leader in one pass.
-_HOPS = 3
-
 
 def link_by_shared_key(
     members: DataFrame, node: str, keys: Sequence[str], join: Join = join_on
@@ -38,60 +32,47 @@ def link_by_shared_key(
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges (a, b) to a ``component``, named after one of its nodes."""
-    limit = group_limit(edges.sparkSession)
-    edges, merges = materialize(_simplified(edges)), []
-    while True:
-        merged = _follow_lowest_neighbour(edges, seed=len(merges))
-        merges.append(merged)
-        contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
-        edges = materialize(_simplified(contracted))
-        if (remaining := edges.count()) <= limit:
-            break
-    components = _finish(edges) if remaining else merges.pop()
-    for earlier in reversed(merges):
-        components = _relabel(earlier, "component", components)
+    arcs = _stored_arcs(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)"))
+    passes = []
+    while size := arcs.count():
+        join = salted_join_for(arcs, ["node"], deal_by=["arc"], rows_at_most=size)
+        leaders = _choose_leaders(arcs, join, seed=len(passes))
+        passes.append((leaders, size))
+        arcs = _stored_arcs(_contract(arcs, leaders, join))
+    if not passes:
+        return arcs.selectExpr("node", "neighbour AS component")
+
+    components, _ = passes.pop()
+    for leaders, size in reversed(passes):
+        join = salted_join_for(leaders, ["component"], deal_by=["node"], rows_at_most=size)
+        components = join(leaders, components.toDF("component", "later"), ["component"]).select(
+            "node", F.coalesce("later", "component").alias("component")
+        )
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _follow_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS component"
-    steps = (
-        edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-        .groupBy("node")
-        .agg(F.expr(f"min_by(component, xxhash64({seed}, component)) AS component"))
-    )
-    leaders = steps
-    for _ in range(_HOPS - 1):
-        leaders = _relabel(leaders, "component", steps)
-    return materialize(leaders)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to be small and not empty."""
+def _stored_arcs(arcs: DataFrame) -> DataFrame:
+    """Every edge once in each direction, with a hash by which a hub's arcs are dealt out."""
+    stored = materialize(arcs.where("node != neighbour").distinct())
+    return stored.withColumn("arc", F.hash("node", "neighbour"))
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
 
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[parent]
-            return node
+def _choose_leaders(arcs: DataFrame, join: Join, seed: int) -> DataFrame:
+    def lowest(offers: DataFrame) -> DataFrame:
+        choice = f"min_by(component, xxhash64({seed}, component)) AS component"
+        return offers.groupBy("node").agg(F.expr(choice))
 
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parents[root(a)] = root(b)
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], batch.schema)
-
-    mapping = edges.toDF("node", "component")
-    return materialize(mapping.coalesce(1).mapInArrow(union_find, mapping.schema))
+    nearby = lowest(arcs.selectExpr("node", "explode(array(node, neighbour)) AS component"))
+    passed_on = join(arcs, nearby, ["node"], "inner").selectExpr(
+        "explode(array(node, neighbour)) AS node", "component"
+    )
+    return materialize(lowest(passed_on))
 
 
-def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` that ``mapping`` knows by their component."""
-    joined = join_on(rows, mapping.toDF(column, "_leader"), [column], match_nulls=True)
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _contract(arcs: DataFrame, leaders: DataFrame, join: Join) -> DataFrame:
+    """Replace both ends of each arc by their leaders: one end, then the arc is turned around."""
+    for _ in range(2):
+        arcs = join(arcs, leaders, ["node"], "inner").selectExpr(
+            "neighbour AS node", "component AS neighbour", "arc"
+        )
+    return arcs.drop("arc")

@@ -131,23 +131,27 @@ def test_medians_of_small_and_large_groups(spark, as_if_huge):
     assert_same_rows(result, [(key, median(values), key < 4) for key, values in groups.items()])
 
 
-@pytest.mark.parametrize("group_limit", ["1", "40"])
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, group_limit):
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     nodes = iter(Random(3).sample(range(10**6), 1000))
     chain, star, *pairs = ([next(nodes) for _ in range(size)] for size in (600, 200, 2, 2, 2))
     members = [(node, f"chain{i + side}") for i, node in enumerate(chain) for side in (0, 1)]
     members += [(node, str(group[0])) for group in (star, *pairs) for node in group]
     members += [(next(nodes), "alone"), (chain[0], None), (star[0], None)]
-    with settings(spark, {"spark.tallyard.maxGroupRows": group_limit}):
-        edges = link_by_shared_key(
-            frame(spark, members, "node BIGINT, key STRING"), "node", ["key"]
-        )
-        found = defaultdict(list)
-        for node, component in sorted(tuples(connected_components(edges))):
-            found[component].append(node)
+    edges = link_by_shared_key(frame(spark, members, "node BIGINT, key STRING"), "node", ["key"])
+    found = defaultdict(list)
+    for node, component in sorted(tuples(connected_components(edges))):
+        found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, (chain, star, *pairs)))
 
 
+def test_components_salt_a_hub(spark, as_if_huge, caplog):
+    edges = spark.range(1, 20_000, 1, 4).selectExpr("id AS a", "id % 2 AS b")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), caplog.at_level("INFO"):
+        sizes = connected_components(edges).groupBy("component").count()
+        assert [size for _, size in tuples(sizes)] == [10_000, 10_000]
+    assert "hot values of node" in caplog.text
+
+
 def test_pivot_keeps_colliding_labels_apart_and_survives_parquet(spark, tmp_path):
     cells = [("x", "b", 1.0), ("x", "b", 2.0), ("y", "a", None), ("y", "c", 4.0), ("y", "d", 5.0)]
     rows = frame(
