@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.aggregates import last_per_key
+from tallyard.session import group_limit
+
+# A broadcast may hold as many rows as this many of the largest groups: a million by default.
+_BROADCAST_GROUPS = 16
 
 
 def join_on(
@@ -31,6 +35,16 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow keys for broadcast if their count allows it.
+
+    Worth its count where the other side of the join is bulky, such as whole texts. With more keys
+    the join shuffles as usual.
+    """
+    few = keys.count() <= _BROADCAST_GROUPS * group_limit(keys.sparkSession)
+    return F.broadcast(keys) if few else keys
+
+
 def probe(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A left or anti join, nulls matching, of a batch's distinct keys to a far larger table.
 

@@ -17,6 +17,10 @@ class Folder:
         """The absolute URI, with the scheme that a bare path leaves out."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute_path(self) -> str:
+        """The same without percent-encoding, which is how Spark takes paths."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
