@@ -212,8 +212,9 @@ def _shingle_sets(
     texts = source.join(broadcast_if_few(needed), "id")
     kept, results = ["node", "size", "expected"], "digest STRING, shingles ARRAY<BIGINT>"
     sets = map_texts(texts, "text", kept, lambda: shingle, results)
-    # Different texts under one key are told apart by their digests.
-    return materialize(sets.where("xxhash64(digest) = expected").select("node", "size", "shingles"))
+    # A key may come with different texts, which their digests tell apart, or with one repeatedly.
+    own = sets.where("xxhash64(digest) = expected").select("node", "size", "shingles")
+    return materialize(own.dropDuplicates(["node"]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
