@@ -73,7 +73,9 @@ class AdditiveModel(NamedTuple):
 class _Booster:
     """Adds trees to the tables of a model, and keeps the training rows' log-odds in step."""
 
-    def __init__(self, model: AdditiveModel, features: np.ndarray, labels: np.ndarray, how: Boosting):
+    def __init__(
+        self, model: AdditiveModel, features: np.ndarray, labels: np.ndarray, how: Boosting
+    ):
         self._model, self._labels, self._how = model, labels, how
         self._bins = model.bins(features)
         self._odds = np.full(len(labels), model.intercept)

@@ -52,7 +52,7 @@ class MatchRule:
     def __post_init__(self):
         lengths = np.arange(min(self.min_chars, self.passage_chars), 2 * self.passage_chars)
         if (self.shared_grams(lengths) < 1).any():
-            raise ValueError("A copy might share no q-gram: lower q or the edits, or raise min_chars")
+            raise ValueError("A copy might share no q-gram: lower q or the edits")
 
     def edits(self, lengths: np.ndarray) -> np.ndarray:
         return lengths * self.edit_percent // 100
@@ -145,7 +145,8 @@ class _Index(NamedTuple):
         sizes, order = np.bincount(hashes, minlength=slots), np.argsort(hashes)
         limits = lengths, rule.edits(lengths), rule.shared_grams(lengths)
         table = np.append(0, np.cumsum(sizes)).astype(np.int32), sizes > 0
-        return cls(rule.q, folding, item_ids, passages, *limits, *table, owners[order], places[order])
+        entries = owners[order], places[order]
+        return cls(rule.q, folding, item_ids, passages, *limits, *table, *entries)
 
     def search(self, texts: pa.StringArray) -> list:
         closest = [{} for _ in range(len(texts))]
@@ -191,10 +192,12 @@ class _Index(NamedTuple):
         longest = self.passages.shape[1]
         bins_per_passage = (len(chars) + longest) // width + 2
         for part in _stretches(positions, counts, overlap=longest + width):
-            ends = np.cumsum(counts[part])
-            entries = np.arange(ends[-1]) + np.repeat(firsts[part] - ends + counts[part], counts[part])
-            diagonals = np.repeat(positions[part] + longest, counts[part]) - self.places[entries]
+            sizes = counts[part]
+            ends = np.cumsum(sizes)
+            entries = np.arange(ends[-1]) + np.repeat(firsts[part] - ends + sizes, sizes)
+            diagonals = np.repeat(positions[part] + longest, sizes) - self.places[entries]
             hits = np.sort(self.owners[entries] * bins_per_passage + diagonals // width)
+            # Sorted, a full band shows as a hit whose bin is still near ``fewest`` hits later.
             later = hits[fewest - 1 :]
             promising = hits[: len(later)][later - hits[: len(later)] <= 1]
             if len(promising):

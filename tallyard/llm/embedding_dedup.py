@@ -107,7 +107,8 @@ def _fit(contents: DataFrame, settings: IndexSettings) -> Quantizer:
     total = contents.count()
     if not total:
         return Quantizer.fit(np.ones((1, 1)), lists=1)
-    drawn = bounded_sample(contents.select("digest", "vector"), "digest", settings.sample_rows, total)
+    vectors = contents.select("digest", "vector")
+    drawn = bounded_sample(vectors, "digest", settings.sample_rows, total)
     sample = max(_by_width(drawn.toArrow().sort_by("digest")), key=len)
     lists = min(settings.lists or math.isqrt(total), max(1, len(sample) // 8))
     return Quantizer.fit(_directions(_matrix(sample)), lists)

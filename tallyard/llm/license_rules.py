@@ -68,17 +68,16 @@ _TAGS = (
 _WORDING = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this"),
     ("mit", "this permission notice shall be included in all copies or substantial portions"),
-    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose with"),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "redistribution and use in source and binary forms with or without modification"),
     ("bsd", "redistributions in binary form must reproduce the above copyright notice"),
     ("bsd-3-clause", r"neither the name of( \S+){1,12} nor the names of its contributors may be"),
     ("bsd-4-clause", "all advertising materials mentioning features or use of this software"),
-    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed"),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software"),
     ("apache-2.0", "terms and conditions for use reproduction and distribution 1 definitions"),
     ("apache-2.0", "licensed to the apache software foundation asf under one or more contributor"),
     ("gpl-3.0", "is a free copyleft license for software and other kinds of works the licenses"),
-    ("gpl-2.0", "by contrast the gnu general public license is intended to guarantee your freedom"
-     " to share and change free software"),
+    ("gpl-2.0", "license is intended to guarantee your freedom to share and change free software"),
     ("gpl", "you should have received a copy of the gnu general public license"),
     ("lgpl", "you should have received a copy of the gnu (lesser|library) general public license"),
     ("agpl", "you should have received a copy of the gnu affero general public license"),

@@ -98,7 +98,8 @@ class _Scanner:
             if self._needs[number] <= present:
                 if number not in self._compiled:
                     self._compiled[number] = compile_pattern(self._rules[number].pattern)
-                hits += [(*match.span(), number) for match in self._compiled[number].finditer(folded)]
+                matches = self._compiled[number].finditer(folded)
+                hits += [(*match.span(), number) for match in matches]
         return sorted(hits)
 
     def _survivors(self, hits: list[tuple[int, int, int]]) -> set[tuple[int, int, int]]:

@@ -29,7 +29,7 @@ _RESULTS = ("spans", "sanitized_text")
 
 
 class Detector(NamedTuple):
-    """Finds the leftmost matches of a ``pattern`` in texts with a ``hint``, if they are ``valid``."""
+    """The ``valid`` leftmost matches of a ``pattern``, sought in texts that have the ``hint``."""
 
     pattern: str
     hint: str = ""
@@ -117,7 +117,8 @@ def sanitize(
     kept = carried(keep, _RESULTS)
     source, detectors = with_text(docs, text, kept), policy.detectors()
     has_entity = reduce(operator.or_, map(_finds_any, detectors.values()))
-    holders = materialize(source.where(has_entity).withColumn("row", F.monotonically_increasing_id()))
+    row = F.monotonically_increasing_id()
+    holders = materialize(source.where(has_entity).withColumn("row", row))
     entities = materialize(_entities(holders, detectors, policy.context_chars))
     revealing = materialize(_revealing_terms(source, entities, policy))
 
@@ -137,8 +138,9 @@ def _finds_any(detector: Detector) -> Column:
     return F.exists(_matches(detector), detector.valid)
 
 
-def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(text), f"[^{_LETTER}]+"))
+def _each_term(text: str) -> Column:
+    """A row per distinct lower-cased ``term``."""
+    return F.explode(F.array_distinct(F.split(F.lower(text), f"[^{_LETTER}]+"))).alias("term")
 
 
 def _located(texts: DataFrame, detectors: dict[str, Detector], context_chars: int = 0) -> DataFrame:
@@ -149,8 +151,8 @@ def _located(texts: DataFrame, detectors: dict[str, Detector], context_chars: in
     """
 
     def with_gaps(kind: str, detector: Detector) -> Column:
-        gaps = F.split("text", detector.pattern)
-        return F.struct(F.lit(kind).alias("kind"), _matches(detector).alias("value"), gaps.alias("gaps"))
+        gaps = F.split("text", detector.pattern).alias("gaps")
+        return F.struct(F.lit(kind).alias("kind"), _matches(detector).alias("value"), gaps)
 
     # A word that the edge of the context cuts through is left out.
     reach = context_chars + 1
@@ -179,13 +181,14 @@ def _entities(holders: DataFrame, detectors: dict[str, Detector], context_chars:
     return (
         _located(holders, detectors, context_chars)
         .where(F.coalesce(*checks))
-        .select("row", "start", "end", kind, "context", F.xxhash64(kind, F.lower(value)).alias("entity"))
+        .withColumn("entity", F.xxhash64(kind, F.lower(value)))
+        .select("row", "start", "end", "kind", "context", "entity")
     )
 
 
 def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each ``term`` that reaches the lower threshold, with its highest ``disclosure``."""
-    nearby = entities.select("entity", "row", F.explode(_distinct_terms(F.col("context"))).alias("term"))
+    nearby = entities.select("entity", "row", _each_term("context"))
     pairs = materialize(
         nearby.where("term != ''")
         .groupBy("entity", "term")
@@ -194,7 +197,7 @@ def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosureP
     )
     with_entity = entities.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     with_term = (
-        source.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        source.select(_each_term("text"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
@@ -210,8 +213,8 @@ def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosureP
 
 
 def _term_masks(holders: DataFrame, revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Where the revealing terms stand. Only the texts that have one are cut into all their terms."""
-    terms = holders.select("row", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+    """Where the revealing terms stand. Only texts that have one are cut into all their terms."""
+    terms = holders.select("row", _each_term("text"))
     join = salted_join_for(terms, ["term"], deal_by=["row"])
     present = materialize(join(terms, revealing, ["term"], "inner"))
     words = _located(holders.join(present, "row", "left_semi"), {"": Detector(f"[{_LETTER}]+")})

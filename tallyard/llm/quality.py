@@ -31,7 +31,7 @@ _BYTE_CLASSES = {
     "symbol_share": b"#$%&*+/<=>@[\\]^_`{|}~",
     "non_ascii_share": bytes(range(128, 256)),
 }
-_MEMBERSHIP = np.array([[byte in own for byte in range(256)] for own in _BYTE_CLASSES.values()], float)
+_MEMBERSHIP = np.array([np.isin(range(256), list(own)) for own in _BYTE_CLASSES.values()], float)
 
 # The model's inputs, in the order by which its tables number them.
 FEATURES = (
@@ -106,10 +106,10 @@ def score_quality(
 def text_features(texts: pa.StringArray) -> np.ndarray:
     """A row of the ``FEATURES`` per text."""
     bodies = utf8(texts)
-    counts = np.array([np.bincount(np.frombuffer(body, np.uint8), minlength=256) for body in bodies])
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    counts = np.array([np.bincount(np.frombuffer(x, np.uint8), minlength=256) for x in bodies])
+    sizes = np.maximum(counts.sum(axis=1, keepdims=True), 1)
     # Whole counts are added up before dividing, so a text's features never depend on its batch.
-    classes = counts @ _MEMBERSHIP.T / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    shares, classes = counts / sizes, counts @ _MEMBERSHIP.T / sizes
     entropy = -(shares * np.log2(np.where(counts > 0, shares, 1))).sum(axis=1)
     return np.column_stack([classes, entropy, list(map(_word_and_line_features, bodies))])
 

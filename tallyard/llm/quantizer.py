@@ -43,7 +43,7 @@ class Quantizer(NamedTuple):
         return lists, codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
 
     def squared_distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
-        """From each coded member of a list (rows) to each exact query (columns), by table lookup."""
+        """From each coded member of a list (rows) to each exact query (columns), by lookups."""
         points = _resized(queries, self.centroids.shape[1])
         residuals = _subspaces(points - self.centroids[list_no])
         total = np.zeros((len(codes), len(queries)), np.float32)

@@ -79,7 +79,8 @@ def pii_sanitization(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(kinds: tuple[str, ...]) -> str:
         in_order = f"concat({', '.join(map(of_kind, kinds))})"
-        return f"array_join(transform({in_order}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        written = "s -> concat_ws(':', s.kind, s.start, s.end)"
+        return f"array_join(transform({in_order}, {written}), ',')"
 
     return pii.sanitize(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",

@@ -11,7 +11,8 @@ WITH RECURSIVE words AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 4, 1) + 1), lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(w) - 4, 1) + 1),
+        lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),

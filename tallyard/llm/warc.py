@@ -163,7 +163,7 @@ def _records(name: str, content: bytes) -> Iterator[bytes]:
         stream = gzip.GzipFile(fileobj=stream)
     blank = BLANK_LINE.encode()
     while head := stream.readline():
-        while head.startswith(b"WARC/") and not head.endswith(blank) and (line := stream.readline()):
+        while head[:5] == b"WARC/" and not head.endswith(blank) and (line := stream.readline()):
             head += line
         stated = _CONTENT_LENGTH.search(head)
         size = int(stated[1]) + len(blank) if stated else 0
@@ -176,7 +176,7 @@ def _records(name: str, content: bytes) -> Iterator[bytes]:
 def _header(captured_at: str) -> Column:
     def lines(first: str, fields: dict[str, Column]) -> Column:
         # A field without a value is left out.
-        given = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        given = (F.concat(F.lit(f"{name}: "), x.cast("string")) for name, x in fields.items())
         return F.concat(F.concat_ws("\r\n", F.lit(first), *given), F.lit(BLANK_LINE))
 
     def record_id(page: str, target: str) -> Column:

@@ -20,13 +20,15 @@ DATE = "2024-05-06T07:08:09Z"
 
 
 def record(fields: str, block: bytes) -> bytes:
-    return f"WARC/1.0\r\n{fields}\r\ncontent-length:{len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{fields}\r\ncontent-length:{len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 # Made up: a binary payload under many headers, records without one, and bytes that are no UTF-8.
 HTTP = "WARC-Type: response\r\nContent-Type: application/http"
+BINARY_RESPONSE = b"HTTP/1.0 200\xff\r\n\r\n" + bytes(range(256))
 FOREIGN = [
-    *(record(f"{HTTP}\r\nN: {n}", b"HTTP/1.0 200\xff\r\n\r\n" + bytes(range(256))) for n in range(9)),
+    *(record(f"{HTTP}\r\nN: {n}", BINARY_RESPONSE) for n in range(9)),
     record(HTTP, b"HTTP/1.1 304"),
     record(HTTP, b""),
     *[record("WARC-Type: warcinfo", b"\r\n\r\nWARC/1.0\r\n\r\n\xc3")] * 2,

@@ -50,8 +50,8 @@ def test_sample(spark, sample_dir):
     for key, contaminated, n_items, _ in tuples(report):
         text = folded(texts.pop(key))
         assert n_items >= sum(item in text for item in items)
-        shares_a_stretch = (item[n : n + 40] in text for item in items for n in range(len(item) - 40))
-        assert not contaminated or any(shares_a_stretch)
+        stretches = (item[n : n + 40] for item in items for n in range(len(item) - 40))
+        assert not contaminated or any(stretch in text for stretch in stretches)
     assert not texts
 
 
@@ -63,11 +63,13 @@ def test_matches_are_exactly_those_within_the_budget(spark, block_chars):
     for key in range(120):
         item = items[key % 8][1]
         copy = mistyped(item, len(item) // 10 + random.choice([-2, 0, 0, 1]), random)
-        rows.append((key, prose(100 + key, key % 3 * 8) + copy.upper() + prose(300 + key, key % 4 * 5)))
+        before, after = prose(100 + key, key % 3 * 8), prose(300 + key, key % 4 * 5)
+        rows.append((key, before + copy.upper() + after))
     expected = []
     for key, text in rows:
         distances = ((n, item, fewest_edits(item, folded(text))) for n, item in items)
-        expected.append((key, [(n, edits) for n, item, edits in distances if edits <= len(item) // 10]))
+        close = [(n, edits) for n, item, edits in distances if edits <= len(item) // 10]
+        expected.append((key, close))
     assert 60 < sum(bool(matches) for _, matches in expected) < 120
     found = search(spark, rows, items, block_chars=block_chars)
     assert_same_rows([(key, [(m[0], m[3]) for m in matches]) for key, matches in found], expected)

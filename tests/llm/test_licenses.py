@@ -48,13 +48,13 @@ def test_sample(spark, sample_dir):
 
 def test_the_most_exact_rule_wins(spark):
     scanned = scan_licenses(documents(spark, enumerate(STATEMENTS)), keep=["text"])
-    labels = {text: [d["label"] for d in ds if not d["suppressed"]] for text, _, ds in tuples(scanned)}
-    assert labels == STATEMENTS
+    labels = scanned.selectExpr("text", "filter(detections, d -> NOT d.suppressed).label")
+    assert dict(tuples(labels)) == STATEMENTS
 
 
 def test_precedence_and_positions(spark):
-    patterns = [("a b", 0.5), ("a b c", 0.5), ("c d", 0.4), ("d e", 0.3), ("d (e|f)", 0.3), ("x", 1)]
-    rules = [Rule(pattern, pattern, "name", confidence) for pattern, confidence in patterns]
+    patterns = {"a b": 0.5, "a b c": 0.5, "c d": 0.4, "d e": 0.3, "d (e|f)": 0.3, "x": 1.0}
+    rules = [Rule(pattern, pattern, "name", rank) for pattern, rank in patterns.items()]
     (row,) = scan_licenses(documents(spark, [(1, "😀é, A--b c d e")]), rules).collect()
     assert [(d.label, d.start, d.end, d.word, d.suppressed) for d in row.detections] == [
         ("a b", 4, 8, 1, True),
@@ -80,7 +80,8 @@ def test_a_rule_without_a_certain_word_is_refused():
         keywords("free use|open use")
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (1, "MIT license " * 5000)], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (1, "MIT license " * 5000)], []], ids=["odd", "none"])
 def test_odd_tables(spark, rows):
-    scanned = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(detections)")
-    assert_same_rows(scanned, [(k, len(plain_words(text)), 5000 * (k == 1)) for k, text in rows])
+    scanned = scan_licenses(documents(spark, rows))
+    counts = scanned.selectExpr("doc_id", "n_words", "size(detections)")
+    assert_same_rows(counts, [(k, len(plain_words(text)), 5000 * (k == 1)) for k, text in rows])

@@ -18,11 +18,11 @@ ROWS = ODD_ROWS + [
 ]
 
 
-def brute_force(rows, min_documents, min_chars, counted=None):
+def brute_force(rows, min_documents, min_chars):
     def key(line):
         return line.strip(" \t\n\r\x0b\x0c").translate(LOWER)
 
-    uses = Counter(k for _, text in counted or rows for k in set(map(key, (text or "").split("\n"))))
+    uses = Counter(k for _, text in rows for k in set(map(key, (text or "").split("\n"))))
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < min_chars or uses[key(x)] < min_documents]

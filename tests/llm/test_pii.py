@@ -77,7 +77,8 @@ def test_revealing_terms_go_and_common_ones_stay(spark):
         (4, "Ask quenby at +1 10.20.30.4000 or 10.20.30.40"),
         (5, "Ask of Mumpfitis (acute) once, +4 111.111.111.111"),
     ]
-    result = sanitize(documents(spark, rows), DisclosurePolicy(protected_terms=["mumpfitis (ACUTE)"]))
+    policy = DisclosurePolicy(protected_terms=["mumpfitis (ACUTE)"])
+    result = sanitize(documents(spark, rows), policy)
     sanitized = {key: text for key, _, text in tuples(result)}
     assert sanitized == dict(rows) | {
         1: "Ask [REDACTED] of [NAME] at [EMAIL]",

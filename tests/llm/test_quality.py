@@ -16,7 +16,8 @@ from tests.support.tables import frame, tuples
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
     scored = queries.quality_classifier(spark, sample_dir)
     assert "Exchange" not in plan_of(scored)
-    report, truth = sorted(tuples(scored)), dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
+    report = sorted(tuples(scored))
+    truth = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
     for key, held_out, score, predicted in report:
         assert held_out == (zlib.crc32(str(key).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
@@ -38,7 +39,8 @@ def test_pair_tables_learn_what_single_features_cannot():
     def accuracy(model):
         return np.mean((model.probabilities(features[2000:]) > 0.5) == labels[2000:])
 
-    plain, paired = (AdditiveModel.fit(features[:2000], labels[:2000], Boosting(pairs=n)) for n in (0, 1))
+    training = features[:2000], labels[:2000]
+    plain, paired = (AdditiveModel.fit(*training, Boosting(pairs=n)) for n in (0, 1))
     assert accuracy(plain) < 0.6 and accuracy(paired) > 0.95
     assert [term for term in paired.tables if len(term) == 2] == [(1, 3)]
     restored = AdditiveModel.from_json(paired.to_json())
@@ -48,7 +50,8 @@ def test_pair_tables_learn_what_single_features_cannot():
 def test_odd_rows_and_labels(spark):
     # Every other text is turned into junk on purpose.
     rows = [(n, prose(n) if n % 2 else prose(n).replace(" ", "### ")) for n in range(120)]
-    labels = [(n, n % 2, None) for n in range(100)] * 2 + [(None, 1, 0), (101, None, 0), (999, 0, 0)]
+    labels = [(n, n % 2, None) for n in range(100)] * 2
+    labels += [(None, 1, 0), (101, None, 0), (999, 0, 0)]
     docs = documents(spark, rows + ODD_ROWS)
     model = train_quality_model(docs, frame(spark, labels, SCHEMAS["labels"]), max_training_rows=60)
     scores = tuples(score_quality(docs, model, keep=["doc_id", "score"]))

@@ -40,14 +40,16 @@ def test_sample(spark, sample_dir, vocabulary):
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_tables(spark, vocabulary, rows):
-    assert_same_rows(count_tokens(documents(spark, rows), vocabulary), true_counts(vocabulary, rows))
+    counted = count_tokens(documents(spark, rows), vocabulary)
+    assert_same_rows(counted, true_counts(vocabulary, rows))
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
 def test_ties_and_unknown_characters(spark, tmp_path, byte_fallback):
     random = Random(5)
     # A piece scores by its length, so all segmentations tie and only the tie rule decides.
-    longer = ("".join(random.choices(f"abé?{SPACE_MARK}", k=random.randint(2, 4))) for _ in range(25))
+    letters = f"abé?{SPACE_MARK}"
+    longer = ("".join(random.choices(letters, k=random.randint(2, 4))) for _ in range(25))
     scores = {piece: -float(len(piece)) for piece in [*f"abc{SPACE_MARK}", *longer]}
     made = Vocabulary(scores, byte_fallback)
     unigram_tokenizer(made).save(str(tmp_path / "unigram.json"))
