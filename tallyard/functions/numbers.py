@@ -69,13 +69,23 @@ def sum_money(price: Column | str) -> Column:
     return sum_or_zero(as_column(price).cast("decimal(28,0)"))
 
 
+def exact_sum(value: Column | str) -> Column:
+    """Like ``sum_or_zero`` for doubles, but the same in whatever order they are added.
+
+    Values are added as decimals of twelve places; only those from 10**16 on are added as doubles.
+    """
+    value = as_column(value)
+    moderate = F.abs(value) < 1e16
+    decimals = sum_or_zero(F.when(moderate, value.cast("decimal(28,12)")))
+    return decimals.cast("double") + sum_or_zero(F.when(~moderate, value))
+
+
 def plain_number(value: Column | str) -> Column:
-    """A double as text, without the exponent that Spark uses from ten million on."""
+    """A double as text, without the exponent that Spark gives very large and very small ones."""
     value = as_column(value)
-    spelled_out = F.call_function("format_number", value, F.lit("0.0#########"))
-    return F.when((F.abs(value) >= 1e7) & is_finite(value), spelled_out).otherwise(
-        value.cast("string")
-    )
+    # No double has a digit beyond the 325th place.
+    spelled_out = F.call_function("format_number", value, F.lit("0.0" + "#" * 324))
+    return F.when(value.cast("string").contains("E"), spelled_out).otherwise(value.cast("string"))
 
 
 def format_with_unit(value: Column | str, unit: str) -> Column:

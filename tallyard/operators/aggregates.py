@@ -1,8 +1,8 @@
 """Grouping with the reports' conventions: rows without a key are left out and NaN is skipped."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import nan_to_null, sum_or_zero
@@ -20,10 +20,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in others))
 
 
-def group_sum(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def group_sum(
+    rows: DataFrame, keys: Sequence[str], value: str, add: Callable[[Column], Column] = sum_or_zero
+) -> DataFrame:
     """Sum ``value`` per complete key; a group without values sums to 0."""
     groups = rows.dropna(subset=list(keys)).groupBy(*keys)
-    return groups.agg(sum_or_zero(nan_to_null(value)).alias(value))
+    return groups.agg(add(nan_to_null(value)).alias(value))
 
 
 def group_mean(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

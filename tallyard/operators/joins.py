@@ -35,14 +35,20 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def may_broadcast(keys: DataFrame) -> bool:
+    """Whether a stored table of narrow keys is counted to be small, and broadcasts are allowed."""
+    spark = keys.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return keys.count() <= _BROADCAST_GROUPS * group_limit(spark)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow keys for broadcast if their count allows it.
+    """Mark keys for broadcast if ``may_broadcast``; with more, a join shuffles as usual.
 
-    Worth its count where the other side of the join is bulky, such as whole texts. With more keys
-    the join shuffles as usual.
+    Worth its count where the other side of the join is bulky, such as whole texts.
     """
-    few = keys.count() <= _BROADCAST_GROUPS * group_limit(keys.sparkSession)
-    return F.broadcast(keys) if few else keys
+    return F.broadcast(keys) if may_broadcast(keys) else keys
 
 
 def probe(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

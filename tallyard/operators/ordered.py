@@ -66,6 +66,43 @@ def with_running_total(
     return summed.withColumn(name, F.col(name) + F.col(value))
 
 
+def sum_running_totals(
+    rows: DataFrame, name: str, value: str, order_by: str, keys: Sequence[str], cells: Sequence[str]
+) -> DataFrame:
+    """Add up what ``with_running_total`` would give, per key and value of the few ``cells``.
+
+    What precedes a block adds to each of its rows, so it is multiplied by their count instead of
+    being joined back to them. The rows are read once, and each level is far smaller than the last.
+    """
+    parts = rows.selectExpr(
+        *keys,
+        *cells,
+        f"{order_by} AS _place",
+        f"{value} AS _sum",
+        f"nvl2({value}, 1L, NULL) AS _count",
+        f"{value} AS _totals",
+    )
+    for level, bits in enumerate((_block_bits(rows), _SPAN_BITS, None)):
+        parent = F.shiftright("_place", bits) if bits else F.lit(0)
+        in_parent = [*keys, "_parent"]
+        earlier = _earlier(in_parent, "_place")
+        if level:
+            # Above the rows, a place has a row for each of its cells.
+            earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+        parts = (
+            parts.withColumn("_parent", parent)
+            .withColumn("_carry", F.sum("_sum").over(earlier))
+            .groupBy(*in_parent, *cells)
+            .agg(
+                F.sum("_sum").alias("_sum"),
+                F.sum("_count").alias("_count"),
+                F.expr("sum(_totals + nvl(_carry * _count, 0)) AS _totals"),
+            )
+            .withColumnRenamed("_parent", "_place")
+        )
+    return parts.select(*keys, *cells, F.col("_totals").alias(name))
+
+
 def with_previous(
     rows: DataFrame,
     name: str,
@@ -106,7 +143,7 @@ def _with_fold_before(
     if small_groups:
         return rows.withColumn(name, fold.over_rows(value).over(_earlier(keys, order_by)))
     if block is None:
-        block = F.shiftright(order_by, group_limit(rows.sparkSession).bit_length() - 1)
+        block = F.shiftright(order_by, _block_bits(rows))
     in_block = [*keys, "_block"]
     blocked = rows.withColumn("_block", block.cast("bigint"))
     return (
@@ -140,5 +177,9 @@ def _carries(
     )
 
 
+def _block_bits(rows: DataFrame) -> int:
+    return max(1, group_limit(rows.sparkSession).bit_length() - 1)
+
+
 def _earlier(keys: Sequence[str], order_by: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)

@@ -73,7 +73,8 @@ def unpivot(wide: DataFrame, heading_schema: str, value: str, value_type: str) -
     slots = {f"_{number}": field for number, field in enumerate(wide.schema)}
     headings = {s: f.metadata[_HEADING] for s, f in slots.items() if _HEADING in f.metadata}
     index = [slot for slot in slots if slot not in headings]
-    cells = f"cast(array({', '.join(headings)}) AS array<{value_type}>)"
+    values = ", ".join(f"cast({slot} AS {value_type})" for slot in headings)
+    cells = f"cast(array({values}) AS array<{value_type}>)"
     all_headings = F.lit(json.dumps(list(headings.values())))
     heading = F.from_json(all_headings, f"array<struct<{heading_schema}>>")[F.col("pos")]
     return (

@@ -1,12 +1,13 @@
 """Profiles of text columns: how complete, how varied and how skewed they are."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import strip
-from tallyard.operators.columns import named, project
+from tallyard.operators.columns import named
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,26 +34,18 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values that make up ``share`` of a column's non-null ones, without shuffling any.
+    """The values that make up ``share`` of a column's non-null ones, with both counts.
 
-    One fixed-size frequent-items sketch per column miscounts by under a twentieth of ``share``.
-    So every value with that share is reported, and none with less than half of it.
+    Tasks tally their own rows before the shuffle, so a frequent value weighs no more in it than a
+    rare one, and the counts come out exact.
     """
-    listed, tracked = round(2 / share), round(100 / share)
-    slots = [f"_{number}" for number in range(len(columns))]
-    summaries = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k({s}, {listed}, {tracked}) FILTER (WHERE {s} IS NOT NULL) AS top"),
-            F.count(s).alias("total_count"),
-        )
-        for name, s in zip(columns, slots)
-    )
+    totals = rows.agg(F.array(*(F.count(named(name)) for name in columns))).scalar()
+    total = F.map_from_arrays(F.lit(list(columns)), totals)[F.col("column_name")]
     return (
-        project(rows, columns)
-        .toDF(*slots)
-        .agg(F.array(*summaries).alias("summaries"))
-        .selectExpr("inline(summaries)")
-        .selectExpr("column_name", "inline(top) AS (value, approx_count)", "total_count")
-        .where(f"approx_count >= {0.75 * share}D * total_count")
+        rows.unpivot([], list(map(named, columns)), "column_name", "value")
+        .dropna()
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("approx_count"))
+        .withColumn("total_count", total)
+        .where(F.col("approx_count") >= F.col("total_count") * Decimal(str(share)))
     )

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import join_on
+from tallyard.operators.joins import join_on, may_broadcast
 from tallyard.session import group_limit
 from tallyard.workspace import materialize, task_count
 
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # Anything that is called like ``join_on``.
 Join = Callable[..., DataFrame]
+# Writes rows and returns them as written, as ``materialize`` does.
+Store = Callable[[DataFrame], DataFrame]
 
 # Bounds the list of salted keys. A key that does not make the list holds only a few thousandths
 # of the rows and is joined in full, just without salt.
@@ -54,6 +56,18 @@ def salted_join_for(
     return join
 
 
+def look_up(rows: DataFrame, stored: DataFrame, key: str, deal_by: Sequence[str] = ()) -> DataFrame:
+    """Left-join bulky rows to a stored table of a few numbers per key, moving them only if need be.
+
+    The table is broadcast if its count allows it. Otherwise the join is salted, given a position
+    to deal a scan's rows by.
+    """
+    if may_broadcast(stored):
+        return join_on(rows, F.broadcast(stored), [key])
+    join = salted_join_for(rows, [key], deal_by) if deal_by else join_on
+    return join(rows, stored, [key])
+
+
 class Partners:
     """The right side of a one-to-many left join, stored and examined once for any number of joins.
 
@@ -61,11 +75,17 @@ class Partners:
     Output is the product of both sides, so "many" starts at the group limit's square root.
     """
 
-    def __init__(self, rows: DataFrame, key: str, match_nulls: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        match_nulls: bool = False,
+        store: Store = materialize,
+    ):
         self._key, self._match_nulls = key, match_nulls
         usable = rows if match_nulls else rows.dropna(subset=[key])
         # Identical partners must be told apart to be dealt. Once stored, their numbers are fixed.
-        self._rows = materialize(usable.withColumn("_partner", F.monotonically_increasing_id()))
+        self._rows = store(usable.withColumn("_partner", F.monotonically_increasing_id()))
         limit, most = math.isqrt(group_limit(rows.sparkSession)), _most_salts(rows)
         sizes = self._rows.groupBy(key).count().where(f"count > {limit}")
         crowded = sizes.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import exact_sum
 from tallyard.operators import columns, ordered
+from tallyard.operators.aggregates import group_sum
 from tallyard.operators.components import connected_components, link_by_shared_key
 from tallyard.operators.constraints import ForeignKey, require_keys
 from tallyard.operators.dimensions import number_members
@@ -195,6 +197,19 @@ def test_require_keys_names_every_broken_constraint(spark):
     )
 
 
+def test_doubles_become_text_without_an_exponent(spark):
+    rows = frame(spark, [(0.0001,), (-1.25e-12,), (1e21,), (0.0,), (0.5,)], "value DOUBLE")
+    texts = ["0.0001", "-0.00000000000125", "1000000000000000000000.0", "0.0", "0.5"]
+    assert [text for (text,) in tuples(columns.cast_to_string(rows))] == texts
+
+
+def test_money_adds_up_alike_in_any_order(spark):
+    for values in ([1e15, 0.01, -1e15], [1e15, -1e15, 0.01]):
+        rows = frame(spark, [*((1, x) for x in values), (2, 1e300)], "key INT, value DOUBLE")
+        totals = group_sum(rows.coalesce(1), ["key"], "value", exact_sum)
+        assert sorted(tuples(totals)) == [(1, 0.01), (2, 1e300)]
+
+
 def test_column_helpers_take_names_literally(spark):
     @F.pandas_udf("string")
     def shout(values: pd.Series) -> pd.Series:
