@@ -1,41 +1,114 @@
-"""Avro container files, read by their embedded schemas."""
+"""Avro container files, read by their embedded schemas.
 
+The files of a folder are read in the JVM, in parallel splits, by the Avro library that comes with
+every Spark distribution. It cannot read a body that is held in a table, so for those there is a
+small reader of flat records, plain or deflated.
+"""
+
+import json
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallyard.operators.pivots import collect_headings
-from tallyard.sources.decoders.avro import avro_records
+from tallyard.operators.salting import look_up
+from tallyard.sources import listing
+from tallyard.sources.avro_types import Printed, printed_fields
+from tallyard.sources.decoders import avro
 from tallyard.sources.files import Intake, Source, decode_files, read_files
+from tallyard.sources.layouts import distinct_layouts, inspect_files
 
 
 def read_avro(spark: SparkSession, source: Source, schema: str | None = None) -> Intake:
     """One row per record: ``file_no``, ``record_no`` (from 1 in its file) and the fields.
 
-    With a ``schema``, a file that lacks one of its fields is rejected. Without one, the fields
-    of all files are merged by name, and a field whose type differs between files becomes text.
+    With a ``schema``, a file is rejected if it lacks a field or declares a type that cannot be
+    widened to the wanted one; every type widens to text. Without a schema, the fields of all files
+    are merged by name, and a field whose type differs between files becomes text.
     """
-    declared = StructType.fromDDL(schema) if schema else None
-    decoded = decode_files(
-        read_files(spark, source),
-        partial(avro_records, required=declared.names if declared else []),
-        "record_no INT, record_type STRING, record STRING",
+    wanted = schema and {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)}
+    if isinstance(source, str):
+        return _read_folder(spark, source, wanted)
+    files = read_files(spark, source)
+    fields = wanted or _merged(_editions(decode_files(files, avro.layout_of_body, "layout STRING")))
+    # The fields go by number at first, so that none is mistaken for a column about its file.
+    columns = ["record_no INT", *(f"_{n} {kind}" for n, kind in enumerate(fields.values()))]
+    decoder = partial(avro.flat_records, wanted=fields, required=bool(wanted))
+    return decode_files(files, decoder, ", ".join(columns)).then(
+        lambda records: records.drop("file_name").toDF("file_no", "record_no", *fields)
     )
-    fields = declared or _merge_embedded_schemas(decoded.records)
-    return decoded.then(
-        lambda records: records.withColumn("record", F.from_json("record", fields)).select(
-            "file_no", "record_no", "record.*"
-        )
+
+
+def _read_folder(spark: SparkSession, path: str, wanted: Mapping[str, str] | None) -> Intake:
+    inspected = inspect_files(spark, path, avro.layout_of)
+    editions = _editions(inspected)
+    fields = wanted or _merged(editions)
+    problems = [
+        avro.misfit({name: field.ddl for name, field in own.items()}, wanted or {})
+        for own in editions.values()
+    ]
+    edition = F.array_position(F.lit(list(editions)).cast("array<string>"), F.col("layout")) - 1
+    judged = inspected.records.withColumn("edition", edition.cast("int")).withColumn(
+        "reason", F.get(F.lit(problems).cast("array<string>"), "edition")
     )
+    fitting = judged.where("reason IS NULL")
+    unfit = judged.where("reason IS NOT NULL").select("file_no", "file_name", "reason")
+
+    edition_of = fitting.select("file_no", "edition")
+    texts = look_up(_printed(fitting), edition_of, "file_no", deal_by=["record_no"])
+    usable = {n: own for n, own in enumerate(editions.values()) if not problems[n]}
+    parsed = texts.withColumns({f"_{n}": _parsed(n, own) for n, own in usable.items()})
+
+    def value(name: str, kind: str) -> Column:
+        having = {n: own[name] for n, own in usable.items() if name in own}
+        found = (field.convert(F.col(f"_{n}")[name]).cast(kind) for n, field in having.items())
+        return F.coalesce(*found, F.lit(None).cast(kind)).alias(name)
+
+    columns = map(value, fields, fields.values())
+    rejected = inspected.rejected.unionByName(unfit, allowMissingColumns=True)
+    return Intake(parsed.select("file_no", "record_no", *columns), rejected)
+
 
+def _editions(inspected: Intake) -> dict[str, dict[str, Printed]]:
+    layouts = distinct_layouts(inspected.records)
+    return {layout: printed_fields(json.loads(layout)) for layout in layouts}
 
-def _merge_embedded_schemas(records: DataFrame) -> StructType:
-    editions = records.groupBy("record_type").agg(F.min("file_no").alias("first_file"))
+
+def _merged(editions: Mapping[str, Mapping[str, Printed]]) -> dict[str, str]:
     merged = {}
-    for edition in sorted(collect_headings(editions), key=lambda row: row.first_file):
-        for field in StructType.fromDDL(edition.record_type):
-            if merged.setdefault(field.name, field) != field:
-                merged[field.name] = StructField(field.name, StringType())
-    return StructType(list(merged.values()))
+    for fields in editions.values():
+        for name, field in fields.items():
+            if merged.setdefault(name, field.ddl) != field.ddl:
+                merged[name] = "string"
+    return merged
+
+
+def _parsed(edition: int, fields: Mapping[str, Printed]) -> Column:
+    schema = ", ".join(f"`{name}` {field.printed_ddl}" for name, field in fields.items())
+    return F.when(F.col("edition") == edition, F.from_json("text", schema, {"mode": "FAILFAST"}))
+
+
+def _printed(files: DataFrame) -> DataFrame:
+    """``file_no``, ``record_no`` and ``text`` of every record, as Avro's input format prints it."""
+    spark, java = files.sparkSession, files.sparkSession._jvm
+    if files.isEmpty():
+        return files.selectExpr("file_no", "0 AS record_no", "'' AS text")
+    job = java.org.apache.hadoop.mapred.JobConf(spark._jsc.hadoopConfiguration())
+    job.setBoolean("avro.mapred.ignore.inputs.without.extension", False)
+    list_item = F.regexp_replace(listing.literal_path(), r"[\\,]", r"\\$0")
+    paths = listing.java_strings(files, list_item)
+    job.setStrings("mapreduce.input.fileinputformat.inputdir", paths)
+    input_format = java.org.apache.avro.mapred.AvroAsTextInputFormat().getClass()
+    text = java.org.apache.hadoop.io.Text().getClass()
+    fewest_splits = spark.sparkContext.defaultParallelism
+    pairs = spark._jsc.hadoopRDD(job, input_format, text, text, fewest_splits)
+    records = DataFrame(spark._jsparkSession.createDataFrame(pairs.keys(), text), spark).select(
+        F.xxhash64(F.input_file_name()).alias("path_key"),
+        F.input_file_block_start().alias("split"),
+        F.expr("string(substring(bytes, 1, length)) AS text"),
+    )
+    by_hadoop_path = files.select(F.xxhash64(listing.plain_path()).alias("path_key"), "file_no")
+    numbered = listing.number_scanned_rows(records, by_hadoop_path, "record_no", per_file=True)
+    return numbered.withColumn("record_no", F.col("record_no").cast("int"))

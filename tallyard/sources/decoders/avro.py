@@ -1,156 +1,146 @@
-"""The records of one Avro container, as JSON for Spark to type.
+"""The frame of an Avro container, and the records of a flat one that is held in memory.
 
-Spark's Avro source is an optional module, cannot read a file held in a table, and may pass over
-a cut-off block without an error.
+Avro's Java library reads only files, and passes over a cut-off block without an error.
 """
 
-import base64
-import bz2
 import io
 import json
-import lzma
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Sequence
-from datetime import date, datetime, timedelta
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any, BinaryIO, NamedTuple
+
+# The Spark type of each primitive Avro type.
+SPARK_TYPES = {
+    "boolean": "boolean",
+    "int": "int",
+    "long": "bigint",
+    "float": "float",
+    "double": "double",
+    "string": "string",
+}
+_WIDER = {"int": ("bigint", "double"), "float": ("double",)}
 
-import pyarrow as pa
 
+class _Container(NamedTuple):
+    fields: list[dict]
+    codec: str
+    # The record count, offset and size of each.
+    blocks: list[tuple[int, int, int]]
 
-class _Input(io.BytesIO):
-    def take(self, size: int) -> bytes:
-        if not 0 <= size <= self.remaining():
-            raise EOFError("the file is cut off")
-        return self.read(size)
 
-    def remaining(self) -> int:
-        return len(self.getbuffer()) - self.tell()
+def layout_of(file: BinaryIO) -> str:
+    """The names and Avro types of a complete container's fields, as JSON."""
+    return json.dumps([{"name": f["name"], "type": f["type"]} for f in _open(file).fields])
 
-    def varint(self) -> int:
-        value = shift = 0
-        while (byte := self.take(1)[0]) >= 0x80:
-            value |= (byte & 0x7F) << shift
-            shift += 7
-        return value | byte << shift
 
-    def long(self) -> int:
-        zigzag = self.varint()
-        return (zigzag >> 1) ^ -(zigzag & 1)
+def layout_of_body(body: bytes) -> list[tuple[str]]:
+    return [(layout_of(io.BytesIO(body)),)]
 
-    def sized(self) -> bytes:
-        return self.take(self.long())
 
-    def text(self) -> str:
-        return self.sized().decode()
+def misfit(declared: Mapping[str, str], wanted: Mapping[str, str]) -> str | None:
+    """Why fields of the ``declared`` Spark types cannot become the ``wanted`` ones without loss."""
+    for name, kind in wanted.items():
+        if name not in declared:
+            return f"the records lack {name}"
+        if kind not in ("string", declared[name], *_WIDER.get(declared[name], ())):
+            return f"{name} is {declared[name]}, not {kind}"
+    return None
 
-    def items(self) -> Iterator[int]:
-        """Count off the items of an array or map, which come in blocks."""
-        while count := self.long():
-            if count < 0:
-                self.long()
-            yield from range(abs(count))
 
+def flat_records(body: bytes, wanted: Mapping[str, str], required: bool) -> Iterator[tuple]:
+    """Per record: its number and the ``wanted`` fields; null if absent and not ``required``."""
+    container = _open(io.BytesIO(body))
+    types = {field["name"]: field["type"] for field in container.fields}
+    flat = all(str(branch) in _READERS for own in types.values() for branch in _branches(own))
+    if not flat or container.codec not in ("null", "deflate"):
+        raise ValueError("nested or logical types, and codecs but deflate, are read from folders")
+    declared = {name: _spark_type(own) for name, own in types.items()}
+    if problem := misfit(declared if required else {**wanted, **declared}, wanted):
+        raise ValueError(problem)
+    readers = [(name, _reader(own, wanted.get(name))) for name, own in types.items()]
+    number = 0
+    for count, offset, size in container.blocks:
+        content = body[offset : offset + size]
+        if container.codec == "deflate":
+            content = zlib.decompress(content, -zlib.MAX_WBITS)
+        block = io.BytesIO(content)
+        for number in range(number + 1, number + 1 + count):
+            record = {name: read(block) for name, read in readers}
+            yield number, *map(record.get, wanted)
+        if block.read(1):
+            raise ValueError("a block is damaged")
 
-class _Type(NamedTuple):
-    """A Spark type, and how to read one value in the form that Spark's JSON parser takes."""
 
-    ddl: str
-    read: Callable[[_Input], Any]
+def _open(file: BinaryIO) -> _Container:
+    """Read the header and step over the blocks, which must end exactly where the file does."""
+    end = file.seek(0, io.SEEK_END)
+    file.seek(0)
 
+    def size() -> int:
+        if not 0 <= (length := _long(file)) <= end - file.tell():
+            raise EOFError("the file is cut off")
+        return length
 
-_PRIMITIVES = {
-    "null": _Type("STRING", lambda data: None),
-    "boolean": _Type("BOOLEAN", lambda data: data.take(1) == b"\1"),
-    "int": _Type("INT", _Input.long),
-    "long": _Type("BIGINT", _Input.long),
-    "float": _Type("FLOAT", lambda data: struct.unpack("<f", data.take(4))[0]),
-    "double": _Type("DOUBLE", lambda data: struct.unpack("<d", data.take(8))[0]),
-    "bytes": _Type("BINARY", _Input.sized),
-    "string": _Type("STRING", _Input.text),
-}
-_CODECS = {
-    b"null": bytes,
-    b"deflate": lambda block: zlib.decompress(block, -zlib.MAX_WBITS),
-    b"bzip2": bz2.decompress,
-    b"xz": lzma.decompress,
-    b"snappy": lambda block: pa.decompress(block[:-4], _Input(block).varint(), "snappy"),
-    b"zstandard": lambda block: pa.CompressedInputStream(pa.BufferReader(block), "zstd").read(),
+    if _take(file, 4) != b"Obj\1":
+        raise ValueError("not an Avro container")
+    header = {}
+    while entries := _long(file):
+        if entries < 0:
+            size()
+        header |= {file.read(size()): file.read(size()) for _ in range(abs(entries))}
+    schema = json.loads(header.get(b"avro.schema", "{}"))
+    sync, blocks = _take(file, 16), []
+    while file.tell() < end:
+        count, length = _long(file), size()
+        blocks.append((count, file.tell(), length))
+        file.seek(length, io.SEEK_CUR)
+        if _take(file, 16) != sync:
+            raise ValueError("a block is damaged")
+    if not isinstance(schema, dict) or "fields" not in schema:
+        raise ValueError("the file holds no records")
+    return _Container(schema["fields"], header.get(b"avro.codec", b"null").decode(), blocks)
+
+
+def _take(data: BinaryIO, size: int) -> bytes:
+    if len(content := data.read(size)) != size:
+        raise EOFError("the file is cut off")
+    return content
+
+
+def _long(data: BinaryIO) -> int:
+    zigzag = shift = 0
+    while (byte := _take(data, 1)[0]) >= 0x80:
+        zigzag |= (byte & 0x7F) << shift
+        shift += 7
+    zigzag |= byte << shift
+    return (zigzag >> 1) ^ -(zigzag & 1)
+
+
+_READERS = {
+    "null": lambda data: None,
+    "boolean": lambda data: _take(data, 1) == b"\1",
+    "int": _long,
+    "long": _long,
+    "float": lambda data: struct.unpack("<f", _take(data, 4))[0],
+    "double": lambda data: struct.unpack("<d", _take(data, 8))[0],
+    "string": lambda data: _take(data, _long(data)).decode(),
 }
-_TIME_UNITS = {"timestamp-millis": "milliseconds", "timestamp-micros": "microseconds"}
 
 
-def avro_records(body: bytes, required: Sequence[str]) -> Iterator[tuple]:
-    """Per record: its number, the Spark type of the embedded schema, and its JSON text."""
-    file = _Input(body)
-    if file.take(4) != b"Obj\1":
-        raise ValueError("not an Avro container")
-    header = {file.text(): file.sized() for _ in file.items()}
-    sync = file.take(16)
-    schema = json.loads(header["avro.schema"])
-    if absent := set(required) - {field["name"] for field in schema["fields"]}:
-        raise ValueError(f"the records lack {', '.join(sorted(absent))}")
-    record = _compile(schema, dict(_PRIMITIVES))
-    encoder = json.JSONEncoder(ensure_ascii=False, default=lambda b: base64.b64encode(b).decode())
-    number = 0
-    while file.remaining():
-        count = file.long()
-        block = _Input(_CODECS[header.get("avro.codec", b"null")](file.sized()))
-        for _ in range(count):
-            number += 1
-            yield number, record.ddl, encoder.encode(record.read(block))
-        if block.remaining() or file.take(16) != sync:
-            raise ValueError("a block is damaged")
+def _branches(avro_type: Any) -> list:
+    return avro_type if isinstance(avro_type, list) else [avro_type]
+
+
+def _spark_type(avro_type: str | list[str]) -> str:
+    kinds = {SPARK_TYPES[branch] for branch in _branches(avro_type) if branch != "null"}
+    return kinds.pop() if len(kinds) == 1 else "string"
 
 
-def _compile(schema: Any, named: dict[str, _Type]) -> _Type:
-    if isinstance(schema, str):
-        return named[schema.rpartition(".")[2]]
-    if isinstance(schema, list):
-        branches = [_compile(branch, named) for branch in schema]
-        types = {branch.ddl for branch, declared in zip(branches, schema) if declared != "null"}
-        ddl = types.pop() if len(types) == 1 else "STRING"
-        return _Type(ddl, lambda data: branches[data.long()].read(data))
-    compiled = _with_logical_type(schema, _compile_complex(schema, named))
-    if "name" in schema:
-        named[schema["name"].rpartition(".")[2]] = compiled
-    return compiled
-
-
-def _compile_complex(schema: dict, named: dict[str, _Type]) -> _Type:
-    match schema["type"]:
-        case "record":
-            fields = [(field["name"], _compile(field["type"], named)) for field in schema["fields"]]
-            ddl = ", ".join(f"`{name}`: {field.ddl}" for name, field in fields)
-            return _Type(f"STRUCT<{ddl}>", lambda data: {n: f.read(data) for n, f in fields})
-        case "array":
-            ddl, read = _compile(schema["items"], named)
-            return _Type(f"ARRAY<{ddl}>", lambda data: [read(data) for _ in data.items()])
-        case "map":
-            ddl, read = _compile(schema["values"], named)
-            return _Type(
-                f"MAP<STRING, {ddl}>", lambda data: {data.text(): read(data) for _ in data.items()}
-            )
-        case "enum":
-            return _Type("STRING", lambda data: schema["symbols"][data.long()])
-        case "fixed":
-            return _Type("BINARY", lambda data: data.take(schema["size"]))
-        case other:
-            return _compile(other, named)
-
-
-def _with_logical_type(schema: dict, stored: _Type) -> _Type:
-    logical, read = schema.get("logicalType", ""), stored.read
-    if logical == "date":
-        return _Type("DATE", lambda data: str(date(1970, 1, 1) + timedelta(read(data))))
-    if logical == "decimal":
-        scale = schema.get("scale", 0)
-        return _Type(
-            f"DECIMAL({schema['precision']}, {scale})",
-            lambda data: f"{int.from_bytes(read(data), signed=True)}E-{scale}",
-        )
-    if unit := _TIME_UNITS.get(logical.removeprefix("local-")):
-        ddl, zone = ("TIMESTAMP_NTZ", "") if logical.startswith("local-") else ("TIMESTAMP", "Z")
-        epoch, tick = datetime(1970, 1, 1), timedelta(**{unit: 1})
-        return _Type(ddl, lambda data: (epoch + tick * read(data)).isoformat() + zone)
-    return stored
+def _reader(avro_type: str | list[str], wanted: str | None) -> Callable[[BinaryIO], Any]:
+    if isinstance(avro_type, list):
+        readers = [_reader(branch, wanted) for branch in avro_type]
+        return lambda data: readers[_long(data)](data)
+    if wanted == "string" and avro_type not in ("null", "string"):
+        return lambda data: json.dumps(_READERS[avro_type](data))
+    return _READERS[avro_type]

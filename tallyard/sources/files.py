@@ -5,9 +5,11 @@ such a table or a folder. A file loads whole or not at all: one that cannot be r
 records, and is reported with its reason and its body so that it can be repaired.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import batched
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from hashlib import sha256
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,101 +17,124 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyard.operators.joins import join_on
-from tallyard.workspace import materialize, ship_with_tasks, task_count
+from tallyard.operators.joins import broadcast_if_few, probe
+from tallyard.sources.listing import list_files, path_key, scan_files, with_file_no
+from tallyard.workspace import materialize, new_folder, ship_with_tasks, task_count
 
-Source = DataFrame | str
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Files:
+    """The ``bodies`` of a delivery, as a file table.
+
+    Bodies are never joined in order to number them. Those of a folder have a stand-in as their
+    ``file_no``, and ``numbered`` replaces it, by the folder's ``listing``, in what was decoded.
+    """
+
+    bodies: DataFrame
+    listing: DataFrame | None = None
+
+    def numbered(self, rows: DataFrame, deal_by: Sequence[str] = ()) -> DataFrame:
+        """The rows with their true ``file_no``. Name their position if a file can have many."""
+        return rows if self.listing is None else with_file_no(rows, self.listing, deal_by)
+
+    def unseen(self, seen: DataFrame) -> "Files":
+        """The files that are not among the ``fingerprints`` of earlier intakes."""
+        own = self.bodies.select("file_no", "file_name", F.sha2("body", 256).alias("digest"))
+        new = probe(materialize(own), seen.drop("file_no"), ["file_name", "digest"], "left_anti")
+        wanted = broadcast_if_few(materialize(new.select("file_no")))
+        return replace(self, bodies=self.bodies.join(wanted, "file_no", "left_semi"))
+
+
+Source = DataFrame | str | Files
 Decoder = Callable[[bytes | str], Iterable[tuple]]
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The ``records`` of the readable files, and the ``rejected`` files with their reasons."""
+    """The ``records`` of the readable files, and the ``rejected`` files with their reasons.
+
+    ``decode_files`` also gives ``fingerprints``: every file's name and digest, which identify it
+    from one delivery to the next.
+    """
 
     records: DataFrame
     rejected: DataFrame
+    fingerprints: DataFrame | None = None
 
     @classmethod
-    def split(cls, outcomes: DataFrame) -> "Intake":
-        """Compute the outcomes once, and part the rows that have a ``reason`` from the rest."""
-        stored = materialize(outcomes)
+    def split(cls, outcomes: DataFrame, files: Files) -> "Intake":
+        """Compute the outcomes once, and part the records from the rows about whole files.
+
+        Those have a ``reason``, a ``digest`` or both.
+        """
+        stored = materialize(outcomes.withColumn("_place", F.monotonically_increasing_id()))
+        records = stored.where("reason IS NULL AND digest IS NULL").drop("reason", "digest", "body")
+        about = files.numbered(stored.where("reason IS NOT NULL OR digest IS NOT NULL"))
         return cls(
-            stored.where("reason IS NULL").drop("reason", "body"),
-            stored.where("reason IS NOT NULL").select("file_no", "file_name", "reason", "body"),
+            files.numbered(records, ["_place"]).drop("_place"),
+            about.where("reason IS NOT NULL").select("file_no", "file_name", "reason", "body"),
+            about.where("digest IS NOT NULL").select("file_no", "file_name", "digest"),
         )
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> "Intake":
         """Transform the records, keeping the rejected files."""
-        return Intake(step(self.records), self.rejected)
+        return replace(self, records=step(self.records))
 
     def materialized(self) -> "Intake":
         """Compute the records once, for when several steps will read them."""
         return self.then(materialize)
 
-    def quarantine(self, path: str) -> DataFrame:
-        """Write the rejected files to ``path``, replacing earlier ones, and return the records."""
+    def quarantine(self, path: str | None = None) -> DataFrame:
+        """Write the rejected files to ``path`` or to a new shared folder; return the records."""
+        path = path or new_folder(self.records.sparkSession, "quarantine")
         self.rejected.write.mode("overwrite").parquet(path)
+        log.info("Unreadable files, if there were any, are in %s", path)
         return self.records
 
 
-def with_file_no(rows: DataFrame, scan: DataFrame, path: str = "file_name") -> DataFrame:
-    """Add ``file_no`` to rows that carry the ``path`` of one of a scan's files."""
-    numbered = join_on(rows, _list_files(scan).toDF("file_no", path), [path])
-    unlisted = F.raise_error(F.format_string("%s is not among the listed files", path))
-    return numbered.withColumn("file_no", F.coalesce("file_no", unlisted))
-
-
-def read_files(spark: SparkSession, source: Source) -> DataFrame:
-    """The file table of a folder or glob, numbered in path order. A DataFrame passes through."""
+def read_files(spark: SparkSession, source: Source) -> Files:
+    """The files of a file table, or of a folder or glob. Those are numbered in path order."""
+    if isinstance(source, Files):
+        return source
     if isinstance(source, DataFrame):
-        return source.select("file_no", "file_name", "body")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    contents = scan.selectExpr("_metadata.file_path AS file_name", "content AS body")
+        return Files(source.select("file_no", "file_name", "body"))
+    scan = scan_files(spark, source)
+    listing = list_files(scan)
     # Scans pass over files of length zero, but an empty delivery must be reported too.
-    empty = _list_files(scan).join(contents, "file_name", "left_anti")
-    return empty.selectExpr("file_no", "file_name", "X'' AS body").unionByName(
-        with_file_no(contents, scan)
-    )
-
-
-def fingerprints(files: DataFrame) -> DataFrame:
-    """What identifies each file from one delivery to the next: its name and a digest."""
-    return _with_digest(files).drop("body")
-
-
-def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
-    """The files that are not among the ``fingerprints`` already ``seen``."""
-    keys = ["file_name", "digest"]
-    return join_on(_with_digest(files), seen.select(*keys), keys, "left_anti").drop("digest")
+    bodies = scan.union(listing.where("is_empty").selectExpr("file_name", "X''"))
+    return Files(bodies.select(path_key().alias("file_no"), "file_name", "body"), listing)
 
 
 def decode_files(
-    files: DataFrame, decoder: Decoder, record_schema: str, batch_size: int = 10_000
+    files: Files, decoder: Decoder, record_schema: str, batch_size: int = 10_000
 ) -> Intake:
     """Run ``decoder(body)`` on every file, for the formats Spark cannot read itself.
 
     The decoder yields tuples of ``record_schema``, or raises to reject the file.
     """
-    schema = StructType.fromDDL(
-        f"file_no BIGINT, file_name STRING, reason STRING, body BINARY, {record_schema}"
-    )
+    about_file = "reason STRING, digest STRING, body BINARY"
+    schema = StructType.fromDDL(f"file_no BIGINT, file_name STRING, {about_file}, {record_schema}")
     row_type = pa.struct(to_arrow_schema(schema))
-    no_record = (None,) * (len(schema) - 4)
+    no_record = (None,) * (len(schema) - 5)
 
     def as_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     def outcome(number: int, name: str, body: bytes | str) -> list[pa.RecordBatch]:
+        content = body.encode() if isinstance(body, str) else body
+        digest = sha256(content or b"").hexdigest()
         try:
-            rows = ((number, name, None, None, *record) for record in decoder(body))
-            return [as_batch(part) for part in batched(rows, batch_size)]
+            rows = ((number, name, None, None, None, *record) for record in decoder(body))
+            accepted = (number, name, None, digest, None, *no_record)
+            return [as_batch(part) for part in batched(chain(rows, [accepted]), batch_size)]
         except MemoryError:
             # That is the worker's trouble, not the file's: let Spark retry the task.
             raise
         except Exception as error:
-            content = body.encode() if isinstance(body, str) else body
             reason = f"{type(error).__name__}: {error}"
-            return [as_batch([(number, name, reason, content, *no_record)])]
+            return [as_batch([(number, name, reason, digest, content, *no_record)])]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,29 +142,15 @@ def decode_files(
                 yield from outcome(*(value.as_py() for value in file))
 
     ship_with_tasks(decoder)
-    return Intake.split(_use_all_cores(files).mapInArrow(decode, schema))
-
-
-def _list_files(scan: DataFrame) -> DataFrame:
-    """Number the files by path. Spark already holds this list in order to plan the scan."""
-    paths = sorted(scan.inputFiles())
-    listing = pa.table(
-        {
-            "file_no": pa.array(range(1, len(paths) + 1), pa.int64()),
-            # A scan spells a URI without a host 'file:/a', and the listing 'file:///a'.
-            "file_name": pa.array([path.replace(":///", ":/", 1) for path in paths], pa.string()),
-        }
-    )
-    return scan.sparkSession.createDataFrame(listing)
+    return Intake.split(_use_all_cores(files).mapInArrow(decode, schema), files)
 
 
-def _with_digest(files: DataFrame) -> DataFrame:
-    return files.withColumn("digest", F.sha2("body", 256))
+def _use_all_cores(files: Files) -> DataFrame:
+    """Decoding costs far more per byte than scanning, so spread a table that leaves cores idle.
 
-
-def _use_all_cores(files: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so spread a scan that leaves cores idle."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if task_count(files) > cores:
-        return files
-    return files.repartition(cores, "file_no")
+    Spark deals out the files of a folder by itself.
+    """
+    cores = files.bodies.sparkSession.sparkContext.defaultParallelism
+    if files.listing is not None or task_count(files.bodies) > cores:
+        return files.bodies
+    return files.bodies.repartition(cores, "file_no")

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import slice_chars, strip
-from tallyard.operators.ordered import with_total_before
-from tallyard.sources.files import Source, with_file_no
+from tallyard.sources import listing
+from tallyard.sources.files import Source
 
 
 @dataclass(frozen=True)
@@ -36,22 +36,15 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     scan = spark.read.option("recursiveFileLookup", True).text(source)
-    split = ["file_name", "split_start"]
-    lines = scan.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
-    sizes = with_file_no(lines.groupBy(*split).count(), scan).withColumn(
-        "place", F.struct("file_no", "split_start")
-    )
-    offsets = with_total_before(sizes, "offset", "count", "place", block=F.col("file_no"))
-    return (
-        lines.withColumn("arrival", F.monotonically_increasing_id())
-        .withColumn("number", F.row_number().over(Window.partitionBy(*split).orderBy("arrival")))
-        .join(offsets, split)
-        .selectExpr("offset + number AS line_no", "file_name", "line_text")
+    lines = scan.select(
+        listing.path_key(listing.SCANNED_FILE).alias("path_key"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col(listing.SCANNED_FILE).alias("file_name"),
+        F.col("value").alias("line_text"),
     )
+    files = listing.list_files(listing.scan_files(spark, source))
+    numbered = listing.number_scanned_rows(lines, files, "line_no", per_file=False)
+    return numbered.select("line_no", "file_name", "line_text")
 
 
 def drop_marker_lines(lines: DataFrame, markers: Sequence[str]) -> DataFrame:

@@ -29,18 +29,20 @@ def read_json_arrays(spark: SparkSession, source: Source, schema: str | None = N
     Absent keys give null. A field declared as STRING takes any value as its text; a value that
     does not fit another type rejects the file. Without a schema, a first pass infers one.
     """
-    schema = schema or _infer_schema(spark, source)
-    parsed = _parse(read_files(spark, source), F.col("body").cast("string"), f"struct<{schema}>")
+    files = read_files(spark, source)
+    schema = schema or _infer_schema(spark, files)
+    parsed = _parse(files.bodies, F.col("body").cast("string"), f"struct<{schema}>")
     # The body is dropped before exploding, or it would be copied once per element.
     judged = parsed.withColumns(
         {
             "reason": F.expr("nvl2(elements, NULL, 'Not a well-formed JSON array of objects')"),
             "body": F.expr("nvl2(elements, NULL, binary(body))"),
+            "digest": F.lit(None).cast("string"),
         }
     )
     exploded = judged.selectExpr("*", "posexplode_outer(elements) AS (index, element)")
     outcomes = exploded.drop("elements").where("index IS NOT NULL OR reason IS NOT NULL")
-    return Intake.split(outcomes).then(
+    return Intake.split(outcomes, files).then(
         lambda found: found.selectExpr("file_no", "index + 1 AS element_no", "element.*")
     )
 
@@ -70,8 +72,9 @@ def describe_json_fields(spark: SparkSession, source: Source) -> DataFrame:
     after reading all values as text, an 's' is put at the start of every JSON string.
     """
     marked = F.regexp_replace(F.col("body").cast("string"), _JSON_STRING, '"s$1"')
+    files = read_files(spark, source)
     entries = (
-        _parse(read_files(spark, source), marked, "map<string,string>")
+        _parse(files.bodies, marked, "map<string,string>")
         .selectExpr("file_no", "explode(elements) AS element")
         .selectExpr("file_no", "map_keys(element) AS keys", "posexplode(element)")
         .where("NOT array_contains(slice(keys, pos + 2, size(keys)), key)")
@@ -84,12 +87,13 @@ def describe_json_fields(spark: SparkSession, source: Source) -> DataFrame:
              WHEN value IN ('true', 'false') THEN 'boolean'
              WHEN value RLIKE '^-?[0-9]+$' THEN 'integer'
              ELSE 'float' END AS json_type"""
+    typed = entries.selectExpr("substring(key, 2) AS field", json_type, "file_no")
     return (
-        entries.selectExpr("substring(key, 2) AS field", json_type, "file_no")
+        files.numbered(typed.groupBy(*typed.columns).count())
         .groupBy("field", "json_type")
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("file_no").alias("file_count"),
+            F.sum("count").alias("record_count"),
+            F.count("*").alias("file_count"),
             F.min("file_no").alias("first_file_no"),
         )
     )

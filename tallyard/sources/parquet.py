@@ -1,19 +1,52 @@
-"""Parquet datasets whose row order carries meaning."""
+"""Delivered Parquet datasets, whose row order carries meaning and whose files may differ."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.columns import project
-from tallyard.sources.files import with_file_no
+from tallyard.operators.columns import named, union_by_name
+from tallyard.sources import listing
+from tallyard.sources.decoders.parquet import layout_of
+from tallyard.sources.files import Intake
+from tallyard.sources.layouts import distinct_layouts, inspect_files
+from tallyard.storage import Folder
 
 # Leaves room for 68 billion rows in each of 134 million files.
 _ROW_BITS = 36
 
 
-def read_numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dataset and add ``row_no``, a position by file path and then by row in the file."""
-    scan = spark.read.parquet(path)
-    placed = scan.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
-    row_no = F.expr(f"shiftleft(file_no - 1, {_ROW_BITS}) + _index + 1")
-    numbered = with_file_no(placed, scan, "_path").withColumn("row_no", row_no)
-    return project(numbered, ["row_no", *scan.columns])
+def read_numbered(
+    spark: SparkSession, path: str, conform: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Intake:
+    """Read every file by the types that it declares, and reject those that are no Parquet.
+
+    Rows without a ``row_no`` get one: a position by file path and then by row in the file.
+    ``conform`` brings the rows of each layout to common types. It fails if no file is readable.
+    """
+    inspected = inspect_files(spark, path, layout_of)
+    layouts = distinct_layouts(inspected.records)
+    if not layouts:
+        raise ValueError(f"{path} holds no readable Parquet file")
+
+    def read(layout: str) -> DataFrame:
+        files = inspected.records.where(F.col("layout") == layout)
+        paths = listing.java_strings(files, listing.literal_path())
+        reader = spark._jsparkSession.read()
+        if Folder(spark, path).is_there():
+            # Keeps the columns that a partitioned dataset has in its folder names.
+            reader = reader.option("basePath", path)
+        scan = DataFrame(reader.parquet(paths), spark)
+        return conform(scan if "row_no" in scan.columns else _with_row_no(scan, files))
+
+    return inspected.then(lambda _: union_by_name(map(read, layouts)))
+
+
+def _with_row_no(scan: DataFrame, files: DataFrame) -> DataFrame:
+    placed = scan.select(
+        listing.path_key(listing.SCANNED_FILE).alias("file_no"),
+        F.col("_metadata.row_index").alias("index"),
+        F.struct(*map(named, scan.columns)).alias("row"),
+    )
+    row_no = f"shiftleft(file_no - 1, {_ROW_BITS}) + index + 1 AS row_no"
+    return listing.with_file_no(placed, files, ["index"]).selectExpr(row_no, "row.*")

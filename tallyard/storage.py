@@ -21,6 +21,10 @@ class Folder:
         """The same without percent-encoding, which is how Spark takes paths."""
         return self._files.makeQualified(self._path).toString()
 
+    def is_there(self) -> bool:
+        """Whether the path names a folder, rather than a file, a pattern or nothing."""
+        return self._files.isDirectory(self._path)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -1,6 +1,7 @@
 """The readers, on folders of real files. All content, and all damage to it, is made up."""
 
 import json
+from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from tallyard.sources import workbooks
 from tallyard.sources.avro import read_avro
 from tallyard.sources.csv import read_csv
-from tallyard.sources.decoders.avro import avro_records
+from tallyard.sources.decoders.avro import flat_records
 from tallyard.sources.decoders.xlsx import sheet_chunks
 from tallyard.sources.files import Intake, read_files
 from tallyard.sources.fixed_width import Layout, parse_fixed_width, read_lines
@@ -20,7 +21,8 @@ from tallyard.sources.json import describe_json_fields, read_json_arrays, read_j
 from tallyard.sources.parquet import read_numbered
 from tallyard.sources.xml import read_xml
 from tests.support.files import avro_file, road_file, workbook, write_files
-from tests.support.tables import assert_same_rows, settings, tuples
+from tests.support.plans import operators, plan, written_plans
+from tests.support.tables import assert_same_rows, frame, settings, tuples
 
 
 def rejected_names(intake: Intake) -> set[str]:
@@ -30,7 +32,8 @@ def rejected_names(intake: Intake) -> set[str]:
 def test_files_are_numbered_by_path_whatever_their_names(spark, tmp_path):
     bodies = {"a b+c%20#.txt": b"1", "b/пусто": b"", "b/я.txt": b"3", "c=1/d": b"4"}
     files = read_files(spark, write_files(tmp_path / "входящие файлы", bodies))
-    assert_same_rows(files.select("file_no", "body"), enumerate(bodies.values(), start=1))
+    numbered = files.numbered(files.bodies)
+    assert_same_rows(numbered.select("file_no", "body"), enumerate(bodies.values(), start=1))
 
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
@@ -143,7 +146,36 @@ def test_avro_cut_off_anywhere_but_between_blocks_is_refused(spark):
     for length in range(len(body)):
         if not body[:length].endswith(body[-16:]):
             with pytest.raises(EOFError):
-                list(avro_records(body[:length], []))
+                list(flat_records(body[:length], {}, required=False))
+
+
+def test_a_large_avro_file_is_read_in_splits_and_a_cut_off_one_not_at_all(spark, tmp_path):
+    small = road_file(spark, [(1, "a"), (2, "b"), (3, None)])
+    blocks = small[small.index(small[-16:]) + 16 :]
+    large = small + blocks * 9_999
+    folder = write_files(tmp_path, {"[a],b* %20+я": large, "cut": large[:-17], "empty": b""})
+    intake = read_avro(spark, folder)
+    records = intake.records.select("file_no", "record_no", "DOR_ID")
+    assert sorted(tuples(records)) == [(1, n + 1, n % 3 + 1) for n in range(30_000)]
+    # Each task that read a split has left a part of the stored records.
+    parts = Counter(Path(name).parent for name in records.inputFiles())
+    assert max(parts.values()) >= spark.sparkContext.defaultParallelism
+    assert rejected_names(intake) == {"cut", "empty"}
+
+
+@pytest.mark.parametrize("in_table", [False, True])
+def test_another_avro_type_is_widened_or_rejected_but_never_nulled(spark, tmp_path, in_table):
+    def file(kind, value) -> bytes:
+        fields = [{"name": "code", "type": kind}]
+        schema = {"type": "record", "name": "r", "fields": fields}
+        return avro_file(spark, schema, [{"code": value}])
+
+    bodies = {"1": file("int", 7), "2": file("string", "017")}
+    table = frame(spark, [(int(name), name, body) for name, body in bodies.items()], "road_files")
+    source = table if in_table else write_files(tmp_path, bodies)
+    assert_same_rows(read_avro(spark, source, "code STRING").records, [(1, 1, "7"), (2, 1, "017")])
+    as_numbers = read_avro(spark, source, "code BIGINT")
+    assert (tuples(as_numbers.records), rejected_names(as_numbers)) == ([(1, 1, 7)], {"2"})
 
 
 def test_avro_types_come_from_the_embedded_schemas(spark, tmp_path):
@@ -233,4 +265,17 @@ def test_parquet_rows_are_placed_by_file_and_row(spark, tmp_path):
     pq.write_table(pa.table({"a.b": values[:700]}), tmp_path / "1.parquet", row_group_size=100)
     pq.write_table(pa.table({"a.b": values[700:]}), tmp_path / "2 я.parquet")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert [v for _, v in sorted(tuples(read_numbered(spark, str(tmp_path))))] == values
+        rows = read_numbered(spark, str(tmp_path)).records
+        assert [value for _, value in sorted(tuples(rows))] == values
+
+
+def test_folder_readers_shuffle_no_raw_input(spark, tmp_path, as_if_huge):
+    folder = write_files(tmp_path, {"1": "<r><row><a>1</a></row></r>", "2": '[{"a": 1}]', "3": ""})
+    with written_plans() as plans:
+        read_xml(spark, folder, {"a": "a"}).materialized()
+        read_json_arrays(spark, folder, "a INT").materialized()
+        plans.append(plan(read_lines(spark, folder)))
+    moving = operators(plans, "Exchange", "Sort", "BroadcastExchange")
+    assert moving and not any("body#" in step or "content#" in step for step in moving)
+    assert not any("line_text#" in step for step in operators(plans, "Window"))
+    assert sum("Scan text" in step for step in operators(plans, "Scan")) == 1
