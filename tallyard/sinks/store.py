@@ -5,8 +5,8 @@ one small file, ``<root>/_commits/<number>.json``, says which folders make up ea
 follow the newest such file, so a job that stops halfway leaves the earlier tables whole, and
 running it again is all the recovery there is. One job may write to a root at a time.
 
-A large table can be *sharded* by an integer expression of its key, such as the year. An update
-then reads and rewrites only the shards that it touches.
+A large table can be *sharded* by an integer expression of its key, such as the year, or by one
+from ``Transaction.spread``. An update then reads and rewrites only the shards that it touches.
 """
 
 import json
@@ -19,17 +19,25 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.operators.joins import join_on
+from tallyard.session import group_limit
 from tallyard.storage import Folder
 from tallyard.workspace import run_together
 
 log = logging.getLogger(__name__)
 
 _SHARD = "shard"
-_UNSHARDED = "all"
+# A table without shards is its own shard 0.
+_UNSHARDED = "0"
 _MAX_SHARDS_PER_UPDATE = 100_000
+# A hash shard may hold this many times the group limit, four million rows by default.
+_GROUPS_PER_SHARD = 64
+_MAX_BUCKETS = 1 << 12
+# So many appended pieces of one generation are merged into one of the next.
+_PIECES_PER_MERGE = 32
 
 
 class Snapshot:
@@ -44,6 +52,10 @@ class Snapshot:
         """A value committed with the tables, such as the last batch applied."""
         return self._state["notes"].get(key, default)
 
+    def names(self) -> list[str]:
+        """The tables that have been written."""
+        return sorted(self._state["tables"])
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold a table, for tools other than this package."""
         shards = self._state["tables"][name]["shards"]
@@ -57,17 +69,22 @@ class Snapshot:
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all of them, by name."""
-        return {name: self.read(name) for name in names or sorted(self._state["tables"])}
+        return {name: self.read(name) for name in names or self.names()}
 
     def read_shards(self, name: str, of: DataFrame, shard: Column) -> DataFrame:
         """The stored rows of those shards that the rows ``of`` fall in."""
         if name not in self._state["tables"]:
             return of.limit(0)
-        touched = of.select(shard.cast("string")).distinct().take(_MAX_SHARDS_PER_UPDATE + 1)
+        return self._read(name, self._touched(name, of, shard))
+
+    def _touched(self, name: str, rows: DataFrame, shard: Column) -> dict[str, list[str]]:
+        shards = self._state["tables"].get(name, {}).get("shards")
+        if not shards:
+            return {}
+        touched = rows.select(shard.cast("string")).distinct().take(_MAX_SHARDS_PER_UPDATE + 1)
         if len(touched) > _MAX_SHARDS_PER_UPDATE:
             raise ValueError(f"{name} is sharded too finely")
-        shards = self._state["tables"][name]["shards"]
-        return self._read(name, {key: shards[key] for (key,) in touched if key in shards})
+        return {key: shards[key] for (key,) in touched if key in shards}
 
     def _read(self, name: str, shards: Mapping[str, list[str]]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
@@ -84,8 +101,7 @@ class Transaction(Snapshot):
     def replace(self, name: str, rows: DataFrame, shard: Column | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         written = self._write(name, rows, shard)
-        self._shards(name).clear()
-        self._shards(name).update(written)
+        self._state["tables"][name] |= {"shards": dict(written), "buckets": 1}
         return self._read(name, written)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -98,10 +114,11 @@ class Transaction(Snapshot):
         return run_together(self.spark, *steps)
 
     def append(self, name: str, rows: DataFrame, shard: Column | None = None) -> DataFrame:
-        """Add rows, leaving the stored files as they are."""
-        written = self._write(name, rows, shard)
+        """Add rows. Stored files stay, but for small pieces that are merged now and then."""
+        written = self._write(name, rows, shard, generation=0)
         for key, pieces in written.items():
-            self._shards(name).setdefault(key, []).extend(pieces)
+            self._shards(name)[key] = self._shards(name).get(key, []) + pieces
+        self._merge_small_pieces(name, shard)
         return self._read(name, written)
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -125,20 +142,82 @@ class Transaction(Snapshot):
         kept = join_on(stored, rows.select(*keys), keys, "left_anti", match_nulls=True)
         self.replace_shards(name, kept.unionByName(rows), shard)
 
+    def delete(self, name: str, rows: DataFrame, keys: Sequence[str], shard: Column) -> None:
+        """Remove the stored rows with the keys of ``rows``, which should be materialized."""
+        if touched := self._touched(name, rows, shard):
+            stored = self._read(name, touched)
+            kept = join_on(stored, rows.select(*keys), keys, "left_anti", match_nulls=True)
+            for key in touched:
+                del self._shards(name)[key]
+            self.replace_shards(name, kept, shard)
+
+    def spread(
+        self, name: str, incoming: DataFrame, keys: Sequence[str], period: Column | None = None
+    ) -> Column:
+        """The shard, by ``period`` and a hash of ``keys``, of a table about to get ``incoming``.
+
+        Where a shard would outgrow its size, the table is first rewritten with at least twice the
+        hash buckets. That happens ever more rarely, and keeps the cost of an update independent of
+        the table's size. Always pass the same ``keys`` and ``period`` for one table.
+        """
+
+        def shard(buckets: int) -> Column:
+            bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+            return bucket if period is None or buckets == 1 else period * _MAX_BUCKETS + bucket
+
+        buckets = known = self._state["tables"].get(name, {}).get("buckets", 1)
+        limit = _GROUPS_PER_SHARD * group_limit(self.spark)
+        touched = self.read_shards(name, incoming, shard(known))
+        while buckets < _MAX_BUCKETS:
+            places = touched.select(shard(buckets)).union(incoming.select(shard(buckets)))
+            (largest,) = places.toDF(_SHARD).groupBy(_SHARD).count().agg(F.max("count")).first()
+            if (largest or 0) <= limit:
+                break
+            # A table leaves its single shard by splitting into periods, which may be enough.
+            first_split = buckets == 1 and period is not None
+            growth = 2 if first_split else 1 << (largest // limit).bit_length()
+            buckets = min(buckets * growth, _MAX_BUCKETS)
+        if buckets > known:
+            log.info("Spreading %s over %d buckets", name, buckets)
+            self.replace(name, self.read(name, like=incoming), shard(buckets))
+            self._state["tables"][name]["buckets"] = buckets
+        return shard(buckets)
+
     def set_note(self, key: str, value: Any) -> None:
         self._state["notes"][key] = value
 
     def _shards(self, name: str) -> dict[str, list[str]]:
         return self._state["tables"][name]["shards"]
 
-    def _write(self, name: str, rows: DataFrame, shard: Column | None) -> dict[str, list[str]]:
-        piece = f"{name}/{uuid4().hex[:16]}"
+    def _merge_small_pieces(self, name: str, shard: Column | None) -> None:
+        """A shard's list of pieces stays logarithmic, and so does how often a row is copied."""
+        generation = 0
+        while True:
+            small = {
+                key: [piece for piece in pieces if piece.startswith(f"{name}/added{generation}-")]
+                for key, pieces in self._shards(name).items()
+            }
+            due = {key: pieces for key, pieces in small.items() if len(pieces) >= _PIECES_PER_MERGE}
+            if not due:
+                return
+            generation += 1
+            merged = self._write(name, self._read(name, due).hint("rebalance"), shard, generation)
+            for key, pieces in due.items():
+                rest = [piece for piece in self._shards(name)[key] if piece not in pieces]
+                self._shards(name)[key] = rest + merged[key]
+
+    def _write(
+        self, name: str, rows: DataFrame, shard: Column | None, generation: int | None = None
+    ) -> dict[str, list[str]]:
+        origin = "" if generation is None else f"added{generation}-"
+        piece = f"{name}/{origin}{uuid4().hex[:16]}"
         path = f"{self.root}/{piece}"
         if shard is None:
             rows.write.parquet(path)
             written = {_UNSHARDED: [piece]}
         else:
-            rows.withColumn(_SHARD, shard).write.partitionBy(_SHARD).parquet(path)
+            together = rows.withColumn(_SHARD, shard).hint("rebalance", _SHARD)
+            together.write.partitionBy(_SHARD).parquet(path)
             folders = Folder(self.spark, path).subfolders()
             written = {folder.partition("=")[2]: [f"{piece}/{folder}"] for folder in folders}
         table = self._state["tables"].setdefault(name, {"shards": {}})

@@ -1,20 +1,23 @@
 """Exporting tables as XLSX, one multi-sheet workbook per key, written by the executors."""
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from tallyard.operators.columns import named, union_by_name
 from tallyard.sinks.xlsx import ROW_NUMBER, save_workbooks
+from tallyard.sources.listing import plain_path, scan_files
 from tallyard.storage import Folder
 from tallyard.workspace import materialize, ship_with_tasks
 
+log = logging.getLogger(__name__)
+
 # The limits of the XLSX format; the header counts as a row.
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
@@ -56,8 +59,11 @@ def export_workbooks(
     """Write a workbook per non-null key into a folder that the executors share.
 
     A sheet over ``max_rows`` fails the job before any file is written, which also bounds the
-    work of one task. A rerun replaces the same files. Returns a row per workbook and sheet:
-    ``workbook``, ``sheet_no``, ``sheet_name``, ``row_count``, ``column_count`` and ``path``.
+    work of one task. Returns a row per workbook and sheet: ``workbook``, ``sheet_no``,
+    ``sheet_name``, ``row_count``, ``column_count`` and ``path``.
+
+    A rerun replaces the same files. It deletes nothing, since the folder is the caller's, but
+    warns of workbooks that it did not write; ``stale_workbooks`` lists them.
     """
     spark = sheets[0].rows.sparkSession
     if len({sheet.name.casefold() for sheet in sheets}) < len(sheets):
@@ -68,7 +74,7 @@ def export_workbooks(
     if total >= max_rows:
         _refuse_oversized_sheets(rows, numbered, max_rows)
     rendered = " ".join(f"WHEN {n} THEN {_data_row(n, sheet)}" for n, sheet in numbered.items())
-    uri = Folder(spark, folder).uri()
+    target = Folder(spark, folder)
     tasks = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
     ship_with_tasks(save_workbooks)
     saved = materialize(
@@ -76,10 +82,12 @@ def export_workbooks(
         .sortWithinPartitions(*rows.columns)
         .selectExpr("workbook", "sheet_no", f"binary(CASE sheet_no {rendered} END) AS row")
         .mapInArrow(
-            partial(save_workbooks, headers=_header_rows(sheets), folder_uri=uri),
+            partial(save_workbooks, headers=_header_rows(sheets), folder_uri=target.uri()),
             "workbook STRING, file STRING, row_counts ARRAY<BIGINT>",
         )
     )
+    if (written := saved.count()) and (stale := _workbooks_in(spark, folder).count() - written):
+        log.warning("%s also holds %d workbooks that are not part of this export", folder, stale)
     index = F.col("index")
     return saved.selectExpr("*", "posexplode(row_counts) AS (index, row_count)").select(
         "workbook",
@@ -87,10 +95,20 @@ def export_workbooks(
         F.lit([sheet.name for sheet in sheets])[index].alias("sheet_name"),
         "row_count",
         F.lit([len(sheet.columns) for sheet in sheets])[index].alias("column_count"),
-        F.concat(F.lit(unquote(uri).removeprefix("file:") + "/"), "file").alias("path"),
+        F.concat(F.lit(target.absolute_path().removeprefix("file:") + "/"), "file").alias("path"),
     )
 
 
+def stale_workbooks(written: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` of each workbook in ``folder`` that the export ``written`` does not list."""
+    return _workbooks_in(written.sparkSession, folder).join(written, "path", "left_anti")
+
+
+def _workbooks_in(spark: SparkSession, folder: str) -> DataFrame:
+    files = scan_files(spark, folder, recursive=False).where("file_name LIKE '%.xlsx'")
+    return files.select(F.regexp_replace(plain_path(), "^file:", "").alias("path"))
+
+
 def _as_stacked(number: int, sheet: Sheet) -> DataFrame:
     """Give all sheets one shape: each has its rows, sort keys first, in a struct of its own."""
     slots = {column.name: f"cell_{index}" for index, column in enumerate(sheet.columns)}

@@ -4,6 +4,7 @@ Everything lives in the shared folder named by ``spark.checkpoint.dir``, so losi
 loses no data.
 """
 
+import getpass
 import sys
 import tempfile
 from collections.abc import Callable, Iterator
@@ -26,16 +27,19 @@ _SCRATCH_PROPERTY = "tallyard.scratch"
 Save = Callable[[str, DataFrame], DataFrame]
 
 
-def application_folder(spark: SparkSession) -> str:
-    """This application's folder on storage that all executors share."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only in local mode may the session name none."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tallyard-{context.applicationId}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}/tallyard-{getpass.getuser()}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder."""
+    return f"{shared_folder(spark)}/tallyard-{spark.sparkContext.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,8 +48,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stable_folder(spark: SparkSession, purpose: str, source: str) -> str:
-    """Like ``new_folder``, but the same whenever this application works on ``source``."""
-    return f"{application_folder(spark)}/{purpose}-{sha256(source.encode()).hexdigest()[:12]}"
+    """Like ``new_folder``, but the same whenever any application works on ``source``."""
+    return f"{shared_folder(spark)}/{purpose}-{sha256(source.encode()).hexdigest()[:12]}"
 
 
 @contextmanager

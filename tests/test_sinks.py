@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyard.sinks import datasets
 from tallyard.sinks.store import TableStore, publish_tables
-from tallyard.sinks.workbooks import Sheet, export_workbooks
+from tallyard.sinks.workbooks import Sheet, export_workbooks, stale_workbooks
 from tallyard.sources.workbooks import read_workbooks, sheet_rows
-from tallyard.workspace import application_folder, materialize, own_scratch, run_together
+from tallyard.workspace import (
+    application_folder,
+    materialize,
+    own_scratch,
+    run_together,
+    stable_folder,
+)
 from tests.support.files import read_workbook
 from tests.support.tables import assert_same_rows, frame, tuples
 
@@ -95,6 +101,27 @@ def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
     assert folders[1] == folders[2]
 
 
+def test_many_appends_leave_few_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.store._PIECES_PER_MERGE", 3)
+    store = TableStore(spark, str(tmp_path))
+    for number in range(10):
+        with store.transaction() as change:
+            change.append("plain", spark.range(number, number + 1))
+            change.append("sharded", spark.range(number, number + 1), F.expr("id % 2"))
+    assert [len(store.folders(name)) for name in ("plain", "sharded")] == [2, 6]
+    for rows in store.read_all().values():
+        assert_same_rows(rows, [(number,) for number in range(10)])
+
+
+def test_a_workbook_whose_key_has_gone_is_reported(spark, tmp_path, caplog):
+    rows = spark.range(2).selectExpr("string(id) AS workbook", "id")
+    earlier = export_workbooks([Sheet("s", rows, ["id"])], str(tmp_path))
+    written = export_workbooks([Sheet("s", rows.where("id = 0"), ["id"])], str(tmp_path))
+    assert "also holds 1 workbooks" in caplog.text
+    gone = tuples(earlier.where("workbook = '1'").select("path"))
+    assert tuples(stale_workbooks(written, str(tmp_path))) == gone
+
+
 def test_workbooks_hold_typed_sorted_rows_and_a_rerun_replaces_them(spark, tmp_path):
     keys = ["a/b", "a\\b", "A/B", "..", "", "я" * 300]
     rows = [
@@ -162,3 +189,7 @@ def test_a_cluster_must_name_its_shared_folder():
     ) == "hdfs:/x/tallyard-app"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         application_folder(cluster({}))
+
+
+def test_a_stable_folder_is_the_same_in_every_application(spark):
+    assert spark.sparkContext.applicationId not in stable_folder(spark, "reports", "tables")
