@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyard.functions.text import strip, zero_pad
-from tallyard.operators.joins import build_lookup, build_record_lookup
+from tallyard.operators.joins import build_lookup, build_record_lookup, join_on
 from tallyard.sinks.store import TableStore, publish_tables
 from tallyard.sources.avro import read_avro
 from tallyard.sources.csv import read_keyed_csv
@@ -16,7 +15,7 @@ from tallyard.sources.xml import read_xml
 from tallyard.workspace import run_together
 
 # The fields of the delivered dictionaries: Avro for roads, XML for indicators, CSV for periods.
-ROAD_RECORD = "DOR_ID BIGINT, NAME STRING"
+ROAD_RECORD = "DOR_ID STRING, NAME STRING"
 ROAD_CODE_WIDTH = 3
 INDICATOR_ELEMENTS = {"VAR_ID": "var_id", "NAME": "var_name"}
 PERIOD_KEY = "NAME"
@@ -26,13 +25,19 @@ EDITION_ORDER = ("file_no", "record_no")
 
 
 def road_code(dor_id: Column | str = "dor_id") -> Column:
-    """A road's number as the reports print it: '008', '1204', '-01'."""
+    """A road's number or text as the code that identifies it: '008', '1204', '-01', '08K'."""
     return zero_pad(dor_id, ROAD_CODE_WIDTH)
 
 
 def road_names(records: DataFrame, order_by: Sequence[str] = STANDING_ORDER) -> DataFrame:
-    """The lookup from ``dor_id`` to ``dor_name``, which stays as written."""
-    return build_lookup(records, "dor_id", ["dor_name"], order_by)
+    """The lookup from ``road_code`` to ``dor_name``, which stays as written."""
+    coded = records.where("string(dor_id) != ''").withColumn("road_code", road_code())
+    return build_lookup(coded, "road_code", ["dor_name"], order_by)
+
+
+def with_road_name(rows: DataFrame, roads: DataFrame) -> DataFrame:
+    """Add the ``road_code`` of each row's ``dor_id``, a number or text, and its ``dor_name``."""
+    return join_on(rows.withColumn("road_code", road_code()), roads, ["road_code"])
 
 
 def indicator_names(records: DataFrame, order_by: Sequence[str] = STANDING_ORDER) -> DataFrame:
@@ -94,7 +99,7 @@ def load_dictionaries(
         lambda: read_periods(spark, periods),
     )
     tables = {
-        "road": road.records.select(road_code().alias("code"), F.col("dor_name").alias("name")),
+        "road": road.records.toDF("code", "name"),
         "indicator": indicator.records.toDF("code", "name"),
         "period": period.records,
         "quarantine_roads": road.rejected,

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_year, parse_timestamp
-from tallyard.functions.numbers import nan_to_null
+from tallyard.functions.numbers import nan_to_null, plain_number
 from tallyard.functions.text import strip
 from tallyard.operators.joins import join_on
-from tallyard.plans.indicators.dictionaries import road_code
+from tallyard.plans.indicators.dictionaries import read_road_names, with_road_name
 from tallyard.sinks.datasets import replace_partitions, write_parquet
+from tallyard.sources.files import Intake, Source
 from tallyard.sources.parquet import read_numbered
+from tallyard.workspace import run_together
 
 # What identifies the values that one reporting unit, or one whole road, sends month by month.
 UNIT_SERIES = ("unit_id", "var_id", "operiod")
@@ -25,23 +27,34 @@ ROAD_SERIES = ("var_id", "operiod", "dor_id")
 VALUE_KEY = (*UNIT_SERIES, "fact_date")
 
 
-def read_fact_dataset(spark: SparkSession, path: str, date_pattern: str | None = None) -> DataFrame:
+def read_fact_dataset(spark: SparkSession, path: str, date_pattern: str | None = None) -> Intake:
     """Read Parquet facts that are shaped like the standing table, or are a raw export.
 
-    An export has DATE, DOR_ID, VAR_ID, OPERIOD and fact, with dates and codes typed or as text.
-    It has no ``row_no``, so the order of its files and rows becomes the source order.
+    An export has DATE, DOR_ID, VAR_ID, OPERIOD and fact, and the order of its files and rows is
+    the source order. Each file may hold its dates and codes typed or as text; ``dor_id`` comes
+    out as text.
     """
-    facts = spark.read.parquet(path)
-    if "row_no" in facts.columns:
-        return facts
-    return read_numbered(spark, path).select(
-        "row_no",
-        parse_timestamp("DATE", date_pattern).alias("fact_date"),
-        F.col("DOR_ID").try_cast("bigint").alias("dor_id"),
-        F.col("VAR_ID").cast("string").alias("var_id"),
-        F.col("OPERIOD").alias("operiod"),
-        F.col("fact").cast("double").alias("fact"),
-    )
+
+    def conform(rows: DataFrame) -> DataFrame:
+        if "fact_date" in rows.columns:
+            return rows.withColumn("dor_id", F.col("dor_id").cast("string"))
+        return rows.select(
+            "row_no",
+            parse_timestamp("DATE", date_pattern).alias("fact_date"),
+            F.col("DOR_ID").cast("string").alias("dor_id"),
+            F.col("VAR_ID").cast("string").alias("var_id"),
+            F.col("OPERIOD").alias("operiod"),
+            F.col("fact").cast("double").alias("fact"),
+        )
+
+    return read_numbered(spark, path, lambda rows: conform(_with_whole_road_numbers(rows)))
+
+
+def _with_whole_road_numbers(rows: DataFrame) -> DataFrame:
+    """Some writers store a column of whole numbers as doubles once it has a gap: 17.0 is 17."""
+    if rows.select("dor_id").dtypes[0][1] not in ("float", "double"):
+        return rows
+    return rows.withColumn("dor_id", F.regexp_replace(plain_number("dor_id"), r"\.0$", ""))
 
 
 def normalize(facts: DataFrame) -> DataFrame:
@@ -77,13 +90,29 @@ def select(facts: DataFrame, period: str, codes: Sequence[str]) -> DataFrame:
 
 def enrich(facts: DataFrame, roads: DataFrame, indicators: DataFrame) -> DataFrame:
     """Every fact, once, with normalized codes, both names and its year."""
-    named = join_on(join_on(normalize(facts), roads, ["dor_id"]), indicators, ["var_id"])
+    named = join_on(with_road_name(normalize(facts), roads), indicators, ["var_id"])
     return named.select(
-        *("row_no", "fact_date", road_code().alias("dor_id"), "var_id", "operiod", "fact"),
+        *("row_no", "fact_date", F.col("road_code").alias("dor_id"), "var_id", "operiod", "fact"),
         *("dor_name", "var_name", "year"),
     )
 
 
+def name_delivered_roads(
+    spark: SparkSession, fact_files: str, road_files: Source, quarantine: str
+) -> DataFrame:
+    """Each delivered fact's padded road code, road name and value, whatever type the codes have.
+
+    Unreadable files go to the folders ``facts`` and ``roads`` in ``quarantine``.
+    """
+    facts, roads = run_together(
+        spark,
+        lambda: read_fact_dataset(spark, fact_files).quarantine(f"{quarantine}/facts"),
+        lambda: read_road_names(spark, road_files).quarantine(f"{quarantine}/roads"),
+    )
+    named = with_road_name(normalize(facts), roads)
+    return named.selectExpr("row_no", "road_code AS dor_id", "dor_name", "fact")
+
+
 def publish_by_year(enriched: DataFrame, path: str) -> DataFrame:
     """Write the enriched facts with a folder per year, undated ones included."""
     return write_parquet(enriched, path, ["year"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.numbers import sum_or_zero
 from tallyard.operators.columns import stack_tables
 from tallyard.plans.indicators import build, crosstabs, dictionaries, facts, reports, series
+from tallyard.plans.indicators.history import totals_as_known
 from tallyard.plans.indicators.reports import STANDARD
 from tallyard.sinks.datasets import write_parquet
 from tallyard.sources.tables import read_table, read_tables
@@ -108,6 +109,11 @@ def report_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.all_indicators(*read_report_inputs(spark, data_dir))
 
 
+def report_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each road's yearly totals as they were known at the end of every month with arrivals."""
+    return totals_as_known(read_facts(spark, data_dir))
+
+
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four reports with names from the delivered files; returns them stacked."""
     sources = read_tables(spark, data_dir, "indicator_facts", "road_files", "indicator_files")

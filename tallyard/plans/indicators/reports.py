@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import in_year
-from tallyard.functions.numbers import format_with_unit, sum_or_zero
+from tallyard.functions.numbers import exact_sum, format_with_unit, sum_or_zero
 from tallyard.operators.aggregates import group_mean, group_sum, with_period_total
 from tallyard.operators.joins import join_on
-from tallyard.operators.ordered import with_running_total
+from tallyard.operators.ordered import sum_running_totals, with_running_total
 from tallyard.operators.pivots import pivot_sum, unpivot
+from tallyard.plans.indicators.dictionaries import with_road_name
 from tallyard.plans.indicators.facts import complete, select
 
 
@@ -48,8 +49,8 @@ def cumulative(
     facts: DataFrame, roads: DataFrame, settings: ReportSettings = STANDARD
 ) -> DataFrame:
     """Revenue per year and road, with a running total that never resets, also as money text."""
-    by_number = group_sum(revenue_facts(facts, settings), ["year", "dor_id"], "fact")
-    yearly = group_sum(join_on(by_number, roads, ["dor_id"]), ["year", "dor_name"], "fact")
+    by_number = group_sum(revenue_facts(facts, settings), ["year", "dor_id"], "fact", exact_sum)
+    yearly = group_sum(with_road_name(by_number, roads), ["year", "dor_name"], "fact", exact_sum)
     return (
         with_period_total(yearly, "cumulative_sum", "fact", ["dor_name"], "year")
         .withColumn("formatted_value", format_with_unit("cumulative_sum", settings.revenue_unit))
@@ -68,7 +69,7 @@ def running_totals(
 ) -> DataFrame:
     """Each summary fact with the running total of its indicator and road, in source order."""
     chosen = select(facts, settings.summary_period, settings.summary_codes)
-    rows = join_on(chosen, roads, ["dor_id"]).select("row_no", "var_id", "dor_name", "year", "fact")
+    rows = with_road_name(chosen, roads).select("row_no", "var_id", "dor_name", "year", "fact")
     summed = with_running_total(rows, "cumulative_sum", "fact", "row_no", ["var_id", "dor_name"])
     total = F.expr("nvl2(dor_name, cumulative_sum, NULL)")
     return summed.withColumns(
@@ -84,8 +85,10 @@ def summary(
     A cell adds up its rows' running totals, so the values 1, 2, 3 give 10, and undated rows feed
     the totals after them. ``summary_closing`` gives year-end totals instead.
     """
-    totals = running_totals(facts, roads, settings)
-    by_code = group_sum(totals, ["dor_name", "var_id", "year"], "cumulative_sum")
+    chosen = select(facts, settings.summary_period, settings.summary_codes)
+    rows = with_road_name(chosen, roads).where("dor_name IS NOT NULL")
+    series = ["var_id", "dor_name"]
+    by_code = sum_running_totals(rows, "cumulative_sum", "fact", "row_no", series, ["year"])
     index = ["dor_name", "var_name"]
     named = join_on(by_code, indicators, ["var_id"])
     return pivot_sum(named, index, "year", "cumulative_sum").orderBy(*index)
@@ -102,7 +105,7 @@ def summary_closing(
     """Each year's closing total per road and indicator name; an empty year carries the last."""
     chosen = select(facts, settings.summary_period, settings.summary_codes)
     by_code = group_sum(chosen, ["dor_id", "var_id", "year"], "fact")
-    named = join_on(join_on(by_code, roads, ["dor_id"]), indicators, ["var_id"])
+    named = join_on(with_road_name(by_code, roads), indicators, ["var_id"])
     index = ["dor_name", "var_name"]
     every_year = summary_cells(pivot_sum(named, index, "year", "fact"))
     return with_period_total(every_year, "closing_total", "total", index, "year").drop("total")
@@ -115,7 +118,7 @@ def comparison(
     codes = settings.comparison_codes
     one_year = facts.where(in_year("fact_date", settings.comparison_year))
     chosen = select(one_year, settings.comparison_period, codes)
-    named = join_on(group_sum(chosen, ["dor_id", "var_id"], "fact"), roads, ["dor_id"])
+    named = with_road_name(group_sum(chosen, ["dor_id", "var_id"], "fact"), roads)
     wide = pivot_sum(named, ["dor_name"], "var_id", "fact", codes=codes, labels=indicators)
     return wide.orderBy("dor_name")
 
@@ -135,7 +138,7 @@ def yearly_partials(facts: DataFrame, series: Sequence[str] = ()) -> DataFrame:
 def yearly_report(partials: DataFrame, roads: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """The cumulative and the average report side by side, from ``yearly_partials``."""
     by_name = (
-        join_on(partials, roads, ["dor_id"])
+        with_road_name(partials, roads)
         .groupBy(*series, "dor_name", "year")
         .agg(F.sum("fact").alias("fact"), F.sum("values").alias("values"))
     )

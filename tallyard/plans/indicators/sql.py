@@ -158,3 +158,17 @@ SELECT *, 0.6745::DOUBLE * (fact - median) / mad AS score
 FROM (SELECT *, median(abs(fact - median)) OVER (PARTITION BY unit_id, var_id, operiod) AS mad
       FROM centred)
 WHERE mad > 0 AND abs(score) > 3.5"""
+
+TOTALS_AS_KNOWN = f"""
+WITH arrivals AS (
+    SELECT *, strftime(loaded_at, '%Y-%m') AS loaded FROM ({ROAD_SERIES_FACTS})
+    WHERE unit_id IS NOT NULL AND loaded_at IS NOT NULL),
+months AS (SELECT DISTINCT var_id, operiod, dor_id, year, loaded AS as_of_month FROM arrivals),
+in_force AS (
+    FROM months JOIN arrivals USING (var_id, operiod, dor_id, year) WHERE loaded <= as_of_month
+    QUALIFY row_no = max(row_no) OVER (
+        PARTITION BY var_id, operiod, dor_id, unit_id, fact_date, as_of_month))
+SELECT var_id, operiod, dor_id, year, as_of_month,
+       count(*) FILTER (isfinite(fact)) AS value_count,
+       coalesce(sum(fact) FILTER (isfinite(fact)), 0) AS total
+FROM in_force GROUP BY ALL"""

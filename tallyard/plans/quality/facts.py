@@ -25,7 +25,7 @@ def unmapped_codes(facts: DataFrame, roads: DataFrame, indicators: DataFrame) ->
         .agg(F.sum("row_count").alias("row_count"), sum_or_zero("fact").alias("fact_total"))
     )
     entries = {
-        "road": roads.select(road_code().alias("code"), F.isnotnull("dor_name").alias("named")),
+        "road": roads.selectExpr("road_code AS code", "dor_name IS NOT NULL AS named"),
         "indicator": indicators.selectExpr("var_id AS code", "var_name IS NOT NULL AS named"),
     }
     keys = ["dictionary", "code"]

@@ -60,7 +60,7 @@ def validate_client_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheets whose headers depart from the task layout."""
     workbooks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks"))
-    return deliveries.header_drift(workbooks.records)
+    return deliveries.header_drift(workbooks.quarantine())
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
