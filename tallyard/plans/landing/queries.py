@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.pivots import unpivot
-from tallyard.plans.indicators.dictionaries import INDICATOR_ELEMENTS, ROAD_RECORD
+from tallyard.plans.indicators.dictionaries import INDICATOR_ELEMENTS
 from tallyard.plans.landing import conversions, job, tasks
 from tallyard.plans.landing.clients import CLIENT_LAYOUT
 from tallyard.plans.landing.staff import STAFF_FIELDS
+from tallyard.sinks.datasets import write_parquet
 from tallyard.sources.tables import read_table, read_tables
 from tallyard.sources.workbooks import read_workbooks
 from tallyard.sources.xml import read_xml
@@ -55,19 +56,31 @@ def land_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered sheets as one task table with English column names."""
     workbooks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks"))
-    return tasks.conform_tasks(workbooks.quarantine(new_folder(spark, "quarantine")))
+    return tasks.conform_tasks(workbooks.quarantine())
+
+
+def conform_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the task table with every delivered column; returns a row per filled cell."""
+    root = new_folder(spark, "all-columns")
+    workbooks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks"))
+    wide = tasks.conform_all_columns(workbooks.quarantine(f"{root}/quarantine"))
+    stored = write_parquet(wide, f"{root}/tasks")
+    cells = unpivot(stored, "column_name STRING", "cell_text", "STRING")
+    return cells.dropna(subset=["cell_text"]).select(
+        "file_no", "sheet_no", "sheet_row", "column_name", "date", "cell_text"
+    )
 
 
 def all_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing and the newly delivered tasks in one numbered table."""
     standing, workbooks = read_tables(spark, data_dir, "task_rows", "task_workbooks")
-    return job.combine_tasks(standing, tasks.read_task_rows(spark, workbooks).records)
+    return job.combine_tasks(standing, tasks.read_task_rows(spark, workbooks).quarantine())
 
 
 def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable edition of the indicator dictionary."""
     editions = read_xml(spark, read_table(spark, data_dir, "indicator_files"), INDICATOR_ELEMENTS)
-    return editions.quarantine(new_folder(spark, "quarantine"))
+    return editions.quarantine()
 
 
 def convert_parquet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +90,14 @@ def convert_parquet_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_avro_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The road dictionary's editions as their JSON copy holds them."""
+    """The road dictionary's editions as their JSON copy holds them.
+
+    The result has numbers for codes, so an edition with text codes is quarantined.
+    ``conversions.avro_to_json`` without a schema copies those too.
+    """
     root = new_folder(spark, "roads-json")
     files = read_table(spark, data_dir, "road_files")
     copy = conversions.avro_to_json(
-        spark, files, f"{root}/roads", f"{root}/quarantine", ROAD_RECORD
+        spark, files, f"{root}/roads", f"{root}/quarantine", "DOR_ID BIGINT, NAME STRING"
     )
     return copy.selectExpr("file_no", "record_no", "int(DOR_ID) AS dor_id", "NAME AS dor_name")

@@ -15,17 +15,18 @@ from tallyard.workspace import new_folder, stable_folder
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the staff files, typed but not cleaned."""
-    return read_staff(spark, read_table(spark, data_dir, "employee_files")).records
+    return read_staff(spark, read_table(spark, data_dir, "employee_files")).quarantine()
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every task workbook, untouched."""
-    return sheet_cells(read_workbooks(spark, read_table(spark, data_dir, "task_workbooks")).records)
+    intake = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks"))
+    return sheet_cells(intake.quarantine())
 
 
 def scan_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the road files, with the fields and types that the files declare."""
-    return read_avro(spark, read_table(spark, data_dir, "road_files")).records
+    return read_avro(spark, read_table(spark, data_dir, "road_files")).quarantine()
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

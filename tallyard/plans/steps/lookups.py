@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import joins
 from tallyard.operators.salting import Partners
+from tallyard.plans.indicators.dictionaries import read_periods, with_road_name
 from tallyard.plans.indicators.queries import read_facts, read_roads
 from tallyard.plans.warehouse import dimensions, orders
 from tallyard.plans.warehouse.queries import read_clients, read_shop_records
@@ -29,14 +30,15 @@ def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client records by line number, refusing a number that occurs twice."""
-    return joins.build_record_lookup(read_clients(spark, data_dir), ["line_no"])
+    """The other cells of each period record by its NAME, refusing a NAME that a file repeats."""
+    periods = read_periods(spark, read_table(spark, data_dir, "period_files")).quarantine()
+    return periods.selectExpr("code AS name", "to_json(cells) AS record")
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's road name; null for a road that the dictionary lacks."""
     facts = read_facts(spark, data_dir).select("row_no", "dor_id")
-    return joins.join_on(facts, read_roads(spark, data_dir), ["dor_id"])
+    return with_road_name(facts, read_roads(spark, data_dir)).drop("road_code")
 
 
 def resolve_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyard.plans.warehouse.export import SHEETS
 from tallyard.plans.warehouse.queries import dim_employee
 from tallyard.sources.fixed_width import drop_marker_lines
 from tallyard.sources.tables import read_table
-from tallyard.sources.workbooks import read_workbooks, sheet_rows
+from tallyard.sources.workbooks import ROW_COLUMNS, distinct_headers, read_workbooks, sheet_rows
 
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +32,15 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheet rows under their own headers, once those are stripped of white space."""
-    chunks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks")).records
-    return sheet_rows(chunks, {header: header for header in TASK_HEADERS}).drop("row_no")
+    chunks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks")).quarantine()
+    headers = distinct_headers(chunks, stripped=True)
+    names = columns.unique_names(headers, reserved=ROW_COLUMNS)
+    return sheet_rows(chunks, dict(zip(headers, names))).drop("row_no")
 
 
 def tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row's place, with its sheet's name as the business date."""
-    chunks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks")).records
+    chunks = read_workbooks(spark, read_table(spark, data_dir, "task_workbooks")).quarantine()
     return sheet_rows(chunks, {}).drop("row_no").withColumnRenamed("sheet_name", "date")
 
 

@@ -1,19 +1,33 @@
 """Jobs that read or write XLSX, Avro and XML, against plain readers of the same files."""
 
+import json
 import re
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from tallyard.plans.incremental import queries as incremental
 from tallyard.plans.indicators import queries as indicators
 from tallyard.plans.indicators import sql as indicators_sql
+from tallyard.plans.indicators.facts import name_delivered_roads
 from tallyard.plans.landing import queries as landing
 from tallyard.plans.landing import sql as landing_sql
+from tallyard.plans.landing.tasks import TASK_HEADERS
 from tallyard.plans.quality import queries as quality
-from tallyard.plans.steps import formats, rows
+from tallyard.plans.steps import formats, lookups, rows
 from tallyard.plans.warehouse import queries as warehouse
 from tallyard.plans.warehouse import sql as warehouse_sql
 from tests.support import files
-from tests.support.tables import assert_same_rows, assert_stacks_sql, database, replace_rows, tuples
+from tests.support.tables import (
+    assert_same_rows,
+    assert_stacks_sql,
+    database,
+    replace_rows,
+    tuples,
+    write_tables,
+)
 
 WAREHOUSE_SQL = {
     "dim_employee": warehouse_sql.DIM_EMPLOYEE,
@@ -115,9 +129,71 @@ def test_workbook_steps(spark, awkward_dir):
     tasks = files.raw_tasks(awkward_dir)
     assert_same_rows(formats.scan_workbooks(spark, awkward_dir), cells)
     assert_same_rows(rows.tag_source(spark, awkward_dir), [(*t[:3], t[11]) for t in tasks])
-    assert_same_rows(
-        rows.trim_headers(spark, awkward_dir), [(*t[:3], t[11], *t[3:11]) for t in tasks]
-    )
+
+
+def rows_by_stripped_header(data_dir: str) -> list[tuple]:
+    """(file_no, sheet_no, sheet_row, sheet name, cells by header) of every delivered row."""
+    found = []
+    for file_no, sheet_no, name, headers, sheet_rows in files.task_sheets(data_dir):
+        places = {text.strip(): column for column, text in reversed(headers.items())}
+        for number, row in enumerate(sheet_rows, start=2):
+            cells = {header: row.get(column) for header, column in places.items() if header}
+            found.append((file_no, sheet_no, number, name, cells))
+    return found
+
+
+def test_trimmed_headers_keep_every_column(spark, awkward_dir):
+    delivered = rows_by_stripped_header(awkward_dir)
+    headers = sorted({header for *_, cells in delivered for header in cells})
+    assert {"модель", "date", "ВИН"} < set(headers)
+    trimmed = rows.trim_headers(spark, awkward_dir)
+    assert [name.removesuffix("~2") for name in trimmed.columns[4:]] == headers
+    assert_same_rows(trimmed, [(*place, *map(cells.get, headers)) for *place, cells in delivered])
+
+
+def test_conform_all_columns(spark, data_dir):
+    expected = []
+    for *place, date, cells in rows_by_stripped_header(data_dir):
+        named = {TASK_HEADERS.get(header, header): text for header, text in cells.items()}
+        named |= {"price_of_repair": files.price(named.get("price_of_repair")), "date": None}
+        expected += [(*place, name, date, str(x)) for name, x in named.items() if x is not None]
+    assert_same_rows(landing.conform_all_columns(spark, data_dir), expected)
+
+
+def test_a_scan_leaves_its_unreadable_files_in_a_quarantine(spark, awkward_dir, caplog):
+    with caplog.at_level("INFO", "tallyard.sources.files"):
+        formats.scan_json_array(spark, awkward_dir)
+    assert spark.read.parquet(caplog.records[-1].args[0]).count() == 5
+
+
+def test_period_records_by_name(spark, awkward_dir, tmp_path):
+    records = tuples(lookups.build_record_lookup(spark, awkward_dir))
+    assert {name: json.loads(record) for name, record in records} == {
+        "H": {"DESCRIPTION": 'месяц, "основной"\nучёт', "OLD": "1"},
+        "P": {"DESCRIPTION": " новый "},
+        "P ": {"DESCRIPTION": "иной"},
+    }
+    repeated = write_tables(tmp_path, period_files=[(1, "periods.csv", "NAME,N\nH,1\nH,2\n")])
+    with pytest.raises(Exception, match="not unique"):
+        lookups.build_record_lookup(spark, repeated).collect()
+
+
+def test_road_codes_may_be_numbers_or_text_in_any_file(spark, tmp_path):
+    fields = [{"name": name, "type": "string"} for name in ("DOR_ID", "NAME")]
+    records = [{"DOR_ID": code, "NAME": f"road {code}"} for code in ("017", "8K", "")]
+    lettered = files.avro_file(spark, {"type": "record", "name": "r", "fields": fields}, records)
+    numbered = files.road_file(spark, [(1, "North"), (17, "replaced")])
+    files.write_files(tmp_path, {"roads/1": numbered, "roads/2": lettered, "facts/4": b"PAR1 cut"})
+    for name, codes in enumerate([[17, 0], ["1", "8K"], [1.0, None]], start=1):
+        rest = {"DATE": "2003-01-31", "VAR_ID": 7, "OPERIOD": "H", "fact": 1}
+        export = pa.Table.from_pylist([rest | {"DOR_ID": code} for code in codes])
+        pq.write_table(export, tmp_path / "facts" / str(name))
+    named = name_delivered_roads(spark, *(str(tmp_path / x) for x in ("facts", "roads", "bad")))
+    assert [row[1:3] for row in sorted(tuples(named))] == [
+        *(("017", "road 017"), ("000", None), ("001", "North"), ("08K", "road 8K")),
+        *(("001", "North"), (None, None)),
+    ]
+    assert pq.read_table(tmp_path / "bad" / "facts")["body"].to_pylist() == [b"PAR1 cut"]
 
 
 def test_build_warehouse(spark, data_dir):
