@@ -1,5 +1,7 @@
 """Building all seven warehouse tables, and publishing them together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.salting import Partners
@@ -9,7 +11,7 @@ from tallyard.plans.landing.tasks import read_task_rows
 from tallyard.plans.warehouse import dimensions, orders
 from tallyard.plans.warehouse.export import export_warehouse
 from tallyard.sinks.store import TableStore
-from tallyard.sources.files import Source, fingerprints, read_files
+from tallyard.sources.files import Source
 from tallyard.sources.fixed_width import read_lines
 from tallyard.workspace import Save, materialize, run_together, save_temporarily
 
@@ -22,38 +24,41 @@ WAREHOUSE_TABLES = (
     "dim_operation",
     "fact_order",
 )
+STAFF_LOOKUP, OWNER_LOOKUP = "lookup_staff", "lookup_owners"
 
 
 def build_tables(
     tasks: DataFrame, employees: DataFrame, clients: DataFrame, save: Save = save_temporarily
 ) -> dict[str, DataFrame]:
-    """Compute each table once, from the saved tables it refers to, and return all by name."""
-
-    def client_side() -> tuple[DataFrame, Partners]:
-        members = save("dim_client", dimensions.dim_client(clients))
-        return members, orders.owners_by_vin(clients, members)
+    """Compute each table once, from the saved tables it refers to, and return all by name.
 
-    def order_side() -> dict[str, DataFrame]:
-        (members, owners), staff, operations = run_together(
-            tasks.sparkSession,
-            client_side,
-            lambda: orders.staff_by_surname(employees),
-            lambda: save("dim_operation", dimensions.dim_operation(tasks)),
-        )
-        facts = save("fact_order", orders.fact_order(tasks, staff, owners, operations))
-        return {"dim_client": members, "dim_operation": operations, "fact_order": facts}
+    The two lookups that match tasks to mechanics and owners are saved too, for later loads.
+    """
+    spark, tables = tasks.sparkSession, {}
 
-    def car_side() -> dict[str, DataFrame]:
-        makers = save("dim_manufacturer", dimensions.dim_manufacturer(tasks))
-        models = save("dim_model", dimensions.dim_model(tasks, makers))
-        cars = save("dim_car", dimensions.dim_car(tasks, models))
-        return {"dim_manufacturer": makers, "dim_model": models, "dim_car": cars}
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        tables[name] = save(name, rows)
+        return tables[name]
 
-    def staff_side() -> dict[str, DataFrame]:
-        return {"dim_employee": save("dim_employee", dimensions.dim_employee(employees))}
+    def client_side() -> Partners:
+        members = publish("dim_client", dimensions.dim_client(clients))
+        return orders.owners_by_vin(clients, members, partial(save, OWNER_LOOKUP))
 
-    sides = run_together(tasks.sparkSession, order_side, car_side, staff_side)
-    tables = {name: rows for side in sides for name, rows in side.items()}
+    owners, staff, numbered, _ = run_together(
+        spark,
+        client_side,
+        lambda: orders.staff_by_surname(employees, partial(save, STAFF_LOOKUP)),
+        lambda: dimensions.task_dimensions(tasks),
+        lambda: publish("dim_employee", dimensions.dim_employee(employees)),
+    )
+    operations, models = numbered["dim_operation"], numbered["dim_model"]
+    run_together(
+        spark,
+        lambda: publish("fact_order", orders.fact_order(tasks, staff, owners, operations)),
+        lambda: publish("dim_car", dimensions.dim_car(tasks, publish("dim_model", models))),
+        lambda: publish("dim_manufacturer", numbered["dim_manufacturer"]),
+        lambda: publish("dim_operation", operations),
+    )
     return {name: tables[name] for name in WAREHOUSE_TABLES}
 
 
@@ -71,15 +76,14 @@ def build_warehouse(
     run; equal input gives equal ids. Unreadable files go to the ``quarantine_*`` tables.
     With ``export_to``, the published tables are also written there as workbooks.
     """
-    files = read_files(spark, workbooks)
     lines, employees, tasks = run_together(
         spark,
         lambda: materialize(parse_clients(read_lines(spark, clients))),
         lambda: read_staff(spark, staff),
-        lambda: read_task_rows(spark, files).materialized(),
+        lambda: read_task_rows(spark, workbooks).materialized(),
     )
     bookkeeping = {
-        "seen_workbooks": fingerprints(files),
+        "seen_workbooks": tasks.fingerprints,
         "quarantine_workbooks": tasks.rejected,
         "quarantine_staff": employees.rejected,
     }

@@ -4,11 +4,15 @@ The numbered ones take the ``known`` rows of a stored dimension, and then return
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyard.functions.text import split_full_name
 from tallyard.operators.dimensions import latest_ids, number_members
 from tallyard.operators.joins import join_on
+from tallyard.operators.ordered import with_total_before
+from tallyard.operators.salting import salted_join_for
 from tallyard.plans.landing.staff import STAFF_FIELDS, clean_names
+from tallyard.workspace import materialize
 
 EMPLOYEE_COLUMNS = ("emp_num", "last_name", "first_name", "patronymic", "coeff")
 CLIENT_KEY = ("passport", "license", "last_name", "first_name", "patronymic")
@@ -29,9 +33,31 @@ def client_rows(clients: DataFrame) -> DataFrame:
     return clients.select("line_no", "passport", "license", *split_full_name("full_client_name"))
 
 
-def dim_client(clients: DataFrame) -> DataFrame:
+def dim_client(clients: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """A member per passport, licence and name; owning several cars does not add members."""
-    return number_members(client_rows(clients), CLIENT_KEY, "line_no").select("id", *CLIENT_KEY)
+    members = number_members(client_rows(clients), CLIENT_KEY, "line_no", known)
+    return members.select("id", *CLIENT_KEY)
+
+
+def task_dimensions(tasks: DataFrame) -> dict[str, DataFrame]:
+    """The manufacturer, model and operation dimensions, found and numbered in one pass."""
+    members = [["manufacturer"], ["manufacturer", "model"], ["operation"]]
+    kind = "CASE 0 WHEN grouping(model) THEN 'model' WHEN grouping(operation) THEN 'operation'"
+    firsts = tasks.groupingSets(members, "manufacturer", "model", "operation").agg(
+        F.expr(f"{kind} ELSE 'manufacturer' END AS kind"), F.min("row_no").alias("row_no")
+    )
+    numbered = materialize(with_total_before(firsts, "earlier", F.lit(1), "row_no", ["kind"]))
+
+    def dimension(name: str, *more: str) -> DataFrame:
+        own = numbered.where(F.col("kind") == name)
+        return own.selectExpr(f"{name} AS name", "earlier + 1 AS id", *more)
+
+    makers = dimension("manufacturer")
+    return {
+        "dim_manufacturer": makers,
+        "dim_model": _with_manufacturer_id(dimension("model", "manufacturer"), makers),
+        "dim_operation": dimension("operation"),
+    }
 
 
 def dim_manufacturer(tasks: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -50,15 +76,16 @@ def model_numbers(tasks: DataFrame, known: DataFrame | None = None) -> DataFrame
     return number_members(pairs, ["name", "manufacturer"], "row_no", known)
 
 
-def dim_model(
-    tasks: DataFrame, manufacturers: DataFrame, known: DataFrame | None = None
-) -> DataFrame:
-    """The ``model_numbers``, linked to the manufacturer dimension."""
-    parents = manufacturers.selectExpr("name AS manufacturer", "id AS manufacturer_id")
-    if known is not None:
-        known = join_on(known, parents, ["manufacturer_id"])
-    linked = join_on(model_numbers(tasks, known), parents, ["manufacturer"], match_nulls=True)
-    return linked.select("id", "name", "manufacturer_id")
+def dim_model(tasks: DataFrame) -> DataFrame:
+    """A member per model and manufacturer, with the id that ``dim_manufacturer`` gives that."""
+    return task_dimensions(tasks.withColumn("operation", F.lit("")))["dim_model"]
+
+
+def new_models(tasks: DataFrame, manufacturers: DataFrame, known: DataFrame) -> DataFrame:
+    """The members that the tasks add to the ``known`` rows of ``dim_model``."""
+    names = manufacturers.selectExpr("name AS manufacturer", "id AS manufacturer_id")
+    added = model_numbers(tasks, join_on(known, names, ["manufacturer_id"]))
+    return _with_manufacturer_id(added, manufacturers)
 
 
 def dim_car(tasks: DataFrame, models: DataFrame) -> DataFrame:
@@ -67,9 +94,10 @@ def dim_car(tasks: DataFrame, models: DataFrame) -> DataFrame:
     The model is found by name alone: where manufacturers share a name, the pair that appeared
     last gets every car. ``dim_car_composite_key`` does not confuse them.
     """
-    cars = tasks.selectExpr("vin", "manufacture_year", "model AS name").distinct()
+    cars = tasks.selectExpr("vin", "manufacture_year", "model AS name")
     by_name = latest_ids(models, "name", "model_id")
-    return join_on(cars, by_name, ["name"], match_nulls=True).drop("name")
+    join = salted_join_for(cars, ["name"], deal_by=["vin"])
+    return join(cars.distinct(), by_name, ["name"], match_nulls=True).drop("name")
 
 
 def dim_car_composite_key(tasks: DataFrame, models: DataFrame) -> DataFrame:
@@ -77,14 +105,21 @@ def dim_car_composite_key(tasks: DataFrame, models: DataFrame) -> DataFrame:
 
     ``models`` comes from ``model_numbers``.
     """
-    cars = tasks.selectExpr("vin", "manufacture_year", "model AS name", "manufacturer").distinct()
+    cars = tasks.selectExpr("vin", "manufacture_year", "model AS name", "manufacturer")
     by_name = latest_ids(models, "name", "name_only_model_id")
     both_ids = join_on(models, by_name, ["name"], match_nulls=True)
-    return join_on(cars, both_ids, ["name", "manufacturer"], match_nulls=True).selectExpr(
+    join = salted_join_for(cars, ["name"], deal_by=["vin"])
+    return join(cars.distinct(), both_ids, ["name", "manufacturer"], match_nulls=True).selectExpr(
         "vin", "manufacture_year", "id AS model_id", "name_only_model_id"
     )
 
 
+def _with_manufacturer_id(models: DataFrame, manufacturers: DataFrame) -> DataFrame:
+    parents = manufacturers.selectExpr("name AS manufacturer", "id AS manufacturer_id")
+    linked = join_on(models, parents, ["manufacturer"], match_nulls=True)
+    return linked.select("id", "name", "manufacturer_id")
+
+
 def _named_members(tasks: DataFrame, column: str, known: DataFrame | None) -> DataFrame:
     names = tasks.selectExpr("row_no", f"{column} AS name")
     return number_members(names, ["name"], "row_no", known).select("name", "id")

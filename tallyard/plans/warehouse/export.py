@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.operators.dimensions import latest_ids
 from tallyard.operators.joins import join_on
+from tallyard.operators.salting import salted_join_for
 from tallyard.sinks.workbooks import Sheet, export_workbooks
 from tallyard.workspace import materialize
 
@@ -70,7 +71,8 @@ def split_by_date(warehouse: Mapping[str, DataFrame], tasks: DataFrame) -> dict[
     facts = warehouse["fact_order"].selectExpr("date AS workbook", "*")
     seen = tasks.selectExpr("sheet_name AS workbook", "vin", "manufacture_year", "model AS name")
     model_ids = latest_ids(warehouse["dim_model"], "name", "model_id")
-    cars = materialize(join_on(seen.distinct(), model_ids, ["name"], match_nulls=True).drop("name"))
+    join = salted_join_for(seen, ["name"], deal_by=["vin", "workbook"])
+    cars = materialize(join(seen.distinct(), model_ids, ["name"], match_nulls=True).drop("name"))
     models = used_by(cars, "model_id", "dim_model")
     return {
         "dim_employee": used_by(facts, "emp_num", "dim_employee", key="emp_num"),

@@ -14,7 +14,7 @@ from tallyard.functions.numbers import all_digits_price
 from tallyard.functions.text import drop_abbreviations
 from tallyard.operators.dimensions import latest_ids
 from tallyard.operators.joins import join_on
-from tallyard.operators.salting import Join, Partners, salted_join_for
+from tallyard.operators.salting import Join, Partners, Store, salted_join_for
 from tallyard.workspace import materialize
 
 FACT_COLUMNS = ("client_id", "operation_id", "emp_num", "vin", "date", "hours", "price")
@@ -48,20 +48,24 @@ def identifiable_staff(employees: DataFrame) -> DataFrame:
     return staff_surnames(employees).where("surname != '' AND emp_num IS NOT NULL").distinct()
 
 
-def staff_by_surname(employees: DataFrame) -> Partners:
+def staff_by_surname(employees: DataFrame, store: Store = materialize) -> Partners:
     """An ``emp_num`` per staff record. A missing surname matches a missing master."""
-    return Partners(staff_surnames(employees), "surname", match_nulls=True)
+    return Partners(staff_surnames(employees), "surname", match_nulls=True, store=store)
 
 
-def owners_by_vin(clients: DataFrame, dim_client: DataFrame) -> Partners:
-    """A ``client_id`` per client line: the highest id that the line's passport has.
-
-    Resolving passports here, before the join with the tasks, spares the facts a shuffle.
-    """
+def owner_rows(clients: DataFrame, dim_client: DataFrame) -> DataFrame:
+    """``vin``, ``passport`` and ``client_id`` per client line: its passport's highest id."""
     ids = latest_ids(dim_client, "passport", "client_id")
     join = salted_join_for(clients, ["passport"], deal_by=["line_no"])
-    resolved = join(clients, ids, ["passport"], match_nulls=True)
-    return Partners(resolved.select("vin", "client_id"), "vin")
+    return join(clients, ids, ["passport"], match_nulls=True).select("vin", "passport", "client_id")
+
+
+def owners_by_vin(
+    clients: DataFrame, dim_client: DataFrame, store: Store = materialize
+) -> Partners:
+    """The ``owner_rows`` by VIN. Resolving passports first spares the facts a shuffle."""
+    rows = owner_rows(clients, dim_client)
+    return Partners(rows, "vin", store=lambda owners: store(owners).drop("passport"))
 
 
 def with_operation_id(lines: DataFrame, dim_operation: DataFrame, join: Join) -> DataFrame:
@@ -94,11 +98,10 @@ def fact_order_many_to_one(
     """
     mechanics = _sole_match(identifiable_staff(employees), "surname", "emp_num", "employee_matches")
     ownership = clients.where("vin != '' AND passport != ''").select("vin", "passport").distinct()
-    owners = join_on(
-        _sole_match(ownership, "vin", "passport", "owner_matches"),
-        latest_ids(dim_client, "passport", "client_id"),
-        ["passport"],
-    )
+    # Passports are resolved before cars lose theirs for having several, so no null key is joined.
+    by_passport = salted_join_for(clients, ["passport"], deal_by=["vin"])
+    resolved = by_passport(ownership, latest_ids(dim_client, "passport", "client_id"), ["passport"])
+    owners = _sole_match(resolved, "vin", "client_id", "owner_matches")
     lines = order_lines(tasks)
     join = order_line_join(lines)
     keyed = with_operation_id(lines, dim_operation, join)

@@ -43,8 +43,7 @@ def dim_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models, each with its manufacturer's id."""
-    tasks = read_table(spark, data_dir, "task_rows")
-    return dimensions.dim_model(tasks, dimensions.dim_manufacturer(tasks))
+    return dimensions.dim_model(read_table(spark, data_dir, "task_rows"))
 
 
 def dim_car(spark: SparkSession, data_dir: str) -> DataFrame:
