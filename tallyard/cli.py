@@ -10,22 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators.constraints import count_rows
 from tallyard.plans.incremental.employees import upsert_employees
+from tallyard.plans.incremental.history import load_client_files
 from tallyard.plans.incremental.warehouse import append_workbooks
 from tallyard.plans.indicators.build import REPORT_TABLES, build_reports, export_reports
 from tallyard.plans.indicators.dictionaries import load_dictionaries
 from tallyard.plans.indicators.facts import read_fact_dataset
 from tallyard.plans.indicators.queries import read_roads
 from tallyard.plans.indicators.reports import ReportSettings
-from tallyard.plans.landing.clients import parse_clients
 from tallyard.plans.landing.conversions import avro_to_json, parquet_to_csv
 from tallyard.plans.landing.job import land_sources
-from tallyard.plans.landing.staff import read_staff
 from tallyard.plans.warehouse.build import build_warehouse
 from tallyard.plans.warehouse.queries import read_shop_records
 from tallyard.session import build_session
 from tallyard.sinks.datasets import write_parquet
 from tallyard.sinks.store import TableStore
-from tallyard.sources.fixed_width import read_lines
 from tallyard.streaming import indicators, shops
 from tallyard.streaming.runner import catch_up, read_file_inbox, read_inbox
 
@@ -67,11 +65,16 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add the workbooks that a published warehouse has not seen."""
-    employees = read_staff(spark, args.staff).records
-    clients = parse_clients(read_lines(spark, args.clients))
+    """Add unseen workbooks to a published warehouse, after any new staff and clients."""
     store = TableStore(spark, args.output)
-    return count_rows(append_workbooks(store, args.workbooks, employees, clients))
+    return count_rows(append_workbooks(store, args.workbooks, args.staff, args.clients))
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add client files to the versioned history of names and licences."""
+    store = TableStore(spark, args.output)
+    load_client_files(store, args.clients)
+    return count_rows(store.read_all())
 
 
 def _upsert_staff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,7 +85,8 @@ def _upsert_staff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the four indicator reports."""
     settings = ReportSettings(**{f.name: getattr(args, f.name) for f in fields(ReportSettings)})
-    facts = read_fact_dataset(spark, args.facts, args.date_pattern)
+    delivered = read_fact_dataset(spark, args.facts, args.date_pattern)
+    facts = delivered.quarantine(f"{args.output}/quarantine_fact_files")
     store = build_reports(spark, facts, args.roads, args.indicators, args.output, settings)
     if args.xlsx:
         export_reports(store.read_all(REPORT_TABLES), args.xlsx)
@@ -159,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, *deliveries)
     warehouse = command("warehouse", _warehouse, *deliveries)
     warehouse.add_argument("--xlsx", help="folder for a workbook per business date")
-    command("append", _append, *deliveries)
+    append = command("append", _append, "workbooks")
+    for optional in ("clients", "staff"):
+        append.add_argument(f"--{optional}", help=_PATHS[optional])
+    command("history", _history, "clients")
     command("upsert-staff", _upsert_staff, "staff")
 
     reports = command("reports", _reports, "facts", "roads", "indicators")

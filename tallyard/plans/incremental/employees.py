@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyard.operators.aggregates import last_per_key
 from tallyard.operators.joins import join_on
 from tallyard.plans.landing.staff import read_staff
+from tallyard.plans.warehouse.build import STAFF_LOOKUP
 from tallyard.plans.warehouse.dimensions import EMPLOYEE_COLUMNS, employee_rows
+from tallyard.plans.warehouse.orders import staff_surnames
 from tallyard.sinks.store import TableStore
 from tallyard.sources.files import Source
 
@@ -14,8 +16,9 @@ from tallyard.sources.files import Source
 def upsert_employees(store: TableStore, deliveries: Source) -> DataFrame:
     """Merge staff files into ``dim_employee``; returns its rows, each with the merge's ``action``.
 
-    The last record of an emp_num replaces all stored rows with that number. Unreadable files and
-    records without a number are added to the ``quarantine_staff*`` tables.
+    The last record of an emp_num replaces all stored rows with that number, and later tasks are
+    matched against new mechanics too. Unreadable files and records without a number are added to
+    the ``quarantine_staff*`` tables.
     """
     intake = read_staff(store.spark, deliveries)
     numbered = employee_rows(intake.records).where("emp_num IS NOT NULL")
@@ -24,6 +27,7 @@ def upsert_employees(store: TableStore, deliveries: Source) -> DataFrame:
         merged = change.replace("employee_merge", _merge(change.read("dim_employee"), latest))
         change.together(
             lambda: change.replace("dim_employee", merged.drop("action")),
+            lambda: change.append_new(STAFF_LOOKUP, staff_surnames(latest)),
             lambda: change.append_new("quarantine_staff", intake.rejected),
             lambda: change.append_new(
                 "quarantine_staff_records", intake.records.where("emp_num IS NULL")

@@ -1,41 +1,51 @@
 """A versioned history of each passport's name and licence (a type 2 dimension)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import join_on
 from tallyard.operators.ordered import with_previous, with_total_before
+from tallyard.operators.salting import salted_join_for
 from tallyard.operators.skew import by_group_size
-from tallyard.sinks.store import TableStore
+from tallyard.plans.landing.clients import CLIENT_LAYOUT, parse_clients
+from tallyard.sinks.store import TableStore, Transaction
+from tallyard.sources.fixed_width import read_lines
 from tallyard.workspace import materialize
 
 _VERSION_COLUMNS = ("passport", "version_no", "full_client_name", "license", "from_line_no")
 
 
 def update_client_history(store: TableStore, clients: DataFrame) -> None:
-    """Add the client lines that follow those already loaded; earlier ones are taken as repeats.
+    """Add client lines whose numbers continue those already loaded.
+
+    Lines that were loaded before may come again. Any other line with an earlier number fails the
+    job, since its place in the history is gone; use ``load_client_files`` for deliveries that are
+    each numbered from 1.
 
     Closed versions never change, so they are only appended to ``closed_versions``. Just
     ``current_versions`` is read and rewritten.
     """
-    loaded = store.note("last_line_no")
-    if loaded is not None:
+    if (loaded := store.note("last_line_no")) is not None:
+        _refuse_unseen(store, clients.where(F.col("line_no") <= loaded))
         clients = clients.where(F.col("line_no") > loaded)
-    (last_line_no,) = clients.agg(F.max("line_no")).first()
-    # A line can open one version. A stored current version stands for all that came before it.
-    lines = clients.where("passport != ''").selectExpr(
-        "passport", "1 AS version_no", "full_client_name", "license", "line_no AS from_line_no"
+    with store.transaction() as change:
+        _add_lines(change, clients)
+
+
+def load_client_files(store: TableStore, folder: str) -> None:
+    """Add the files of a folder, numbering their lines on from those already loaded.
+
+    ``loaded_files`` records each file by name and content, and one that is in it is skipped.
+    """
+    lines = materialize(parse_clients(read_lines(store.spark, folder), keep=["file_name"]))
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"), F.sum(_content().cast("decimal(20,0)")).alias("checksum")
     )
     with store.transaction() as change:
-        events = change.read("current_versions", like=lines).unionByName(lines)
-        versions = materialize(by_group_size(events, ["passport"], _versions))
-        change.together(
-            lambda: change.append("closed_versions", versions.where("to_line_no IS NOT NULL")),
-            lambda: change.replace(
-                "current_versions", versions.where("to_line_no IS NULL").drop("to_line_no")
-            ),
-        )
-        change.set_note("last_line_no", loaded if last_line_no is None else last_line_no)
+        join = salted_join_for(lines, ["file_name"], deal_by=["line_no"])
+        new = join(lines, change.append_new("loaded_files", files), ["file_name"], "left_semi")
+        continued = F.col("line_no") + change.note("last_line_no", 0)
+        _add_lines(change, new.withColumn("line_no", continued))
 
 
 def read_client_history(store: TableStore) -> DataFrame:
@@ -45,6 +55,41 @@ def read_client_history(store: TableStore) -> DataFrame:
     return closed.unionByName(current, allowMissingColumns=True)
 
 
+def _content() -> Column:
+    return F.xxhash64(*CLIENT_LAYOUT.fields)
+
+
+def _fingerprints(clients: DataFrame) -> DataFrame:
+    return clients.select("line_no", _content().alias("content"))
+
+
+def _refuse_unseen(store: TableStore, earlier: DataFrame) -> None:
+    (first,) = earlier.agg(F.min("line_no")).first()
+    if first is None:
+        return
+    known = store.read("loaded_lines").where(F.col("line_no") >= first)
+    if unseen := _fingerprints(earlier).join(known, known.columns, "left_anti").first():
+        raise ValueError(f"Line {unseen.line_no} is new, but later lines are already loaded")
+
+
+def _add_lines(change: Transaction, clients: DataFrame) -> None:
+    # A line can open one version. A stored current version stands for all that came before it.
+    lines = clients.where("passport != ''").selectExpr(
+        "passport", "1 AS version_no", "full_client_name", "license", "line_no AS from_line_no"
+    )
+    events = change.read("current_versions", like=lines).unionByName(lines)
+    versions = materialize(by_group_size(events, ["passport"], _versions))
+    loaded, *_ = change.together(
+        lambda: change.append("loaded_lines", _fingerprints(clients)),
+        lambda: change.append("closed_versions", versions.where("to_line_no IS NOT NULL")),
+        lambda: change.replace(
+            "current_versions", versions.where("to_line_no IS NULL").drop("to_line_no")
+        ),
+    )
+    if (last_line_no := loaded.agg(F.max("line_no")).first()[0]) is not None:
+        change.set_note("last_line_no", last_line_no)
+
+
 def _versions(events: DataFrame, small_groups: bool) -> DataFrame:
     in_order = {"order_by": "from_line_no", "keys": ["passport"], "small_groups": small_groups}
     details = F.struct("full_client_name", "license")

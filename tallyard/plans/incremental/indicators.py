@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.dates import month_index
 from tallyard.operators.aggregates import group_sum, last_per_key, with_period_total
 from tallyard.operators.columns import stack_tables
-from tallyard.operators.joins import join_on
-from tallyard.plans.indicators.dictionaries import read_indicator_names, read_road_names, road_code
-from tallyard.plans.indicators.facts import ROAD_SERIES, VALUE_KEY, complete
+from tallyard.operators.joins import join_on, probe
+from tallyard.plans.indicators.dictionaries import read_indicator_names, read_road_names
+from tallyard.plans.indicators.facts import ROAD_SERIES, UNIT_SERIES, VALUE_KEY, complete
 from tallyard.sinks.store import TableStore
 from tallyard.sources.files import Source
-from tallyard.workspace import run_together
+from tallyard.workspace import materialize, run_together
 
 YEARLY_KEY = (*ROAD_SERIES, "year")
 
@@ -18,19 +19,24 @@ YEARLY_KEY = (*ROAD_SERIES, "year")
 def merge_revisions(store: TableStore, batch: DataFrame) -> None:
     """Merge facts into ``latest_values``, which keeps the highest ``row_no`` of each value.
 
-    That rule makes the order of batches irrelevant and a replay harmless. Only the years that
-    the batch touches are rewritten. Rows with an incomplete key go to ``quarantine_facts``.
+    That rule makes the order of batches irrelevant and a replay harmless. The table is sharded by
+    month and series, and only shards in which a stored value is revised are rewritten; new values
+    are appended. Rows with an incomplete key go to ``quarantine_facts``.
     """
-    year = F.year("fact_date")
     keyed = complete(batch, *VALUE_KEY).select(*VALUE_KEY, "row_no", "dor_id", "fact")
     keyless = batch.where(" OR ".join(f"{column} IS NULL" for column in VALUE_KEY))
 
     with store.transaction() as change:
 
         def merge() -> None:
-            candidates = change.read_shards("latest_values", keyed, year).unionByName(keyed)
-            latest = last_per_key(candidates, VALUE_KEY, ["row_no"])
-            change.replace_shards("latest_values", latest, year)
+            latest = materialize(last_per_key(keyed, VALUE_KEY, ["row_no"]))
+            shard = change.spread("latest_values", latest, UNIT_SERIES, month_index("fact_date"))
+            stored = change.read_shards("latest_values", latest, shard)
+            known = stored.selectExpr(*VALUE_KEY, "row_no AS known")
+            compared = probe(latest, known, VALUE_KEY, "left")
+            newer = materialize(compared.where("known IS NULL OR row_no > known"))
+            change.delete("latest_values", newer.where("known IS NOT NULL"), VALUE_KEY, shard)
+            change.append("latest_values", newer.drop("known"), shard)
 
         change.together(merge, lambda: change.append_new("quarantine_facts", keyless, ["row_no"]))
 
@@ -38,7 +44,7 @@ def merge_revisions(store: TableStore, batch: DataFrame) -> None:
 def dictionary_labels(roads: DataFrame, indicators: DataFrame) -> DataFrame:
     """The road and indicator lookups as one table of ``dictionary``, ``code`` and ``label``."""
     entries = {
-        "road": roads.select(road_code(), "dor_name").toDF("code", "label"),
+        "road": roads.toDF("code", "label"),
         "indicator": indicators.toDF("code", "label"),
     }
     return stack_tables(entries, "dictionary").where("code != ''")
@@ -85,8 +91,9 @@ def refresh_yearly_totals(store: TableStore, increment: DataFrame, batch_id: str
     every later one; exactly those rows are upserted, and also kept as ``last_refresh`` with the
     running total they had before.
     """
-    applied = store.note("applied_batches", [])
-    if batch_id in applied:
+    marker = store.spark.range(0, 1, 1, 1).select(F.lit(batch_id).alias("batch_id"))
+    applied = store.read("applied_batches", like=marker)
+    if not applied.where(F.col("batch_id") == batch_id).isEmpty():
         return
     added = group_sum(complete(increment, *ROAD_SERIES, "fact_date"), YEARLY_KEY, "fact")
     with store.transaction() as change:
@@ -94,7 +101,7 @@ def refresh_yearly_totals(store: TableStore, increment: DataFrame, batch_id: str
         refreshed = change.replace("last_refresh", _refreshed_rows(stored, added))
         totals = refreshed.drop("previous_cumulative_sum")
         change.upsert("yearly_totals", totals, YEARLY_KEY, F.col("year"))
-        change.set_note("applied_batches", [*applied, batch_id])
+        change.append("applied_batches", marker)
 
 
 def _refreshed_rows(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.columns import stack_tables
 from tallyard.operators.ordered import position_slices
-from tallyard.plans.incremental import employees, history, indicators, warehouse
+from tallyard.plans.incremental import employees, history, indicators, sheets, warehouse
 from tallyard.plans.indicators.queries import read_facts, read_indicators, read_roads
 from tallyard.plans.landing.clients import parse_clients
 from tallyard.plans.warehouse.build import build_tables
@@ -42,10 +42,19 @@ def append_warehouse_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.transaction() as change:
         build_tables(tasks, staff, clients, change.replace)
     workbooks = read_table(spark, data_dir, "task_workbooks")
-    added = warehouse.append_workbooks(store, workbooks, staff, clients)
+    added = warehouse.append_workbooks(store, workbooks)
     return stack_tables(added, "table_name", _ADDED_COLUMNS)
 
 
+def replace_resent_sheets(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Load the workbooks in several batches, each sheet replacing its earlier versions."""
+    tasks = read_table(spark, data_dir, "task_rows")
+    store = TableStore(spark, new_folder(spark, "current-sheets"))
+    for load in range(loads):
+        sheets.load_sheets(store, tasks.where(F.pmod(F.xxhash64("workbook"), F.lit(loads)) == load))
+    return store.read("tasks").select(*tasks.columns)
+
+
 def merge_indicator_revisions(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Merge the facts, in several loads, into a table of each value's latest revision."""
     store = TableStore(spark, new_folder(spark, "latest-values"))

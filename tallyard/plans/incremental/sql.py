@@ -49,3 +49,8 @@ SELECT var_id, operiod, dor_id, year, fact, sum(fact) OVER so_far AS cumulative_
 FROM yearly
 WINDOW so_far AS (PARTITION BY var_id, operiod, dor_id ORDER BY year)
 QUALIFY bool_or(has_new) OVER so_far"""
+
+LATEST_SHEET_VERSIONS = r"""
+FROM task_rows
+QUALIFY workbook = arg_max(workbook, row_no) OVER (
+    PARTITION BY regexp_replace(workbook, '_v[0-9]+\.xlsx$', '.xlsx'), sheet_name)"""

@@ -1,63 +1,110 @@
-"""Adding newly delivered workbooks to a published warehouse."""
+"""Adding new deliveries to a published warehouse, at a cost that follows their size."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyard.operators.joins import join_on
+from tallyard.operators.dimensions import latest_ids
+from tallyard.operators.joins import broadcast_if_few, join_on, probe
+from tallyard.operators.salting import Partners, look_up
+from tallyard.plans.landing.clients import parse_clients
+from tallyard.plans.landing.staff import read_staff
 from tallyard.plans.landing.tasks import read_task_rows
 from tallyard.plans.warehouse import dimensions, orders
+from tallyard.plans.warehouse.build import OWNER_LOOKUP, STAFF_LOOKUP
 from tallyard.sinks.store import TableStore, Transaction
-from tallyard.sources.files import Source, fingerprints, read_files, unseen_files
+from tallyard.sources.files import Source, read_files
+from tallyard.sources.fixed_width import read_lines
+from tallyard.workspace import materialize
 
 
 def append_workbooks(
-    store: TableStore, workbooks: Source, employees: DataFrame, clients: DataFrame
+    store: TableStore, workbooks: Source, staff: Source | None = None, clients: Source | None = None
 ) -> dict[str, DataFrame]:
-    """Load the workbooks not seen before, in one commit; returns the rows added, by table.
+    """Load the workbooks not seen before, in one commit; returns the rows they added, by table.
 
     Afterwards the warehouse equals a full build over the earlier tasks followed by these: ids
-    stay, new members continue the numbering, and stored facts are neither read nor rewritten.
+    stay, new members continue the numbering, and stored facts stay as they are.
     ``seen_workbooks`` records each file by name and content, so a repaired file loads again.
+
+    Tasks are matched against the stored mechanics and owners. Pass ``staff`` or ``clients`` to add
+    the new ones among them first; facts that are already stored keep their keys.
     """
     files = read_files(store.spark, workbooks)
-    new_files = unseen_files(files, store.read("seen_workbooks", like=fingerprints(files)))
-    intake = read_task_rows(store.spark, new_files).materialized()
+    if "seen_workbooks" in store.names():
+        files = files.unseen(store.read("seen_workbooks"))
+    intake = read_task_rows(store.spark, files).materialized()
     with store.transaction() as change:
+        if staff is not None:
+            _add_staff(change, staff)
+        if clients is not None:
+            _add_clients(change, clients)
         cars, facts, *_ = change.together(
             lambda: _add_cars(change, intake.records),
-            lambda: _add_orders(change, intake.records, employees, clients),
-            lambda: change.append("seen_workbooks", fingerprints(new_files)),
+            lambda: _add_orders(change, intake.records),
+            lambda: change.append("seen_workbooks", intake.fingerprints),
             lambda: change.append("quarantine_workbooks", intake.rejected),
         )
     return cars | facts
 
 
+def _add_staff(change: Transaction, source: Source) -> None:
+    intake = read_staff(change.spark, source)
+    change.together(
+        lambda: change.append_new("dim_employee", dimensions.dim_employee(intake.records)),
+        lambda: change.append_new(STAFF_LOOKUP, orders.staff_surnames(intake.records)),
+        lambda: change.append_new("quarantine_staff", intake.rejected, ["file_name", "body"]),
+    )
+
+
+def _add_clients(change: Transaction, source: Source) -> None:
+    lines = materialize(parse_clients(read_lines(change.spark, source)))
+    change.append("dim_client", dimensions.dim_client(lines, change.read("dim_client")))
+    owners = orders.owner_rows(lines, change.read("dim_client"))
+    change.append_new(OWNER_LOOKUP, owners, ["vin", "passport"])
+
+
 def _add_cars(change: Transaction, tasks: DataFrame) -> dict[str, DataFrame]:
+    earlier = change.read("dim_model")
     makers = change.append(
         "dim_manufacturer", dimensions.dim_manufacturer(tasks, change.read("dim_manufacturer"))
     )
     models = change.append(
-        "dim_model",
-        dimensions.dim_model(tasks, change.read("dim_manufacturer"), change.read("dim_model")),
+        "dim_model", dimensions.new_models(tasks, change.read("dim_manufacturer"), earlier)
+    )
+    delivered = materialize(dimensions.dim_car(tasks, change.read("dim_model")))
+    shard = change.spread("dim_car", delivered, ["model_id"])
+
+    # A new model takes over the stored cars of the model that had its name before.
+    successors = join_on(
+        latest_ids(earlier, "name", "model_id"),
+        latest_ids(models, "name", "successor"),
+        ["name"],
+        "inner",
+        match_nulls=True,
     )
-    # A new model takes over the stored cars of every model with the same name.
-    all_models = change.read("dim_model")
-    names = all_models.select(F.col("id").alias("model_id"), F.col("name").alias("model"))
-    stored_cars = join_on(change.read("dim_car"), names, ["model_id"]).drop("model_id")
-    all_cars = stored_cars.unionByName(tasks.select(*stored_cars.columns))
-    change.replace("dim_car", dimensions.dim_car(all_cars, all_models))
+    moves = materialize(successors.drop("name"))
+    if not moves.isEmpty():
+        stored = change.read_shards("dim_car", moves, shard)
+        moved = look_up(stored, moves, "model_id", ["vin"]).where("successor IS NOT NULL")
+        change.delete("dim_car", moves, ["model_id"], shard)
+        relinked = moved.select("vin", "manufacture_year", "successor")
+        delivered = materialize(delivered.union(relinked).distinct())
+    stored = change.read_shards("dim_car", delivered, shard)
+    change.append("dim_car", probe(delivered, stored, delivered.columns, "left_anti"), shard)
     return {"dim_manufacturer": makers, "dim_model": models}
 
 
-def _add_orders(
-    change: Transaction, tasks: DataFrame, employees: DataFrame, clients: DataFrame
-) -> dict[str, DataFrame]:
+def _add_orders(change: Transaction, tasks: DataFrame) -> dict[str, DataFrame]:
+    def owners_of_these_cars() -> Partners:
+        vins = broadcast_if_few(materialize(tasks.select("vin").distinct()))
+        relevant = change.read(OWNER_LOOKUP).join(vins, "vin", "left_semi")
+        return Partners(relevant.select("vin", "client_id"), "vin")
+
     operations, staff, owners = change.together(
         lambda: change.append(
             "dim_operation", dimensions.dim_operation(tasks, change.read("dim_operation"))
         ),
-        lambda: orders.staff_by_surname(employees),
-        lambda: orders.owners_by_vin(clients, change.read("dim_client")),
+        lambda: Partners(change.read(STAFF_LOOKUP), "surname", match_nulls=True),
+        owners_of_these_cars,
     )
     facts = orders.fact_order(tasks, staff, owners, change.read("dim_operation"))
     return {"dim_operation": operations, "fact_order": change.append("fact_order", facts)}

@@ -9,10 +9,11 @@ from tallyard.functions.numbers import sum_or_zero
 from tallyard.operators.joins import join_on, probe
 from tallyard.operators.ordered import with_running_total
 from tallyard.plans.indicators import reports
-from tallyard.plans.indicators.facts import ROAD_SERIES, complete
+from tallyard.plans.indicators.facts import ROAD_SERIES, UNIT_SERIES, complete
 from tallyard.plans.indicators.reports import STANDARD, ReportSettings
 from tallyard.sinks.store import Transaction
 from tallyard.streaming.runner import commit_batches
+from tallyard.workspace import materialize
 
 MONTHLY_KEY = (*ROAD_SERIES, "month")
 
@@ -74,15 +75,17 @@ def append_running_totals(facts: DataFrame, root: str) -> DataStreamWriter:
 def maintain_monthly_totals(facts: DataFrame, root: str) -> DataStreamWriter:
     """Keep ``monthly_totals`` per series current, counting a row that comes twice only once.
 
-    ``seen_rows`` remembers every distinct row. Both tables are sharded by year, so a batch is
-    checked against, and rewrites, only the years that it has rows for.
+    ``seen_rows`` remembers every distinct row, sharded by month and series, so a batch is checked
+    only against the shards that its own rows fall in.
     """
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        seen = change.read_shards("seen_rows", batch, F.year("fact_date"))
-        unseen = probe(batch.distinct(), seen, batch.columns, "left_anti")
+        rows = materialize(batch.distinct())
+        shard = change.spread("seen_rows", rows, UNIT_SERIES, month_index("fact_date"))
+        seen = change.read_shards("seen_rows", rows, shard)
+        unseen = probe(rows, seen, rows.columns, "left_anti")
         added = (
-            change.append("seen_rows", unseen, F.year("fact_date"))
+            change.append("seen_rows", unseen, shard)
             .withColumn("month", month_label(month_index("fact_date")))
             .selectExpr(*MONTHLY_KEY, "1L AS row_count", "fact")
         )

@@ -9,15 +9,19 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyard.sinks.store import TableStore, Transaction
+from tallyard.sinks.store import Snapshot, TableStore, Transaction
+from tallyard.sources.listing import all_names, plain_path, scan_files
 from tallyard.sources.tables import SCHEMAS
-from tallyard.workspace import own_scratch
+from tallyard.workspace import materialize, own_scratch
 
 log = logging.getLogger(__name__)
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# The key under which a stream of raw files notes its folder, in the metadata of ``file_name``.
+_INBOX = "inbox"
 
 
 def read_inbox(
@@ -40,11 +44,29 @@ def read_file_inbox(
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder).selectExpr(
-        "xxhash64(path) AS file_no", "path AS file_name", "content AS body"
+    return reader.load(folder).select(
+        F.xxhash64("path").alias("file_no"),
+        F.col("path").alias("file_name", metadata={_INBOX: folder}),
+        F.col("content").alias("body"),
     )
 
 
+def with_empty_files(
+    batch: DataFrame, stream: DataFrame, store: Snapshot, handled: str
+) -> DataFrame:
+    """Add to a batch of ``read_file_inbox`` the empty files that the table ``handled`` lacks.
+
+    A file of length zero starts a batch but gives it no row, so the inbox is asked directly.
+    """
+    folder = stream.schema["file_name"].metadata.get(_INBOX)
+    if folder is None:
+        return batch
+    names = all_names(scan_files(batch.sparkSession, folder, recursive=False)).where("is_empty")
+    empty = names.select(plain_path().alias("file_name"))
+    new = empty.join(store.read(handled, like=empty), "file_name", "left_anti")
+    return batch.union(materialize(new).selectExpr("xxhash64(file_name)", "file_name", "X''"))
+
+
 def commit_batches(
     stream: DataFrame, root: str, apply: Callable[[DataFrame, Transaction], None]
 ) -> DataStreamWriter:

@@ -16,12 +16,9 @@ from tallyard.plans.warehouse import dimensions, orders
 from tallyard.plans.warehouse.dimensions import CLIENT_KEY
 from tallyard.sinks.store import Transaction
 from tallyard.sources.workbooks import read_workbooks, sheets
-from tallyard.streaming.runner import commit_batches
+from tallyard.streaming.runner import commit_batches, with_empty_files
 from tallyard.workspace import materialize
 
-# The client dimension is sharded by id, in ranges of 2**24, so new members touch only the last.
-_CLIENT_SHARD_BITS = 24
-
 
 def land_clients(lines: DataFrame, root: str) -> DataStreamWriter:
     """Append client lines to ``landed``, or to ``quarantine`` if passport or VIN is unusable."""
@@ -40,6 +37,7 @@ def take_in_workbooks(workbooks: DataFrame, root: str) -> DataStreamWriter:
     """Append rows to ``tasks``, bad files to ``quarantine`` and every file to ``intake_log``."""
 
     def apply(files: DataFrame, change: Transaction) -> None:
+        files = with_empty_files(files, workbooks, change, "quarantine")
         intake = read_workbooks(change.spark, files)
         tasks, rejected = change.together(
             lambda: change.append("tasks", conform_tasks(intake.records)),
@@ -65,21 +63,25 @@ def take_in_workbooks(workbooks: DataFrame, root: str) -> DataStreamWriter:
 
 
 def maintain_dim_client(lines: DataFrame, root: str) -> DataStreamWriter:
-    """Keep ``dim_client`` current. New members take the next ids, and an id never changes."""
+    """Keep ``dim_client`` current. New members take the next ids, and an id never changes.
+
+    The table is sharded by a hash of the member. New members are appended, and a shard is
+    rewritten only when an earlier line of one of its members turns up.
+    """
+    columns = ("first_line_no", "id", *CLIENT_KEY)
 
     def apply(batch: DataFrame, change: Transaction) -> None:
         members = change.note("members", 0)
-        seen = distinct_first(batch, CLIENT_KEY, "line_no")
-        columns = ("line_no AS first_line_no", "id", *CLIENT_KEY)
-        unnumbered = seen.withColumn("id", F.lit(None).cast("bigint")).selectExpr(*columns)
-        stored = change.read("dim_client", like=unnumbered)
-        differing = materialize(
-            probe(seen, stored, CLIENT_KEY, "left").where("id IS NULL OR line_no < first_line_no")
-        )
-        new = differing.where("id IS NULL").drop("id")
-        added = materialize(with_sequence(new, "id", "line_no", start=members + 1))
-        changed = added.unionByName(differing.where("id IS NOT NULL")).selectExpr(*columns)
-        change.upsert("dim_client", changed, ["id"], F.shiftright("id", _CLIENT_SHARD_BITS))
+        firsts = distinct_first(batch, CLIENT_KEY, "line_no")
+        seen = materialize(firsts.selectExpr("line_no", "bigint(NULL)", *CLIENT_KEY).toDF(*columns))
+        shard = change.spread("dim_client", seen, CLIENT_KEY)
+        stored = change.read_shards("dim_client", seen, shard).toDF("known", *columns[1:])
+        compared = probe(seen.drop("id"), stored, CLIENT_KEY, "left")
+        differing = materialize(compared.where("id IS NULL OR first_line_no < known"))
+        new, earlier = differing.where("id IS NULL").drop("id"), differing.where("id IS NOT NULL")
+        added = materialize(with_sequence(new, "id", "first_line_no", start=members + 1))
+        change.delete("dim_client", earlier, ["id"], shard)
+        change.append("dim_client", added.unionByName(earlier).select(*columns), shard)
         change.set_note("members", members + added.count())
 
     return commit_batches(dimensions.client_rows(parse_clients(lines)), root, apply)

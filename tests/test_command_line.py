@@ -184,6 +184,16 @@ def test_warehouse_is_built_exported_and_appended_to(spark, run, tmp_path):
     merged = run("upsert-staff", "staff")
     assert_same_rows(merged, [("updated", 1), ("unchanged", 2), ("inserted", 1)])
 
+    newcomers = {
+        "clients/later": client_line("Новиков Лев", "0000000005", "000005", E),
+        "staff/4.json": json.dumps([{"emp_num": 5, "last_name": "Нилов"}]),
+        "workbooks/3.xlsx": workbook({"04.03.2024": [HEADERS, ("Нилов", E, "oil", 1, 80)]}),
+    }
+    write_files(tmp_path, newcomers)
+    run("append", "clients staff workbooks")
+    facts = TableStore(spark, built.root).read("fact_order")
+    assert_same_rows(facts, [*expected["fact_order"], (5, 1, 5, E, "04.03.2024", "1", 80)])
+
 
 def test_streams_take_in_only_what_is_new(run, tmp_path, awkward_dir):
     inbox = f"--inbox={tmp_path / 'workbooks'}"

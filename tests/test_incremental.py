@@ -1,16 +1,23 @@
 """Incremental jobs give the same tables however their batches are cut, stopped or repeated."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyard.operators.ordered import position_slices
-from tallyard.plans.incremental import employees, history, indicators, sql
+from tallyard.plans.incremental import employees, history, indicators, sheets, sql
+from tallyard.plans.incremental.warehouse import append_workbooks
 from tallyard.plans.indicators.queries import read_facts
 from tallyard.plans.indicators.sql import ROAD_SERIES_FACTS
+from tallyard.plans.landing.clients import parse_clients
+from tallyard.plans.warehouse.build import build_tables
 from tallyard.plans.warehouse.queries import dim_employee, read_clients
 from tallyard.sinks.store import TableStore, publish_tables
+from tallyard.sources.fixed_width import read_lines
 from tallyard.sources.tables import read_table, read_tables
+from tests.support.files import HEADERS, client_line, workbook, write_files
 from tests.support.stops import stopped
-from tests.support.tables import assert_matches_sql, assert_same_rows, database, tuples
+from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
 
 
 @pytest.fixture
@@ -80,3 +87,81 @@ def test_an_increment_applied_twice_counts_once(spark, awkward_dir, reopen):
         FROM (SELECT var_id, operiod, dor_id, year, coalesce(sum(fact), 0) AS fact
               FROM ({ROAD_SERIES_FACTS}) GROUP BY ALL)"""
     assert_matches_sql(reopen().read("yearly_totals"), database(awkward_dir), recomputed)
+
+
+def test_client_folders_loaded_in_turn_equal_one_load(spark, tmp_path):
+    # The clients are made up for the test.
+    first, renewed, newcomer = (
+        client_line("Орлов Антон Ильич", passport, license, "A" * 17)
+        for passport, license in (("1", "111111"), ("1", "222222"), ("2", "333333"))
+    )
+    write_files(tmp_path, {"may/list": f"{first}\n{first}", "june/list": f"{renewed}\n{newcomer}"})
+    store = TableStore(spark, str(tmp_path / "history"))
+    for month in ("may", "june", "may"):
+        history.load_client_files(store, str(tmp_path / month))
+    assert_same_rows(
+        history.read_client_history(store).drop("full_client_name"),
+        [
+            ("1", 1, "111111", 1, 3, False),
+            ("1", 2, "222222", 3, None, True),
+            ("2", 1, "333333", 4, None, True),
+        ],
+    )
+    numbered_from_one = parse_clients(read_lines(spark, str(tmp_path / "june")))
+    with pytest.raises(ValueError, match="later lines are already loaded"):
+        history.update_client_history(store, numbered_from_one)
+
+
+def test_a_late_revision_rewrites_one_of_many_shards(spark, reopen, as_if_huge):
+    def facts(first: int, stop: int):
+        return spark.range(first, stop).selectExpr(
+            "id AS row_no",
+            "make_timestamp_ntz(2003, int(id % 2) + 1, 1, 0, 0, 0) AS fact_date",
+            *("1L AS dor_id", "'7' AS var_id", "'H' AS operiod", "double(id) AS fact"),
+            "id % 3000 AS unit_id",
+        )
+
+    indicators.merge_revisions(reopen(), facts(0, 50))
+    indicators.merge_revisions(reopen(), facts(50, 3000))
+    before = set(reopen().folders("latest_values"))
+    indicators.merge_revisions(reopen(), facts(3000, 3001))
+    assert len({Path(folder).name for folder in before}) >= 10
+    rewritten = before - set(reopen().folders("latest_values"))
+    assert len({Path(folder).name for folder in rewritten}) == 1
+    stored = reopen().read("latest_values").select("row_no")
+    assert_same_rows(stored, [(row_no,) for row_no in range(1, 3001)])
+
+
+def test_a_new_model_rewrites_only_the_cars_that_it_takes_over(spark, reopen, as_if_huge):
+    def task(number: int, maker: str = "Alfa") -> tuple:
+        return "Зуев", f"VIN{number}", "oil", "1", "5", "2020", maker, f"M{number % 50}"
+
+    def deliver(number: int, maker: str) -> set[str]:
+        body = workbook({"day": [HEADERS, task(number, maker)]})
+        append_workbooks(reopen(), frame(spark, [(1, "new.xlsx", body)], "task_workbooks"))
+        return set(reopen().folders("dim_car"))
+
+    tasks = frame(spark, [(n, "old.xlsx", "day", *task(n)) for n in range(2000)], "task_rows")
+    nobody = frame(spark, [], "employees"), parse_clients(frame(spark, [], "client_lines"))
+    with reopen().transaction() as change:
+        build_tables(tasks, *nobody, change.replace)
+    before, after = deliver(2000, "Alfa"), deliver(2001, "Beta")
+    assert len(before) >= 8 and len({Path(folder).name for folder in before - after}) == 1
+    cars = [(f"VIN{n}", "2020", 51 if n % 50 == 1 else n % 50 + 1) for n in range(2002)]
+    assert_same_rows(reopen().read("dim_car"), cars)
+
+
+def test_sheet_versions_in_any_order_stopped_and_replayed(spark, reopen, as_if_huge):
+    def rows(name: str, first: int, sheets: range, size: int) -> list[tuple]:
+        places = [str(sheet) for sheet in sheets for _ in range(size)]
+        return [(first + n, name, sheet, *[None] * 8) for n, sheet in enumerate(places)]
+
+    original, other = rows("a.xlsx", 0, range(50), 3), rows("a_v2.xls", 900, range(1), 1)
+    second, third = rows("a_v2.xlsx", 200, range(2), 5), rows("a_v10.xlsx", 300, range(1), 1)
+    sheets.load_sheets(reopen(), frame(spark, original + other, "task_rows"))
+    with stopped("before"):
+        sheets.load_sheets(reopen(), frame(spark, second, "task_rows"))
+    for batch in (third, second, original):
+        sheets.load_sheets(reopen(), frame(spark, batch, "task_rows"))
+    stored = reopen().read("tasks").drop("base_workbook")
+    assert_same_rows(stored, third + second[5:] + original[6:] + other)

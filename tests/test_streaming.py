@@ -1,6 +1,7 @@
 """Streams end with the batch result, although every one is stopped twice on the way."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,10 @@ from tallyard.plans.warehouse import sql as warehouse_sql
 from tallyard.plans.warehouse.queries import read_shop_records
 from tallyard.sinks.store import TableStore
 from tallyard.streaming import indicators, shops, sql
-from tallyard.streaming.runner import catch_up, read_inbox
+from tallyard.streaming.runner import catch_up, read_file_inbox, read_inbox
 from tests.support import files
 from tests.support.stops import stopped
-from tests.support.tables import assert_matches_sql, assert_same_rows, database, tuples
+from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
 
 
 @pytest.fixture
@@ -75,7 +76,7 @@ def test_take_in_workbooks(deliver, awkward_dir):
     assert store.read("quarantine").count() == 2
 
 
-def test_maintain_dim_client(deliver, awkward_dir):
+def test_maintain_dim_client(deliver, awkward_dir, as_if_huge):
     stores = deliver("client_lines", shops.maintain_dim_client)
     given = set()
     for store in stores:
@@ -87,6 +88,36 @@ def test_maintain_dim_client(deliver, awkward_dir):
     assert_matches_sql(final, database(awkward_dir), warehouse_sql.CLIENT_MEMBERS)
 
 
+def test_a_small_batch_leaves_the_many_shards_of_a_stream_alone(spark, tmp_path, as_if_huge):
+    # The clients are made up for the test.
+    lines = [(n, "list", files.client_line("Ким Ли", str(n), "1", "VIN")) for n in range(2001)]
+    facts = [(n, datetime(2003, 1 + n % 2, 1), 1, "7", "H", 1.0, n, None) for n in range(2001)]
+    streams = {
+        "dim_client": (shops.maintain_dim_client, "client_lines", lines),
+        "seen_rows": (indicators.maintain_monthly_totals, "indicator_facts", facts),
+    }
+    for name, (job, table, rows) in streams.items():
+        inbox, root, folders = str(tmp_path / table), str(tmp_path / name), []
+        for part in (rows[:2000], rows[1999:]):
+            frame(spark, part, table).write.parquet(inbox, mode="append")
+            catch_up(job(read_inbox(spark, inbox, table), root))
+            folders.append(set(TableStore(spark, root).folders(name)))
+        before, after = folders
+        assert len(before) >= 8 and before < after and len(after - before) == 1
+        assert TableStore(spark, root).read(name).count() == 2001
+
+
+def test_an_empty_file_in_the_inbox_is_logged_and_quarantined_once(spark, tmp_path):
+    inbox, root = tmp_path / "in box", str(tmp_path / "tables")
+    bodies = {"1+пусто.xlsx": b"", "2.xlsx": files.workbook({"day": [files.HEADERS]})}
+    for name, body in bodies.items():
+        files.write_files(inbox, {name: body})
+        catch_up(shops.take_in_workbooks(read_file_inbox(spark, str(inbox)), root))
+        assert tuples(TableStore(spark, root).read("quarantine").select("body")) == [(b"",)]
+    log = TableStore(spark, root).read("intake_log").select("file_name", "status")
+    assert_same_rows(log, zip((f"file:{inbox}/{name}" for name in bodies), ["rejected", "loaded"]))
+
+
 def test_append_order_facts(spark, deliver, awkward_dir):
     _, *standing = read_shop_records(spark, awkward_dir)
     *_, store = deliver(
