@@ -8,6 +8,7 @@ from tallyard.functions.numbers import all_digits_price
 from tallyard.operators.aggregates import distinct_first
 from tallyard.operators.joins import join_on
 from tallyard.operators.medians import group_median
+from tallyard.operators.salting import salted_join_for
 from tallyard.operators.skew import by_group_size
 from tallyard.plans.landing.clients import PLACEHOLDER_VIN
 from tallyard.workspace import materialize
@@ -38,7 +39,7 @@ def repeat_repairs(tasks: DataFrame, within_days: int = 30) -> DataFrame:
 def top_operations(tasks: DataFrame, top: int = 5) -> DataFrame:
     """Each model's most frequent operations, with their share and exact median price."""
     model = ["manufacturer", "model"]
-    keys = [*model, "operation"]
+    keys = ["operation", *model]
     used = tasks.dropna(subset=keys)
     counts = used.groupBy(*keys).agg(F.count("*").alias("task_count"))
     totals = counts.groupBy(*model).agg(F.sum("task_count").alias("model_tasks"))
@@ -49,8 +50,9 @@ def top_operations(tasks: DataFrame, top: int = 5) -> DataFrame:
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= top)
     leaders = materialize(join_on(ranked, totals, model))
     price, place = all_digits_price("price_of_repair"), [*model, "rank"]
+    join = salted_join_for(used, ["operation"], deal_by=["row_no"])
     medians = by_group_size(
-        join_on(used, leaders, keys, "inner").select(*place, "price_of_repair"),
+        join(used, leaders, keys, "inner").select(*place, "price_of_repair"),
         place,
         lambda rows, small_groups: group_median(rows, "median_price", price, place, small_groups),
         sizes=leaders.selectExpr(*place, "task_count AS count"),
@@ -74,11 +76,13 @@ def operation_pairs(tasks: DataFrame) -> DataFrame:
         lambda rows, small: _pairs_by_basket(rows) if small else _pairs_by_tile(rows),
         _BASKET_SIZE,
     )
-    pairs = found.groupBy("operation_a", "operation_b").agg(F.sum("count").alias("visit_count"))
+    ends = ["operation_a", "operation_b"]
+    pairs = materialize(found.groupBy(*ends).agg(F.sum("count").alias("visit_count")))
+    join = salted_join_for(pairs, ends, deal_by=ends)
     popularity = done.groupBy("operation").count()
     for side in "ab":
         name = f"operation_{side}"
-        pairs = join_on(pairs, popularity.toDF(name, f"visits_{side}"), [name])
+        pairs = join(pairs, popularity.toDF(name, f"visits_{side}"), [name])
     all_visits = done.select(*_VISIT).distinct().groupBy().count().scalar()
     return pairs.withColumn("lift", F.expr("visit_count / visits_a / visits_b") * all_visits)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numbers import parse_amount
-from tallyard.operators.joins import join_on
+from tallyard.operators.salting import salted_join_for
 from tallyard.plans.matching.spellings import apply_spellings, learn_spellings
 from tallyard.plans.matching.vins import suggest_vins
 from tallyard.plans.quality.tasks import dedupe_tasks
@@ -22,7 +22,8 @@ def clean_tasks(tasks: DataFrame, clients: DataFrame) -> DataFrame:
         lambda: materialize(learn_spellings(unique)),
         lambda: materialize(suggest_vins(unique, clients).select("vin", "suggested_vin").dropna()),
     )
-    repaired = join_on(apply_spellings(unique, spellings), repairs, ["vin"])
+    join = salted_join_for(unique, ["vin"], deal_by=["row_no"])
+    repaired = join(apply_spellings(unique, spellings), repairs, ["vin"])
     return repaired.withColumns(
         {"vin": F.coalesce("suggested_vin", "vin"), "amount": parse_amount("price_of_repair")}
     ).drop("suggested_vin")

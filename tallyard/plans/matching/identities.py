@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.text import matches, null_if_empty, plain_form
 from tallyard.operators.components import connected_components, link_by_shared_key
 from tallyard.operators.joins import join_on
+from tallyard.operators.salting import salted_join_for
 from tallyard.plans.landing import clients
 from tallyard.plans.matching.clients import near_passport_keys
 from tallyard.sources.fixed_width import drop_marker_lines
@@ -57,13 +58,15 @@ def resolve_identities(lines: DataFrame) -> Identities:
     variants = materialize(_with_name_keys(distinct)).dropna("all", subset=["name", "passport"])
     linked = materialize(connected_components(_links(variants)))
     first_lines = linked.groupBy("component").agg(F.min("node").alias("person_id"))
-    person_of = join_on(linked, first_lines, ["component"]).drop("component")
+    by_component = salted_join_for(linked, ["component"], deal_by=["node"])
+    person_of = by_component(linked, first_lines, ["component"]).drop("component")
     resolved = materialize(
         join_on(variants, person_of, ["node"]).withColumn(
             "person_id", F.coalesce("person_id", "node")
         )
     )
-    assigned = join_on(readable, resolved, _VARIANT, "inner", match_nulls=True)
+    by_name = salted_join_for(readable, ["full_client_name"], deal_by=["line_no"])
+    assigned = by_name(readable, resolved, _VARIANT, "inner", match_nulls=True)
     return Identities(_master_records(resolved), assigned.select("line_no", "person_id"))
 
 
@@ -110,12 +113,14 @@ def _links(variants: DataFrame) -> DataFrame:
         .agg(F.expr("min(passport) = max(passport) AND count(passport) < count(*) AS completes"))
         .where("completes")
     )
-    completed = join_on(full_names, unambiguous, ["name"], "left_semi")
+    by_name = salted_join_for(full_names, ["name"], deal_by=["node"])
+    completed = by_name(full_names, unambiguous, ["name"], "left_semi")
     keyed = agreeing.union(mistyped.selectExpr("node", "-position", "name", "rest")).union(
         completed.selectExpr("node", str(len(MATCH_RULES)), "name", "''")
     )
-    key = ["rule", "first", "second"]
-    return link_by_shared_key(keyed.toDF("node", *key), "node", key)
+    stored = materialize(keyed.toDF("node", "rule", "one", "other"))
+    join = salted_join_for(stored, ["one"], deal_by=["node"])
+    return link_by_shared_key(stored, "node", ["one", "other", "rule"], join)
 
 
 def _master_records(resolved: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A text is brought to its standard in up to three steps: case and white space are ignored, a
 remark after a separator is dropped, and a rare spelling joins a far more common one that is a
-single slip away. The standard is then the most used text of what remains.
+single slip away, and so on up to a spelling that is no slip itself. The standard is then the most
+used text of what remains.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import keep_digits
 from tallyard.functions.text import plain_form, without_char
 from tallyard.operators.joins import join_on
+from tallyard.operators.salting import salted_join_for
 from tallyard.workspace import materialize
 
 NAME_COLUMNS = ("operation", "manufacturer", "model")
@@ -20,8 +23,9 @@ NAME_COLUMNS = ("operation", "manufacturer", "model")
 _REMARK = r"(?s) ?(?:[:;]| - | — ).*"
 # A spelling is a slip only if another is used this many times as often.
 _DOMINANCE = 5
-# Shorter names, such as 'A4' and 'A6' or 'Rio' and 'Rex', differ by one letter on purpose.
-_MIN_LETTERS = 5
+# Names of fewer letters often differ by one on purpose, so they need far stronger evidence.
+_SHORT_NAME_LETTERS = 5
+_SHORT_NAME_DOMINANCE = 50
 
 
 def learn_spellings(tasks: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
@@ -41,7 +45,7 @@ def learn_spellings(tasks: DataFrame, columns: Sequence[str] = NAME_COLUMNS) ->
             F.expr("min_by(written, struct(-task_count, value)) AS spelling"),
         )
     )
-    keys = ["column_name", "stem"]
+    keys = ["stem", "column_name"]
     corrected = join_on(stems.drop("uses"), _corrections(stems), keys)
     rule = """
         CASE WHEN correction IS NOT NULL THEN 'typo'
@@ -49,7 +53,8 @@ def learn_spellings(tasks: DataFrame, columns: Sequence[str] = NAME_COLUMNS) ->
              WHEN value != spelling THEN 'case_or_spacing'
              ELSE 'standard' END AS rule"""
     standard = "coalesce(correction, spelling) AS standard_value"
-    return join_on(texts, corrected, keys).selectExpr(
+    join = salted_join_for(texts, ["stem"], deal_by=["value"])
+    return join(texts, corrected, keys).selectExpr(
         "column_name", "value", standard, rule, "task_count"
     )
 
@@ -58,10 +63,11 @@ def apply_spellings(
     tasks: DataFrame, spellings: DataFrame, columns: Sequence[str] = NAME_COLUMNS
 ) -> DataFrame:
     """The tasks with standard names, ready for the warehouse. Unknown texts stay as they are."""
+    join = salted_join_for(tasks, columns, deal_by=tasks.columns)
     for column in columns:
         changes = spellings.where(F.col("column_name") == column).where("rule != 'standard'")
         tasks = (
-            join_on(tasks, changes.selectExpr(f"value AS {column}", "standard_value"), [column])
+            join(tasks, changes.selectExpr(f"value AS {column}", "standard_value"), [column])
             .withColumn(column, F.coalesce("standard_value", column))
             .drop("standard_value")
         )
@@ -73,31 +79,35 @@ def _corrections(stems: DataFrame) -> DataFrame:
 
     Two texts one wrong, missing, extra or swapped letter apart become equal when at most one
     character is removed from each. Only the most used stem per such reduced form is kept, so
-    stems are never paired. Digits must agree, because they tell models and sizes apart.
+    stems are never paired. Digits must agree, because they tell models and sizes apart, and so
+    must at least one letter.
     """
-    keys = ["column_name", "digits", "reduced"]
+    letters = F.regexp_count("stem", F.lit(r"\p{L}"))
+    dominance = F.when(letters < _SHORT_NAME_LETTERS, _SHORT_NAME_DOMINANCE).otherwise(_DOMINANCE)
+    named = stems.withColumn("stem_id", F.xxhash64("column_name", "stem"))
     forms = (
-        stems.where(rf"regexp_count(stem, r'\p{{L}}') >= {_MIN_LETTERS}")
-        .withColumn("digits", F.regexp_replace("stem", "[^0-9]+", ""))
+        named.withColumns({"digits": keep_digits("stem"), "needed": dominance * F.col("uses")})
         .selectExpr("*", "explode(sequence(1, length(stem) + 1)) AS position")
-        .select(
-            "column_name",
-            "digits",
-            F.xxhash64(without_char("stem", "position")).alias("reduced"),
-            F.xxhash64("stem").alias("stem_id"),
-            "uses",
-        )
+        .withColumn("reduced", without_char("stem", "position"))
+        .where(F.col("reduced").rlike(r"\p{L}"))
+        .selectExpr("xxhash64(column_name, digits, reduced) AS form", "stem_id", "uses", "needed")
     )
-    leaders = forms.groupBy(*keys).agg(F.max(F.struct("uses", "stem_id")).alias("leader"))
+    leaders = forms.groupBy("form").agg(F.max(F.struct("uses", "stem_id")).alias("leader"))
     slips = (
-        join_on(forms, leaders, keys)
-        .where(f"leader.uses >= {_DOMINANCE} * uses")
-        .groupBy("column_name", "stem_id")
+        join_on(forms, leaders, ["form"])
+        .where("leader.uses >= needed")
+        .groupBy("stem_id")
         .agg(F.max("leader")["stem_id"].alias("leader_id"))
     )
-    named = stems.withColumn("stem_id", F.xxhash64("stem"))
-    targets = named.selectExpr("column_name", "stem_id AS leader_id", "spelling AS correction")
-    mistyped = join_on(named, slips, ["column_name", "stem_id"], "inner")
-    return join_on(mistyped, targets, ["column_name", "leader_id"]).select(
-        "column_name", "stem", "correction"
-    )
+    targets = named.selectExpr("stem_id AS leader_id", "spelling AS correction")
+    mistyped = join_on(named, _to_roots(materialize(slips)), ["stem_id"], "inner")
+    return join_on(mistyped, targets, ["leader_id"]).select("column_name", "stem", "correction")
+
+
+def _to_roots(slips: DataFrame) -> DataFrame:
+    """Skip each leader that is a slip itself. Uses multiply along a chain, so chains are short."""
+    while True:
+        onward = join_on(slips, slips.toDF("leader_id", "next_id"), ["leader_id"])
+        if onward.where("next_id IS NOT NULL").isEmpty():
+            return slips
+        slips = materialize(onward.selectExpr("stem_id", "nvl(next_id, leader_id) AS leader_id"))

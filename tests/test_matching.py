@@ -99,6 +99,16 @@ def test_spellings(spark, as_if_huge):
         "ТО А": (40, "ТО А", "standard"),
         "ТО Б": (1, "ТО Б", "standard"),
         "": (1, "", "standard"),
+        "Honda": (500, "Honda", "standard"),
+        "Hond": (3, "Honda", "typo"),
+        "Ford": (500, "Ford", "standard"),
+        "Frod": (3, "Ford", "typo"),
+        "Toyota": (500, "Toyota", "standard"),
+        "Toyoda": (20, "Toyota", "typo"),
+        "Toyodo": (1, "Toyota", "typo"),
+        "A4": (500, "A4", "standard"),
+        "A6": (1, "A6", "standard"),
+        "Q4": (1, "Q4", "standard"),
     }
     rows = [(text,) for text, (count, *_) in uses.items() for _ in range(count)]
     tasks = frame(spark, [*rows, (None,)], "operation STRING")

@@ -6,13 +6,12 @@ import pytest
 
 from tallyard.plans.analytics import queries as analytics
 from tallyard.plans.indicators import queries as indicators
+from tallyard.plans.matching import queries as matching
 from tallyard.plans.quality import queries as quality
 from tallyard.plans.warehouse import queries as warehouse
-
-
-def plan(rows) -> str:
-    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return rows._jdf.queryExecution().explainString(mode)
+from tests.support.files import client_line
+from tests.support.plans import operators, plan, written_plans
+from tests.support.tables import settings, write_tables
 
 
 @pytest.mark.parametrize(
@@ -44,3 +43,44 @@ def test_a_report_reads_only_its_rows_and_columns(spark, sample_dir):
     text = plan(indicators.report_cumulative(spark, sample_dir))
     assert "EqualTo(operiod,H)" in text and "StringContains(var_id,4110)" in text
     assert "unit_id" not in text and "row_no" not in text
+
+
+def test_the_summary_reads_the_facts_once(spark, sample_dir):
+    with written_plans() as plans:
+        indicators.report_summary_pivot(spark, sample_dir)
+    assert sum("indicator_facts" in scan for scan in operators(plans, "Scan")) == 1
+
+
+def test_frequent_keys_are_not_merged_in_one_task(spark, sample_dir):
+    exchanges = operators([plan(quality.approx_frequent_keys(spark, sample_dir))], "Exchange")
+    assert any("hashpartitioning(column_name" in exchange for exchange in exchanges)
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory) -> str:
+    """Made-up records, half of which have one passport, one VIN or one operation."""
+    lines, tasks = [], []
+    for n in range(6000):
+        own = n * (n % 2)
+        fields = f"{own * 1001:010d}", f"{own:06d}", f"{n + 1:017d}"
+        lines.append((n, "list", client_line("Ким Ли", *fields)))
+        tasks.append((n, "a", f"day {n}", None, f"{own:017d}", f"step {own}", *[None] * 5))
+    folder = tmp_path_factory.mktemp("skewed")
+    write_tables(folder, client_lines=lines, task_rows=tasks)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query, hot_columns",
+    [
+        (matching.clean_tasks, {"vin", "operation"}),
+        (matching.resolve_client_identities, {"one", "node", "component", "full_client_name"}),
+        (warehouse.fact_order_many_to_one, {"passport", "vin", "operation"}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_hot_keys_are_salted(spark, skewed_dir, as_if_huge, caplog, query, hot_columns):
+    with settings(spark, {"spark.tallyard.maxGroupRows": "500"}):
+        with caplog.at_level("INFO", "tallyard.operators.salting"):
+            query(spark, skewed_dir).count()
+    assert {record.args[1] for record in caplog.records if "Salting" in record.msg} >= hot_columns
