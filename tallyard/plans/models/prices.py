@@ -1,27 +1,26 @@
 """Quoting a repair's price from earlier tasks.
 
-The model is multiplicative: the operation, the hours, the make, the model and the year each
-scale a base price. It is a ridge regression on the logarithm of the price, solved in one pass.
-"""
+The model is multiplicative: the operation, the hours, the make, the model and the year each scale
+a base price. The factors are found by median polish on the logarithm of the price: trait after
+trait, each value's effect becomes the median of what the other traits leave unexplained. Medians
+are not misled by misread prices, like '900.50' taken for 90050.
 
-import math
+Effects are tables that are grouped and joined like any other, so every value gets its own factor
+however many values there are.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import parse_day
 from tallyard.functions.numbers import all_digits_price
-from tallyard.workspace import materialize
+from tallyard.operators.salting import salted_join_for
+from tallyard.sinks.store import TableStore
+from tallyard.workspace import materialize, own_scratch
+
+TRAITS = ("operation", "hours", "manufacturer", "model", "year")
 
-# The most frequent values get a factor of their own; a task with a rarer one is priced by its
-# other traits. The one-pass solver's work grows with the cube of this number.
-_VOCABULARY_SIZE = 1_000
-_RIDGE = 0.001
-# A price this many times off the first fit was misread, like '900.50' taken for 90050.
-_MISREAD_FACTOR = 5
+_KEYS = [f"{trait}_key" for trait in TRAITS]
 
 
 def with_price(tasks: DataFrame) -> DataFrame:
@@ -35,48 +34,64 @@ def priced_before(day: str) -> Column:
     return ((F.col("price") > 0) & earlier).eqNullSafe(True)
 
 
-def train(priced: DataFrame, path: str) -> PipelineModel | None:
-    """Fit the model to tasks with a positive ``price`` and save it; None if there are no tasks."""
-    examples = materialize(priced.select(_traits(), F.log("price").alias("label")))
-    uses = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = uses.orderBy(F.desc("count"), "trait").take(_VOCABULARY_SIZE)
-    if not common:
-        return None
-    encoder = CountVectorizerModel.from_vocabulary([t for t, _ in common], "traits", "features")
-    encoded = encoder.transform(examples)
-    regression = LinearRegression(
-        solver="normal", regParam=_RIDGE, standardization=False, weightCol="weight"
-    )
-    first_fit = regression.fit(encoded.withColumn("weight", F.lit(1.0)))
-    weight = f"if(abs(label - prediction) > {math.log(_MISREAD_FACTOR)}D, 1e-3, 1D) AS weight"
-    reweighted = first_fit.transform(encoded).selectExpr("features", "label", weight)
-    model = PipelineModel([encoder, regression.fit(reweighted)])
-    model.write().overwrite().save(path)
+def train(priced: DataFrame, path: str, sweeps: int = 2) -> TableStore | None:
+    """Fit the model to tasks with a positive ``price`` and save it; None if there are no tasks.
+
+    The model is a store with a table of effects per trait.
+    """
+    model = TableStore(priced.sparkSession, path)
+    with own_scratch(model.spark):
+        examples = materialize(
+            priced.select(*_trait_keys(), F.log("price").alias("rest")).withColumn(
+                "example", F.monotonically_increasing_id()
+            )
+        )
+        base, size = examples.agg(_median("rest"), F.count("*")).first()
+        if not size:
+            return None
+        join = salted_join_for(examples, _KEYS, deal_by=["example"], rows_at_most=size)
+        no_effects = dict.fromkeys(TRAITS, F.lit(0))
+        examples, effects = examples.withColumns({"rest": F.col("rest") - base, **no_effects}), {}
+        for trait, key in list(zip(TRAITS, _KEYS)) * sweeps:
+            freed = examples.withColumn("rest", F.expr(f"rest + {trait}")).drop(trait)
+            freed = materialize(freed) if effects else freed
+            effects[trait] = materialize(freed.groupBy(key).agg(_median("rest").alias(trait)))
+            explained = join(freed, effects[trait], [key])
+            examples = explained.withColumn("rest", F.expr(f"rest - {trait}"))
+        with model.transaction() as change:
+            change.replace_all(effects)
+            change.set_note("base", base)
     return model
 
 
-def load(path: str) -> PipelineModel:
+def load(path: str) -> TableStore:
     """A model that ``train`` saved."""
-    return PipelineModel.load(path)
+    return TableStore(SparkSession.active(), path)
 
 
-def quote(tasks: DataFrame, model: PipelineModel | None) -> DataFrame:
+def quote(tasks: DataFrame, model: TableStore | None) -> DataFrame:
     """Add a positive ``estimate``, also for missing or unseen values; null without a model."""
     if model is None:
         return tasks.withColumn("estimate", F.lit(None).cast("double"))
-    scored = model.transform(tasks.select("*", _traits()))
-    return scored.select(*tasks.columns, F.exp("prediction").alias("estimate"))
-
-
-def _traits() -> Column:
-    """A task's values as tokens, without the case, padding and remarks that fragment them."""
-    hours = F.regexp_substr(F.translate("number_of_hours", ",", "."), F.lit("[0-9.]+"))
-    values = {
-        "operation": F.lower(F.substring_index("operation", ":", 1)),
-        "hours": hours,
-        "manufacturer": F.lower("manufacturer"),
-        "model": F.lower("model"),
-        "year": F.col("manufacture_year"),
-    }
-    tokens = (F.concat_ws("=", F.lit(name), F.trim(value)) for name, value in values.items())
-    return F.array(*tokens).alias("traits")
+    keyed = tasks.select(F.struct("*").alias("task"), *_trait_keys())
+    join = salted_join_for(keyed, _KEYS, deal_by=["task"])
+    for trait, key in zip(TRAITS, _KEYS):
+        keyed = join(keyed, model.read(trait), [key])
+    log_price = sum((F.coalesce(trait, F.lit(0)) for trait in TRAITS), model.note("base"))
+    return keyed.select("task.*", F.exp(log_price).alias("estimate"))
+
+
+def _median(value: str) -> Column:
+    return F.percentile_approx(value, 0.5, 1_000)
+
+
+def _trait_keys() -> list[Column]:
+    """A task's values without the case, padding and remarks that fragment them; '' if missing."""
+    values = (
+        F.lower(F.substring_index("operation", ":", 1)),
+        F.regexp_substr(F.translate("number_of_hours", ",", "."), F.lit("[0-9.]+")),
+        F.lower("manufacturer"),
+        F.lower("model"),
+        F.col("manufacture_year"),
+    )
+    return [F.coalesce(F.trim(value), F.lit("")).alias(key) for value, key in zip(values, _KEYS)]

@@ -88,6 +88,17 @@ def test_price_estimates_beat_the_median_on_later_tasks(spark, sample_dir):
     assert np.median(abs(charged - estimated)) < 0.4 * np.median(abs(charged - usual))
 
 
+def test_every_one_of_thousands_of_operations_gets_its_price(spark, tmp_path):
+    tasks = spark.range(20_000).selectExpr(
+        "'operation ' || id % 5000 AS operation",
+        *(f"string(id % 7) AS {name}" for name in ("number_of_hours", "manufacturer", "model")),
+        "'2020' AS manufacture_year",
+        "100 + pmod(hash(id % 5000), 50000) AS price",
+    )
+    quotes = prices.quote(tasks, prices.train(tasks, str(tmp_path)))
+    assert quotes.where("abs(estimate / price - 1) < 0.01").count() == 20_000
+
+
 @pytest.mark.parametrize("oil, brakes", [(1000, 4000), (1000, 1000), (1, 1)])
 def test_a_saved_price_model_quotes_unseen_tasks(spark, tmp_path, oil, brakes):
     columns = "operation, number_of_hours, manufacturer, model, manufacture_year, price_of_repair"
