@@ -29,9 +29,23 @@ def as_if_huge(spark) -> Iterator[None]:
         yield
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The sample with nulls, repeated rows and repeated keys, where it is provided."""
+    if not os.path.isdir(folder := given_tables("odd")):
+        pytest.skip(f"{folder} is not there")
+    return folder
 
 
 @pytest.fixture(scope="session")

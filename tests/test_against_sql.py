@@ -49,6 +49,7 @@ JOBS = [
     (indicators.report_summary_closing, indicators_sql.CLOSING_SUMMARY_REPORT),
     (indicators.report_comparison, indicators_sql.COMPARISON_REPORT),
     (indicators.report_all_indicators, indicators_sql.ALL_INDICATORS_REPORT),
+    (indicators.report_as_of_history, indicators_sql.TOTALS_AS_KNOWN),
     (indicators.running_total_rows, indicators_sql.RUNNING_TOTALS),
     (indicators.pivot_all_indicators, indicators_sql.ALL_INDICATOR_CELLS),
     (indicators.pivot_listed_monthly, indicators_sql.MONTHLY_SIDE_BY_SIDE),
@@ -70,6 +71,7 @@ JOBS = [
     (quality.reporting_delays, quality_sql.REPORTING_DELAYS),
     (incremental.upsert_employees, incremental_sql.MERGED_EMPLOYEES),
     (incremental.client_history, incremental_sql.CLIENT_HISTORY),
+    (incremental.replace_resent_sheets, incremental_sql.LATEST_SHEET_VERSIONS),
     (incremental.merge_indicator_revisions, incremental_sql.LATEST_REVISIONS),
     (incremental.refresh_report_late_rows, incremental_sql.REFRESHED_YEARLY_TOTALS),
     (analytics.revenue_rollup, analytics_sql.REVENUE_ROLLUP),
@@ -107,7 +109,6 @@ STEPS = [
     (lookups.decode_labels, steps_sql.FACT_ROAD_NAMES),
     (lookups.resolve_surrogate, steps_sql.TASK_OPERATION_IDS),
     (lookups.resolve_two_hop, steps_sql.TASK_CLIENT_IDS),
-    (lookups.build_record_lookup, landing_sql.CLIENTS),
     (totals.distinct_first, steps_sql.FIRST_CAR_DESCRIPTIONS),
     (totals.group_sum, steps_sql.YEARLY_TOTALS),
     (totals.group_mean, steps_sql.YEARLY_MEANS),
@@ -135,6 +136,26 @@ def test_job(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), database(data_dir), sql)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        landing.land_fixed_width,
+        landing.land_json,
+        warehouse.dim_client,
+        warehouse.dim_car,
+        warehouse.flatten_orders,
+        indicators.enrich_indicators,
+        indicators.report_cumulative,
+        indicators.report_average,
+        indicators.report_summary_pivot,
+        indicators.report_comparison,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_main_job_on_odd_tables(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), database(odd_dir), dict(JOBS)[query])
+
+
 @pytest.mark.parametrize(("query", "sql"), STEPS, ids=[query.__name__ for query, _ in STEPS])
 def test_step(spark, awkward_dir, query, sql):
     assert_matches_sql(query(spark, awkward_dir), database(awkward_dir), sql)
