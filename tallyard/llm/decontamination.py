@@ -45,7 +45,7 @@ class MatchRule:
     """
 
     edit_percent: int = 10
-    passage_chars: int = 100
+    passage_chars: int = 50
     min_chars: int = 32
     q: int = 8
 

@@ -12,6 +12,9 @@ from tallyard.llm.tables import SCHEMAS
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, sample_rows, words
 from tests.support.tables import assert_same_rows, frame, tuples
 
+# Makes every item of under 200 characters a single passage.
+LONG_PASSAGES = MatchRule(passage_chars=100)
+
 
 def search(spark, rows, items, **options):
     benchmark = frame(spark, items, SCHEMAS["benchmark"])
@@ -71,7 +74,7 @@ def test_matches_are_exactly_those_within_the_budget(spark, block_chars):
         close = [(n, edits) for n, item, edits in distances if edits <= len(item) // 10]
         expected.append((key, close))
     assert 60 < sum(bool(matches) for _, matches in expected) < 120
-    found = search(spark, rows, items, block_chars=block_chars)
+    found = search(spark, rows, items, rule=LONG_PASSAGES, block_chars=block_chars)
     assert_same_rows([(key, [(m[0], m[3]) for m in matches]) for key, matches in found], expected)
 
 
@@ -79,7 +82,7 @@ def test_odd_rows_parts_of_items_and_repetitive_texts(spark):
     short, long = " ".join(words(1, 12)), " ".join(words(2, 300))
     items = [(1, short), (1, short), (2, long), (3, None), (4, ""), (5, "One"), (None, "x" * 150)]
     rows = [(1, f"😀 -- {short.replace(' ', ',  ')}!"), (2, long[500:800]), (3, long[500:560])]
-    found = search(spark, rows + ODD_ROWS, items)
+    found = search(spark, rows + ODD_ROWS, items, rule=LONG_PASSAGES)
     assert len(found) == len(rows + ODD_ROWS)
     leaks = {key: matches for key, matches in found if matches}
     assert leaks.keys() == {1, 2, 2**63 - 1}
@@ -88,6 +91,12 @@ def test_odd_rows_parts_of_items_and_repetitive_texts(spark):
     assert leaks[2**63 - 1] == [(None, 0, 150, 0)]
 
 
+def test_any_hundred_and_ten_characters_of_a_long_item_are_found(spark):
+    item = " ".join(words(5, 200))
+    rows = [(n, f"{prose(50 + n, 9)} {item[n : n + 110]} {prose(999, 9)}") for n in range(300)]
+    assert all(matches for _, matches in search(spark, rows, [(1, item)]))
+
+
 def test_empty_tables(spark):
     assert search(spark, [], [(1, prose(1))]) == []
     assert search(spark, [(1, prose(1))], []) == [(1, [])]
