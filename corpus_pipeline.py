@@ -31,11 +31,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and count the characters anew.
 
-    Every document stays, even if nothing is left of its text. A null text becomes empty.
+    A document that had nothing else goes. One that was blank already stays, null as empty.
     """
     cleaned = drop_repeated_lines(docs, keep=("doc_id", "lang", "source"))
     renewed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
-    return cleaned.withColumns(renewed).select(*DOCUMENT_COLUMNS)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("kept_text").rlike(r"\S")
+    return cleaned.where(~emptied).withColumns(renewed).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

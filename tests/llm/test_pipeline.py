@@ -32,10 +32,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = {n: f"{text}\nShare this page." for n, text in clean.items()}
     texts |= {n: prose(n).upper().replace(" ", "!! ") for n in range(100, 130)}
     texts |= {200: clean[1], 201: clean[2] + " Also.", 300: f"{prose(300)} {ITEM}."}
+    texts |= dict.fromkeys(range(400, 410), prose(400))
     labels = [(n, int(n < 100), 0) for n in texts if n < 200]
     data_dir = write_corpus(tmp_path, texts.items(), labels=labels, benchmark=[(1, ITEM)])
     good, trimmed, unique, safe, packed = stage_results(spark, data_dir)
-    assert {row[0] for row in good} == {row[0] for row in trimmed} == {*clean, 200, 201, 300}
+    assert {row[0] for row in good} == {*clean, 200, 201, 300, *range(400, 410)}
+    assert {row[0] for row in trimmed} == {*clean, 200, 201, 300}
     assert {row[0] for row in unique} == {*clean, 300}
     assert_same_rows(safe, [(key, text, None, "web", len(text)) for key, text in clean.items()])
     assert {row[0] for row in packed} == clean.keys()
