@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from itertools import batched, chain
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,10 @@ from tallyard.workspace import materialize, new_folder, ship_with_tasks, task_co
 
 log = logging.getLogger(__name__)
 
+# No record leaves a task until its whole file has proved readable. A file with more batches than
+# this is read to its end without keeping them, and then decoded again.
+_HELD_BATCHES = 16
+
 
 @dataclass(frozen=True)
 class Files:
@@ -122,13 +126,19 @@ def decode_files(
     def as_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    def outcome(number: int, name: str, body: bytes | str) -> list[pa.RecordBatch]:
+    def outcome(number: int, name: str, body: bytes | str) -> Iterable[pa.RecordBatch]:
         content = body.encode() if isinstance(body, str) else body
         digest = sha256(content or b"").hexdigest()
-        try:
+
+        def decoded() -> Iterator[pa.RecordBatch]:
             rows = ((number, name, None, None, None, *record) for record in decoder(body))
             accepted = (number, name, None, digest, None, *no_record)
-            return [as_batch(part) for part in batched(chain(rows, [accepted]), batch_size)]
+            return map(as_batch, batched(chain(rows, [accepted]), batch_size))
+
+        try:
+            batches = decoded()
+            held = list(islice(batches, _HELD_BATCHES))
+            return decoded() if sum(1 for _ in batches) else held
         except MemoryError:
             # That is the worker's trouble, not the file's: let Spark retry the task.
             raise

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,8 +15,9 @@ from tallyard.sources import workbooks
 from tallyard.sources.avro import read_avro
 from tallyard.sources.csv import read_csv
 from tallyard.sources.decoders.avro import flat_records
+from tallyard.sources.decoders.documents import csv_records
 from tallyard.sources.decoders.xlsx import sheet_chunks
-from tallyard.sources.files import Intake, read_files
+from tallyard.sources.files import Intake, decode_files, read_files
 from tallyard.sources.fixed_width import Layout, parse_fixed_width, read_lines
 from tallyard.sources.json import describe_json_fields, read_json_arrays, read_json_lines
 from tallyard.sources.parquet import read_numbered
@@ -36,6 +38,15 @@ def test_files_are_numbered_by_path_whatever_their_names(spark, tmp_path):
     assert_same_rows(numbered.select("file_no", "body"), enumerate(bodies.values(), start=1))
 
 
+def test_a_file_too_long_to_hold_still_loads_whole_or_not_at_all(spark):
+    body = "key\n" + "".join(f"{number}\n" for number in range(50))
+    files = read_files(spark, frame(spark, [(1, "a", body), (2, "b", body + '"')], "period_files"))
+    schema = "record_no INT, code STRING, cells MAP<STRING, STRING>"
+    intake = decode_files(files, partial(csv_records, key="key"), schema, batch_size=1)
+    assert_same_rows(intake.records.select("file_no", "code"), [(1, str(n)) for n in range(50)])
+    assert rejected_names(intake) == {"b"}
+
+
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     lines = [f"строка {n}" if n % 7 else "" for n in range(1, 3000)]
     bodies = {
