@@ -89,7 +89,8 @@ def find_contamination(
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
 
     def search(rows: DataFrame, block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        chosen = items.where(in_block).distinct().collect()
         index = docs.sparkSession.sparkContext.broadcast(tuple(_Index.of(chosen, rule)))
 
         def start_task() -> Kernel:

@@ -1,6 +1,8 @@
 """The corpus tables, kept as Parquet in one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -12,5 +14,16 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared columns, and no others."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The declared columns of ``<data_dir>/<name>.parquet``, and no others.
+
+    An absent column is null. Vectors that are stored as doubles keep their precision.
+    """
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    types = dict(stored.dtypes)
+
+    def declared(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in types else F.lit(None)
+        is_wider = types.get(field.name) == "array<double>"
+        return value if is_wider else value.cast(field.dataType).alias(field.name)
+
+    return stored.select(*map(declared, StructType.fromDDL(SCHEMAS[name])))
