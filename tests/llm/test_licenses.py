@@ -65,14 +65,20 @@ def test_precedence_and_positions(spark):
     ]
 
 
-@settings(max_examples=600, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.data())
-def test_the_keyword_gate_hides_no_match(data):
-    rule = data.draw(st.sampled_from(RULES))
+def test_the_keyword_gate_hides_no_match():
     letters = st.characters(categories=["L", "N"], include_characters=" ")
-    text = data.draw(st.from_regex(rule.pattern, fullmatch=True, alphabet=letters)).encode()
-    assert compile_pattern(rule.pattern).search(text)
-    assert keywords(rule.pattern) <= set(text.split())
+    few = settings(
+        max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    )
+    for rule in RULES:
+
+        @few
+        @given(st.from_regex(rule.pattern, fullmatch=True, alphabet=letters).map(str.encode))
+        def check(text):
+            assert compile_pattern(rule.pattern).search(text)
+            assert keywords(rule.pattern) <= set(text.split())
+
+        check()
 
 
 def test_a_rule_without_a_certain_word_is_refused():

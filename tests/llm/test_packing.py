@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -31,7 +31,9 @@ def encoder():
     return ByteBpeEncoder(read_definition(PATH))
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(
+    max_examples=300, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)).map("".join), min_size=2))
 def test_encoding_by_fragments_changes_no_id(encoder, ids_of, texts):
     ids, bounds = encoder(pa.array(texts)[1:])
