@@ -12,7 +12,8 @@ No bucket is expanded into its pairs:
    keys. That alone connects a group of near copies, however large.
 3. Where a bucket still holds several components, a count of the shingles that its members have
    in common with other components rules most of them out. This is what happens to documents that
-   only share a passage. The pairs that the count cannot rule out are compared too.
+   only share a passage. Loose variants of one text are told apart by a parity bitmap of their
+   shingles. Both bounds are exact, and the few pairs that neither rules out are compared too.
 
 Every link is confirmed on the two full sets of 64-bit shingle hashes.
 """
@@ -36,6 +37,8 @@ from tallyard.workspace import materialize
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The shingles that are permuted at once, so that a long document takes no more memory.
 _SHINGLES_AT_ONCE = 2048
+# The 64-bit words of a parity bitmap.
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -160,6 +163,13 @@ def _digest(shingles: np.ndarray) -> str | None:
     return xxh3_128_hexdigest(shingles.tobytes()) if len(shingles) else None
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips a bit, so two bitmaps differ in no more bits than their sets do."""
+    bits = 64 * _PARITY_WORDS
+    flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _shared_halves(contents: DataFrame) -> DataFrame:
     """Each node's half keys that another node has too. No other can be part of a collision."""
     halves = contents.selectExpr("node", "posexplode(halves) AS (place, half)")
@@ -198,11 +208,12 @@ def _bucket_members(halves: DataFrame, banding: TensoredBanding) -> DataFrame:
 def _shingle_sets(
     source: DataFrame, contents: DataFrame, members: DataFrame, banding: TensoredBanding
 ) -> DataFrame:
-    """The ``shingles`` and ``size`` of the nodes in buckets, from a second look at their texts."""
+    """The ``size``, ``shingles`` and ``parity`` of the nodes in buckets, from their texts."""
 
     def shingle(texts: pa.StringArray) -> list:
         sets = list(map(banding.shingles, utf8(texts)))
-        return [list(map(_digest, sets)), [own.astype(np.int64) for own in sets]]
+        signed = [own.astype(np.int64) for own in sets]
+        return [list(map(_digest, sets)), signed, list(map(_parity, sets))]
 
     needed = materialize(
         contents.join(members, "node", "left_semi").selectExpr(
@@ -210,16 +221,17 @@ def _shingle_sets(
         )
     )
     texts = source.join(broadcast_if_few(needed), "id")
-    kept, results = ["node", "size", "expected"], "digest STRING, shingles ARRAY<BIGINT>"
-    sets = map_texts(texts, "text", kept, lambda: shingle, results)
+    results = "digest STRING, shingles ARRAY<BIGINT>, parity ARRAY<BIGINT>"
+    sets = map_texts(texts, "text", ["node", "size", "expected"], lambda: shingle, results)
     # A key may come with different texts, which their digests tell apart, or with one repeatedly.
-    own = sets.where("xxhash64(digest) = expected").select("node", "size", "shingles")
+    own = sets.where("xxhash64(digest) = expected").drop("digest", "expected")
     return materialize(own.dropDuplicates(["node"]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
     """Those of the stored pairs (a, b) whose full sets are similar."""
     join = salted_join_for(pairs, ["a", "b"], deal_by=["a", "b"])
+    sets = sets.select("node", "size", "shingles")
     for end in ("b", "a"):
         pairs = join(pairs, sets.toDF(end, f"{end}_size", f"{end}_set"), [end], "inner")
     sizes = F.col("a_size"), F.col("b_size")
@@ -243,7 +255,8 @@ def _undecided_pairs(
     reach = _foreign_shingle_counts(unsettled.select("node", "component").distinct(), sets)
     # At best, a node's partner consists of just the shingles that the node has to offer.
     hopeful = reach.where(similarity.reached(F.col("foreign"), F.col("size"), F.col("foreign")))
-    contenders = materialize(placed.join(hopeful, "node"))
+    described = hopeful.join(sets.select("node", "parity"), "node")
+    contenders = materialize(placed.join(described, "node"))
 
     # A pair has at least one end outside its hub's largest component, whose nodes need not meet.
     join = salted_join_for(contenders, ["hub"], deal_by=["node"])
@@ -254,8 +267,10 @@ def _undecided_pairs(
         .agg(F.expr("max_by(component, struct(count, component)) AS largest"))
     )
     outsiders = join(contenders, largest, ["hub"], "inner").where("component != largest")
-    others = outsiders.selectExpr("hub", "struct(node, component, size, foreign) AS other")
-    most_common = F.least("foreign", "other.foreign")
+    others = materialize(outsiders.selectExpr("hub", "struct(*) AS other"))
+    words = (f"bit_count(get(parity, {n}) ^ get(other.parity, {n}))" for n in range(_PARITY_WORDS))
+    by_parity = f"(size + other.size - {' - '.join(words)}) DIV 2"
+    most_common = F.least("foreign", "other.foreign", F.expr(by_parity))
     return materialize(
         join(contenders, others, ["hub"], "inner")
         .where("component != other.component")

@@ -57,6 +57,17 @@ def test_hard_cases_and_odd_rows(spark, as_if_huge):
     assert_same_rows(survivors.select("doc_id"), {row[:1] for row in expected if row[3]})
 
 
+def test_no_link_is_lost_in_one_crowded_bucket(spark):
+    class OneBucket(TensoredBanding):
+        def sign(self, texts):
+            sizes, digests, _ = TensoredBanding.sign(self, texts)
+            return [sizes, digests, [[0, 1]] * len(texts)]
+
+    rows = hard_cases()
+    groups = find_near_duplicates(documents(spark, rows), banding=OneBucket(half_keys=1))
+    assert_same_rows(groups, brute_force(rows))
+
+
 def test_no_documents(spark):
     assert tuples(find_near_duplicates(documents(spark, []))) == []
 
