@@ -25,7 +25,7 @@ from tallyard.llm.quantizer import Quantizer
 from tallyard.llm.sampling import bounded_sample
 from tallyard.operators.columns import named
 from tallyard.operators.joins import join_on
-from tallyard.operators.salting import salted_join_for
+from tallyard.operators.salting import look_up
 from tallyard.workspace import materialize
 
 # Covers the rounding of single-precision distance tables.
@@ -145,9 +145,9 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     )
     as_query = "transform(sequence(0, member_blocks - 1), m -> struct(m, own_query AS q))"
     as_member = "transform(sequence(0, query_blocks - 1), q -> struct(own_member AS m, q))"
-    join = salted_join_for(visits, ["cell"], deal_by=["node"])
     return (
-        join(visits, blocks.where("member_blocks > 0"), ["cell"], "inner")
+        look_up(visits, materialize(blocks), "cell", deal_by=["node"])
+        .where("member_blocks > 0")
         .selectExpr(
             "*",
             "pmod(xxhash64(node), query_blocks) AS own_query",
