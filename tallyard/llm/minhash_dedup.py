@@ -25,65 +25,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from tallyard.llm.batches import map_texts, scramble, utf8, with_text
+from tallyard.llm.batches import map_texts, utf8, with_text
 from tallyard.llm.groups import assign_groups, distinct_contents, linked_nodes
+from tallyard.llm.shingles import PARITY_WORDS, TensoredBanding, parity_bitmap, set_digest
 from tallyard.operators.columns import named
 from tallyard.operators.joins import broadcast_if_few, join_on
 from tallyard.operators.salting import salted_join_for
 from tallyard.workspace import materialize
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# The shingles that are permuted at once, so that a long document takes no more memory.
-_SHINGLES_AT_ONCE = 2048
-# The 64-bit words of a parity bitmap.
-_PARITY_WORDS = 32
-
-
-@dataclass(frozen=True)
-class TensoredBanding:
-    """Two collections of ``half_keys`` keys, each of ``minhashes`` over shingles of ``words``.
-
-    Sets of similarity ``s`` share a table with the chance
-    ``(1 - (1 - s ** minhashes) ** half_keys) ** 2``.
-    """
-
-    words: int = 5
-    half_keys: int = 24
-    minhashes: int = 3
-
-    def shingles(self, body: bytes) -> np.ndarray:
-        """The distinct shingle hashes of a text, in ascending order."""
-        words = np.fromiter(map(xxh3_64_intdigest, body.lower().split()), np.uint64)
-        if not len(words):
-            return words
-        width = min(self.words, len(words))
-        hashes = np.zeros(len(words) - width + 1, np.uint64)
-        for place in range(width):
-            hashes = hashes * _ODD_MULTIPLIER + words[place : place + len(hashes)]
-        hashes = np.sort(scramble(hashes))
-        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
-
-    def sign(self, texts: pa.StringArray) -> list:
-        """Each text's set size, set digest and half keys: the left ones, then the right ones."""
-        numbers = np.arange(1, 2 * self.half_keys * self.minhashes + 1, dtype=np.uint64)
-        permutations = (scramble(numbers).astype(np.uint32) | 1)[:, None]
-        lowest = np.full((len(texts), len(numbers)), 2**32 - 1, np.uint32)
-        sizes, digests = [], []
-        for own, shingles in zip(lowest, map(self.shingles, utf8(texts))):
-            sizes.append(len(shingles))
-            digests.append(_digest(shingles))
-            for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                part = shingles[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
-                np.minimum(own, (permutations * part).min(axis=1), out=own)
-        # A half key starts from its own number, so those of different places never agree.
-        halves = numbers[: 2 * self.half_keys]
-        for minhash in np.split(lowest, self.minhashes, axis=1):
-            halves = scramble(halves * _ODD_MULTIPLIER + minhash)
-        return [sizes, digests, list(halves.astype(np.int64))]
-
-
 @dataclass(frozen=True)
 class _Similarity:
     """A Jaccard threshold, in exact integer arithmetic."""
@@ -103,9 +53,9 @@ def find_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Group the documents that chains of links connect. A link is a Jaccard similarity of
-    ``threshold`` or more between sets of word shingles.
+    """Group the documents that chains of links connect.
 
+    A link is a Jaccard similarity of ``threshold`` or more between two sets of word shingles.
     Words lie between ASCII white space, with A-Z in lower case. A text of too few words is a
     single shingle, and a long one is used whole. Returns per row the ``key``, ``n_shingles``,
     ``component_id`` (the group's smallest key) and ``kept`` (whether that is its own).
@@ -127,7 +77,7 @@ def find_near_duplicates(
 
     spokes = members.where("node != hub").selectExpr("node AS a", "hub AS b")
     components = linked_nodes(_confirmed(spokes, sets, similarity))
-    undecided = _undecided_pairs(members, components, sets, similarity)
+    undecided = _undecided_pairs(_contenders(members, components, sets, similarity), similarity)
     if not undecided.isEmpty():
         links = _confirmed(undecided, sets, similarity)
         components = linked_nodes(links.union(components.toDF("a", "b")))
@@ -138,11 +88,13 @@ def find_near_duplicates(
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id") -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, groups: DataFrame, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """The documents that ``groups`` marks as kept, with all their columns.
 
-    Wholly repeated rows stay once. Rows with a null key all stay, and so do different rows that
-    share a key which is kept.
+    Rows with the same key and text stay once. Rows with a null key all stay, and so do different
+    texts that share a key which is kept.
     """
     verdicts = groups.groupBy(named(key).alias("id")).agg(
         F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
@@ -156,18 +108,7 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, key: str = "doc_id")
     untouched, repeated = among(affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(among(repeated, "left_semi").distinct())
-
-
-def _digest(shingles: np.ndarray) -> str | None:
-    return xxh3_128_hexdigest(shingles.tobytes()) if len(shingles) else None
-
-
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """Each shingle flips a bit, so two bitmaps differ in no more bits than their sets do."""
-    bits = 64 * _PARITY_WORDS
-    flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
-    return np.packbits(flips & 1).view(np.int64)
+    return untouched.union(among(repeated, "left_semi").dropDuplicates([key, text]))
 
 
 def _shared_halves(contents: DataFrame) -> DataFrame:
@@ -213,7 +154,7 @@ def _shingle_sets(
     def shingle(texts: pa.StringArray) -> list:
         sets = list(map(banding.shingles, utf8(texts)))
         signed = [own.astype(np.int64) for own in sets]
-        return [list(map(_digest, sets)), signed, list(map(_parity, sets))]
+        return [list(map(set_digest, sets)), signed, list(map(parity_bitmap, sets))]
 
     needed = materialize(
         contents.join(members, "node", "left_semi").selectExpr(
@@ -224,8 +165,8 @@ def _shingle_sets(
     results = "digest STRING, shingles ARRAY<BIGINT>, parity ARRAY<BIGINT>"
     sets = map_texts(texts, "text", ["node", "size", "expected"], lambda: shingle, results)
     # A key may come with different texts, which their digests tell apart, or with one repeatedly.
-    own = sets.where("xxhash64(digest) = expected").drop("digest", "expected")
-    return materialize(own.dropDuplicates(["node"]))
+    own = materialize(sets.where("xxhash64(digest) = expected").drop("digest", "expected"))
+    return materialize(own.dropDuplicates(["node"])) if own.count() > needed.count() else own
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -240,10 +181,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> Da
     return pairs.where(possible & similar).select("a", "b")
 
 
-def _undecided_pairs(
+def _contenders(
     members: DataFrame, components: DataFrame, sets: DataFrame, similarity: _Similarity
 ) -> DataFrame:
-    """The stored pairs (a, b) under one hub that may yet link two components."""
+    """The stored bucket members that share enough with other components to link to one."""
     placed = materialize(
         join_on(members.where("node != hub"), components, ["node"]).withColumn(
             "component", F.coalesce("component", "node")
@@ -256,9 +197,14 @@ def _undecided_pairs(
     # At best, a node's partner consists of just the shingles that the node has to offer.
     hopeful = reach.where(similarity.reached(F.col("foreign"), F.col("size"), F.col("foreign")))
     described = hopeful.join(sets.select("node", "parity"), "node")
-    contenders = materialize(placed.join(described, "node"))
+    return materialize(placed.join(described, "node"))
+
 
-    # A pair has at least one end outside its hub's largest component, whose nodes need not meet.
+def _undecided_pairs(contenders: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The stored pairs (a, b) under one hub that may yet link two components.
+
+    A pair has at least one end outside its hub's largest component, whose nodes need not meet.
+    """
     join = salted_join_for(contenders, ["hub"], deal_by=["node"])
     largest = (
         contenders.groupBy("hub", "component")
@@ -268,7 +214,7 @@ def _undecided_pairs(
     )
     outsiders = join(contenders, largest, ["hub"], "inner").where("component != largest")
     others = materialize(outsiders.selectExpr("hub", "struct(*) AS other"))
-    words = (f"bit_count(get(parity, {n}) ^ get(other.parity, {n}))" for n in range(_PARITY_WORDS))
+    words = (f"bit_count(get(parity, {n}) ^ get(other.parity, {n}))" for n in range(PARITY_WORDS))
     by_parity = f"(size + other.size - {' - '.join(words)}) DIV 2"
     most_common = F.least("foreign", "other.foreign", F.expr(by_parity))
     return materialize(

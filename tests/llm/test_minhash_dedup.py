@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from tallyard.llm import queries, sql
-from tallyard.llm.minhash_dedup import TensoredBanding, find_near_duplicates, keep_one_per_group
+from tallyard.llm.minhash_dedup import find_near_duplicates, keep_one_per_group
+from tallyard.llm.shingles import TensoredBanding
 from tests.llm.corpus import ODD_ROWS, corpus_database, documents, words
 from tests.support.tables import assert_matches_sql, assert_same_rows, tuples
 
