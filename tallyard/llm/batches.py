@@ -16,9 +16,10 @@ from tallyard.operators.columns import named
 Kernel = Callable[[pa.StringArray], Sequence]
 
 # The text that a task works on at once. A longer document is a slice of its own.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 # What a task may remember about the fragments that it has seen.
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
+_FRAGMENTS_PER_CALL = 512
 
 
 def text_or_empty(name: str) -> Column:
@@ -74,6 +75,8 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = max(first + 1, int(np.searchsorted(ends, done + _SLICE_BYTES, "right")))
             yield batch.slice(first, stop - first)
             first, done = stop, ends[stop - 1]
+            # Arrow would keep what the slice needed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def texts_of(rows: pa.RecordBatch) -> pa.StringArray:
@@ -107,24 +110,23 @@ def fragments(texts: pa.StringArray, may_cut: np.ndarray) -> tuple[pa.StringArra
 class FragmentMemo:
     """Applies a costly function to each distinct fragment once. When full, it starts afresh."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array]):
-        self._compute = compute
-        self._forget()
+    def __init__(self, value_type: pa.DataType):
+        self._keys, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
-    def __call__(self, parts: pa.StringArray) -> pa.Array:
+    def values(self, parts: pa.StringArray, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """The value of each part. ``compute`` is asked for those not seen yet, a few at a time."""
         if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
-            self._forget()
+            self._keys, self._values = self._keys[:0], self._values[:0]
         known = len(self._keys)
         encoded = pa.concat_arrays([self._keys, parts]).dictionary_encode()
         # Dictionary entries are numbered by first appearance, so known fragments keep their place.
-        self._keys = encoded.dictionary
-        new = self._keys[known:].to_numpy(zero_copy_only=False).tolist()
-        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._keys, values = encoded.dictionary, [self._values]
+        for first in range(known, len(self._keys), _FRAGMENTS_PER_CALL):
+            new = self._keys.slice(first, _FRAGMENTS_PER_CALL)
+            values.append(compute(new.to_numpy(zero_copy_only=False).tolist()))
+        self._values = pa.concat_arrays(values)
         return self._values.take(encoded.indices[known:])
 
-    def _forget(self) -> None:
-        self._keys, self._values = pa.array([], pa.string()), self._compute([])
-
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit integers: the SplitMix64 finaliser."""

@@ -7,7 +7,6 @@ texts where that pattern is sure to split therefore changes no id, and most frag
 import json
 import os
 import string
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +15,6 @@ from tokenizers import Tokenizer
 
 from tallyard.llm.batches import FragmentMemo, fragments
 
-_FRAGMENTS_PER_CALL = 512
 # No character from here on is white space.
 _BEYOND_SPACES = 0x3001
 
@@ -47,22 +45,19 @@ class ByteBpeEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._may_cut = _sure_splits()
-        self._memo = FragmentMemo(self._encode_fragments)
+        self._memo = FragmentMemo(pa.list_(pa.uint32()))
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it."""
         parts, bounds = fragments(texts, self._may_cut)
-        encoded = self._memo(parts)
+        encoded = self._memo.values(parts, self._encode_fragments)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
 
     def _encode_fragments(self, parts: list[str]) -> pa.ListArray:
-        ids = []
-        for words in batched(parts, _FRAGMENTS_PER_CALL):
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [list(words)], is_pretokenized=True, add_special_tokens=False
-            )
-            ids += encoding.ids
-        ids = np.array(ids, np.uint32)
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, np.uint32)
         part_ends = np.cumsum([0, *(len(part.encode()) for part in parts)])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), part_ends, "right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -93,12 +93,13 @@ class _Counter:
         self._unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
         self._may_cut = self._forced_cuts(pieces)
-        self._memo = FragmentMemo(lambda parts: pa.array(map(self._count, parts), pa.int64()))
+        self._memo = FragmentMemo(pa.int64())
 
     def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
         spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE_MARK, " "), " ")
         parts, bounds = fragments(spaced, self._may_cut)
-        counts = np.add.reduceat(self._memo(parts).to_numpy(), bounds[:-1])
+        each = self._memo.values(parts, lambda new: pa.array(map(self._count, new), pa.int64()))
+        counts = np.add.reduceat(each.to_numpy(), bounds[:-1])
         return [np.where(pc.binary_length(texts).to_numpy() > 0, counts, 0)]
 
     def _count(self, fragment: str) -> int:
