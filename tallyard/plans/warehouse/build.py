@@ -44,20 +44,22 @@ def build_tables(
         members = publish("dim_client", dimensions.dim_client(clients))
         return orders.owners_by_vin(clients, members, partial(save, OWNER_LOOKUP))
 
-    owners, staff, numbered, _ = run_together(
+    def task_side() -> None:
+        numbered = dimensions.task_dimensions(tasks)
+        run_together(spark, *(partial(publish, *table) for table in numbered.items()))
+
+    owners, staff, *_ = run_together(
         spark,
         client_side,
         lambda: orders.staff_by_surname(employees, partial(save, STAFF_LOOKUP)),
-        lambda: dimensions.task_dimensions(tasks),
+        task_side,
         lambda: publish("dim_employee", dimensions.dim_employee(employees)),
     )
-    operations, models = numbered["dim_operation"], numbered["dim_model"]
+    operations = tables["dim_operation"]
     run_together(
         spark,
         lambda: publish("fact_order", orders.fact_order(tasks, staff, owners, operations)),
-        lambda: publish("dim_car", dimensions.dim_car(tasks, publish("dim_model", models))),
-        lambda: publish("dim_manufacturer", numbered["dim_manufacturer"]),
-        lambda: publish("dim_operation", operations),
+        lambda: publish("dim_car", dimensions.dim_car(tasks, tables["dim_model"])),
     )
     return {name: tables[name] for name in WAREHOUSE_TABLES}
 

@@ -75,7 +75,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _session_scratch(spark)
     path = f"{scratch}/{uuid4().hex}"
-    rows.write.parquet(path)
+    # Nobody else reads a scratch table, so it needs no marker of its success.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
