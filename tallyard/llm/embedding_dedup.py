@@ -7,6 +7,9 @@ no neighbour in a probed list is lost. The others are judged by their exact cosi
 
 A list is worked through in tiles of bounded size, however crowded it is. A tile reports a link
 count and a leader per vector, never the linked pairs.
+
+A crowd of near copies gets a single list. Its *core*, the members within half the link distance of
+the centroid, are all linked to each other, so they are counted rather than compared.
 """
 
 import math
@@ -37,9 +40,9 @@ class IndexSettings:
     """How the index is fitted and searched.
 
     Centroids and codewords are fitted on at most ``sample_rows`` vectors; all rows are indexed.
-    There are ``lists`` lists, by default the square root of the number of distinct vectors, and
-    at most one per eight sampled rows. Each vector searches ``probes`` of them, and a task holds
-    about ``tile_rows`` members and as many searchers at once.
+    There are up to ``lists`` lists, by default the square root of the number of distinct vectors,
+    and at most one per eight sampled rows. Each vector searches ``probes`` of them, and a task
+    holds about ``tile_rows`` members and as many searchers at once.
     """
 
     sample_rows: int = 32_768
@@ -68,16 +71,19 @@ def find_similar_vectors(
     """
     rows = _digested(embeddings, key, vector, within)
     contents = distinct_contents(rows, ["scope", "vector"])
-    quantizer = embeddings.sparkSession.sparkContext.broadcast(tuple(_fit(contents, settings)))
+    fitted = _fit(contents, settings, threshold)
+    quantizer = embeddings.sparkSession.sparkContext.broadcast(tuple(fitted))
     index = _build_index(contents, quantizer, settings.probes)
+    visits = _visits(index, settings.tile_rows, threshold)
 
     def search(tile: tuple[pa.Scalar, ...], visitors: pa.Table) -> pa.Table:
         return _search_tile(visitors, Quantizer(*quantizer.value), tile[0].as_py(), threshold)
 
     found = materialize(
-        _tiles(index, settings.tile_rows)
+        _tiles(visits)
         .groupBy("list", "scope", "width", "member_block", "query_block")
         .applyInArrow(search, "node BIGINT, links BIGINT, leader BIGINT")
+        .union(visits.where("in_core").selectExpr("node", "core_copies - copies", "core_leader"))
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = join_on(contents.drop("scope", "vector"), links, ["node"])
@@ -89,6 +95,11 @@ def find_similar_vectors(
     )
 
 
+def _link_distance(threshold: float) -> float:
+    """How far apart two unit vectors with this cosine are."""
+    return math.sqrt(2 - 2 * threshold)
+
+
 def _digested(embeddings: DataFrame, key: str, vector: str, within: str | None) -> DataFrame:
     rows = embeddings.select(
         named(key).alias("id"),
@@ -102,56 +113,87 @@ def _digested(embeddings: DataFrame, key: str, vector: str, within: str | None)
     return materialize(rows.withColumn("digest", F.expr(f"if({usable}, {digest}, NULL)")))
 
 
-def _fit(contents: DataFrame, settings: IndexSettings) -> Quantizer:
+def _fit(contents: DataFrame, settings: IndexSettings, threshold: float) -> Quantizer:
     """Fitted on the sampled vectors of the most common length."""
-    total = contents.count()
+    total, reach = contents.count(), _link_distance(threshold)
     if not total:
-        return Quantizer.fit(np.ones((1, 1)), lists=1)
+        return Quantizer.fit(np.ones((1, 1)), 1, reach)
     vectors = contents.select("digest", "vector")
     drawn = bounded_sample(vectors, "digest", settings.sample_rows, total)
     sample = max(_by_width(drawn.toArrow().sort_by("digest")), key=len)
     lists = min(settings.lists or math.isqrt(total), max(1, len(sample) // 8))
-    return Quantizer.fit(_directions(_matrix(sample)), lists)
+    return Quantizer.fit(_directions(_matrix(sample)), lists, reach)
 
 
 def _build_index(contents: DataFrame, quantizer: Broadcast, probes: int) -> DataFrame:
-    """Each stored node with the ``lists`` that it searches, its ``codes`` and their ``error``."""
+    """Each stored node with the ``lists`` that it searches, its ``codes`` and their ``error``.
+
+    Its ``radius`` is its distance from the centroid of its own list.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Quantizer(*quantizer.value)
         for batch in batches:
             for rows in _by_width(batch):
-                lists, codes, errors = model.encode(_directions(_matrix(rows)), probes)
-                added = [list(lists.astype(np.int32)), list(map(bytes, codes)), errors]
-                yield pa.record_batch(
-                    [*rows.columns, *added], [*rows.column_names, "lists", "codes", "error"]
-                )
+                directions = _directions(_matrix(rows))
+                lists, codes, errors = model.encode(directions, probes)
+                added = {
+                    "lists": list(lists.astype(np.int32)),
+                    "codes": list(map(bytes, codes)),
+                    "error": errors,
+                    "radius": model.radii(directions, lists[:, 0]),
+                }
+                yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
     nodes = contents.select("node", "copies", "scope", "vector")
-    schema = f"{nodes.schema.toDDL()}, lists ARRAY<INT>, codes BINARY, error FLOAT"
+    schema = f"{nodes.schema.toDDL()}, lists ARRAY<INT>, codes BINARY, error FLOAT, radius DOUBLE"
     return materialize(nodes.mapInArrow(encode, schema))
 
 
-def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
+def _visits(index: DataFrame, tile_rows: int, threshold: float) -> DataFrame:
+    """A row per node and ``list`` that it searches, with the number of blocks in that list.
+
+    A core is set apart, in blocks of its own, if it is more than one tile would hold.
+    """
+    core_radius = _link_distance(threshold) / 2 - _ROUNDING
+    visits = (
+        index.selectExpr("*", "size(vector) AS width", "posexplode(lists) AS (rank, list)")
+        .withColumn("cell", F.xxhash64("list", "scope", "width"))
+        .withColumn("in_core", (F.col("rank") == 0) & (F.col("radius") <= core_radius))
+    )
+    apart = f"if(count_if(in_core) > {tile_rows}, count_if(in_core), 0)"
+    cells = visits.groupBy("cell").agg(
+        F.expr(f"ceil((count_if(rank = 0) - {apart}) / {tile_rows}) AS member_blocks"),
+        F.expr(f"ceil((count(*) - {apart}) / {tile_rows}) AS query_blocks"),
+        F.expr(f"ceil({apart} / {tile_rows}) AS core_blocks"),
+        F.expr("sum(copies) FILTER (WHERE in_core) AS core_copies"),
+        F.expr("min(node) FILTER (WHERE in_core) AS core_leader"),
+    )
+    sized = look_up(visits, materialize(cells), "cell", deal_by=["node"])
+    return sized.withColumn("in_core", F.expr("in_core AND core_blocks > 0"))
+
+
+def _tiles(visits: DataFrame) -> DataFrame:
     """Deal each list's members and searchers into blocks, so that any two meet in one tile.
 
     A member also searches its own list, and where both roles fall in one tile it travels once.
+    The blocks of a core have negative numbers, and do not meet each other.
     """
-    visits = index.selectExpr("*", "size(vector) AS width", "posexplode(lists) AS (rank, list)")
-    visits = visits.withColumn("cell", F.xxhash64("list", "scope", "width"))
-    blocks = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(rank = 0) / {tile_rows}) AS member_blocks"),
-        F.expr(f"ceil(count(*) / {tile_rows}) AS query_blocks"),
-    )
-    as_query = "transform(sequence(0, member_blocks - 1), m -> struct(m, own_query AS q))"
-    as_member = "transform(sequence(0, query_blocks - 1), q -> struct(own_member AS m, q))"
+
+    def dealt(blocks: str, seed: int) -> str:
+        return f"pmod(xxhash64({seed}, node), greatest({blocks}, 1))"
+
+    def met(blocks: str) -> str:
+        return f"array_remove(sequence(if(in_core, 0, -core_blocks), {blocks}), {blocks})"
+
+    own_core = f"-1 - {dealt('core_blocks', 0)}"
+    as_query = f"transform({met('member_blocks')}, m -> struct(m, own_query AS q))"
+    as_member = f"transform({met('query_blocks')}, q -> struct(own_member AS m, q))"
     return (
-        look_up(visits, materialize(blocks), "cell", deal_by=["node"])
-        .where("member_blocks > 0")
-        .selectExpr(
+        visits.selectExpr(
             "*",
-            "pmod(xxhash64(node), query_blocks) AS own_query",
-            "if(rank = 0, pmod(hash(node), member_blocks), -1) AS own_member",
+            f"if(in_core, {own_core}, {dealt('query_blocks', 1)}) AS own_query",
+            f"if(in_core, {own_core}, {dealt('member_blocks', 2)}) AS own_member",
         )
         .selectExpr(
             "*",
@@ -159,9 +201,9 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
             " AS (member_block, query_block)",
         )
         .selectExpr(
-            *index.columns,
+            *("node", "copies", "scope", "vector", "lists", "codes", "error"),
             *("list", "width", "member_block", "query_block"),
-            "member_block = own_member AS is_member",
+            "rank = 0 AND member_block = own_member AS is_member",
             "query_block = own_query AS is_query",
         )
     )
@@ -177,7 +219,7 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, list_no: int, threshold:
 
     codes = np.frombuffer(b"".join(members["codes"].to_numpy()), np.uint8).reshape(len(members), -1)
     estimates = quantizer.squared_distances(_directions(query_vectors), list_no, codes)
-    reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()
+    reach = _link_distance(threshold) + members["error"].to_numpy()
     linked = estimates <= reach[:, None] ** 2 + _ROUNDING
 
     # Two vectors that search each other's lists meet twice, and count when the lower one asks.

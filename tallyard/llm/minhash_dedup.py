@@ -34,6 +34,7 @@ from tallyard.operators.joins import broadcast_if_few, join_on
 from tallyard.operators.salting import salted_join_for
 from tallyard.workspace import materialize
 
+
 @dataclass(frozen=True)
 class _Similarity:
     """A Jaccard threshold, in exact integer arithmetic."""

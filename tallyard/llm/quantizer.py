@@ -24,11 +24,11 @@ class Quantizer(NamedTuple):
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, directions: np.ndarray, lists: int) -> "Quantizer":
-        """Learn from a sample of unit vectors in random order."""
+    def fit(cls, directions: np.ndarray, lists: int, reach: float) -> "Quantizer":
+        """Learn from a sample of unit vectors in random order, to search within ``reach``."""
         subspaces = -(-directions.shape[1] // _SUBSPACE_WIDTH)
         points = _resized(directions, subspaces * _SUBSPACE_WIDTH)
-        centroids = _kmeans(points, lists)
+        centroids = _merge_crowded(points, _kmeans(points, lists), reach)
         some = points[:_CODEBOOK_ROWS]
         residuals = _subspaces(some - centroids[_nearest(some, centroids)[:, 0]])
         return cls(centroids, np.stack([_kmeans(part, _CODEWORDS) for part in residuals]))
@@ -42,6 +42,13 @@ class Quantizer(NamedTuple):
         misses = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
 
+    def radii(self, directions: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """How far each whole unit vector is from the centroid of its list, in double precision."""
+        centroids = self.centroids[lists].astype(float)
+        width = min(directions.shape[1], centroids.shape[1])
+        products = (directions[:, :width] * centroids[:, :width]).sum(axis=1)
+        return np.sqrt(np.maximum(1 - 2 * products + (centroids**2).sum(axis=1), 0))
+
     def squared_distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
         """From each coded member of a list (rows) to each exact query (columns), by lookups."""
         points = _resized(queries, self.centroids.shape[1])
@@ -84,10 +91,33 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndar
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    centres = points[:count].copy()
+    centres = points[:count]
     for _ in range(_KMEANS_STEPS):
-        owners = _nearest(points, centres)[:, 0]
-        sizes = np.bincount(owners, minlength=len(centres))
-        sums = np.stack([np.bincount(owners, axis, len(centres)) for axis in points.T], axis=1)
-        centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+        centres = _recentred(points, centres)
     return centres
+
+
+def _recentred(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each centre moved to the mean of the points nearest to it, if there are any."""
+    owners = _nearest(points, centres)[:, 0]
+    sizes = np.bincount(owners, minlength=len(centres))[:, None]
+    sums = np.stack([np.bincount(owners, axis, len(centres)) for axis in points.T], axis=1)
+    return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres).astype(np.float32)
+
+
+def _merge_crowded(points: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
+    """Of lists that are narrower than ``reach`` and within it of each other, keep the fullest.
+
+    K-means gives a crowd of near copies centroids in proportion to its size. Its links would then
+    lead to more lists than a vector searches.
+    """
+    owners = _nearest(points, centres)[:, 0]
+    sizes = np.bincount(owners, minlength=len(centres))
+    radii = np.linalg.norm(points - centres[owners], axis=1)
+    crowded = 2 * np.bincount(owners, radii < reach, len(centres)) >= sizes
+    kept = ~crowded
+    for number in np.argsort(-sizes, kind="stable"):
+        if crowded[number]:
+            kept[number] = True
+            crowded &= np.linalg.norm(centres - centres[number], axis=1) > reach
+    return _recentred(points, centres[kept])

@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
-from tallyard.llm import queries
+from tallyard.llm import embedding_dedup, queries
 from tallyard.llm.embedding_dedup import IndexSettings, find_similar_vectors
 from tallyard.llm.tables import SCHEMAS
 from tests.llm.corpus import sample_rows, with_clashing_columns
@@ -71,5 +72,29 @@ def test_crowds_copies_and_chains_are_exact_across_tiles(spark, as_if_huge):
     assert_same_rows(search(spark, rows + loners + shorter + longer, settings), expected)
 
 
+@pytest.mark.parametrize("cosine", [0.999, 0.966])
+def test_a_crowd_of_a_third_of_the_rows_keeps_all_its_links(spark, cosine):
+    random = np.random.default_rng(3)
+    vectors = unit(random.normal(size=(2400, 64)))
+    vectors[:800] = turned(np.tile(vectors[0], (800, 1)), cosine, random)
+    rows = [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)]
+    assert_same_rows(search(spark, rows, IndexSettings(lists=120)), brute_force(rows))
+
+
+def test_a_core_meets_its_fringe_but_not_itself(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    others = unit(random.normal(size=(20, 16)))
+    core = turned(np.tile(others[0], (1000, 1)), 0.995, random)
+    fringe = turned(np.tile(others[0], (10, 1)), 0.935, random)
+    vectors = np.concatenate([others, core, core[:5], fringe])
+    rows = [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)]
+    deal, dealt = embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda x: dealt.append(deal(x)) or dealt[0])
+    found = search(spark, rows, IndexSettings(probes=3, tile_rows=32))
+    assert_same_rows(found, brute_force(rows))
+    # Compared with each other, the core's members would each travel to over sixty tiles.
+    assert dealt[0].count() < 6 * len(rows)
+
+
 def test_no_vectors(spark):
     assert search(spark, []) == []
