@@ -6,23 +6,29 @@ neighbouring diagonals (text position minus passage position). Shared q-grams ar
 overlapping bands of diagonals. Only a band that reaches the bound can hold a copy, and only there
 is the edit distance computed. The filter loses no match.
 
-Documents are never shuffled. The benchmark goes to them, in blocks of bounded size.
+The benchmark goes to the documents, in blocks of bounded size. With one block, nothing is shuffled.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.alignment import best_alignments
 from tallyard.llm.batches import Kernel, carried, map_texts, with_text
+from tallyard.operators.joins import join_on
 from tallyard.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _RESULTS = ("contaminated", "matches")
 _SPACE = ord(" ")
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -40,8 +46,8 @@ class MatchRule:
     more as it can be, or else is one. A passage matches within ``edit_percent`` of its length in
     edits. So a part of a long item is found too, and a whole item within that budget always is.
 
-    Items under ``min_chars`` would match by chance and are ignored. Where ``q`` is too large for
-    the edit budget of a passage, the filter could lose matches, and the rule is refused.
+    Items under ``min_chars`` would match by chance and are ignored, with a warning. Where ``q`` is
+    too large for a passage's edit budget, the filter could lose matches, and the rule is refused.
     """
 
     edit_percent: int = 10
@@ -88,21 +94,32 @@ def find_contamination(
     match_list = f"ARRAY<STRUCT<item_id {item_type}, start BIGINT, end BIGINT, edits INT>>"
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
 
-    def search(rows: DataFrame, block: int) -> DataFrame:
+    def indexed(block: int) -> Broadcast:
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         chosen = items.where(in_block).distinct().collect()
-        index = docs.sparkSession.sparkContext.broadcast(tuple(_Index.of(chosen, rule)))
+        return docs.sparkSession.sparkContext.broadcast(tuple(_Index.of(chosen, rule)))
 
+    def search(rows: DataFrame, index: Broadcast, carry: Sequence[str]) -> DataFrame:
         def start_task() -> Kernel:
             return _Index(*index.value).search
 
-        carry = [name for name in rows.columns if name != "text" or block + 1 < blocks]
-        return map_texts(rows, "text", carry, start_task, f"matches{block} {match_list}")
-
-    rows = search(with_text(docs, text, kept), 0)
-    for block in range(1, blocks):
-        rows = search(materialize(rows), block)
-    found = F.concat(*(f"matches{block}" for block in range(blocks)))
+        return map_texts(rows, "text", carry, start_task, f"matches {match_list}")
+
+    def stored_leaks(numbered: DataFrame, block: int) -> DataFrame:
+        index = indexed(block)
+        leaks = materialize(search(numbered, index, ["row"]).where("size(matches) > 0"))
+        index.destroy()
+        return leaks
+
+    source = with_text(docs, text, kept)
+    if blocks == 1:
+        rows = search(source, indexed(0), list(kept.values()))
+    else:
+        numbered = materialize(source.withColumn("row", F.monotonically_increasing_id()))
+        leaks = reduce(DataFrame.union, (stored_leaks(numbered, n) for n in range(blocks)))
+        by_row = leaks.groupBy("row").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+        rows = join_on(numbered, materialize(by_row), ["row"])
+    found = F.coalesce("matches", F.array())
     results = F.size(found) > 0, F.sort_array(F.array_distinct(found))
     return rows.select(*kept.values(), *results).toDF(*kept, *_RESULTS)
 
@@ -128,13 +145,17 @@ class _Index(NamedTuple):
     def of(cls, items: Iterable[tuple], rule: MatchRule) -> "_Index":
         folding = np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in _plane_zero()])
         folding = np.concatenate([folding, np.arange(len(folding), 0x110000)]).astype(np.uint32)
-        item_ids, parts = [], []
+        item_ids, parts, ignored = [], [], 0
         for item_id, text in items:
             chars, _ = _fold(text, folding)
             if len(chars) >= rule.min_chars:
                 own = np.array_split(chars, max(1, len(chars) // rule.passage_chars))
                 parts += own
                 item_ids += [item_id] * len(own)
+            elif len(chars):
+                ignored += 1
+        if ignored:
+            log.warning("Ignoring %d items of under %d characters", ignored, rule.min_chars)
         lengths = np.array(list(map(len, parts)), np.int64)
         passages = np.zeros((len(parts), lengths.max(initial=rule.q)), np.uint32)
         for row, part in zip(passages, parts):

@@ -6,9 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyard.llm import queries
+from tallyard.llm import decontamination, queries
 from tallyard.llm.decontamination import MatchRule, find_contamination
 from tallyard.llm.tables import SCHEMAS
+from tallyard.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, sample_rows, words
 from tests.support.tables import assert_same_rows, frame, tuples
 
@@ -97,6 +98,19 @@ def test_any_hundred_and_ten_characters_of_a_long_item_are_found(spark):
     assert all(matches for _, matches in search(spark, rows, [(1, item)]))
 
 
+def test_many_blocks_store_the_texts_once(spark, as_if_huge, monkeypatch, caplog):
+    items = [(n, " ".join(words(n, 12))) for n in range(4)] + [(4, "Too short")]
+    rows = [(None, " and ".join(text for _, text in items))] * 2 + ODD_ROWS
+    expected = search(spark, rows, items)
+    assert "Ignoring 1 items" in caplog.text
+    stored = []
+    monkeypatch.setattr(
+        decontamination, "materialize", lambda x: stored.extend(x.columns) or materialize(x)
+    )
+    assert_same_rows(search(spark, rows, items, block_chars=100), expected)
+    assert stored.count("text") == 1
+
+
 def test_empty_tables(spark):
     assert search(spark, [], [(1, prose(1))]) == []
     assert search(spark, [(1, prose(1))], []) == [(1, [])]
