@@ -26,6 +26,8 @@ from tallyard.workspace import materialize
 _LETTER = r"\p{L}\p{M}\p{N}"
 _SPANS = "ARRAY<STRUCT<start BIGINT, end BIGINT, kind STRING>>"
 _RESULTS = ("spans", "sanitized_text")
+# Spark finds a character by walking from the start of its string, so texts are cut up for masking.
+_CHUNK_CHARS = 1024
 
 
 class Detector(NamedTuple):
@@ -247,10 +249,23 @@ def _apply_masks(holders: DataFrame, masks: DataFrame) -> DataFrame:
             F.expr("int(max(end)) AS last"),
         )
     )
-    gap = "substring(text, int(e.covered) + 1, int(e.start - e.covered))"
+    gap = _excerpt("e.covered", "greatest(e.start, e.covered)")
     masked = f"transform(edits, e -> if(e.end > e.covered, concat({gap}, '[', e.mask, ']'), ''))"
-    return holders.join(edits, "row").selectExpr(
-        "*",
-        "transform(edits, e -> struct(e.start, e.end, e.kind)) AS spans",
-        f"concat(array_join({masked}, ''), substring(text, last + 1)) AS sanitized_text",
+    rest = _excerpt("last", f"size(chunks) * {_CHUNK_CHARS}")
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    return (
+        holders.withColumn("chunks", chunks)
+        .join(edits, "row")
+        .selectExpr(
+            "*",
+            "transform(edits, e -> struct(e.start, e.end, e.kind)) AS spans",
+            f"concat(array_join({masked}, ''), {rest}) AS sanitized_text",
+        )
     )
+
+
+def _excerpt(start: str, end: str) -> str:
+    """The characters from ``start`` up to ``end``, read from just the ``chunks`` that hold them."""
+    first, last = (f"int({place} DIV {_CHUNK_CHARS})" for place in (start, end))
+    near = f"array_join(slice(chunks, {first} + 1, {last} - {first} + 1), '')"
+    return f"substring({near}, int({start} % {_CHUNK_CHARS}) + 1, int({end} - {start}))"

@@ -88,6 +88,15 @@ def test_revealing_terms_go_and_common_ones_stay(spark):
     }
 
 
+def test_long_texts_are_masked_exactly(spark):
+    random = Random(8)
+    sizes = [*range(1010, 1030), 5000, *[3] * 20_000]
+    gaps = [f" {''.join(random.choices('😀—\r\n ', k=size))} " for size in sizes]
+    rows = [(0, "a@b.c".join(gaps))] + [(n, gaps[n] + "a@b.c") for n in range(1, 21)]
+    sanitized = {key: text for key, _, text in tuples(sanitize(documents(spark, rows)))}
+    assert sanitized == {key: text.replace("a@b.c", "[EMAIL]") for key, text in rows}
+
+
 def test_no_documents(spark):
     result = sanitize(documents(spark, []), keep=["spans", "row"])
     assert (result.columns, result.collect()) == (["row", "spans", "sanitized_text"], [])
