@@ -12,8 +12,9 @@ No bucket is expanded into its pairs:
    keys. That alone connects a group of near copies, however large.
 3. Where a bucket still holds several components, a count of the shingles that its members have
    in common with other components rules most of them out. This is what happens to documents that
-   only share a passage. Loose variants of one text are told apart by a parity bitmap of their
-   shingles. Both bounds are exact, and the few pairs that neither rules out are compared too.
+   only share a passage or a template. Loose variants of one text are told apart by a parity
+   bitmap of their shingles. Both bounds are exact, and the few pairs that neither rules out are
+   compared too.
 
 Every link is confirmed on the two full sets of 64-bit shingle hashes.
 """
@@ -202,24 +203,12 @@ def _contenders(
 
 
 def _undecided_pairs(contenders: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The stored pairs (a, b) under one hub that may yet link two components.
-
-    A pair has at least one end outside its hub's largest component, whose nodes need not meet.
-    """
-    join = salted_join_for(contenders, ["hub"], deal_by=["node"])
-    largest = (
-        contenders.groupBy("hub", "component")
-        .count()
-        .groupBy("hub")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"))
-    )
-    outsiders = join(contenders, largest, ["hub"], "inner").where("component != largest")
-    others = materialize(outsiders.selectExpr("hub", "struct(*) AS other"))
+    """The stored pairs (a, b) under one hub that may yet link two components."""
     words = (f"bit_count(get(parity, {n}) ^ get(other.parity, {n}))" for n in range(PARITY_WORDS))
     by_parity = f"(size + other.size - {' - '.join(words)}) DIV 2"
     most_common = F.least("foreign", "other.foreign", F.expr(by_parity))
     return materialize(
-        join(contenders, others, ["hub"], "inner")
+        _meetings(contenders, similarity)
         .where("component != other.component")
         .where(similarity.reached(most_common, F.col("size"), F.col("other.size")))
         .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
@@ -227,6 +216,36 @@ def _undecided_pairs(contenders: DataFrame, similarity: _Similarity) -> DataFram
     )
 
 
+def _meetings(contenders: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each contender beside every ``other`` one under its hub that it has to be tried against.
+
+    The other is outside the hub's largest component, whose nodes need not meet, and has enough
+    foreign shingles for the hub's smallest set. One of the two is *generic*: it has enough for a
+    set of its own size. So pages that each add their own text to one template never meet.
+    """
+    join = salted_join_for(contenders, ["hub"], deal_by=["node"])
+    foreign, size = F.col("foreign"), F.col("size")
+    generic = similarity.reached(foreign, size, size)
+    hubs = (
+        contenders.groupBy("hub", "component")
+        .agg(F.count("*").alias("nodes"), F.min(size).alias("smallest"))
+        .groupBy("hub")
+        .agg(
+            F.expr("max_by(component, struct(nodes, component)) AS largest"),
+            F.min("smallest").alias("smallest"),
+        )
+    )
+    others = materialize(
+        join(contenders, hubs, ["hub"], "inner")
+        .where("component != largest")
+        .where(similarity.reached(foreign, size, F.col("smallest")))
+        .select("hub", generic.alias("meets_all"), F.struct("*").alias("other"))
+    )
+    visited_by = F.when(generic, F.lit([True, False])).otherwise(F.lit([True]))
+    hosts = contenders.withColumn("meets_all", F.explode(visited_by))
+    return join(hosts, others, ["hub", "meets_all"], "inner")
+
+
 def _foreign_shingle_counts(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Per node, how many of its shingles are ``foreign``: found in another component as well."""
     shingles = materialize(sets.join(nodes, "node")).selectExpr(

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
-from tallyard.llm import queries, sql
+from tallyard.llm import minhash_dedup, queries, sql
 from tallyard.llm.minhash_dedup import find_near_duplicates, keep_one_per_group
 from tallyard.llm.shingles import TensoredBanding
 from tests.llm.corpus import ODD_ROWS, corpus_database, documents, words
@@ -69,6 +69,18 @@ def test_no_link_is_lost_in_one_crowded_bucket(spark):
     assert_same_rows(groups, brute_force(rows))
 
 
+def test_pages_of_one_template_are_not_tried_against_each_other(spark, monkeypatch):
+    template = words(1, 164)
+    texts = [template + [f"{page}-{n}" for n in range(36)] for page in range(300)]
+    texts += [template + texts[0][-36:-28], template + ["and", "little", "else"]]
+    rows = list(enumerate(map(" ".join, texts)))
+    meet, met = minhash_dedup._meetings, []
+    monkeypatch.setattr(minhash_dedup, "_meetings", lambda *x: met.append(meet(*x)) or met[-1])
+    for some in (rows[:300], rows):
+        assert_same_rows(find_near_duplicates(documents(spark, some)), brute_force(some))
+        assert met[-1].count() < 10 * len(some)
+
+
 def test_no_documents(spark):
     assert tuples(find_near_duplicates(documents(spark, []))) == []
 
