@@ -36,14 +36,21 @@ _SAMPLED = 0.01
 def salted_join_for(
     table: DataFrame, columns: Sequence[str], deal_by: Sequence[str], rows_at_most: float = math.inf
 ) -> Join:
-    """A ``join_on`` for rows derived from ``table``, with any of ``columns`` as the first key.
+    """A ``hot_key_join``, unless ``table`` is too small to have a key worth spreading.
 
-    One pass over the table, which should be a plain scan, finds the hot keys of all these columns.
-    Their rows are dealt by a hash of ``deal_by``, ideally a position. A table that is read by a
-    single task, or is known to be within the group limit, has no key worth spreading.
+    It is so if a single task reads it, or if it is known to be within the group limit.
     """
     if rows_at_most <= group_limit(table.sparkSession) or task_count(table) < 2:
         return join_on
+    return hot_key_join(table, columns, deal_by)
+
+
+def hot_key_join(table: DataFrame, columns: Sequence[str], deal_by: Sequence[str]) -> Join:
+    """A ``join_on`` for rows derived from ``table``, with any of ``columns`` as the first key.
+
+    One pass over the table, which should be a plain scan, finds the hot keys of all these columns.
+    Their rows are dealt by a hash of ``deal_by``, ideally a position.
+    """
     salts = {name: _salt_counts(name, parts) for name, parts in _hot_keys(table, columns).items()}
 
     def join(rows: DataFrame, other: DataFrame, keys: Sequence[str], *args, **options) -> DataFrame:
