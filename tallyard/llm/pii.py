@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import carried, with_text
-from tallyard.operators.salting import salted_join_for
+from tallyard.operators.salting import hot_key_join
 from tallyard.workspace import materialize
 
 _LETTER = r"\p{L}\p{M}\p{N}"
@@ -205,7 +205,7 @@ def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosureP
     )
     information = F.log(F.lit(source.count()) / F.col("with_entity"))
     doubt = F.log(F.col("with_term") / F.col("together"))
-    join = salted_join_for(pairs, ["entity", "term"], deal_by=["entity", "term"])
+    join = hot_key_join(pairs, ["entity", "term"], deal_by=["entity", "term"])
     return (
         join(join(pairs, with_entity, ["entity"], "inner"), with_term, ["term"], "inner")
         .groupBy("term")
@@ -217,7 +217,7 @@ def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosureP
 def _term_masks(holders: DataFrame, revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Where the revealing terms stand. Only texts that have one are cut into all their terms."""
     terms = holders.select("row", _each_term("text"))
-    join = salted_join_for(terms, ["term"], deal_by=["row"])
+    join = hot_key_join(terms, ["term"], deal_by=["row"])
     present = materialize(join(terms, revealing, ["term"], "inner"))
     words = _located(holders.join(present, "row", "left_semi"), {"": Detector(f"[{_LETTER}]+")})
     removed, value = F.col("disclosure") >= policy.remove_at, F.col("value")

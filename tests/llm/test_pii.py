@@ -4,6 +4,8 @@ import re
 from hashlib import sha256
 from random import Random
 
+import pytest
+
 from tallyard.llm import pii, queries
 from tallyard.llm.pii import DisclosurePolicy, sanitize
 from tallyard.workspace import materialize
@@ -100,3 +102,10 @@ def test_long_texts_are_masked_exactly(spark):
 def test_no_documents(spark):
     result = sanitize(documents(spark, []), keep=["spans", "row"])
     assert (result.columns, result.collect()) == (["row", "spans", "sanitized_text"], [])
+
+
+def test_sanitizing_needs_no_rdd(spark, monkeypatch):
+    docs = documents(spark, [(n, "Write to Wyn at wyn@example.org") for n in range(2)] + ODD_ROWS)
+    monkeypatch.setattr(type(docs), "rdd", property(lambda _: pytest.fail("An RDD was asked for")))
+    masked = dict(tuples(sanitize(docs).select("doc_id", "sanitized_text")))
+    assert masked[0].endswith("[EMAIL]") and "Wyn" not in masked[0]
