@@ -9,7 +9,8 @@ is the edit distance computed. The filter loses no match.
 The benchmark goes to the documents, in blocks of bounded size. With one block, nothing is shuffled.
 """
 
-import logging
+import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,10 +28,9 @@ from tallyard.llm.batches import Kernel, carried, map_texts, with_text
 from tallyard.operators.joins import join_on
 from tallyard.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 _RESULTS = ("contaminated", "matches")
 _SPACE = ord(" ")
+_SENTENCE_BREAK = re.compile(r"[\n.?!:;。？！]")
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 # The q-gram hits, and the bands to align, that a task holds at once.
 _HITS_AT_ONCE = 1 << 20
@@ -46,8 +46,9 @@ class MatchRule:
     more as it can be, or else is one. A passage matches within ``edit_percent`` of its length in
     edits. So a part of a long item is found too, and a whole item within that budget always is.
 
-    Items under ``min_chars`` would match by chance and are ignored, with a warning. Where ``q`` is
-    too large for a passage's edit budget, the filter could lose matches, and the rule is refused.
+    An item under ``min_chars`` would match running text by chance, so it is held to a stricter
+    rule: it must be copied without edits and stand alone, as a sentence or a line does. A ``q``
+    that is too large for a passage's edit budget could lose matches, and is refused.
     """
 
     edit_percent: int = 10
@@ -140,12 +141,15 @@ class _Index(NamedTuple):
     is_used: np.ndarray
     owners: np.ndarray
     places: np.ndarray
+    # The ids of the items that are shorter than ``min_chars``, by their characters.
+    min_chars: int
+    short_items: dict[bytes, list]
 
     @classmethod
     def of(cls, items: Iterable[tuple], rule: MatchRule) -> "_Index":
         folding = np.array([ord(c.lower()[0]) if c.isalnum() else _SPACE for c in _plane_zero()])
         folding = np.concatenate([folding, np.arange(len(folding), 0x110000)]).astype(np.uint32)
-        item_ids, parts, ignored = [], [], 0
+        item_ids, parts, short_items = [], [], {}
         for item_id, text in items:
             chars, _ = _fold(text, folding)
             if len(chars) >= rule.min_chars:
@@ -153,9 +157,7 @@ class _Index(NamedTuple):
                 parts += own
                 item_ids += [item_id] * len(own)
             elif len(chars):
-                ignored += 1
-        if ignored:
-            log.warning("Ignoring %d items of under %d characters", ignored, rule.min_chars)
+                short_items.setdefault(chars.tobytes(), []).append(item_id)
         lengths = np.array(list(map(len, parts)), np.int64)
         passages = np.zeros((len(parts), lengths.max(initial=rule.q)), np.uint32)
         for row, part in zip(passages, parts):
@@ -167,8 +169,8 @@ class _Index(NamedTuple):
         sizes, order = np.bincount(hashes, minlength=slots), np.argsort(hashes)
         limits = lengths, rule.edits(lengths), rule.shared_grams(lengths)
         table = np.append(0, np.cumsum(sizes)).astype(np.int32), sizes > 0
-        entries = owners[order], places[order]
-        return cls(rule.q, folding, item_ids, passages, *limits, *table, *entries)
+        entries, short = (owners[order], places[order]), (rule.min_chars, short_items)
+        return cls(rule.q, folding, item_ids, passages, *limits, *table, *entries, *short)
 
     def search(self, texts: pa.StringArray) -> list:
         closest = [{} for _ in range(len(texts))]
@@ -181,12 +183,31 @@ class _Index(NamedTuple):
                 match = edits, int(offsets[n, start]), int(offsets[n, end - 1]) + 1
                 own = closest[rows[n]]
                 own[numbers[n]] = min(own.get(numbers[n], match), match)
-        return [
-            [
-                [(self.item_ids[n], start, end, edits) for n, (edits, start, end) in own.items()]
-                for own in closest
-            ]
+        matches = [
+            [(self.item_ids[n], start, end, edits) for n, (edits, start, end) in own.items()]
+            for own in closest
         ]
+        if self.short_items:
+            for own, text in zip(matches, texts.to_pylist()):
+                own.extend(self._short_matches(text))
+        return [matches]
+
+    def _short_matches(self, text: str) -> Iterator[tuple]:
+        """The first copy of each short item that lies between two sentence breaks."""
+        chars, kept = _fold(text, self.folding)
+        offsets = np.flatnonzero(kept)
+        breaks = [found.start() for found in _SENTENCE_BREAK.finditer(text)]
+        # A break between two words has become the space that stands for its whole gap.
+        gaps = np.searchsorted(offsets, breaks, "right") - 1
+        edges = [-1, *np.intersect1d(gaps, np.flatnonzero(chars == _SPACE)).tolist(), len(chars)]
+        seen = set()
+        for n, before in enumerate(edges):
+            for after in edges[n + 1 : bisect_right(edges, before + self.min_chars)]:
+                between = chars[before + 1 : after].tobytes()
+                if between in self.short_items and between not in seen:
+                    seen.add(between)
+                    span = int(offsets[before + 1]), int(offsets[after - 1]) + 1
+                    yield from ((item_id, *span, 0) for item_id in self.short_items[between])
 
     def _regions(self, texts: pa.StringArray, width: int) -> Iterator[tuple]:
         """Each row and passage that pass the filter, the text there and its original offsets."""

@@ -86,7 +86,8 @@ def test_odd_rows_parts_of_items_and_repetitive_texts(spark):
     found = search(spark, rows + ODD_ROWS, items, rule=LONG_PASSAGES)
     assert len(found) == len(rows + ODD_ROWS)
     leaks = {key: matches for key, matches in found if matches}
-    assert leaks.keys() == {1, 2, 2**63 - 1}
+    assert leaks.keys() == {-5, 1, 2, 2**63 - 1}
+    assert leaks[-5] == [(5, 2, 5, 0)]
     assert leaks[1] == [(1, 5, len(rows[0][1]) - 1, 0)]
     assert {match[0] for match in leaks[2]} == {2}
     assert leaks[2**63 - 1] == [(None, 0, 150, 0)]
@@ -98,11 +99,27 @@ def test_any_hundred_and_ten_characters_of_a_long_item_are_found(spark):
     assert all(matches for _, matches in search(spark, rows, [(1, item)]))
 
 
-def test_many_blocks_store_the_texts_once(spark, as_if_huge, monkeypatch, caplog):
+def test_short_items_match_where_they_stand_alone(spark):
+    question, longest = "What is the capital of Peru?", "a" * (MatchRule().min_chars - 1)
+    items = [(1, question), (2, "Lima"), (3, "1.5 > 2. True?"), (4, "LIMA!"), (5, longest)]
+    cases = {
+        f"A quiz. {question} Nobody knew. {question}": [(1, 8, 35, 0)],
+        "... 😀 Answer: lima": [(2, 14, 18, 0), (4, 14, 18, 0)],
+        "First\n  1.5 > 2. True?\n": [(3, 8, 21, 0)],
+        longest: [(5, 0, len(longest), 0)],
+        "We flew to Lima. Lima was grey. Limassol.": [],
+        "What is the capital of Perm?": [],
+        "?!": [],
+    }
+    found = search(spark, list(enumerate(cases)), items)
+    assert_same_rows(found, list(enumerate(cases.values())))
+
+
+def test_many_blocks_store_the_texts_once(spark, as_if_huge, monkeypatch):
     items = [(n, " ".join(words(n, 12))) for n in range(4)] + [(4, "Too short")]
-    rows = [(None, " and ".join(text for _, text in items))] * 2 + ODD_ROWS
+    rows = [(None, ". ".join(text for _, text in items))] * 2 + ODD_ROWS
     expected = search(spark, rows, items)
-    assert "Ignoring 1 items" in caplog.text
+    assert {match[0] for _, matches in expected for match in matches} == dict(items).keys()
     stored = []
     monkeypatch.setattr(
         decontamination, "materialize", lambda x: stored.extend(x.columns) or materialize(x)
