@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by inverted lists and product quantisation.
 
-Every distinct vector is coded into the list of its nearest centroid, and searches the few lists
-nearest to it. There, table lookups give its distance to each member's code. A code is stored with
-how far it is from its vector, so the triangle inequality says which members can be dismissed, and
-no neighbour in a probed list is lost. The others are judged by their exact cosine.
+Every distinct vector is coded into the list of its nearest centroid, and searches each list whose
+border is within half the link distance, so any two linked vectors meet. There, table lookups give
+its distance to each member's code. A code is stored with how far it is from its vector, so the
+triangle inequality says which members can be dismissed, and no neighbour is lost. The others are
+judged by their exact cosine.
 
 A list is worked through in tiles of bounded size, however crowded it is. A tile reports a link
 count and a leader per vector, never the linked pairs.
@@ -41,8 +42,9 @@ class IndexSettings:
 
     Centroids and codewords are fitted on at most ``sample_rows`` vectors; all rows are indexed.
     There are up to ``lists`` lists, by default the square root of the number of distinct vectors,
-    and at most one per eight sampled rows. Each vector searches ``probes`` of them, and a task
-    holds about ``tile_rows`` members and as many searchers at once.
+    and at most one per eight sampled rows. Each vector searches the nearest ``probes`` and
+    as many more as its links may need. A task holds about ``tile_rows`` members and as many
+    searchers at once. These settings change the work, never the result.
     """
 
     sample_rows: int = 32_768
@@ -73,7 +75,7 @@ def find_similar_vectors(
     contents = distinct_contents(rows, ["scope", "vector"])
     fitted = _fit(contents, settings, threshold)
     quantizer = embeddings.sparkSession.sparkContext.broadcast(tuple(fitted))
-    index = _build_index(contents, quantizer, settings.probes)
+    index = _build_index(contents, quantizer, settings.probes, _link_distance(threshold))
     visits = _visits(index, settings.tile_rows, threshold)
 
     def search(tile: tuple[pa.Scalar, ...], visitors: pa.Table) -> pa.Table:
@@ -125,7 +127,7 @@ def _fit(contents: DataFrame, settings: IndexSettings, threshold: float) -> Quan
     return Quantizer.fit(_directions(_matrix(sample)), lists, reach)
 
 
-def _build_index(contents: DataFrame, quantizer: Broadcast, probes: int) -> DataFrame:
+def _build_index(contents: DataFrame, quantizer: Broadcast, probes: int, reach: float) -> DataFrame:
     """Each stored node with the ``lists`` that it searches, its ``codes`` and their ``error``.
 
     Its ``radius`` is its distance from the centroid of its own list.
@@ -136,12 +138,12 @@ def _build_index(contents: DataFrame, quantizer: Broadcast, probes: int) -> Data
         for batch in batches:
             for rows in _by_width(batch):
                 directions = _directions(_matrix(rows))
-                lists, codes, errors = model.encode(directions, probes)
+                homes, codes, errors = model.encode(directions)
                 added = {
-                    "lists": list(lists.astype(np.int32)),
+                    "lists": list(model.lists_to_search(directions, homes, probes, reach)),
                     "codes": list(map(bytes, codes)),
                     "error": errors,
-                    "radius": model.radii(directions, lists[:, 0]),
+                    "radius": model.radii(directions, homes),
                 }
                 yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
@@ -153,11 +155,13 @@ def _build_index(contents: DataFrame, quantizer: Broadcast, probes: int) -> Data
 def _visits(index: DataFrame, tile_rows: int, threshold: float) -> DataFrame:
     """A row per node and ``list`` that it searches, with the number of blocks in that list.
 
-    A core is set apart, in blocks of its own, if it is more than one tile would hold.
+    A core is set apart, in blocks of its own, if it is more than one tile would hold. Away from
+    home, a node's ``lists`` are cut to its own.
     """
     core_radius = _link_distance(threshold) / 2 - _ROUNDING
     visits = (
         index.selectExpr("*", "size(vector) AS width", "posexplode(lists) AS (rank, list)")
+        .withColumn("lists", F.expr("if(rank = 0, lists, slice(lists, 1, 1))"))
         .withColumn("cell", F.xxhash64("list", "scope", "width"))
         .withColumn("in_core", (F.col("rank") == 0) & (F.col("radius") <= core_radius))
     )
@@ -223,8 +227,8 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, list_no: int, threshold:
     linked = estimates <= reach[:, None] ** 2 + _ROUNDING
 
     # Two vectors that search each other's lists meet twice, and count when the lower one asks.
-    homes = _lists(queries)[:, 0]
-    mutual = (_lists(members)[:, :, None] == homes).any(axis=1)
+    homes = pc.list_element(queries["lists"], 0).to_numpy()
+    mutual = _searched(members, len(quantizer.centroids))[:, homes]
     linked &= ~mutual | (query_nodes < member_nodes[:, None])
 
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
@@ -259,8 +263,12 @@ def _by_width(rows: pa.Table | pa.RecordBatch) -> list:
     return [rows.filter(pc.equal(widths, width)) for width in pc.unique(widths)]
 
 
-def _lists(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["lists"]).to_numpy().reshape(len(rows), -1)
+def _searched(rows: pa.Table, list_count: int) -> np.ndarray:
+    """Whether each row searches each list."""
+    lists = rows["lists"].combine_chunks()
+    searched = np.zeros((len(rows), list_count), bool)
+    searched[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = True
+    return searched
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

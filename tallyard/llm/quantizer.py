@@ -4,6 +4,7 @@ A vector belongs to the list of its nearest centroid. What is left after subtrac
 is cut into subspaces of four dimensions, and each part is coded as one of 256 codewords.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ _CODEBOOK_ROWS = 16 * _CODEWORDS
 _KMEANS_STEPS = 6
 # The point-to-centre distances that are held at once.
 _DISTANCES_AT_ONCE = 1 << 20
+# Covers the rounding of single-precision squared distances.
+_ROUNDING = 1e-4
 
 
 class Quantizer(NamedTuple):
@@ -30,18 +33,39 @@ class Quantizer(NamedTuple):
         points = _resized(directions, subspaces * _SUBSPACE_WIDTH)
         centroids = _merge_crowded(points, _kmeans(points, lists), reach)
         some = points[:_CODEBOOK_ROWS]
-        residuals = _subspaces(some - centroids[_nearest(some, centroids)[:, 0]])
+        residuals = _subspaces(some - centroids[_nearest(some, centroids)])
         return cls(centroids, np.stack([_kmeans(part, _CODEWORDS) for part in residuals]))
 
-    def encode(self, directions: np.ndarray, probes: int) -> tuple[np.ndarray, ...]:
-        """Per vector: its nearest lists with its own first, its codes, and how far off they are."""
+    def encode(self, directions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per vector: its own list, its codes, and how far off they are."""
         points = _resized(directions, self.centroids.shape[1])
-        lists = _nearest(points, self.centroids, probes)
-        residuals = _subspaces(points - self.centroids[lists[:, 0]])
-        codes = np.stack([_nearest(*pair)[:, 0] for pair in zip(residuals, self.codebooks)])
+        lists = _nearest(points, self.centroids)
+        residuals = _subspaces(points - self.centroids[lists])
+        codes = np.stack([_nearest(*pair) for pair in zip(residuals, self.codebooks)])
         misses = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
 
+    def lists_to_search(
+        self, directions: np.ndarray, homes: np.ndarray, probes: int, reach: float
+    ) -> Iterator[np.ndarray]:
+        """Per vector: its own list, then its nearest ones and all that border on it closely.
+
+        Of two vectors within ``reach`` in different lists, one is within half of that from the
+        plane midway between their centroids. It searches the other's list, so no pair is missed.
+        """
+        points = _resized(directions, self.centroids.shape[1])
+        probes = min(probes, len(self.centroids))
+        for part in _parts(points, self.centroids):
+            own = homes[part, None]
+            gaps = _squared_distances(points[part], self.centroids)
+            gaps -= np.take_along_axis(gaps, own, axis=1)
+            apart = _squared_distances(self.centroids[homes[part]], self.centroids)
+            wanted = gaps <= reach * np.sqrt(apart + _ROUNDING) + _ROUNDING
+            np.put_along_axis(wanted, gaps.argpartition(probes - 1)[:, :probes], True, axis=1)
+            np.put_along_axis(wanted, own, False, axis=1)
+            for home, others in zip(own, wanted):
+                yield np.concatenate([home, np.flatnonzero(others)], dtype=np.int32)
+
     def radii(self, directions: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """How far each whole unit vector is from the centroid of its list, in double precision."""
         centroids = self.centroids[lists].astype(float)
@@ -77,17 +101,16 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The numbers of each point's ``count`` nearest centres, the nearest first."""
-    count, found = min(count, len(centres)), []
+def _parts(points: np.ndarray, centres: np.ndarray) -> Iterator[slice]:
+    """Runs of points whose distances to all centres can be held at once."""
     step = max(1, _DISTANCES_AT_ONCE // len(centres))
-    for first in range(0, len(points), step):
-        distances = _squared_distances(points[first : first + step], centres)
-        if count == 1:
-            found.append(distances.argmin(axis=1)[:, None])
-        else:
-            found.append(distances.argpartition([0, count - 1], axis=1)[:, :count].copy())
-    return np.concatenate(found)
+    return (slice(first, first + step) for first in range(0, len(points), step))
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    distances = (_squared_distances(points[part], centres) for part in _parts(points, centres))
+    return np.concatenate([part.argmin(axis=1) for part in distances])
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -99,7 +122,7 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
 
 def _recentred(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each centre moved to the mean of the points nearest to it, if there are any."""
-    owners = _nearest(points, centres)[:, 0]
+    owners = _nearest(points, centres)
     sizes = np.bincount(owners, minlength=len(centres))[:, None]
     sums = np.stack([np.bincount(owners, axis, len(centres)) for axis in points.T], axis=1)
     return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres).astype(np.float32)
@@ -108,10 +131,10 @@ def _recentred(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _merge_crowded(points: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
     """Of lists that are narrower than ``reach`` and within it of each other, keep the fullest.
 
-    K-means gives a crowd of near copies centroids in proportion to its size. Its links would then
-    lead to more lists than a vector searches.
+    K-means gives a crowd of near copies centroids in proportion to its size. Each of its members
+    would then have to search all those lists.
     """
-    owners = _nearest(points, centres)[:, 0]
+    owners = _nearest(points, centres)
     sizes = np.bincount(owners, minlength=len(centres))
     radii = np.linalg.norm(points - centres[owners], axis=1)
     crowded = 2 * np.bincount(owners, radii < reach, len(centres)) >= sizes

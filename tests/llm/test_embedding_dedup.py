@@ -81,6 +81,15 @@ def test_a_crowd_of_a_third_of_the_rows_keeps_all_its_links(spark, cosine):
     assert_same_rows(search(spark, rows, IndexSettings(lists=120)), brute_force(rows))
 
 
+def test_a_loose_crowd_over_many_lists_keeps_all_its_links(spark):
+    random = np.random.default_rng(5)
+    vectors = unit(random.normal(size=(6000, 64)))
+    vectors[:2000] = [turned(vectors[0], x, random) for x in np.linspace(0.88, 0.95, 2000)]
+    vectors[2000:3000] = turned(vectors[:1000], 0.9301, random)
+    rows = [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)]
+    assert_same_rows(search(spark, rows, IndexSettings(lists=200)), brute_force(rows))
+
+
 def test_a_core_meets_its_fringe_but_not_itself(spark, monkeypatch):
     random = np.random.default_rng(4)
     others = unit(random.normal(size=(20, 16)))
