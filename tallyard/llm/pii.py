@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.batches import carried, with_text
+from tallyard.operators.joins import may_broadcast
 from tallyard.operators.salting import hot_key_join
 from tallyard.workspace import materialize
 
@@ -106,11 +107,11 @@ def sanitize(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Mask the entities of each document, and in those that have any also the revealing terms.
+    """Mask the entities of each document, and the revealing terms wherever they stand.
 
     Returns the ``keep`` columns, the ``spans`` (start, end, kind; in characters from 0, the end
     exclusive, by start) and the ``sanitized_text``. Entities of different kinds may overlap, and
-    all are listed. A document without entities is left as it is, and is never shuffled.
+    all are listed. A term that reveals an entity is masked also in documents without entities.
 
     A null text is empty, and a long one is read whole. Every row counts as a document and gets a
     result, also if it is repeated or has nulls; an empty table gives no rows. A kept column named
@@ -120,15 +121,13 @@ def sanitize(
     source, detectors = with_text(docs, text, kept), policy.detectors()
     has_entity = reduce(operator.or_, map(_finds_any, detectors.values()))
     row = F.monotonically_increasing_id()
-    holders = materialize(source.where(has_entity).withColumn("row", row))
-    entities = materialize(_entities(holders, detectors, policy.context_chars))
-    revealing = materialize(_revealing_terms(source, entities, policy))
+    texts = materialize(source.withColumns({"row": row, "has_entity": has_entity}))
+    entities = materialize(_entities(texts.where("has_entity"), detectors, policy.context_chars))
+    revealing = materialize(_revealing_terms(texts, entities, policy))
 
     masks = entities.selectExpr("row", "start", "end", "kind", "upper(kind) AS mask")
-    masks = masks.unionByName(_term_masks(holders, revealing, policy))
-    sanitized = _apply_masks(holders, masks).select(*kept.values(), *_RESULTS)
-    clean = source.where(~has_entity).select(*kept.values(), F.array().cast(_SPANS), "text")
-    return sanitized.union(clean).toDF(*kept, *_RESULTS)
+    masks = masks.unionByName(_term_masks(texts, revealing, policy))
+    return _apply_masks(texts, masks).select(*kept.values(), *_RESULTS).toDF(*kept, *_RESULTS)
 
 
 def _matches(detector: Detector) -> Column:
@@ -214,12 +213,40 @@ def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosureP
     )
 
 
-def _term_masks(holders: DataFrame, revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Where the revealing terms stand. Only texts that have one are cut into all their terms."""
-    terms = holders.select("row", _each_term("text"))
-    join = hot_key_join(terms, ["term"], deal_by=["row"])
-    present = materialize(join(terms, revealing, ["term"], "inner"))
-    words = _located(holders.join(present, "row", "left_semi"), {"": Detector(f"[{_LETTER}]+")})
+def _revealing_words(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The ``value``, ``end`` and ``disclosure`` of every word that is a revealing term.
+
+    Words are looked up by their number in the text, and only those found are measured out.
+    """
+    # One character lies between any two of these, so their lengths give their positions.
+    words = F.split("text", f"[^{_LETTER}]")
+    terms = (
+        texts.select("row", F.posexplode(words).alias("place", "word"))
+        .where("word != ''")
+        .selectExpr("row", "place + 1 AS place", "lower(word) AS term")
+    )
+    if may_broadcast(revealing):
+        found = terms.join(F.broadcast(revealing), "term")
+    else:
+        join = hot_key_join(terms, ["term"], deal_by=["row", "place"])
+        found = join(terms, revealing, ["term"], "inner")
+    found = materialize(found.drop("term"))
+    by_row = found.groupBy("row").agg(
+        F.expr("sort_array(collect_list(struct(place, disclosure))) AS found")
+    )
+    passed = "if(n = 0, 0, found[n - 1].place)"
+    advance = f"length(array_join(slice(words, {passed} + 1, f.place - {passed}), ' ')) + 1"
+    measured = f"struct(f.place, f.disclosure, words[f.place - 1] AS value, {advance} AS advance)"
+    return (
+        texts.join(F.broadcast(by_row) if may_broadcast(found) else by_row, "row")
+        .select("row", "found", words.alias("words"))
+        .selectExpr("row", f"inline(transform(found, (f, n) -> {measured}))")
+        .withColumn("end", F.sum("advance").over(Window.partitionBy("row").orderBy("place")) - 1)
+    )
+
+
+def _term_masks(texts: DataFrame, revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Where the revealing terms stand, in all documents."""
     removed, value = F.col("disclosure") >= policy.remove_at, F.col("value")
     mask = (
         F.when(removed, "REDACTED")
@@ -229,13 +256,13 @@ def _term_masks(holders: DataFrame, revealing: DataFrame, policy: DisclosurePoli
     )
     kind = F.when(removed, "removed").otherwise("generalised")
     return (
-        words.withColumn("term", F.lower(value))
-        .join(present, ["row", "term"])
+        _revealing_words(texts, revealing)
+        .withColumn("start", F.expr("end - length(value)"))
         .select("row", "start", "end", kind.alias("kind"), mask.alias("mask"))
     )
 
 
-def _apply_masks(holders: DataFrame, masks: DataFrame) -> DataFrame:
+def _apply_masks(texts: DataFrame, masks: DataFrame) -> DataFrame:
     """Add the results. A span that lies within another gets no mask, and a term there no span."""
     is_term = F.col("kind").isin("generalised", "removed")
     order = Window.partitionBy("row").orderBy("start", F.desc("end"), is_term, "kind")
@@ -253,13 +280,14 @@ def _apply_masks(holders: DataFrame, masks: DataFrame) -> DataFrame:
     masked = f"transform(edits, e -> if(e.end > e.covered, concat({gap}, '[', e.mask, ']'), ''))"
     rest = _excerpt("last", f"size(chunks) * {_CHUNK_CHARS}")
     chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    spans = "transform(edits, e -> struct(e.start, e.end, e.kind))"
     return (
-        holders.withColumn("chunks", chunks)
-        .join(edits, "row")
+        texts.join(edits, "row", "left")
+        .withColumn("chunks", F.when(F.col("edits").isNotNull(), chunks))
         .selectExpr(
             "*",
-            "transform(edits, e -> struct(e.start, e.end, e.kind)) AS spans",
-            f"concat(array_join({masked}, ''), {rest}) AS sanitized_text",
+            f"coalesce({spans}, CAST(array() AS {_SPANS})) AS spans",
+            f"if(edits IS NULL, text, concat(array_join({masked}, ''), {rest})) AS sanitized_text",
         )
     )
 

@@ -40,17 +40,34 @@ def entities(text):
     ]
 
 
+def term_spans(text, revealing):
+    covered = entities(text)
+    found = sorted(
+        (revealing[word[0].lower()], *word.span())
+        for word in re.finditer(r"[^\W_]+", text)
+        if word[0].lower() in revealing
+        and not any(start <= word.start() and word.end() <= end for start, end, _ in covered)
+    )
+    return [f"{kind}:{start}:{end}" for kind, start, end in found]
+
+
 def test_sample(spark, sample_dir):
-    expected = []
-    for key, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
+    expected, texts = [], dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
+    for key, text in texts.items():
         found = entities(text)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in found)
         counts = (sum(span[2] == kind for span in found) for kind in PLAIN_RULES)
         expected.append((key, *counts, sha256(listed.encode()).hexdigest(), listed))
     report = sorted(tuples(queries.pii_sanitization(spark, sample_dir)))
+    revealing = {
+        texts[row[0]][int(start) : int(end)].lower(): kind
+        for row in report
+        for kind, start, end in re.findall(r"(generalised|removed):(\d+):(\d+)", row[6])
+    }
     for row, wanted in zip(report, sorted(expected), strict=True):
         assert row[:6] == wanted[:6]
-        assert row[6].startswith(wanted[6]) and bool(row[6]) == bool(wanted[6])
+        terms = term_spans(texts[row[0]], revealing)
+        assert row[6] == ",".join(filter(None, [wanted[6], *terms]))
 
 
 def test_entities_in_odd_and_random_texts_without_python(spark, as_if_huge, monkeypatch):
@@ -85,11 +102,25 @@ def test_revealing_terms_go_and_common_ones_stay(spark):
     assert sanitized == dict(rows) | {
         1: "Ask [REDACTED] of [NAME] at [EMAIL]",
         2: "😀 [EMAIL]: [NAME], [REDACTED]",
+        3: "[NAME] is a town.",
         4: "Ask [WORD] at [PHONE] or [IP]",
         5: "Ask of [PROTECTED] once, [PHONE]",
     }
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_a_revealing_term_goes_also_where_it_stands_alone(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    rows = [(n, "Nothing to see") for n in range(10, 200)]
+    rows += [(n, "Zorblatt: zq@example.org") for n in range(3)]
+    rows += [(3, "😀 𝒳İ,  Zorblatt met\nzorblatt")]
+    found = {key: rest for key, *rest in tuples(sanitize(documents(spark, rows)))}
+    assert [(span["start"], span["end"]) for span in found[3][0]] == [(7, 15), (20, 28)]
+    assert found[3][1] == "😀 𝒳İ,  [NAME] met\n[WORD]"
+    assert found[10] == [[], "Nothing to see"]
+
+
 def test_long_texts_are_masked_exactly(spark):
     random = Random(8)
     sizes = [*range(1010, 1030), 5000, *[3] * 20_000]
