@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation of personal data, in Spark SQL functions alone.
 
 Patterns find the *entities* to protect: e-mail addresses, IP addresses, card and phone numbers.
-Masking those is not enough when a nearby word, such as the owner's name, gives them away. So the
-whole corpus is asked how much each term ``t`` says about each entity ``c`` that it stands near:
+Masking those is not enough when another word, such as the owner's name, gives them away. So the
+whole corpus is asked how much each term ``t`` says about each entity ``c`` in its documents:
 
     disclosure = PMI(c; t) / IC(c) = log(P(c | t) / P(c)) / -log P(c)
 
@@ -80,13 +80,11 @@ KINDS = (*DETECTORS, "protected", "generalised", "removed")
 class DisclosurePolicy:
     """When a term counts as revealing, and what then happens to it.
 
-    A term is *near* an entity within ``context_chars`` on either side, up to the next match of the
-    entity's pattern. It must be so in ``min_documents``, since once may be chance. From a
-    disclosure of ``generalise_at`` it is replaced by its class, and from ``remove_at`` by a blank
-    mark. ``protected_terms`` are further entities, such as names or diagnoses, in any case.
+    A term must share ``min_documents`` with an entity, at any distance, since once may be chance.
+    From a disclosure of ``generalise_at`` it is replaced by its class, and from ``remove_at`` by a
+    blank mark. ``protected_terms`` are further entities, such as names or diagnoses, in any case.
     """
 
-    context_chars: int = 100
     min_documents: int = 2
     generalise_at: float = 0.8
     remove_at: float = 0.95
@@ -122,7 +120,7 @@ def sanitize(
     has_entity = reduce(operator.or_, map(_finds_any, detectors.values()))
     row = F.monotonically_increasing_id()
     texts = materialize(source.withColumns({"row": row, "has_entity": has_entity}))
-    entities = materialize(_entities(texts.where("has_entity"), detectors, policy.context_chars))
+    entities = materialize(_entities(texts.where("has_entity"), detectors))
     revealing = materialize(_revealing_terms(texts, entities, policy))
 
     masks = entities.selectExpr("row", "start", "end", "kind", "upper(kind) AS mask")
@@ -144,59 +142,68 @@ def _each_term(text: str) -> Column:
     return F.explode(F.array_distinct(F.split(F.lower(text), f"[^{_LETTER}]+"))).alias("term")
 
 
-def _located(texts: DataFrame, detectors: dict[str, Detector], context_chars: int = 0) -> DataFrame:
-    """Every match of every kind, with its ``start``, ``end`` and the ``context`` around it.
+def _located(texts: DataFrame, detectors: dict[str, Detector]) -> DataFrame:
+    """Every match of every kind, with its ``start`` and ``end``.
 
     A text alternates between gaps and matches, so a running sum of their lengths gives all
     positions in one sweep.
     """
 
     def with_gaps(kind: str, detector: Detector) -> Column:
-        gaps = F.split("text", detector.pattern).alias("gaps")
+        gaps = F.split("text", detector.pattern).alias("before")
         return F.struct(F.lit(kind).alias("kind"), _matches(detector).alias("value"), gaps)
 
-    # A word that the edge of the context cuts through is left out.
-    reach = context_chars + 1
-    before = rf"regexp_replace(right(' ' || before, {reach}), r'^[{_LETTER}]+', '')"
-    after = rf"regexp_replace(left(after || ' ', {reach}), r'[{_LETTER}]+\z', '')"
     so_far = Window.partitionBy("row", "kind").orderBy("place")
     return (
         texts.select("row", F.inline(F.array(*(with_gaps(*item) for item in detectors.items()))))
-        .selectExpr("*", "gaps AS before", "slice(gaps, 2, size(gaps)) AS after")
-        .selectExpr("row", "kind", "posexplode(arrays_zip(value, before, after)) AS (place, match)")
+        .selectExpr("row", "kind", "posexplode(arrays_zip(value, before)) AS (place, match)")
         .select("row", "kind", "place", "match.*")
         .where("value IS NOT NULL")
-        .selectExpr(
-            *("row", "kind", "place", "value"),
-            "length(before) + length(value) AS advance",
-            f"concat_ws(' ', {before}, {after}) AS context",
-        )
+        .selectExpr("row", "kind", "place", "value", "length(before) + length(value) AS advance")
         .withColumn("end", F.sum("advance").over(so_far))
         .withColumn("start", F.expr("end - length(value)"))
     )
 
 
-def _entities(holders: DataFrame, detectors: dict[str, Detector], context_chars: int) -> DataFrame:
+def _entities(holders: DataFrame, detectors: dict[str, Detector]) -> DataFrame:
     kind, value = F.col("kind"), F.col("value")
     checks = (F.when(kind == name, detector.valid(value)) for name, detector in detectors.items())
     return (
-        _located(holders, detectors, context_chars)
+        _located(holders, detectors)
         .where(F.coalesce(*checks))
         .withColumn("entity", F.xxhash64(kind, F.lower(value)))
-        .select("row", "start", "end", "kind", "context", "entity")
+        .select("row", "start", "end", "kind", "entity")
+    )
+
+
+def _pairs(holders: DataFrame, entities: DataFrame, min_documents: int) -> DataFrame:
+    """Per ``entity`` and ``term``, the documents ``with_entity`` and with the two ``together``."""
+    mentions = materialize(entities.select("entity", "row").distinct())
+    repeated = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"))
+        .where(F.col("with_entity") >= min_documents)
+    )
+    join = hot_key_join(mentions, ["entity"], deal_by=["row"])
+    by_row = (
+        join(mentions, repeated, ["entity"], "inner")
+        .groupBy("row")
+        .agg(F.expr("collect_list(struct(entity, with_entity)) AS entities"))
+    )
+    return (
+        holders.join(by_row, "row")
+        .select("entities", _each_term("text"))
+        .where("term != ''")
+        .select("term", F.inline("entities"))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= min_documents)
     )
 
 
 def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each ``term`` that reaches the lower threshold, with its highest ``disclosure``."""
-    nearby = entities.select("entity", "row", _each_term("context"))
-    pairs = materialize(
-        nearby.where("term != ''")
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("together"))
-        .where(F.col("together") >= policy.min_documents)
-    )
-    with_entity = entities.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
+    pairs = materialize(_pairs(source.where("has_entity"), entities, policy.min_documents))
     with_term = (
         source.select(_each_term("text"))
         .groupBy("term")
@@ -204,9 +211,9 @@ def _revealing_terms(source: DataFrame, entities: DataFrame, policy: DisclosureP
     )
     information = F.log(F.lit(source.count()) / F.col("with_entity"))
     doubt = F.log(F.col("with_term") / F.col("together"))
-    join = hot_key_join(pairs, ["entity", "term"], deal_by=["entity", "term"])
+    join = hot_key_join(pairs, ["term"], deal_by=["entity"])
     return (
-        join(join(pairs, with_entity, ["entity"], "inner"), with_term, ["term"], "inner")
+        join(pairs, with_term, ["term"], "inner")
         .groupBy("term")
         .agg(F.max(1 - F.try_divide(doubt, information)).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_at)

@@ -1,7 +1,10 @@
 """Sanitisation against plain regular expressions. All personal data here is made up."""
 
+import math
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
 from random import Random
 
 import pytest
@@ -40,6 +43,21 @@ def entities(text):
     ]
 
 
+def revealing_terms(texts):
+    with_entity, with_term, together, highest = Counter(), Counter(), Counter(), Counter()
+    for text in texts:
+        own = {(kind, text[start:end].lower()) for start, end, kind in entities(text)}
+        terms = set(re.findall(r"[^\W_]+", text.lower()))
+        with_entity.update(own)
+        with_term.update(terms)
+        together.update(product(own, terms))
+    for (entity, term), count in together.items():
+        if count >= 2:
+            information = math.log(len(texts) / with_entity[entity])
+            highest[term] = max(highest[term], 1 - math.log(with_term[term] / count) / information)
+    return {t: "removed" if x >= 0.95 else "generalised" for t, x in highest.items() if x >= 0.8}
+
+
 def term_spans(text, revealing):
     covered = entities(text)
     found = sorted(
@@ -59,11 +77,7 @@ def test_sample(spark, sample_dir):
         counts = (sum(span[2] == kind for span in found) for kind in PLAIN_RULES)
         expected.append((key, *counts, sha256(listed.encode()).hexdigest(), listed))
     report = sorted(tuples(queries.pii_sanitization(spark, sample_dir)))
-    revealing = {
-        texts[row[0]][int(start) : int(end)].lower(): kind
-        for row in report
-        for kind, start, end in re.findall(r"(generalised|removed):(\d+):(\d+)", row[6])
-    }
+    revealing = revealing_terms(texts.values())
     for row, wanted in zip(report, sorted(expected), strict=True):
         assert row[:6] == wanted[:6]
         terms = term_spans(texts[row[0]], revealing)
@@ -121,6 +135,17 @@ def test_a_revealing_term_goes_also_where_it_stands_alone(spark, request, huge):
     assert found[10] == [[], "Nothing to see"]
 
 
+def test_terms_count_however_far_they_are_from_the_entity(spark):
+    body = prose(1)
+    rows = [(n, f"{body} exp 12/27 Jane") for n in range(10, 100)]
+    rows += [(n, f"Quenby\n{body}\nzq@example.org") for n in (1, 2)]
+    rows += [(n, "4111 1111 1111 1111 exp 12/27 Jane Zorblatt") for n in (3, 4)]
+    sanitized = {key: text for key, _, text in tuples(sanitize(documents(spark, rows)))}
+    letters = dict.fromkeys((1, 2), f"[REDACTED]\n{body}\n[EMAIL]")
+    cards = dict.fromkeys((3, 4), "[CARD] exp 12/27 Jane [REDACTED]")
+    assert sanitized == dict(rows) | letters | cards
+
+
 def test_long_texts_are_masked_exactly(spark):
     random = Random(8)
     sizes = [*range(1010, 1030), 5000, *[3] * 20_000]
