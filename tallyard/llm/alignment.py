@@ -1,41 +1,65 @@
-"""Banded edit distance of many patterns at once, each against its own window of text."""
+"""Banded alignment of many patterns at once, outwards from where each agrees with a text.
 
-from collections.abc import Iterator
+The band widens by a diagonal on either side per edit, and holds how far each diagonal has got.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 
-# A cell holds its edits above these bits and the start of its alignment within them.
-_START_BITS = 12
-_EDIT = 1 << _START_BITS
+_CHARS_AT_ONCE = 1 << 18
 
 
-def best_alignments(
-    patterns: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, windows: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """The row, edits, start and end of each pattern that occurs in its window within its budget.
+class Anchors(NamedTuple):
+    """Places ``at`` in ``chars``, each within a text that runs from ``first`` up to ``stop``.
 
-    ``patterns`` are padded rows of characters. ``windows`` are longer than these by the number of
-    diagonals in the band. A pattern is given up as soon as its whole band is over budget.
+    Every text stands between two marks, which equal nothing that it is compared with.
     """
-    band = windows.shape[1] - patterns.shape[1]
-    if band >= _EDIT:
-        raise ValueError(f"A band of {band} diagonals is too wide")
-    alive = np.arange(len(patterns))
-    diagonals = np.arange(band, dtype=np.int32)
-    cells, skips = np.tile(diagonals, (len(alive), 1)), diagonals * _EDIT
-    for done in range(1, patterns.shape[1] + 1):
-        differs = windows[alive, done - 1 : done - 1 + band] != patterns[alive, done - 1, None]
-        without_pattern_char = cells[:, 1:] + _EDIT
-        cells += differs * np.int32(_EDIT)
-        np.minimum(cells[:, :-1], without_pattern_char, out=cells[:, :-1])
-        # Skipping text characters moves along the row, at one edit each.
-        cells = np.minimum.accumulate(cells - skips, axis=1) + skips
-
-        hopeful = cells.min(axis=1) >> _START_BITS <= budgets[alive]
-        complete = lengths[alive] == done
-        for row in np.flatnonzero(hopeful & complete):
-            end = int(cells[row].argmin())
-            yield int(alive[row]), *divmod(int(cells[row, end]), _EDIT), end + done
-        alive, cells = alive[hopeful & ~complete], cells[hopeful & ~complete]
-        if not len(alive):
-            return
+
+    chars: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+
+    def room(self, step: int) -> np.ndarray:
+        return self.stop - self.at if step > 0 else self.at - self.first
+
+
+def furthest_reach(pattern: Anchors, text: Anchors, step: int, budget: int) -> np.ndarray:
+    """The most pattern characters that align, and the text characters that they take.
+
+    Both are given by number of edits up to ``budget`` (rows) and by anchor (columns). A ``step``
+    of 1 reads from the anchors on, and one of -1 backwards from just before them.
+    """
+    found = np.zeros((2, budget + 1, len(text.at)), np.int64)
+    band = np.zeros((1, len(text.at)), np.int64)
+    for edits in range(budget + 1):
+        diagonals = np.arange(-edits, edits + 1)[:, None]
+        if edits:
+            before, band = band, np.zeros((len(diagonals), len(text.at)), np.int64)
+            band[:-2] = before + 1
+            np.maximum(band[1:-1], before + 1, out=band[1:-1])
+            np.maximum(band[2:], before, out=band[2:])
+            np.minimum(band, np.minimum(pattern.room(step), text.room(step) - diagonals), out=band)
+        here = pattern.at - (step < 0) + step * band
+        there = text.at - (step < 0) + step * (band + diagonals)
+        _slide(band.ravel(), pattern.chars, here.ravel(), text.chars, there.ravel(), step)
+        found[:, edits] = band.max(axis=0)
+        found[1, edits] += band.argmax(axis=0) - edits
+    return found
+
+
+def _slide(
+    band: np.ndarray, a: np.ndarray, in_a: np.ndarray, b: np.ndarray, in_b: np.ndarray, step: int
+) -> None:
+    """Add to each cell how many characters agree from its places on, in growing strides."""
+    alive = np.flatnonzero(a.take(in_a, mode="clip") == b.take(in_b, mode="clip"))
+    band[alive] += 1
+    done = 1
+    while len(alive):
+        stride = min(done, 1 + _CHARS_AT_ONCE // len(alive))
+        ahead = step * np.arange(done, done + stride)[:, None]
+        equal = a.take(in_a[alive] + ahead, mode="clip") == b.take(in_b[alive] + ahead, mode="clip")
+        agreed = np.logical_and.accumulate(equal).sum(axis=0)
+        band[alive] += agreed
+        alive, done = alive[agreed == stride], done + stride

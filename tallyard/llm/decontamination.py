@@ -4,13 +4,15 @@ One edit spoils at most ``q`` of a passage's character q-grams. So a copy of ``m
 within ``k`` edits still shares ``m + 1 - q (k + 1)`` of them with the passage, all on ``k + 1``
 neighbouring diagonals (text position minus passage position). Shared q-grams are counted in
 overlapping bands of diagonals. Only a band that reaches the bound can hold a copy, and only there
-is the edit distance computed. The filter loses no match.
+is the edit distance computed, outwards from the shared q-grams. Items are indexed whole, so a
+passage may start anywhere in them. The filter loses no match.
 
 The benchmark goes to the documents, in blocks of bounded size. With one block, nothing is shuffled.
 """
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.alignment import best_alignments
+from tallyard.llm.alignment import Anchors, furthest_reach
 from tallyard.llm.batches import Kernel, carried, map_texts, with_text
 from tallyard.operators.joins import join_on
 from tallyard.workspace import materialize
@@ -32,9 +34,12 @@ _RESULTS = ("contaminated", "matches")
 _SPACE = ord(" ")
 _SENTENCE_BREAK = re.compile(r"[\n.?!:;。？！]")
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
-# The q-gram hits, and the bands to align, that a task holds at once.
+# The marks around documents and around items. No character is folded to either.
+_TEXT_MARK, _ITEM_MARK = 0, 1
+# The texts, their q-gram hits, and the hits to align from, that a task holds at once.
+_TEXTS_AT_ONCE = 512
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 2048
+_SEEDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,10 @@ class MatchRule:
     """What counts as a copy of a benchmark item.
 
     Texts are compared in lower case, with every run of characters that are neither letters nor
-    digits as one space. An item is divided evenly into as many *passages* of ``passage_chars`` or
-    more as it can be, or else is one. A passage matches within ``edit_percent`` of its length in
-    edits. So a part of a long item is found too, and a whole item within that budget always is.
+    digits as one space. A *passage* is any stretch of an item, wherever it starts, that has
+    ``passage_chars`` or more, or else the whole item. It matches within ``edit_percent`` of its
+    length in edits. A matching passage always holds one of under twice ``passage_chars``, so no
+    more edits are tried than those allow.
 
     An item under ``min_chars`` would match running text by chance, so it is held to a stricter
     rule: it must be copied without edits and stand alone, as a sentence or a line does. A ``q``
@@ -57,10 +63,13 @@ class MatchRule:
     q: int = 8
 
     def __post_init__(self):
-        lengths = np.arange(min(self.min_chars, self.passage_chars), 2 * self.passage_chars)
-        if (self.shared_grams(lengths) < 1).any():
+        if (self.shared_grams(self.lengths()) < 1).any():
             raise ValueError("A copy might share no q-gram: lower q or the edits")
 
+    def lengths(self) -> np.ndarray:
+        """The lengths of passage that decide whether there is a match."""
+        return np.arange(min(self.min_chars, self.passage_chars), 2 * self.passage_chars)
+
     def edits(self, lengths: np.ndarray) -> np.ndarray:
         return lengths * self.edit_percent // 100
 
@@ -82,8 +91,9 @@ def find_contamination(
     """The ``keep`` columns, whether a document is ``contaminated``, and its ``matches``.
 
     A match is the ``item_id``, ``start``, ``end`` (characters from 0, exclusive) and ``edits`` of
-    a passage's closest copy; of equally close ones, the first. The documents are read once for
-    each ``block_chars`` of benchmark text.
+    a passage's copy. An item's closest copy is the one that leaves most of its edit budget unused;
+    of equally close ones, the first with the fewest edits. A further copy is listed if it adds a
+    passage's worth of the item. The documents are read once per ``block_chars`` of benchmark text.
 
     A null or empty text, of a document or an item, matches nothing; a long one is searched whole.
     Every row gets a result, also if it is repeated or has nulls, and a repeated item is reported
@@ -126,23 +136,24 @@ def find_contamination(
 
 
 class _Index(NamedTuple):
-    """The passages of some items, and where each hashed q-gram occurs in them."""
+    """Some items, joined into one array, and where each hashed q-gram occurs in them."""
 
-    q: int
+    rule: MatchRule
     folding: np.ndarray
-    # By passage:
+    chars: np.ndarray
+    # By item: its id, its start, its shortest passage and the q-grams that any copy shares.
     item_ids: list
-    passages: np.ndarray
-    lengths: np.ndarray
-    budgets: np.ndarray
+    starts: np.ndarray
+    shortest: np.ndarray
     needed: np.ndarray
-    # By q-gram hash, the bounds of its entries; by entry, its passage and its place there.
+    # By number of shared q-grams, the most edits that a copy can have.
+    budgets: np.ndarray
+    # By q-gram hash, the bounds of its entries; by entry, its item and its place in ``chars``.
     bounds: np.ndarray
     is_used: np.ndarray
     owners: np.ndarray
     places: np.ndarray
     # The ids of the items that are shorter than ``min_chars``, by their characters.
-    min_chars: int
     short_items: dict[bytes, list]
 
     @classmethod
@@ -153,40 +164,31 @@ class _Index(NamedTuple):
         for item_id, text in items:
             chars, _ = _fold(text, folding)
             if len(chars) >= rule.min_chars:
-                own = np.array_split(chars, max(1, len(chars) // rule.passage_chars))
-                parts += own
-                item_ids += [item_id] * len(own)
+                parts.append(chars)
+                item_ids.append(item_id)
             elif len(chars):
                 short_items.setdefault(chars.tobytes(), []).append(item_id)
-        lengths = np.array(list(map(len, parts)), np.int64)
-        passages = np.zeros((len(parts), lengths.max(initial=rule.q)), np.uint32)
-        for row, part in zip(passages, parts):
-            row[: len(part)] = part
-        owners, places = np.nonzero(np.arange(passages.shape[1]) <= lengths[:, None] - rule.q)
+        chars, starts = _joined(parts, _ITEM_MARK)
+        owners = np.repeat(np.arange(len(parts)), np.diff(starts))
+        places = np.arange(1, len(chars))
+        inside = places + rule.q < starts[owners + 1]
+        owners, places = owners[inside], places[inside]
         # Different q-grams with one hash only add hits, and few do so in a table this sparse.
         slots = 1 << min((16 * len(owners) + 1).bit_length(), 23)
-        hashes = _hash_grams(passages, rule.q, slots)[owners, places]
+        hashes = _hash_grams(chars, rule.q, slots)[places]
         sizes, order = np.bincount(hashes, minlength=slots), np.argsort(hashes)
-        limits = lengths, rule.edits(lengths), rule.shared_grams(lengths)
         table = np.append(0, np.cumsum(sizes)).astype(np.int32), sizes > 0
-        entries, short = (owners[order], places[order]), (rule.min_chars, short_items)
-        return cls(rule.q, folding, item_ids, passages, *limits, *table, *entries, *short)
+
+        lengths, shared = rule.lengths(), rule.shared_grams(rule.lengths())
+        shortest = np.minimum(np.diff(starts) - 1, rule.passage_chars)
+        needed = np.minimum.accumulate(shared[::-1])[::-1][shortest - lengths[0]]
+        budgets = [rule.edits(lengths[shared <= n].max(initial=0)) for n in range(shared.max() + 1)]
+        limits, entries = (shortest, needed, np.array(budgets)), (owners[order], places[order])
+        return cls(rule, folding, chars, item_ids, starts, *limits, *table, *entries, short_items)
 
     def search(self, texts: pa.StringArray) -> list:
-        closest = [{} for _ in range(len(texts))]
-        # Bins are wider than any edit budget, so a copy's diagonals lie in two adjacent ones.
-        width = int(self.budgets.max(initial=0)) + 1
-        for batch in batched(self._regions(texts, width), _BANDS_AT_ONCE):
-            rows, numbers, windows, offsets = map(np.array, zip(*batch))
-            limits = self.lengths[numbers], self.budgets[numbers]
-            for n, edits, start, end in best_alignments(self.passages[numbers], *limits, windows):
-                match = edits, int(offsets[n, start]), int(offsets[n, end - 1]) + 1
-                own = closest[rows[n]]
-                own[numbers[n]] = min(own.get(numbers[n], match), match)
-        matches = [
-            [(self.item_ids[n], start, end, edits) for n, (edits, start, end) in own.items()]
-            for own in closest
-        ]
+        groups = batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE)
+        matches = [own for group in groups for own in self._passage_matches(group)]
         if self.short_items:
             for own, text in zip(matches, texts.to_pylist()):
                 own.extend(self._short_matches(text))
@@ -202,53 +204,106 @@ class _Index(NamedTuple):
         edges = [-1, *np.intersect1d(gaps, np.flatnonzero(chars == _SPACE)).tolist(), len(chars)]
         seen = set()
         for n, before in enumerate(edges):
-            for after in edges[n + 1 : bisect_right(edges, before + self.min_chars)]:
+            for after in edges[n + 1 : bisect_right(edges, before + self.rule.min_chars)]:
                 between = chars[before + 1 : after].tobytes()
                 if between in self.short_items and between not in seen:
                     seen.add(between)
                     span = int(offsets[before + 1]), int(offsets[after - 1]) + 1
                     yield from ((item_id, *span, 0) for item_id in self.short_items[between])
 
-    def _regions(self, texts: pa.StringArray, width: int) -> Iterator[tuple]:
-        """Each row and passage that pass the filter, the text there and its original offsets."""
-        # A copy reaches at most one bin before its first hit, and one after.
-        window = np.arange(-width, self.passages.shape[1] + 2 * width)
-        fewest = int(self.needed.min(initial=self.passages.shape[1]))
-        for row, text in enumerate(texts.to_numpy(zero_copy_only=False)):
-            chars, kept = _fold(text, self.folding)
-            offsets = None
-            for passage, diagonal in self._full_bands(chars, width, fewest):
-                offsets = np.flatnonzero(kept) if offsets is None else offsets
-                wanted = diagonal + window
-                inside = wanted.clip(0, len(chars) - 1)
-                yield row, passage, np.where(wanted == inside, chars[inside], 0), offsets[inside]
-
-    def _full_bands(self, chars: np.ndarray, width: int, fewest: int) -> Iterator[tuple[int, int]]:
-        """The passage and first diagonal of each pair of bins with enough shared q-grams."""
-        hashes = _hash_grams(chars, self.q, len(self.is_used))
+    def _passage_matches(self, texts: Sequence[str]) -> list[list[tuple]]:
+        """Per text, the closest copy from each item and the others that add a passage to it."""
+        folded, kept = zip(*(_fold(text, self.folding) for text in texts))
+        chars, starts = _joined(folded, _TEXT_MARK)
+        closest = defaultdict(lambda: defaultdict(dict))
+        for seeds in self._seeds(chars):
+            for row, item, first, stop, *copy in self._copies(chars, starts, *seeds):
+                own = closest[row][item]
+                own[first, stop] = min(own.get((first, stop), copy), copy)
+        matches = [[] for _ in texts]
+        for row, by_item in closest.items():
+            offsets = np.flatnonzero(kept[row])
+            for item, own in by_item.items():
+                is_new = np.ones(self.starts[item + 1] - self.starts[item], bool)
+                for (_, edits, start, end), (first, stop) in sorted(zip(own.values(), own)):
+                    if is_new[first:stop].sum() >= self.shortest[item]:
+                        is_new[first:stop] = False
+                        span = int(offsets[start]), int(offsets[end - 1]) + 1
+                        matches[row].append((self.item_ids[item], *span, edits))
+        return matches
+
+    def _seeds(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Batches of the hits in full bands: positions, entries, and the edits worth trying."""
+        hashes = _hash_grams(chars, self.rule.q, len(self.is_used))
         positions = np.flatnonzero(self.is_used.take(hashes))
-        if len(positions) < fewest:
+        if not len(positions):
             return
         hashes = hashes[positions]
         firsts = self.bounds.take(hashes)
         counts = self.bounds.take(hashes + 1) - firsts
-        longest = self.passages.shape[1]
-        bins_per_passage = (len(chars) + longest) // width + 2
-        for part in _stretches(positions, counts, overlap=longest + width):
+        # Bins are wider than any edit budget, so a copy's diagonals lie in two adjacent ones.
+        width = int(self.budgets[-1]) + 1
+        bins_per_item = (len(chars) + len(self.chars)) // width + 2
+        for part in _stretches(positions, counts, overlap=2 * self.rule.passage_chars + width):
             sizes = counts[part]
             ends = np.cumsum(sizes)
             entries = np.arange(ends[-1]) + np.repeat(firsts[part] - ends + sizes, sizes)
-            diagonals = np.repeat(positions[part] + longest, sizes) - self.places[entries]
-            hits = np.sort(self.owners[entries] * bins_per_passage + diagonals // width)
-            # Sorted, a full band shows as a hit whose bin is still near ``fewest`` hits later.
-            later = hits[fewest - 1 :]
-            promising = hits[: len(later)][later - hits[: len(later)] <= 1]
-            if len(promising):
-                bands = np.unique(promising)
-                shared = np.searchsorted(hits, bands + 2) - np.searchsorted(hits, bands)
-                passages, bins = np.divmod(bands, bins_per_passage)
-                full = shared >= self.needed[passages]
-                yield from zip(passages[full], bins[full] * width - longest)
+            at = np.repeat(positions[part], sizes)
+            owners, places = self.owners[entries], self.places[entries]
+            shared = _band_sizes(owners * bins_per_item + (at + len(self.chars) - places) // width)
+            # Hits that follow each other on a diagonal align alike, so the first stands for all.
+            leads = (chars[at - 1] != self.chars[places - 1]) | (at == at[0])
+            seeds = np.flatnonzero(leads & (shared >= self.needed[owners]))
+            budgets = self.budgets.take(shared[seeds], mode="clip")
+            for budget in np.unique(budgets).tolist():
+                alike = seeds[budgets == budget]
+                for batch in np.array_split(alike, -(-len(alike) // _SEEDS_AT_ONCE)):
+                    yield at[batch], entries[batch], budget
+
+    def _copies(
+        self, chars: np.ndarray, starts: np.ndarray, at: np.ndarray, hits: np.ndarray, budget: int
+    ) -> list[list[int]]:
+        """The closest copy through each seed that has one.
+
+        That is its row, item, span in the item, excess over its budget, edits and span in the text.
+        """
+        rows, items = np.searchsorted(starts[1:] - 1, at, "right"), self.owners[hits]
+        # A q-gram that only shares its hash with an item's may start on a mark.
+        text = Anchors(chars, np.maximum(at, starts[rows]), starts[rows], starts[rows + 1] - 1)
+        bounds = self.starts[items], self.starts[items + 1] - 1
+        item = Anchors(self.chars, self.places[hits], *bounds)
+        back, text_back = furthest_reach(item, text, -1, budget)
+        ahead, text_ahead = furthest_reach(item, text, 1, budget)
+        seeds = np.flatnonzero(back[-1] + ahead[-1] >= self.shortest[items])
+
+        # Every way to spend edits before and after the seed, the fewest edits first.
+        edits, before = np.tril_indices(budget + 1)
+        lengths = back[:, seeds][before] + ahead[:, seeds][edits - before]
+        excess = 100 * edits[:, None] - self.rule.edit_percent * lengths
+        excess[lengths < self.shortest[items[seeds]]] = 1
+        best, excess = excess.argmin(axis=0), excess.min(axis=0)
+        left, right = (before[best], seeds), ((edits - before)[best], seeds)
+        in_item, in_text = (item.at - item.first)[seeds], (text.at - text.first)[seeds]
+        passage = rows[seeds], items[seeds], in_item - back[left], in_item + ahead[right]
+        copy = excess, edits[best], in_text - text_back[left], in_text + text_ahead[right]
+        return np.column_stack([*passage, *copy])[excess <= 0].tolist()
+
+
+def _joined(parts: Sequence[np.ndarray], mark: int) -> tuple[np.ndarray, np.ndarray]:
+    """All parts between marks, and where each of them starts and a further one would."""
+    starts = np.cumsum([1, *(len(part) + 1 for part in parts)])
+    chars = np.full(starts[-1], mark, np.uint32)
+    for start, part in zip(starts.tolist(), parts):
+        chars[start : start + len(part)] = part
+    return chars, starts
+
+
+def _band_sizes(bins: np.ndarray) -> np.ndarray:
+    """For each hit, the hits in its bin and in the fuller of the two beside it."""
+    used, own, sizes = np.unique(bins, return_inverse=True, return_counts=True)
+    adjacent = np.diff(used) == 1
+    beside = np.maximum(np.append(0, sizes[:-1] * adjacent), np.append(sizes[1:] * adjacent, 0))
+    return (sizes + beside)[own]
 
 
 def _plane_zero() -> Iterator[str]:

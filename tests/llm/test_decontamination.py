@@ -1,6 +1,7 @@
 """The q-gram filter against an edit distance over whole texts. Typos are made up on purpose."""
 
 import re
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from tallyard.workspace import materialize
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, sample_rows, words
 from tests.support.tables import assert_same_rows, frame, tuples
 
-# Makes every item of under 200 characters a single passage.
+# Gives an item of under 200 characters at most one match in a text.
 LONG_PASSAGES = MatchRule(passage_chars=100)
 
 
@@ -28,13 +29,24 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower()).strip()
 
 
-def fewest_edits(pattern, text):
-    chars, steps = np.array(list(text)), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for done, char in enumerate(pattern, start=1):
-        row = np.append(done, np.minimum(row[:-1] + (chars != char), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+@cache
+def closest_edits(item, text, passage_chars):
+    """The edits of the closest copy among all passages, of any start and length; None if none."""
+    shortest, found = min(passage_chars, len(item)), []
+    pattern, chars = (np.array(list(map(ord, x))) for x in (item, text))
+    steps = np.arange(len(text) + 1, dtype=np.int16)
+    rows = np.zeros((len(item) - shortest + 1, len(steps)), np.int16)
+    for length in range(1, len(item) + 1):
+        above = rows[: len(item) - length + 1]
+        differs = chars != pattern[length - 1 :][: len(above), None]
+        rows = above + 1
+        rows[:, 1:] = np.minimum(above[:, :-1] + differs, rows[:, 1:])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        if (edits := int(rows.min())) > len(item) // 10:
+            break
+        if length >= shortest and edits <= length // 10:
+            found.append((10 * edits - length, edits))
+    return min(found)[1] if found else None
 
 
 def mistyped(text, edits, random):
@@ -71,8 +83,8 @@ def test_matches_are_exactly_those_within_the_budget(spark, block_chars):
         rows.append((key, before + copy.upper() + after))
     expected = []
     for key, text in rows:
-        distances = ((n, item, fewest_edits(item, folded(text))) for n, item in items)
-        close = [(n, edits) for n, item, edits in distances if edits <= len(item) // 10]
+        distances = ((n, closest_edits(item, folded(text), 100)) for n, item in items)
+        close = [(n, edits) for n, edits in distances if edits is not None]
         expected.append((key, close))
     assert 60 < sum(bool(matches) for _, matches in expected) < 120
     found = search(spark, rows, items, rule=LONG_PASSAGES, block_chars=block_chars)
@@ -99,6 +111,30 @@ def test_any_hundred_and_ten_characters_of_a_long_item_are_found(spark):
     assert all(matches for _, matches in search(spark, rows, [(1, item)]))
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    item = "".join(words(6, 60))[:145]
+    spans = [(start, size) for size in (44, 50, 125) for start in range(len(item) - size + 1)]
+    rows = [(n, f"000 {item[start : start + size]} 000") for n, (start, size) in enumerate(spans)]
+    expected = [(n, [(1, 4, 4 + size, 0)] * (size >= 50)) for n, (_, size) in enumerate(spans)]
+    rows.append((-1, f"{item[85:]} {'0' * 18} {item[5:60]}"))
+    expected.append((-1, [(1, 0, 60, 0), (1, 80, 135, 0)]))
+    assert_same_rows(search(spark, rows, [(1, item)]), expected)
+
+
+def test_mistyped_excerpts_match_exactly_if_a_passage_is_within_its_budget(spark):
+    random, item, rows = Random(9), " ".join(words(8, 30)), []
+    for key in range(400):
+        size = random.randint(45, 99)
+        chars = list(item[random.randint(0, len(item) - size) :][:size])
+        for place in random.sample(range(size), size // 10 + random.randint(0, 4)):
+            chars[place] = random.choice(["", "q", "q" + chars[place]])
+        rows.append((key, prose(key + 50, key % 3) + "".join(chars) + prose(key + 500, key % 2)))
+    expected = [(key, closest_edits(item, folded(text), 50) is not None) for key, text in rows]
+    assert 100 < sum(leaks for _, leaks in expected) < 300
+    found = search(spark, rows, [(1, item)])
+    assert_same_rows([(key, bool(matches)) for key, matches in found], expected)
+
+
 def test_short_items_match_where_they_stand_alone(spark):
     question, longest = "What is the capital of Peru?", "a" * (MatchRule().min_chars - 1)
     items = [(1, question), (2, "Lima"), (3, "1.5 > 2. True?"), (4, "LIMA!"), (5, longest)]
