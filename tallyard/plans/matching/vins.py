@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyard.functions.text import matches, strip, without_char
 from tallyard.operators.joins import join_on
 from tallyard.plans.landing.clients import VIN_LENGTH, VIN_PATTERN
+from tallyard.session import partitions_for
 from tallyard.workspace import materialize
 
-_MIDDLE = VIN_LENGTH // 2
+_ODD_PLACES = range(1, VIN_LENGTH + 1, 2)
+_EVEN_PLACES = range(2, VIN_LENGTH + 1, 2)
 
 
 def suggest_vins(tasks: DataFrame, clients: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def suggest_vins(tasks: DataFrame, clients: DataFrame) -> DataFrame:
         )
     )
     exact = registered.selectExpr("vin AS plain", "true AS exact")
-    near = _one_character_apart(unknown.select("plain").distinct(), registered.toDF("plain"))
+    near = _one_character_apart(unknown.select("plain"), registered.toDF("plain"))
     return join_on(join_on(unknown, exact, ["plain"]), near, ["plain"]).selectExpr(
         "vin",
         "task_count",
@@ -38,37 +40,43 @@ def suggest_vins(tasks: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def _one_character_apart(wanted: DataFrame, registered: DataFrame) -> DataFrame:
-    """Per wanted VIN, how many registered ones equal it but for one place, and one of those.
+    """Per distinct wanted VIN, how many registered ones equal it but for one place, and one such.
 
     One wrong character leaves a half of the VIN intact, so only registered VINs sharing a half
-    with a wanted one are looked at. They are counted per place and remaining characters before
-    the join, which therefore multiplies nothing.
+    with a wanted one are looked at. The two meet on a place and the remaining characters, which
+    at most 36 registered VINs have in common, so the join has no hot key.
     """
-    wanted_halves = _halves(wanted.where(f"length(plain) = {VIN_LENGTH}"))
+    wanted = wanted.where(f"length(plain) = {VIN_LENGTH}")
+    wanted_halves = _halves(wanted.distinct())
     shared = wanted_halves.select("intact").distinct()
-    relevant = join_on(_halves(registered), shared, ["intact"], "left_semi")
-    keys = ["position", "rest"]
-    by_gap = (
-        _gaps(relevant)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("candidates"), F.min("plain").alias("candidate"))
+    relevant = materialize(
+        join_on(_halves(registered), shared, ["intact"], "left_semi").drop("intact")
     )
+    # Spark does not foresee that a VIN becomes a row per place. It would leave all those rows to
+    # a few tasks or broadcast them, so they are counted here.
+    gap_count = wanted.count() * VIN_LENGTH + relevant.count() * len(_ODD_PLACES)
+    partitions, keys = partitions_for(wanted.sparkSession, gap_count), ["position", "rest"]
+    sought = _gaps(wanted_halves).repartition(partitions, *keys)
+    offered = _gaps(relevant).repartition(partitions, *keys).withColumnRenamed("plain", "candidate")
     return (
-        join_on(_gaps(wanted_halves), by_gap, keys, "inner")
+        sought.join(offered.hint("merge"), keys)
         .groupBy("plain")
-        .agg(F.sum("candidates").alias("candidates"), F.min("candidate").alias("candidate"))
+        .agg(F.count("*").alias("candidates"), F.min("candidate").alias("candidate"))
     )
 
 
 def _halves(vins: DataFrame) -> DataFrame:
-    """Each half as ``intact``, with the places of the other. Their lengths tell them apart."""
-    return vins.selectExpr(
-        "plain",
-        f"""stack(2, substr(plain, 1, {_MIDDLE}), {_MIDDLE + 1}, {VIN_LENGTH},
-                     substr(plain, {_MIDDLE + 1}), 1, {_MIDDLE}) AS (intact, low, high)""",
+    """The odd and the even places as ``intact``, each with the ``first`` place of the other half.
+
+    Their lengths tell them apart. A front half would rule out little: all cars of a model share it.
+    """
+    odd, even = (
+        " || ".join(f"substr(plain, {place}, 1)" for place in places)
+        for places in (_ODD_PLACES, _EVEN_PLACES)
     )
+    return vins.selectExpr("plain", f"stack(2, {odd}, 2, {even}, 1) AS (intact, first)")
 
 
 def _gaps(halves: DataFrame) -> DataFrame:
-    places = halves.selectExpr("plain", "explode(sequence(low, high)) AS position")
+    places = halves.selectExpr("plain", f"explode(sequence(first, {VIN_LENGTH}, 2)) AS position")
     return places.withColumn("rest", without_char("plain", "position"))

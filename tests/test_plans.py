@@ -84,3 +84,22 @@ def test_hot_keys_are_salted(spark, skewed_dir, as_if_huge, caplog, query, hot_c
         with caplog.at_level("INFO", "tallyard.operators.salting"):
             query(spark, skewed_dir).count()
     assert {record.args[1] for record in caplog.records if "Salting" in record.msg} >= hot_columns
+
+
+@pytest.mark.parametrize(
+    "query", [matching.clean_tasks, matching.repair_mistyped_vins], ids=lambda query: query.__name__
+)
+def test_more_vins_are_compared_in_more_tasks(spark, tmp_path_factory, query):
+    def partitions(cars: int) -> int:
+        # A made-up fleet, in which every car has a task with a mistyped VIN.
+        vins = [f"TESTCAR{n:010d}" for n in range(cars)]
+        lines = [(n, "list", client_line("Ким Ли", "", "", vin)) for n, vin in enumerate(vins)]
+        tasks = [(n, "a", "day", None, f"?{vin[1:]}", *[None] * 6) for n, vin in enumerate(vins)]
+        folder = write_tables(tmp_path_factory.mktemp("fleet"), client_lines=lines, task_rows=tasks)
+        with settings(spark, {"spark.tallyard.maxGroupRows": "25"}), written_plans() as plans:
+            plans.append(plan(query(spark, folder)))
+        assert not any("rest#" in step for step in operators(plans, "BroadcastExchange"))
+        counts = re.findall(r"hashpartitioning\(position#\d+, rest#\d+, (\d+)\)", "".join(plans))
+        return min(map(int, counts))
+
+    assert partitions(400) == 4 * partitions(100)
