@@ -10,6 +10,7 @@ from tallyard.plans.matching import queries
 from tallyard.plans.matching.identities import resolve_identities
 from tallyard.plans.matching.spellings import apply_spellings, learn_spellings
 from tallyard.plans.matching.sql import VIN_SUGGESTIONS
+from tallyard.plans.matching.vins import suggest_vins
 from tallyard.plans.quality.sql import DEDUPED_TASKS, PRICE_READINGS
 from tests.support.files import client_line
 from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
@@ -126,6 +127,17 @@ def test_standard_names_of_the_sample_are_fewer_and_clean(spark, sample_dir):
     assert not any(":" in name for _, name in standards)
 
 
+def test_one_wrong_character_is_found_at_every_place_of_a_vin(spark, as_if_huge):
+    lone, fleet = "ABCDEFGH123456789", [car(number) for number in range(10, 100)]
+    expected = [(f"{lone[:n]}🚗{lone[n + 1 :]}", 1, 1, 1, lone) for n in range(len(lone))]
+    expected += [(vin, 1, 1, 9, None) for vin in (car(5), car(5).lower(), f" {car(5)}")]
+    expected += [(vin, 1, None, 0, None) for vin in ("??" + lone[2:], "?B?" + lone[3:], lone[1:])]
+    expected += [(car(55).lower(), 1, 0, 1, car(55))]
+    tasks = frame(spark, [(lone,), (None,), *(row[:1] for row in expected)], "vin STRING")
+    clients = frame(spark, [(vin,) for vin in [lone, lone, None, *fleet]], "vin STRING")
+    assert_same_rows(suggest_vins(tasks, clients), expected)
+
+
 def test_clean_tasks(spark, sample_dir):
     cleaned = queries.clean_tasks(spark, sample_dir)
     repaired = f"""
