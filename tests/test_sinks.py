@@ -19,7 +19,7 @@ from tallyard.workspace import (
     stable_folder,
 )
 from tests.support.files import read_workbook
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.tables import assert_same_rows, frame, settings, tuples
 
 TRICKY_TEXTS = [" 007 ", 'а, "б"', "\\", "a\r\nb\rc\n", "<&>", "_x0041_", "\x01\x1f", "#🚗", "null"]
 
@@ -36,6 +36,19 @@ def test_csv_text(spark, tmp_path):
     assert written_text(tmp_path / "out") == expected
 
 
+@pytest.mark.parametrize(
+    "setting, sizes", [("0", [250_000, 10]), ("4", [4, 4, 2])], ids=["default", "session"]
+)
+def test_a_large_partition_becomes_several_csv_files(spark, tmp_path, setting, sizes):
+    rows = spark.range(sum(sizes), numPartitions=1).withColumn("note", F.lit("a\nb"))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": setting}):
+        stored = datasets.write_csv(rows, str(tmp_path / "out"))
+    texts = [part.read_text() for part in sorted((tmp_path / "out").glob("part-*"))]
+    assert [text.count('"a\nb"') for text in texts] == sizes
+    assert all(text.startswith("id,note\n") for text in texts)
+    assert stored.count() == sum(sizes) and rows.exceptAll(stored).isEmpty()
+
+
 def test_json_lines_text(spark, tmp_path):
     table = frame(spark, [(1, "Север"), (2, None)], "id INT, name STRING")
     datasets.write_json_lines(table.coalesce(1), str(tmp_path / "out"))
