@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import matches, strip, without_char
-from tallyard.operators.joins import join_on
+from tallyard.operators.joins import merge_join
+from tallyard.operators.salting import hot_key_join
 from tallyard.plans.landing.clients import VIN_LENGTH, VIN_PATTERN
-from tallyard.session import partitions_for
 from tallyard.workspace import materialize
 
 _ODD_PLACES = range(1, VIN_LENGTH + 1, 2)
@@ -21,16 +21,11 @@ def suggest_vins(tasks: DataFrame, clients: DataFrame) -> DataFrame:
     A VIN that is only padded or in lower case is at distance 0. Otherwise the candidates are
     the registered VINs that differ in one character.
     """
-    registered = materialize(clients.where(matches("vin", VIN_PATTERN)).select("vin").distinct())
-    used = tasks.where("vin IS NOT NULL").groupBy("vin").agg(F.count("*").alias("task_count"))
-    unknown = materialize(
-        join_on(used, registered, ["vin"], "left_anti").withColumn(
-            "plain", F.translate(strip("vin"), ascii_lowercase, ascii_uppercase)
-        )
-    )
-    exact = registered.selectExpr("vin AS plain", "true AS exact")
-    near = _one_character_apart(unknown.select("plain"), registered.toDF("plain"))
-    return join_on(join_on(unknown, exact, ["plain"]), near, ["plain"]).selectExpr(
+    valid = clients.where(matches("vin", VIN_PATTERN))
+    registered = materialize(valid.selectExpr("vin AS plain").distinct())
+    unknown = materialize(_unregistered(tasks, registered))
+    near = _one_character_apart(unknown.where("exact IS NULL").select("plain"), registered)
+    return merge_join(unknown, near, ["plain"], "left", 2 * unknown.count()).selectExpr(
         "vin",
         "task_count",
         "CASE WHEN exact THEN 0 WHEN candidates > 0 THEN 1 END AS distance",
@@ -39,6 +34,22 @@ def suggest_vins(tasks: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
+def _unregistered(tasks: DataFrame, registered: DataFrame) -> DataFrame:
+    """The task VINs not registered as written, with ``exact`` set if their ``plain`` form is.
+
+    A registered VIN is its own plain form, so one join answers both questions.
+    """
+    used = (
+        tasks.where("vin IS NOT NULL")
+        .groupBy("vin")
+        .agg(F.count("*").alias("task_count"))
+        .withColumn("plain", F.translate(strip("vin"), ascii_lowercase, ascii_uppercase))
+    )
+    exact = registered.withColumn("exact", F.lit(True))
+    found = merge_join(used, exact, ["plain"], "left", tasks.count() + registered.count())
+    return found.where("exact IS NULL OR vin != plain")
+
+
 def _one_character_apart(wanted: DataFrame, registered: DataFrame) -> DataFrame:
     """Per distinct wanted VIN, how many registered ones equal it but for one place, and one such.
 
@@ -49,17 +60,14 @@ def _one_character_apart(wanted: DataFrame, registered: DataFrame) -> DataFrame:
     wanted = wanted.where(f"length(plain) = {VIN_LENGTH}")
     wanted_halves = _halves(wanted.distinct())
     shared = wanted_halves.select("intact").distinct()
-    relevant = materialize(
-        join_on(_halves(registered), shared, ["intact"], "left_semi").drop("intact")
-    )
-    # Spark does not foresee that a VIN becomes a row per place. It would leave all those rows to
-    # a few tasks or broadcast them, so they are counted here.
-    gap_count = wanted.count() * VIN_LENGTH + relevant.count() * len(_ODD_PLACES)
-    partitions, keys = partitions_for(wanted.sparkSession, gap_count), ["position", "rest"]
-    sought = _gaps(wanted_halves).repartition(partitions, *keys)
-    offered = _gaps(relevant).repartition(partitions, *keys).withColumnRenamed("plain", "candidate")
+    wanted_count, halves = wanted.count(), _halves(registered)
+    join = hot_key_join(halves, ["intact"], deal_by=["plain"], unsalted=merge_join)
+    half_count = 2 * (wanted_count + registered.count())
+    relevant = materialize(join(halves, shared, ["intact"], "inner", half_count).drop("intact"))
+    gap_count = wanted_count * VIN_LENGTH + relevant.count() * len(_ODD_PLACES)
+    offered = _gaps(relevant).withColumnRenamed("plain", "candidate")
     return (
-        sought.join(offered.hint("merge"), keys)
+        merge_join(_gaps(wanted_halves), offered, ["position", "rest"], "inner", gap_count)
         .groupBy("plain")
         .agg(F.count("*").alias("candidates"), F.min("candidate").alias("candidate"))
     )

@@ -13,7 +13,14 @@ from tallyard.plans.matching.sql import VIN_SUGGESTIONS
 from tallyard.plans.matching.vins import suggest_vins
 from tallyard.plans.quality.sql import DEDUPED_TASKS, PRICE_READINGS
 from tests.support.files import client_line
-from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    frame,
+    settings,
+    tuples,
+)
 
 
 def car(number: int) -> str:
@@ -138,6 +145,18 @@ def test_one_wrong_character_is_found_at_every_place_of_a_vin(spark, as_if_huge)
     assert_same_rows(suggest_vins(tasks, clients), expected)
 
 
+def test_a_half_that_a_whole_fleet_shares_is_salted_and_loses_no_car(spark, as_if_huge, caplog):
+    fleet = ["TESTCAR0000{}X{}X{}X".format(*f"{number:03d}") for number in range(1000)]
+    expected = [(f"T?{vin[2:]}", 1, 1, 1, vin) for vin in fleet[::50]]
+    expected += [("TESTCAR0000?X1X2X", 1, 1, 10, None)]
+    tasks = frame(spark, [row[:1] for row in expected], "vin STRING")
+    clients = frame(spark, [(vin,) for vin in fleet], "vin STRING")
+    with settings(spark, {"spark.tallyard.maxGroupRows": "200"}):
+        with caplog.at_level("INFO", "tallyard.operators.salting"):
+            assert_same_rows(suggest_vins(tasks, clients), expected)
+    assert "Salting 1 hot values of intact" in caplog.messages
+
+
 def test_clean_tasks(spark, sample_dir):
     cleaned = queries.clean_tasks(spark, sample_dir)
     repaired = f"""

@@ -7,6 +7,7 @@ import pytest
 from tallyard.plans.analytics import queries as analytics
 from tallyard.plans.indicators import queries as indicators
 from tallyard.plans.matching import queries as matching
+from tallyard.plans.matching.vins import suggest_vins
 from tallyard.plans.quality import queries as quality
 from tallyard.plans.warehouse import queries as warehouse
 from tests.support.files import client_line
@@ -103,3 +104,24 @@ def test_more_vins_are_compared_in_more_tasks(spark, tmp_path_factory, query):
         return min(map(int, counts))
 
     assert partitions(400) == 4 * partitions(100)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_join_of_vins_gets_more_tasks_as_they_grow(spark, broadcast_limit):
+    def partitions(cars: int) -> list[int]:
+        # A made-up fleet, in which every car has a task with a mistyped VIN.
+        clients = spark.range(cars).selectExpr("format_string('TESTCAR%010d', id) AS vin")
+        tasks = clients.selectExpr("'?' || substr(vin, 2) AS vin")
+        limits = {
+            "spark.tallyard.maxGroupRows": "25",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        }
+        with settings(spark, limits), written_plans() as plans:
+            plans.append(plan(suggest_vins(tasks, clients)))
+        assert operators(plans, "BroadcastExchange") == []
+        counts = re.findall(r"(\d+)\), REPARTITION_BY_NUM", "".join(plans))
+        assert len(counts) == 2 * len(operators(plans, "SortMergeJoin")) > 0
+        return list(map(int, counts))
+
+    assert partitions(1200) == [3 * count for count in partitions(400)]
