@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyard.llm import perfect_hash
-from tallyard.llm.batches import carried, map_texts, text_slices, texts_of, utf8, with_text
+from tallyard.llm.batches import carried, map_slices, map_texts, texts_of, utf8, with_text
 from tallyard.operators.joins import join_on
 from tallyard.session import group_limit
 from tallyard.workspace import materialize
@@ -76,8 +76,8 @@ def build_line_index(
 ) -> LineIndex:
     """Count the documents of every line key, and index the keys that reach ``min_documents``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
             distinct = (key for body in utf8(texts_of(rows)) for key in set(_line_keys(body)))
             # Only a key of few bytes needs decoding to tell its length.
             keys = [k for k in distinct if len(k) >= 4 * min_chars or len(k.decode()) >= min_chars]
@@ -88,7 +88,7 @@ def build_line_index(
         arrays = perfect_hash.build_shard(_from_columns(lines), counts)
         return pa.Table.from_pylist([{"shard": shard[0].as_py(), "hits": counts.sum(), **arrays}])
 
-    hashes = with_text(docs, text, {}).mapInArrow(count, "high BIGINT, low BIGINT")
+    hashes = map_slices(with_text(docs, text, {}), count, "high BIGINT, low BIGINT")
     lines = materialize(hashes.groupBy("high", "low").count().where(f"count >= {min_documents}"))
     shard_count = min(1 + lines.count() // group_limit(docs.sparkSession), _MAX_SHARDS)
     shards = (
@@ -131,8 +131,8 @@ def _probe_at_shards(
     A shard has as many copies as its counts call for, so a very common line is spread out.
     """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+    def ask(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
             hashes, line_counts = _all_lines(utf8(texts_of(rows)))
             owners = np.repeat(np.arange(len(rows)), line_counts)
             shards = perfect_hash.shard_of(hashes, len(copies))
@@ -160,9 +160,8 @@ def _probe_at_shards(
         .withColumn("deal", F.xxhash64(*kept.values(), "text"))
         .withColumn("row", F.expr("unhex(md5(concat(deal, ' ', text)))"))
     )
-    probes = source.select("row", "deal", "text").mapInArrow(
-        ask, "shard BIGINT, copy BIGINT, row BINARY, line BIGINT, high BIGINT, low BIGINT"
-    )
+    probe = "shard BIGINT, copy BIGINT, row BINARY, line BIGINT, high BIGINT, low BIGINT"
+    probes = map_slices(source.select("row", "deal", "text"), ask, probe)
     dropped = (
         probes.unionByName(arrays, allowMissingColumns=True)
         .repartition("shard", "copy")

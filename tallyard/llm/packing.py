@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyard.llm.batches import text_slices, texts_of, with_text
+from tallyard.llm.batches import map_slices, texts_of, with_text
 from tallyard.llm.byte_bpe import ByteBpeEncoder, read_definition
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
@@ -92,13 +92,13 @@ def pack_documents(
         rows = [_sequence_row(*sequence) for sequence in sequences]
         return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = ByteBpeEncoder(definition.value), _Packer(classes)
-        for rows in text_slices(batches):
+        for rows in slices:
             yield as_batch(packer.add(_pieces(rows, encode, end_id, classes)))
         yield as_batch(packer.finish())
 
-    sequences = source.mapInArrow(pack, schema)
+    sequences = map_slices(source, pack, schema)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
