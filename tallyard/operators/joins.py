stream_monthly_totals: stop rescanning each batch

Symptom: Each micro-batch was read up to six times before its new rows were stored.
Evidence: On 5 million facts the query read 64.3 million rows in 33 scans and 62 stages. The store listed a batch's shards twice and counted it up to twice, and probe read and shuffled it twice for a semi join that spares nothing unless it is broadcast.
Fix: spread counts the batch once per shard and read_shards reuses what it found. probe narrows the stored rows first only when Spark will broadcast the batch's keys.
Effect: at 1 GB of input CPU 1594 -> 1274 s, shuffle 6.59 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.28 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 319 MB; at 6 GB of input CPU 6419 -> 5082 s, shuffle 34.57 -> 26.83 GB, spill 3.81 -> 3.80 GB, read 24.66 -> 17.75 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1377 -> 1314 s, shuffle 6.41 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.16 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -69,10 +69,19 @@ def probe(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) ->
     """A left or anti join, nulls matching, of a batch's distinct keys to a far larger table.
 
     Spark cannot broadcast the left side of such a join, and would shuffle all of ``stored``.
-    Narrowing it to the batch's keys first lets a small batch get by with one scan.
+    Narrowing it to the batch's keys first lets a small batch get by with one scan. Keys that are
+    too many to broadcast would not spare that shuffle, so such a batch is joined directly.
     """
-    relevant = join_on(stored, rows.select(*keys), keys, "left_semi", match_nulls=True)
-    return join_on(rows, relevant, keys, how, match_nulls=True)
+    wanted = rows.select(*keys)
+    if _will_broadcast(wanted):
+        stored = join_on(stored, wanted, keys, "left_semi", match_nulls=True)
+    return join_on(rows, stored, keys, how, match_nulls=True)
+
+
+def _will_broadcast(rows: DataFrame) -> bool:
+    """Spark's own test when it plans a join. It goes by file sizes, and reads no row."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def build_lookup(

@@ -11,11 +11,12 @@ from ``Transaction.spread``. An update then reads and rewrites only the shards t
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,14 @@ _MAX_BUCKETS = 1 << 12
 _PIECES_PER_MERGE = 32
 
 
+class _Placement(NamedTuple):
+    """The values that ``shard`` takes on ``rows``."""
+
+    rows: DataFrame
+    shard: Column
+    keys: Collection[str]
+
+
 class Snapshot:
     """The tables under a root as of one commit."""
 
@@ -81,10 +90,14 @@ class Snapshot:
         shards = self._state["tables"].get(name, {}).get("shards")
         if not shards:
             return {}
-        touched = rows.select(shard.cast("string")).distinct().take(_MAX_SHARDS_PER_UPDATE + 1)
+        touched = self._shard_keys(name, rows, shard)
         if len(touched) > _MAX_SHARDS_PER_UPDATE:
             raise ValueError(f"{name} is sharded too finely")
-        return {key: shards[key] for (key,) in touched if key in shards}
+        return {key: shards[key] for key in touched if key in shards}
+
+    def _shard_keys(self, name: str, rows: DataFrame, shard: Column) -> Collection[str]:
+        keys = rows.select(shard.cast("string")).distinct().take(_MAX_SHARDS_PER_UPDATE + 1)
+        return [key for (key,) in keys]
 
     def _read(self, name: str, shards: Mapping[str, list[str]]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
@@ -98,6 +111,10 @@ class Transaction(Snapshot):
     Each write returns the rows as written, so later steps build on files, not on a long plan.
     """
 
+    def __init__(self, spark: SparkSession, root: str, state: dict):
+        super().__init__(spark, root, state)
+        self._placements: dict[str, _Placement] = {}
+
     def replace(self, name: str, rows: DataFrame, shard: Column | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         written = self._write(name, rows, shard)
@@ -159,29 +176,42 @@ class Transaction(Snapshot):
         Where a shard would outgrow its size, the table is first rewritten with at least twice the
         hash buckets. That happens ever more rarely, and keeps the cost of an update independent of
         the table's size. Always pass the same ``keys`` and ``period`` for one table.
+
+        Counting ``incoming`` also shows which shards it falls in, so ``read_shards`` does not scan
+        it again when given the same rows and the shard returned here.
         """
 
         def shard(buckets: int) -> Column:
             bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
             return bucket if period is None or buckets == 1 else period * _MAX_BUCKETS + bucket
 
-        buckets = known = self._state["tables"].get(name, {}).get("buckets", 1)
+        def sizes(rows: DataFrame, buckets: int) -> Counter[str]:
+            return Counter(dict(rows.groupBy(shard(buckets).cast("string")).count().collect()))
+
+        def place(buckets: int, arriving: Counter[str]) -> Column:
+            reached = [_UNSHARDED] if arriving and buckets == 1 else list(arriving)
+            self._placements[name] = _Placement(incoming, shard(buckets), reached)
+            return self._placements[name].shard
+
+        known = self._state["tables"].get(name, {}).get("buckets", 1)
         limit = _GROUPS_PER_SHARD * group_limit(self.spark)
-        touched = self.read_shards(name, incoming, shard(known))
-        while buckets < _MAX_BUCKETS:
-            places = touched.select(shard(buckets)).union(incoming.select(shard(buckets)))
-            (largest,) = places.toDF(_SHARD).groupBy(_SHARD).count().agg(F.max("count")).first()
-            if (largest or 0) <= limit:
-                break
-            # A table leaves its single shard by splitting into periods, which may be enough.
-            first_split = buckets == 1 and period is not None
-            growth = 2 if first_split else 1 << (largest // limit).bit_length()
-            buckets = min(buckets * growth, _MAX_BUCKETS)
+        # A table leaves its single shard by splitting into periods, which may be enough. One count
+        # by periods tells both whether it has to split and whether that is enough.
+        buckets = 2 if known == 1 and period is not None else known
+        arriving = sizes(incoming, buckets)
+        touched = self.read_shards(name, incoming, place(known, arriving))
+        planned = arriving + sizes(touched, buckets)
+        if known == 1 and planned.total() <= limit:
+            buckets = 1
+        while buckets < _MAX_BUCKETS and (largest := max(planned.values(), default=0)) > limit:
+            buckets = min(buckets << (largest // limit).bit_length(), _MAX_BUCKETS)
+            arriving = sizes(incoming, buckets)
+            planned = arriving + sizes(touched, buckets)
         if buckets > known:
             log.info("Spreading %s over %d buckets", name, buckets)
             self.replace(name, self.read(name, like=incoming), shard(buckets))
             self._state["tables"][name]["buckets"] = buckets
-        return shard(buckets)
+        return place(buckets, arriving)
 
     def set_note(self, key: str, value: Any) -> None:
         self._state["notes"][key] = value
@@ -189,6 +219,12 @@ class Transaction(Snapshot):
     def _shards(self, name: str) -> dict[str, list[str]]:
         return self._state["tables"][name]["shards"]
 
+    def _shard_keys(self, name: str, rows: DataFrame, shard: Column) -> Collection[str]:
+        placed = self._placements.get(name)
+        if placed and placed.rows is rows and placed.shard is shard:
+            return placed.keys
+        return super()._shard_keys(name, rows, shard)
+
     def _merge_small_pieces(self, name: str, shard: Column | None) -> None:
         """A shard's list of pieces stays logarithmic, and so does how often a row is copied."""
         generation = 0

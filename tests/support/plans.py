@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def plan(rows: DataFrame) -> str:
@@ -26,6 +27,25 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """Like ``written_plans``, with the plan of everything that the block collects as well."""
+    collect = ClassicDataFrame.collect
+
+    def record(rows: DataFrame) -> list:
+        plans.append(plan(rows))
+        return collect(rows)
+
+    with written_plans() as plans, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "collect", record)
+        yield plans
+
+
+def scratch_scans(plans: list[str]) -> int:
+    """How often the plans read a materialized table."""
+    return sum("/scratch-" in scan for scan in operators(plans, "Scan"))
+
+
 def operators(plans: list[str], *names: str) -> list[str]:
     """The descriptions of the operators with these names."""
     parts = (part.strip() for text in plans for part in text.split("\n\n"))

@@ -15,11 +15,13 @@ from tallyard.operators.aggregates import group_sum
 from tallyard.operators.components import connected_components, link_by_shared_key
 from tallyard.operators.constraints import ForeignKey, require_keys
 from tallyard.operators.dimensions import number_members
-from tallyard.operators.joins import build_record_lookup, join_on
+from tallyard.operators.joins import build_record_lookup, join_on, probe
 from tallyard.operators.medians import group_median
 from tallyard.operators.pivots import pivot_sum, unpivot
 from tallyard.operators.salting import Partners, salted_join_for
 from tallyard.operators.skew import by_group_size
+from tallyard.workspace import materialize
+from tests.support.plans import operators, plan
 from tests.support.tables import assert_same_rows, frame, settings, tuples
 
 POSITIONS = {
@@ -222,3 +224,17 @@ def test_column_helpers_take_names_literally(spark):
     assert columns.transform_if_present(mapped, "absent", shout) is mapped
     assert tuples(columns.cast_to_string(mapped, null_as="nan")) == [("ДА", "12345678.0", "nan")]
     assert tuples(columns.project(columns.cast_to_string(mapped), ["цена~2"])) == [(None,)]
+
+
+@pytest.mark.parametrize("broadcast_limit, narrowed", [("64k", True), ("16", False), ("-1", False)])
+def test_a_probe_narrows_the_table_only_by_keys_that_are_broadcast(
+    spark, broadcast_limit, narrowed
+):
+    batch = materialize(frame(spark, [(None,), (1,), (-1,)], "key BIGINT").coalesce(1))
+    stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS known")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        compared = probe(batch, stored, ["key"], "left")
+        assert len(operators([plan(compared)], "Scan")) == 1 + narrowed
+        assert ("BroadcastHashJoin LeftSemi" in plan(compared)) == narrowed
+        assert_same_rows(compared, [(None, 0), (1, 1), (-1, None)])
+        assert_same_rows(probe(batch, stored, ["key"], "left_anti"), [(-1,)])

@@ -114,6 +114,16 @@ def test_an_upsert_rewrites_only_the_shards_it_touches(spark, tmp_path):
     assert folders[1] == folders[2]
 
 
+def test_reading_shards_follows_the_rows_given_not_those_last_spread(spark, tmp_path, as_if_huge):
+    rows, period = spark.range(600), F.expr("id % 3")
+    with TableStore(spark, str(tmp_path)).transaction() as change:
+        change.append("t", rows, change.spread("t", rows, ["id"], period))
+        incoming, other = rows.where("id % 3 = 0"), rows.where("id % 3 = 1")
+        shard = change.spread("t", incoming, ["id"], period)
+        for wanted in (incoming, other):
+            assert_same_rows(change.read_shards("t", wanted, shard), tuples(wanted))
+
+
 def test_many_appends_leave_few_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyard.sinks.store._PIECES_PER_MERGE", 3)
     store = TableStore(spark, str(tmp_path))

@@ -14,8 +14,16 @@ from tallyard.sinks.store import TableStore
 from tallyard.streaming import indicators, shops, sql
 from tallyard.streaming.runner import catch_up, read_file_inbox, read_inbox
 from tests.support import files
+from tests.support.plans import executed_plans, scratch_scans
 from tests.support.stops import stopped
-from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    frame,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -150,3 +158,44 @@ def test_maintain_monthly_totals(deliver, awkward_dir):
     assert_matches_sql(store.read("monthly_totals"), connection, sql.MONTHLY_TOTALS)
     delivered = connection.execute(indicators_sql.ROAD_SERIES_FACTS).fetchall()
     assert store.read("seen_rows").count() < len(delivered)
+
+
+def add_to_monthly_totals(spark, folder, facts: list[tuple]) -> TableStore:
+    inbox, root = str(folder / "inbox"), str(folder / "tables")
+    frame(spark, facts, "indicator_facts").write.parquet(inbox, mode="append")
+    catch_up(indicators.maintain_monthly_totals(read_inbox(spark, inbox, "indicator_facts"), root))
+    return TableStore(spark, root)
+
+
+def test_a_batch_of_facts_is_read_once_to_place_it_and_once_to_store_it(
+    spark, tmp_path, as_if_huge
+):
+    facts = [(n, datetime(2003, 1 + n % 12, 1), 1, "7", "H", 1.0, n, None) for n in range(600)]
+    for batch in (facts[:400], facts[300:]):
+        with executed_plans() as plans:
+            store = add_to_monthly_totals(spark, tmp_path, batch)
+        assert scratch_scans(plans) == 2
+    assert_same_rows(store.read("monthly_totals").select("row_count"), [(50,)] * 12)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_monthly_totals_of_null_repeated_and_missing_rows(spark, tmp_path, broadcast_limit):
+    may, june = datetime(2003, 5, 1), datetime(2003, 6, 1)
+    first = [
+        (1, may, 1, "7", "H", 2.0, None, None),
+        (1, may, 1, "7", "H", 2.0, None, None),
+        (2, june, 1, "7", "H", None, 5, None),
+    ]
+    keyless = [(3, None, 1, "7", "H", 1.0, 5, None), (4, may, 1, None, "H", 1.0, 5, None)]
+    later = [
+        (5, may, 1, " 7", "H", 2.0, None, None),
+        (5, may, 1, "7", "H", 3.0, None, None),
+        (6, june, 1, "7", "H", float("nan"), 5, None),
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for batch in ([], first, keyless, later):
+            store = add_to_monthly_totals(spark, tmp_path, batch)
+    assert_same_rows(
+        store.read("monthly_totals"),
+        [("7", "H", 1, "2003-05", 2, 5.0), ("7", "H", 1, "2003-06", 1, 0.0)],
+    )
