@@ -33,10 +33,14 @@ def merge_revisions(store: TableStore, batch: DataFrame) -> None:
             shard = change.spread("latest_values", latest, UNIT_SERIES, month_index("fact_date"))
             stored = change.read_shards("latest_values", latest, shard)
             known = stored.selectExpr(*VALUE_KEY, "row_no AS known")
-            compared = probe(latest, known, VALUE_KEY, "left")
-            newer = materialize(compared.where("known IS NULL OR row_no > known"))
-            change.delete("latest_values", newer.where("known IS NOT NULL"), VALUE_KEY, shard)
-            change.append("latest_values", newer.drop("known"), shard)
+            compared = probe(latest.select(*VALUE_KEY, "row_no"), known, VALUE_KEY, "left")
+            # Most values are new, so only the keys of those already stored are set down.
+            matched = materialize(compared.where("known IS NOT NULL"))
+            revised = matched.where("row_no > known")
+            stale = matched.where("(row_no > known) IS NOT TRUE").select(*VALUE_KEY)
+            newer = latest if stale.isEmpty() else join_on(latest, stale, VALUE_KEY, "left_anti")
+            change.delete("latest_values", revised, VALUE_KEY, shard)
+            change.append("latest_values", newer, shard)
 
         change.together(merge, lambda: change.append_new("quarantine_facts", keyless, ["row_no"]))
 

@@ -1,5 +1,6 @@
 """Incremental jobs give the same tables however their batches are cut, stopped or repeated."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,9 +16,17 @@ from tallyard.plans.warehouse.queries import dim_employee, read_clients
 from tallyard.sinks.store import TableStore, publish_tables
 from tallyard.sources.fixed_width import read_lines
 from tallyard.sources.tables import read_table, read_tables
+from tallyard.workspace import materialize
 from tests.support.files import HEADERS, client_line, workbook, write_files
 from tests.support.stops import stopped
-from tests.support.tables import assert_matches_sql, assert_same_rows, database, frame, tuples
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    frame,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -65,6 +74,43 @@ def test_revisions_out_of_order_stopped_and_replayed(spark, awkward_dir, reopen)
     assert_matches_sql(reopen().read("quarantine_facts"), connection, keyless)
 
 
+def test_new_values_are_not_copied_again_on_their_way_to_the_store(spark, reopen, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        written = materialize(rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(indicators, "materialize", counted)
+    facts = [(n, datetime(2003, 1, 1), 1, "7", "H", 1.0, n % 97, None) for n in range(100)]
+    for batch in (facts[:50], facts[50:]):
+        indicators.merge_revisions(reopen(), frame(spark, batch, "indicator_facts"))
+    assert sizes == [50, 0, 50, 3]
+    assert_same_rows(reopen().read("latest_values").select("row_no"), zip(range(3, 100)))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_revisions_among_stale_repeated_null_and_missing_rows(spark, reopen, broadcast_limit):
+    may = datetime(2003, 5, 1)
+
+    def fact(row_no: int, unit_id: int | None, value: float | None) -> tuple:
+        return row_no, may, 1, " 7", "H", value, unit_id, None
+
+    keyless = fact(13, None, 4.0)
+    first = [fact(10, 1, 1.0), fact(10, 1, 1.0), fact(11, 2, 2.0), fact(12, 3, 3.0), keyless]
+    second = [fact(5, 1, 9.0), fact(20, 2, None), fact(12, 3, 9.0), fact(20, 4, float("nan"))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for batch in ([], first, [keyless], second):
+            indicators.merge_revisions(reopen(), frame(spark, batch, "indicator_facts"))
+    latest = [(1, 10, 1.0), (2, 20, None), (3, 12, 3.0), (4, 20, None)]
+    assert_same_rows(
+        reopen().read("latest_values"),
+        [(unit_id, "7", "H", may, row_no, 1, value) for unit_id, row_no, value in latest],
+    )
+    assert_same_rows(reopen().read("quarantine_facts"), [keyless])
+
+
 def test_merging_editions_again_changes_nothing(spark, awkward_dir, reopen):
     editions = read_tables(spark, awkward_dir, "road_files", "indicator_files")
     once = tuples(indicators.merge_editions(reopen(), *editions))
