report_as_of_history: shuffle the facts once, not twice

Symptom: The report shuffled about nine times the size of its input.
Evidence: On 5 million facts it wrote and read 435 MB of shuffle. 161 MB went to a grouping by value and month that removed 1% of the rows, just before the window shuffled them all again.
Fix: Let the window pick each month's winner itself. A narrow count finds units with too many rows in a year, and only those are still grouped first, so a hot value cannot fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 526 s, shuffle 4.23 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.73 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 3382 -> 2202 s, shuffle 24.08 -> 13.51 GB, spill 6.86 -> 0.00 GB, read 2.91 -> 4.35 GB, longest task 39 -> 15 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 534 -> 617 s, shuffle 3.80 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.28 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_index, month_label
 from tallyard.functions.numbers import is_finite, sum_or_zero
+from tallyard.operators.skew import by_group_size
 from tallyard.plans.indicators.facts import ROAD_SERIES, complete
 
 _TOTAL_KEY = (*ROAD_SERIES, "year")
@@ -19,20 +20,22 @@ def totals_as_known(facts: DataFrame) -> DataFrame:
     are added up before they are spread over their months, so nothing is ever subtracted, and the
     calendar bounds every window.
     """
-    arrivals = (
-        complete(facts, *_VALUE_KEY, "loaded_at")
-        .groupBy(*_VALUE_KEY, "year", month_index("loaded_at").alias("first"))
-        .agg(F.max("row_no").alias("row_no"), F.max_by("fact", "row_no").alias("fact"))
+    rows = complete(facts, *_VALUE_KEY, "loaded_at").select(
+        *_VALUE_KEY, "year", month_index("loaded_at").alias("first"), "row_no", "fact"
     )
+    # A value has no more rows than its unit has in that year, which is far cheaper to count.
+    arrivals = by_group_size(rows, ["unit_id", "year"], _bounded_per_value)
     of_value = Window.partitionBy(*_VALUE_KEY).orderBy("first")
+    # Rows that arrive in one month all see the same winner, and only the last spans any month.
     in_force = arrivals.select(
-        *_TOTAL_KEY,
+        *_VALUE_KEY,
         "first",
         F.lead("first").over(of_value).alias("next"),
         F.max_by("fact", "row_no").over(of_value).alias("fact"),
-    )
+    ).where("next IS NULL OR next > first")
     known = F.when(is_finite("fact"), F.col("fact"))
-    spans = in_force.groupBy(*_TOTAL_KEY, "first", "next").agg(
+    # Taking the year from the date again keeps it out of the largest shuffle.
+    spans = in_force.groupBy(*ROAD_SERIES, F.year("fact_date").alias("year"), "first", "next").agg(
         F.count(known).alias("values"), F.sum(known).alias("total")
     )
     covered = "filter(months, month -> month >= first AND (next IS NULL OR month < next))"
@@ -42,3 +45,15 @@ def totals_as_known(facts: DataFrame) -> DataFrame:
         .groupBy(*_TOTAL_KEY, month_label("month").alias("as_of_month"))
         .agg(F.sum("values").alias("value_count"), sum_or_zero("total").alias("total"))
     )
+
+
+def _bounded_per_value(rows: DataFrame, small_groups: bool) -> DataFrame:
+    """Where a value may have too many rows for one task, only the winner of each month is kept.
+
+    That takes a shuffle of its own and removes few rows elsewhere, so small groups go without.
+    """
+    if small_groups:
+        return rows
+    return rows.groupBy(*_VALUE_KEY, "year", "first").agg(
+        F.max("row_no").alias("row_no"), F.max_by("fact", "row_no").alias("fact")
+    )
